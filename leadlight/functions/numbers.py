@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadlight.functions.columns import ColumnOrName, as_column
+from leadlight.functions.columns import ColumnOrName, as_column, quoted
 
 DAYS_PER_YEAR = 365.25
 _SECONDS_PER_DAY = 86_400
@@ -68,6 +68,11 @@ def round_scaled(value: ColumnOrName, places: int) -> Column:
     return F.rint(as_column(value) * scale) / scale
 
 
+def weighted_sum(weights: Sequence[float], columns: Sequence[str]) -> Column:
+    """The sum of the named columns, each times its weight."""
+    return F.expr(" + ".join(f"{float(weight)!r}D * {quoted(name)}" for weight, name in zip(weights, columns)))
+
+
 def sigmoid(log_odds: ColumnOrName) -> Column:
     """The probability that has these log-odds."""
     return 1.0 / (1.0 + F.exp(-as_column(log_odds)))

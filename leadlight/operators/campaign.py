@@ -189,7 +189,7 @@ def score_cutoffs(prospects: DataFrame, percentiles: Sequence[int], accuracy: in
     return sketch.select(
         stack_rows(
             [
-                {"score_percentile": percent, "scored_rows": sketch.scored_rows, "cutoff": sketch.cutoffs[index]}
+                {"score_percentile": percent, "scored_rows": F.col("scored_rows"), "cutoff": F.col("cutoffs")[index]}
                 for index, percent in enumerate(percentiles)
             ]
         )

@@ -40,18 +40,19 @@ def tidy(df: DataFrame, categories: Sequence[str] = (), dates: Sequence[str] = (
     return df.withColumns({name: normalize(name) for name in categories} | {name: parse_date(name) for name in dates})
 
 
-def keep_first(df: DataFrame, key: str, order: str | None = None) -> DataFrame:
+def keep_first(df: DataFrame, key: str | Sequence[str], order: str | None = None) -> DataFrame:
     """One whole row per key: the one that is lowest in ``order``, which must not repeat in a key.
 
     Without ``order``, the row that sorts first by its values is kept. This is an aggregation, so a
     much repeated key is reduced before the shuffle, and it also works on a stream.
     """
-    others = [name for name in df.columns if name != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [name for name in df.columns if name not in keys]
     if not others:
         return df.distinct()
     if order is None:
-        return df.groupBy(key).agg(F.min(F.struct(*map(as_column, others))).alias("_row")).select(key, "_row.*")
-    return df.groupBy(key).agg(*[F.min_by(as_column(name), order).alias(name) for name in others])
+        return df.groupBy(keys).agg(F.min(F.struct(*map(as_column, others))).alias("_row")).select(*keys, "_row.*")
+    return df.groupBy(keys).agg(*[F.min_by(as_column(name), order).alias(name) for name in others])
 
 
 def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

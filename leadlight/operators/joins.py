@@ -55,11 +55,6 @@ def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
     return join_lookup(facts, summary if _is_small(facts) else store(summary), on, how)
 
 
-def broadcast_limit(df: DataFrame) -> int:
-    """The most bytes that the session allows a broadcast table to have."""
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def input_bytes(df: DataFrame) -> int:
     """The stored size of everything that a DataFrame reads; huge where Spark does not know it."""
     sources = df._jdf.queryExecution().analyzed().collectLeaves()
@@ -71,7 +66,8 @@ def _is_small(df: DataFrame) -> bool:
 
 
 def _fits_broadcast(df: DataFrame) -> bool:
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(df)
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:

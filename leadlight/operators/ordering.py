@@ -107,7 +107,7 @@ def exact_percentile(df: DataFrame, value: ColumnOrName, percent: float) -> floa
         return None
 
     low, high = edges
-    cell = F.when(values.value < low, -math.inf).when(values.value > high, math.inf).otherwise(values.value)
+    cell = F.when(F.col("value") < low, -math.inf).when(F.col("value") > high, math.inf).otherwise(F.col("value"))
     innermost = F.when(F.max("value") < low, F.max("value")).otherwise(F.min("value"))
     cells = values.groupBy(cell.alias("cell")).agg(innermost.alias("value"), F.count("*").alias("rows"))
     place = (size - 1) * share

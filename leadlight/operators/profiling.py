@@ -40,8 +40,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     is_value = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in value_slots))
     values = cells.groupBy(*cells.columns).count().select("position", is_value.alias("is_value"), "count")
     counts = values.groupBy("position").agg(
-        F.sum(F.when(values.is_value, values["count"])).alias("not_null_count"),
-        F.sum(F.when(~values.is_value, values["count"])).alias("null_count"),
+        F.sum(F.when(F.col("is_value"), F.col("count"))).alias("not_null_count"),
+        F.sum(F.when(~F.col("is_value"), F.col("count"))).alias("null_count"),
         F.count_if("is_value").alias("distinct_count"),
     )
     described = literal_table(

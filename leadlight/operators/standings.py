@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,18 @@ METRIC_PLACES = 4
 AMOUNT_METRIC_PLACES = {"rmse": 2, "mae": 2}
 
 
+def primary_only(tasks: Sequence[Task] = TASKS) -> list[Task]:
+    """The tasks with no other metric than the one that the composite needs, which is cheaper to score."""
+    return [replace(task, metrics=(task.primary_metric,)) for task in tasks]
+
+
 def score_submissions(
     listing: DataFrame, paired: DataFrame, outcomes: DataFrame, tasks: Sequence[Task] = TASKS
 ) -> DataFrame:
     """One row per team and task: the verdict of ``validate`` and, if that is clean, the rounded metrics.
 
-    ``paired`` is read several times, so it should be a stored table.
+    ``primary_value`` repeats the task's primary metric. ``paired`` is read several times, so it
+    should be a stored table.
     """
     measured = _measure(scorable(paired), tasks)
     valid = F.size("errors") == 0
@@ -33,8 +40,11 @@ def score_submissions(
 
     verdicts = validate(listing, paired, outcomes, tasks)
     names = dict.fromkeys(name for task in tasks for name in task.metrics)
-    return verdicts.join(measured, SUBMISSION, "left").select(
-        *verdicts.columns, F.when(valid, F.col("pairs")).alias("pairs"), *map(published, names)
+    primary_value = F.coalesce(*[F.when(is_among([task]), F.col(task.primary_metric)) for task in tasks])
+    return (
+        verdicts.join(measured, SUBMISSION, "left")
+        .select(*verdicts.columns, F.when(valid, F.col("pairs")).alias("pairs"), *map(published, names))
+        .withColumn("primary_value", primary_value)
     )
 
 
@@ -51,23 +61,23 @@ def task_statuses(results: DataFrame) -> DataFrame:
         status.alias("status"),
         F.size("errors").alias("error_count"),
         task_property("primary_metric").alias("primary_metric"),
-        _primary_value().alias("primary_value"),
+        "primary_value",
     )
 
 
-def rank_teams(results: DataFrame) -> DataFrame:
-    """One row per team with its rank, composite, number of valid tasks and all metrics.
+def rank_teams(results: DataFrame, shown: Sequence[Task] = ()) -> DataFrame:
+    """One row per team with its rank, composite, number of valid tasks and the metrics of the ``shown`` tasks.
 
     The composite is the mean of the rounded primary metrics of the valid tasks, so a skipped task
     costs nothing. It is taken over whole ten-thousandths, which doubles add up without error.
     """
     scale = 10.0**METRIC_PLACES
     per_team = results.groupBy("team").agg(
-        (F.rint(F.avg(F.rint(_primary_value() * scale))) / scale).alias("composite"),
+        (F.rint(F.avg(F.rint(F.col("primary_value") * scale))) / scale).alias("composite"),
         F.count_if(F.size("errors") == 0).cast("int").alias("valid_tasks"),
         *[
             F.expr(f"max({name}) FILTER (WHERE task = '{task.name}') AS {task.prefix}_{name}")
-            for task in TASKS
+            for task in shown
             for name in task.metrics
         ],
     )
@@ -99,7 +109,3 @@ def _measure(lines: DataFrame, tasks: Sequence[Task]) -> DataFrame:
         at_depth = {f"prec_{k}": metrics.precision_at(k) for k in metrics.DEPTHS} | {"map_1000": metrics.map_at(1000)}
         measured = measured.join(hits, SUBMISSION, "left").withColumns(at_depth)
     return measured
-
-
-def _primary_value() -> Column:
-    return F.coalesce(*[F.when(is_among([task]), F.col(task.primary_metric)) for task in TASKS])

@@ -44,7 +44,7 @@ def leaderboard(
     if submissions.teams(entries.listing).isEmpty():
         raise ValueError(f"no team folders in {submissions_dir}; the layout is <team>/<task>.csv")
     results = pin(standings.score_submissions(*entries.stored("line_no")))
-    board = standings.rank_teams(results).drop("valid_tasks")
+    board = standings.rank_teams(results, TASKS).drop("valid_tasks")
     reports = {"leaderboard": board.orderBy("leaderboard_rank"), "submission_errors": _ordered_errors(results)}
     write_csvs(spark, folder_or_scratch(spark, output_dir), reports)
     return board
@@ -109,7 +109,7 @@ def score_loan_default(spark: SparkSession, submissions_dir: str, outcomes_dir:
 def score_teams(spark: SparkSession, submissions_dir: str, outcomes_dir: str | None = None) -> DataFrame:
     """For every team and task, whether it was scored, and its primary metric."""
     entries = _read_entries(spark, submissions_dir, outcomes_dir).stored("line_no")
-    return standings.task_statuses(standings.score_submissions(*entries))
+    return standings.task_statuses(standings.score_submissions(*entries, standings.primary_only()))
 
 
 def approx_auc_roc(

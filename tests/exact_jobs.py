@@ -1,6 +1,8 @@
 """Each job whose result can be stated exactly, with the SQL that states it."""
 
 from leadlight.plans import (
+    binning,
+    binning_sql,
     campaign,
     campaign_sql,
     cleaning,
@@ -14,6 +16,7 @@ from leadlight.plans import (
     scoring,
     scoring_sql,
 )
+from leadlight.streaming import bank, final_tables_sql, fraud, standings
 
 EXACT_JOBS = {
     cleaning.csv_scan: cleaning_sql.CUSTOMERS_READ_FROM_CSV,
@@ -63,4 +66,12 @@ EXACT_JOBS = {
     scoring.score_loan_default: scoring_sql.LOAN_DEFAULT_SCORES,
     scoring.score_teams: scoring_sql.TASK_STATUSES,
     scoring.leaderboard: scoring_sql.LEADERBOARD,
+    binning.map_to_int_range: binning_sql.BALANCES_AS_WHOLE_NUMBERS,
+    binning.map_to_categories: binning_sql.SESSIONS_AS_CATEGORIES,
+    binning.map_to_binary: binning_sql.BALANCES_ABOVE_MEDIAN,
+    bank.stream_clean_customers: cleaning_sql.CLEAN_CUSTOMERS,
+    bank.stream_product_stats: final_tables_sql.ACCOUNT_FIGURES,
+    bank.stream_campaign_top: final_tables_sql.CAMPAIGN_TOP,
+    fraud.stream_null_checks: final_tables_sql.DAILY_NULL_CHECKS,
+    standings.stream_leaderboard: scoring_sql.STANDINGS,
 }
