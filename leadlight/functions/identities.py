@@ -38,7 +38,7 @@ def bank_id(index: ColumnOrName, prefix: str, draws: Draws) -> Column:
 
     Different indexes always give different ids. The index is split into two numbers, and each is
     in turn shifted by a hash of the other. Every such step can be undone (a Feistel network), so
-    the whole is a permutation and needs no check for collisions.
+    the whole is a permutation and needs no check for collisions. Too high an index stops the job.
     """
     index = as_column(index)
     head = F.floor(index / len(ID_TAILS))
@@ -47,13 +47,8 @@ def bank_id(index: ColumnOrName, prefix: str, draws: Draws) -> Column:
         shifts = draws.about("id", prefix, step)
         head = (head + shifts.about("head").keyed_by(tail).integer(0, len(ID_HEADS) - 1)) % len(ID_HEADS)
         tail = (tail + shifts.about("tail").keyed_by(head).integer(0, len(ID_TAILS) - 1)) % len(ID_TAILS)
-    return _join(prefix, head + ID_HEADS.start, "-", tail + ID_TAILS.start)
-
-
-def require_id_capacity(count: int) -> None:
-    """Stop if ``count`` different ids do not exist in the bank format."""
-    if count > ID_CAPACITY:
-        raise ValueError(f"the id format holds {ID_CAPACITY:,} ids, but {count:,} are needed")
+    new_id = _join(prefix, head + ID_HEADS.start, "-", tail + ID_TAILS.start)
+    return F.when(index < ID_CAPACITY, new_id).otherwise(F.raise_error(f"there are only {ID_CAPACITY:,} bank ids"))
 
 
 def _join(*parts: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,9 +24,14 @@ _DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9
 _CSV_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def normalize(text: ColumnOrName) -> Column:
-    """A category in its canonical spelling: no outer white space, lower case."""
-    return F.lower(F.btrim(as_column(text), F.lit(WHITE_SPACE)))
+def normalize(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
+    """A category in its canonical spelling: no outer white space, lower case.
+
+    ``usual`` lists canonical values that most rows already have. Comparing is cheaper than trimming.
+    """
+    text = as_column(text)
+    canonical = F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(text.isin(*usual), text).otherwise(canonical) if usual else canonical
 
 
 def title_case(text: ColumnOrName) -> Column:
@@ -55,7 +62,8 @@ def parse_number(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder is the number itself, or NaN if it overflowed. A test would parse the text twice.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def split_csv_line(line: ColumnOrName) -> Column:

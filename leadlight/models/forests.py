@@ -76,5 +76,6 @@ def _grow(prepared: DataFrame, target: str, per_split: str, settings: ForestSett
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.bins,
         featureSubsetStrategy=per_split,
+        cacheNodeIds=True,
         seed=settings.seed,
     ).fit(prepared)

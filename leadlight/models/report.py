@@ -65,7 +65,7 @@ class Study:
         settings: BoostingSettings = DEFAULT_BOOSTING,
     ) -> Study:
         """Split a table with one row per key, train on 'train', and let 'eval' choose the number of trees."""
-        rows = three_way_split(labelled.select(key, *numeric, *categorical, label), key, seed=settings.seed)
+        rows = store(three_way_split(labelled.select(key, *numeric, *categorical, label), key, seed=settings.seed))
         train, validation = (rows.where(F.col("split") == name) for name in ("train", "eval"))
         return cls(rows, key, label, fit_boosted(train, key, numeric, categorical, label, validation, settings))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.draws import Draws
-from leadlight.functions.identities import GENERATORS, bank_id, fake_phone, require_id_capacity
+from leadlight.functions.identities import GENERATORS, bank_id, fake_phone
 from leadlight.functions.numbers import round_scaled
 from leadlight.operators import faults
 from leadlight.operators.binning import observe_signals
@@ -53,7 +53,6 @@ DIGITAL_MESS = Mess(categories=("preferred_channel",), numbers=DIGITAL_COUNTERS)
 
 def invent_population(spark: SparkSession, customers: int, seed: int) -> DataFrame:
     """One clean, stored row per customer: id, label, hidden signals and the figures made from them."""
-    require_id_capacity(customers * len(PRODUCT_TYPES))
     latent = classification_table(spark, customers, seed=seed, **SIGNAL_SETTINGS)
     signals, draws = dict(zip(SIGNALS, observe_signals(latent, *SIGNALS))), Draws(ROW_ID, seed)
     figures = {
@@ -119,7 +118,7 @@ def dirty_digital(population: DataFrame, seed: int) -> DataFrame:
 
 def _spoil(table: DataFrame, draws: Draws, nulls_per_row: float, mess: Mess) -> DataFrame:
     gappy = faults.inject_nulls(table, draws, nulls_per_row, protect=[CUSTOMER, "account_id"])
-    return faults.inject_messiness(store(gappy), draws, mess)
+    return store(faults.inject_messiness(store(gappy), draws, mess))
 
 
 def _orphan(spoilt: DataFrame, draws: Draws, population: DataFrame) -> DataFrame:

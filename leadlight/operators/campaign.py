@@ -98,9 +98,9 @@ def rows_of(table: DataFrame, shortlist: DataFrame) -> DataFrame:
 
 
 def with_features(shortlist: DataFrame, bank: Bank, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Add every label-free feature to a short list, building them for its customers alone."""
+    """Add ``customer_features`` to a short list, building them for its customers alone."""
     own_rows = Bank(*[rows_of(table, shortlist) for table in bank])
-    return shortlist.join(customer_features(own_rows, as_of, whole_bank=bank), CUSTOMER, "left")
+    return shortlist.join(customer_features(own_rows, as_of), CUSTOMER, "left")
 
 
 def target_list(prospects: DataFrame, customers: DataFrame, targeting: Targeting) -> DataFrame:

@@ -35,9 +35,10 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def tidy(df: DataFrame, categories: Sequence[str] = (), dates: Sequence[str] = ()) -> DataFrame:
-    """Bring category columns to one spelling and turn date text into dates."""
-    return df.withColumns({name: normalize(name) for name in categories} | {name: parse_date(name) for name in dates})
+def tidy(df: DataFrame, categories: Mapping[str, Sequence[str]], dates: Sequence[str] = ()) -> DataFrame:
+    """Bring category columns, each listed with its usual values, to one spelling, and parse date text."""
+    canonical = {name: normalize(name, usual) for name, usual in categories.items()}
+    return df.withColumns(canonical | {name: parse_date(name) for name in dates})
 
 
 def keep_first(df: DataFrame, key: str | Sequence[str], order: str | None = None) -> DataFrame:

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.columns import as_column
 from leadlight.functions.draws import Draws
-from leadlight.functions.identities import bank_id, require_id_capacity
+from leadlight.functions.identities import bank_id
 from leadlight.functions.text import title_case
 from leadlight.operators.cleaning import union_all
-from leadlight.operators.ordering import with_position
+from leadlight.operators.ordering import with_random_position
 from leadlight.operators.sampling import exact_share, shuffle_rows
-from leadlight.session import together
 from leadlight.sources.scratch import store
 
 # The default rates of each fault.
@@ -116,22 +115,20 @@ def inject_duplicates(df: DataFrame, draws: Draws, rate: float = DUPLICATE_RATE)
 
     ``copy_no`` is 0 for the originals and counts each row's copies from 1. The table is not sorted
     or shuffled. Drawing from anonymous slots settles how many rows are hit once, twice and so on.
-    Those counts then go to the rows that lead a random order, and only they are ranked.
+    Those counts are then dealt out to a random subset of the rows, and only that is numbered.
     """
-    spark, size = df.sparkSession, df.count()
+    size = df.count()
     originals = df.withColumn(COPY_NO, F.lit(0))
     extra = math.floor(size * exact_share(rate))
     if extra == 0:
         return originals
 
     slot = draws.about("duplicated slot").keyed_by("id").integer(1, size)
-    hits = spark.range(extra).groupBy(slot.alias("_slot")).agg(F.count("*").cast("int").alias("_hits"))
-    leaders, hit_counts = together(
-        spark,
-        lambda: _random_leaders(df, draws.about("duplicated row"), extra, size),
-        lambda: with_position(hits, ["_slot"], _NUMBER),
-    )
-    copies = leaders.join(hit_counts, _NUMBER).withColumn(COPY_NO, F.explode(F.sequence(F.lit(1), "_hits")))
+    hits = df.sparkSession.range(extra).groupBy(slot.alias("_slot")).agg(F.count("*").cast("int").alias("_hits"))
+    hit_counts = with_random_position(hits, draws.keyed_by("_slot"), _NUMBER)
+    subset = _random_subset(df, draws.about("duplicated row"), extra, size)
+    dealt = with_random_position(subset, draws.about("dealing order"), _NUMBER).join(hit_counts, _NUMBER)
+    copies = dealt.withColumn(COPY_NO, F.explode(F.sequence(F.lit(1), "_hits")))
     return originals.unionByName(copies.drop(*hit_counts.columns))
 
 
@@ -157,14 +154,12 @@ def inject_orphans(
     already taken are made anew from the next unused block of numbers, until none is left.
     """
     is_chosen = draws.about("orphan").chance(rate)
-    waiting = with_position(df.where(is_chosen), [draws.key], _NUMBER)
-    block_size = waiting.count()
+    waiting = with_random_position(df.where(is_chosen), draws.about("orphan order"), _NUMBER, "_chosen")
     taken = parents.where(F.col(column).startswith(ORPHAN_PREFIX)).select(F.col(column).alias("_taken")).distinct()
 
     done = [df.where(~is_chosen)]
     for block in itertools.count():
-        require_id_capacity((block + 1) * block_size)
-        offer = bank_id(F.col(_NUMBER) + (block * block_size - 1), ORPHAN_PREFIX, draws)
+        offer = bank_id(F.col("_chosen") * block + F.col(_NUMBER) - 1, ORPHAN_PREFIX, draws)
         offers = store(waiting.withColumn("_offer", offer).join(taken, F.col("_offer") == F.col("_taken"), "left"))
         clashes = F.isnotnull("_taken") | F.col("_offer").eqNullSafe(F.col(column))
         done.append(offers.where(~clashes).withColumn(column, F.col("_offer")).select(*map(as_column, df.columns)))
@@ -174,11 +169,12 @@ def inject_orphans(
     return union_all(done)
 
 
-def _random_leaders(df: DataFrame, draws: Draws, wanted: int, size: int) -> DataFrame:
-    """At least ``wanted`` rows from the head of a random order, numbered from 1."""
+def _random_subset(df: DataFrame, draws: Draws, wanted: int, size: int) -> DataFrame:
+    """At least ``wanted`` of the ``size`` rows, each with the same chance. The first try all but surely does."""
     expected = wanted + 6 * math.sqrt(wanted) + 10
-    while True:
-        leaders = with_position(df.where(draws.chance(min(expected / size, 1))), [draws.uniform(), draws.key], _NUMBER)
-        if expected >= size or leaders.count() >= wanted:
-            return leaders
+    while expected < size:
+        subset = df.where(draws.chance(expected / size))
+        if subset.count() >= wanted:
+            return subset
         expected *= 2
+    return df

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.columns import as_column, flag, map_values
 from leadlight.functions.numbers import band, floored_ratio, years_since
-from leadlight.operators.cleaning import drop_orphans, fill_missing, keep_first, tidy
+from leadlight.operators.cleaning import drop_orphans, fill_missing, keep_first, tidy, union_all
 from leadlight.operators.encoding import label_encode, target_encode
 from leadlight.sources.schemas import ROW_NO
 from leadlight.sources.scratch import store
@@ -65,17 +65,17 @@ class Bank(NamedTuple):
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Each customer's earliest row, with a canonical state and typed dates."""
-    return tidy(keep_first(customers, CUSTOMER, ROW_NO), ["state"], CUSTOMER_DATES)
+    return tidy(keep_first(customers, CUSTOMER, ROW_NO), {"state": ()}, CUSTOMER_DATES)
 
 
 def clean_digital(digital: DataFrame) -> DataFrame:
     """Each id's earliest activity row, with a canonical channel. Orphans are still there."""
-    return tidy(keep_first(digital, CUSTOMER, ROW_NO), ["preferred_channel"])
+    return tidy(keep_first(digital, CUSTOMER, ROW_NO), {"preferred_channel": list(CHANNEL_CODES)})
 
 
 def tidy_products(products: DataFrame) -> DataFrame:
     """Every account row, with a canonical type and status and a typed date."""
-    return tidy(products, ["product_type", "status"], ["open_date"])
+    return tidy(products, {"product_type": PRODUCT_TYPES, "status": ["active", "closed"]}, ["open_date"])
 
 
 def known_only(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def product_holdings(products: DataFrame, customers: DataFrame, *, other_types:
     """
     types = (*PRODUCT_TYPES, *(_other_types_held(products, customers) if other_types else ()))
     totals = known_only(account_totals(products, types), customers).join(_other_type_counts(products), CUSTOMER, "left")
-    return totals.select(CUSTOMER, *_holding_features(products, customers, types))
+    return with_unheld_types_as_zero(totals.select(CUSTOMER, *_holding_features(types)), products, customers)
 
 
 def digital_features(digital: DataFrame) -> DataFrame:
@@ -152,13 +152,11 @@ def digital_features(digital: DataFrame) -> DataFrame:
     )
 
 
-def customer_features(bank: Bank, as_of: dt.date = DEFAULT_AS_OF, whole_bank: Bank | None = None) -> DataFrame:
-    """One row per customer with every feature that needs no labels.
+def customer_features(bank: Bank, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One row per customer with every feature that their own rows decide.
 
-    A customer without accounts or activity has nulls in all the columns from that table. If ``bank``
-    holds only some customers' rows, pass ``whole_bank`` too: it tells which products anyone holds.
+    A customer without accounts or activity has nulls in all the columns from that table.
     """
-    whole_bank = whole_bank or bank
     digital = digital_features(bank.digital)
     joined = (
         customer_profiles(bank.customers, as_of)
@@ -174,7 +172,7 @@ def customer_features(bank: Bank, as_of: dt.date = DEFAULT_AS_OF, whole_bank: Ba
         "age_bucket",
         "state",
         *_balance_features(as_of),
-        *_holding_features(whole_bank.products, whole_bank.customers, PRODUCT_TYPES),
+        *_holding_features(PRODUCT_TYPES),
         _closed_ratio(),
         *digital.columns[1:],
         floored_ratio("annual_income", "num_products", 1).alias("income_per_product"),
@@ -189,41 +187,67 @@ def with_state_adopt_rate(df: DataFrame, customers: DataFrame, labels: DataFrame
     return target_encode(df, labelled, "state", ADOPTED, "state_adopt_rate")
 
 
+def with_unheld_types_as_zero(df: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Count a type that nobody holds as 0 for every account holder, even one whose types are all unknown."""
+    zero = F.when(F.isnotnull("product_diversity"), F.lit(0).cast("long"))
+    return df.withColumns({f"cnt_{name}": zero for name in _types_nobody_holds(products, customers)})
+
+
 def customer_master(bank: Bank, labels: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The full 42-column feature row of every customer."""
-    return with_state_adopt_rate(customer_features(bank, as_of), bank.customers, labels)
+    own = with_unheld_types_as_zero(customer_features(bank, as_of), bank.products, bank.customers)
+    return with_state_adopt_rate(own, bank.customers, labels)
 
 
-def with_channel_code(per_customer: DataFrame, digital: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Add each customer's preferred channel and its alphabetical code among these customers.
+def with_channel(per_customer: DataFrame, digital: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
+    """Add each customer's preferred channel, 'unknown' without one, and counters from the same activity row."""
+    activity = clean_digital(digital).select(CUSTOMER, *counters, "preferred_channel")
+    return per_customer.join(activity, CUSTOMER, "left").fillna({"preferred_channel": UNKNOWN_CHANNEL})
 
-    ``keep`` names further columns to take from the same activity row.
-    """
-    activity = clean_digital(digital).select(CUSTOMER, *keep, "preferred_channel")
-    joined = per_customer.join(activity, CUSTOMER, "left").fillna({"preferred_channel": UNKNOWN_CHANNEL})
-    return label_encode(store(joined), "preferred_channel", "channel_encoded")
+
+def with_channel_code(df: DataFrame) -> DataFrame:
+    """Add the channel's alphabetical code among these rows. They are stored, as learning the codes takes a pass."""
+    return label_encode(store(df), "preferred_channel", "channel_encoded")
 
 
 def model_features(bank: Bank) -> DataFrame:
     """The 15 features of the baseline model, one row per customer."""
-    owned = [(F.col(f"cnt_{name}") > 0).cast("int").alias(f"has_{name}") for name in _MODELLED_TYPES]
-    accounts = account_totals(bank.products, _MODELLED_TYPES).select(CUSTOMER, *_MODELLED_FIGURES, *owned)
-    numbers = keep_first(bank.customers.select(CUSTOMER, ROW_NO, *CUSTOMER_NUMBERS), CUSTOMER, ROW_NO).drop(ROW_NO)
-    joined = numbers.join(accounts, CUSTOMER, "left")
-    return with_channel_code(joined, bank.digital, DIGITAL_COUNTERS).select(CUSTOMER, *MODEL_FEATURES)
+    return with_channel_code(_model_inputs(bank)).select(CUSTOMER, *MODEL_FEATURES)
 
 
-def attach_labels(features: DataFrame, labels: DataFrame, eval_ids: DataFrame) -> DataFrame:
-    """A 'train' row for each labelled customer and an unlabelled 'eval' row for each one to score."""
-    members = labels.select(F.lit("train").alias("split"), CUSTOMER, ADOPTED).unionByName(
-        eval_ids.select(F.lit("eval").alias("split"), CUSTOMER), allowMissingColumns=True
-    )
-    return members.join(features, CUSTOMER).select(*members.columns, *features.drop(CUSTOMER).columns)
+def attach_labels(features: DataFrame, labels: DataFrame, eval_ids: DataFrame | None = None) -> DataFrame:
+    """Put ``split`` and the label before the features, keeping every customer.
+
+    A labelled customer gives a 'train' row, and one to be scored an unlabelled 'eval' row. One who
+    is both gives both, and one who is neither has a null split.
+    """
+    members = labels.select(F.lit("train").alias("split"), CUSTOMER, ADOPTED)
+    if eval_ids is not None:
+        members = union_all([members, eval_ids.select(F.lit("eval").alias("split"), CUSTOMER)])
+    return features.join(members, CUSTOMER, "left").select(*members.columns, *features.drop(CUSTOMER).columns)
 
 
-def modelling_rows(bank: Bank, labels: DataFrame, eval_ids: DataFrame) -> DataFrame:
-    """The train and eval rows of the baseline model, with every missing feature as 0."""
-    return fill_missing(attach_labels(model_features(bank), labels, eval_ids), MODEL_FEATURES, number=0)
+def modelling_rows(bank: Bank, labels: DataFrame, eval_ids: DataFrame | None = None) -> DataFrame:
+    """The stored train and eval rows of the baseline model, with every missing feature as 0.
+
+    The labels are joined while the rows are still partitioned by customer. The channel codes are
+    learnt from all customers, before those outside both splits are dropped.
+    """
+    everyone = with_channel_code(attach_labels(_model_inputs(bank), labels, eval_ids))
+    rows = everyone.where(F.isnotnull("split")).select("split", CUSTOMER, ADOPTED, *MODEL_FEATURES)
+    return fill_missing(rows, MODEL_FEATURES, number=0)
+
+
+def train_and_eval(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of rows that have a ``split``."""
+    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "eval").drop(ADOPTED)
+
+
+def _model_inputs(bank: Bank) -> DataFrame:
+    owned = [(F.col(f"cnt_{name}") > 0).cast("int").alias(f"has_{name}") for name in _MODELLED_TYPES]
+    accounts = account_totals(bank.products, _MODELLED_TYPES).select(CUSTOMER, *_MODELLED_FIGURES, *owned)
+    numbers = keep_first(bank.customers.select(CUSTOMER, ROW_NO, *CUSTOMER_NUMBERS), CUSTOMER, ROW_NO).drop(ROW_NO)
+    return with_channel(numbers.join(accounts, CUSTOMER, "left"), bank.digital, DIGITAL_COUNTERS)
 
 
 def _balance_features(as_of: dt.date) -> list[Column | str]:
@@ -245,19 +269,17 @@ def _closed_ratio() -> Column:
     return (1 - F.col("num_active") / F.col("num_products")).alias("closed_ratio")
 
 
-def _holding_features(products: DataFrame, customers: DataFrame, types: Sequence[str]) -> list[Column]:
+def _holding_features(types: Sequence[str]) -> list[Column]:
     """Counts, flags and diversity over the columns of ``account_totals`` and ``_other_type_counts``.
 
-    When none of a customer's accounts has a type, their counts are unknown and so null. The
-    exception is a type that nobody holds, whose count is 0 for everyone.
+    When none of a customer's accounts has a type, their counts are unknown and so null.
     """
-    unheld = _types_nobody_holds(products, customers)
     typed = F.col("num_typed") > 0
     counts = {name: as_column(f"cnt_{name}") for name in types}
     owned = {name: (counts[name] > 0).cast("int") for name in PRODUCT_TYPES}
     diversity = sum(owned.values(), F.coalesce("num_other_types", F.lit(0))).cast("int")
     return [
-        *[(count if name in unheld else F.when(typed, count)).alias(f"cnt_{name}") for name, count in counts.items()],
+        *[F.when(typed, count).alias(f"cnt_{name}") for name, count in counts.items()],
         *[has.alias(f"has_{name}") for name, has in owned.items()],
         diversity.alias("product_diversity"),
     ]
@@ -271,7 +293,7 @@ def _types_nobody_holds(products: DataFrame, customers: DataFrame) -> set[str]:
     """
     accounts = tidy_products(products).select(CUSTOMER, "product_type")
     open_types = set(PRODUCT_TYPES)
-    glance = accounts.where(F.col("product_type").isin(*open_types)).limit(_GLANCE_ROWS)
+    glance = accounts.where(F.col("product_type").isin(*open_types)).limit(_GLANCE_ROWS).distinct()
     open_types -= _types_of(customers.select(CUSTOMER).join(F.broadcast(glance), CUSTOMER))
     if open_types:
         candidates = accounts.where(F.col("product_type").isin(*open_types)).distinct()
@@ -285,9 +307,8 @@ def _types_of(accounts: DataFrame) -> set[str]:
 
 def _other_types(products: DataFrame) -> DataFrame:
     """The distinct pairs of holder and unexpected product type."""
-    unexpected = ~F.col("product_type").isin(*PRODUCT_TYPES)
-    # The first test, on the raw text, spares most rows the cost of normalising.
-    return tidy_products(products.where(unexpected)).where(unexpected).select(CUSTOMER, "product_type").distinct()
+    unexpected = tidy_products(products).where(~F.col("product_type").isin(*PRODUCT_TYPES))
+    return unexpected.select(CUSTOMER, "product_type").distinct()
 
 
 def _other_type_counts(products: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.columns import quoted
@@ -22,20 +22,28 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALT = "_salt"
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    sample: Callable[[float], DataFrame] | None = None,
+) -> DataFrame:
     """Join rows to a table that has at most one row per key. Null keys match nothing.
 
     A lookup table under the session's broadcast threshold is broadcast by Spark. Beyond it, a
     sample of ``facts`` finds the hot keys. Their rows are salted by the partition they come from,
     which also parts identical rows, and their lookup rows are repeated for every salt. The sample
-    decides only where rows are joined, never whether they are.
+    decides only where rows are joined, never whether they are. If ``facts`` is costly to compute,
+    pass a ``sample`` function that takes a given fraction before the costly step.
 
     Adaptive execution alone is not enough, as it does not split a join with an aggregated side.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"not a lookup join: {how}")
     keys = [on] if isinstance(on, str) else list(on)
-    is_hot = None if _is_small(facts) or _fits_broadcast(lookup) else _hot_key_test(facts, keys)
+    at_risk = not (_is_small(facts) or _fits_broadcast(lookup))
+    is_hot = _hot_key_test(facts.sparkSession, sample or facts.sample, keys) if at_risk else None
     if is_hot is None:
         return facts.join(lookup, keys, how)
 
@@ -70,14 +78,14 @@ def _fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
-    """A predicate for the hot keys of ``facts``, or None if it has none."""
-    hot_rows = int(facts.sparkSession.conf.get(*HOT_KEY_ROWS))
+def _hot_key_test(spark: SparkSession, sample: Callable[[float], DataFrame], keys: list[str]) -> Column | None:
+    """A predicate for the keys that a sample shows to be hot, or None if there are none."""
+    hot_rows = int(spark.conf.get(*HOT_KEY_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     # As text, so that both sides agree even if one key is an int and the other a long.
     digest = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
     hottest = (
-        facts.sample(fraction, seed=0)
+        sample(fraction)
         .groupBy(F.expr(digest).alias("digest"))
         .count()
         .where(F.col("count") >= hot_rows * fraction)

@@ -2,8 +2,8 @@
 
 A window over a whole table, or over one large group, runs in a single task. These operators sort
 the table into ranges instead, work inside each range, and correct each by what the ranges before
-it hold. The sorted ranges are stored first: their bounds come from a sample, so the figures per
-range and the rows they correct have to come from one and the same sort.
+it hold. Where the bounds of the ranges come from a sample, the sorted ranges are stored first, so
+that the figures per range and the rows that they correct come from one and the same sort.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlight.functions.columns import ColumnOrName, as_column, constant
+from leadlight.functions.draws import Draws
 from leadlight.session import shuffle_partitions
 from leadlight.sources.scratch import store
 
@@ -23,6 +24,7 @@ _RANGE, _INDEX, _SOURCE, _EVERYTHING = "_range", "_index", "_source", "_everythi
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 _SKETCH_ACCURACY = 10_000
+_RANDOM_RANGES_PER_PARTITION, _MAX_RANDOM_RANGES = 64, 1 << 18
 
 
 def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
@@ -40,6 +42,24 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     return ranges.withColumn(name, position).drop(_RANGE, _INDEX)
 
 
+def with_random_position(df: DataFrame, draws: Draws, name: str, size: str | None = None) -> DataFrame:
+    """Add each row's position in a random order, from 1, and if asked the number of all rows as ``size``.
+
+    Uniform draws fill ranges of fixed bounds evenly, so this needs no sample and stores nothing.
+    """
+    count = min(_RANDOM_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_RANDOM_RANGES)
+    drawn = df.withColumn("_draw", draws.uniform()).withColumn(_RANGE, F.floor(F.col("_draw") * count))
+    sizes = drawn.groupBy(_RANGE).agg(F.count("*").alias("rows")).limit(count)
+    starts = sizes.select(
+        _RANGE,
+        (F.sum("rows").over(Window.orderBy(_RANGE)) - F.col("rows")).alias("_start"),
+        *([F.sum("rows").over(Window.partitionBy()).alias(size)] if size else []),
+    )
+    numbered = drawn.withColumn(name, F.row_number().over(Window.partitionBy(_RANGE).orderBy("_draw", draws.key)))
+    placed = numbered.join(F.broadcast(starts), _RANGE, "left")
+    return placed.withColumn(name, F.col(name) + F.col("_start")).drop(_RANGE, "_draw", "_start")
+
+
 def running_totals(
     df: DataFrame, order: Sequence[ColumnOrName], weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from leadlight.functions.columns import as_column
 from leadlight.functions.draws import DEFAULT_SEED, Draws
-from leadlight.functions.identities import ID_CAPACITY, bank_id, require_id_capacity
+from leadlight.functions.identities import ID_CAPACITY, bank_id
 from leadlight.operators.joins import join_lookup
-from leadlight.operators.ordering import with_position
+from leadlight.operators.ordering import with_position, with_random_position
 from leadlight.session import shuffle_partitions
 
 ROW_KEY = "_row_key"
 MAX_BROADCAST_POOL_BYTES = 8 << 20
-_POSITION = "_position"
+_POSITION, _SIZE = "_position", "_size"
 _COPIES_PER_BLOCK = 10_000
 # What a broadcast row takes beside its text.
 _ROW_OVERHEAD_BYTES = 32
@@ -65,7 +64,7 @@ def with_row_key(df: DataFrame) -> DataFrame:
 
 def shuffle_rows(df: DataFrame, draws: Draws, position: str = "shuffle_position") -> DataFrame:
     """Put each row's place in a random order, from 1, before its columns."""
-    return with_position(df, [draws.bits(), draws.key], position).select(position, *map(as_column, df.columns))
+    return with_random_position(df, draws, position).select(position, *map(as_column, df.columns))
 
 
 def assign_train_eval(
@@ -76,9 +75,10 @@ def assign_train_eval(
     The train side gets exactly its share of the ids, rounded down.
     """
     rows = df.select(key, *targets).distinct()
-    ids = shuffle_rows(df.select(key).dropna().distinct(), Draws(key, seed).about("train or eval"), _POSITION)
-    train_size = math.floor(ids.count() * (1 - exact_share(eval_share)))
-    sides = ids.select(key, F.when(F.col(_POSITION) <= train_size, "train").otherwise("eval").alias("split"))
+    draws = Draws(key, seed).about("train or eval")
+    ids = with_random_position(df.select(key).dropna().distinct(), draws, _POSITION, _SIZE)
+    trains = F.col(_POSITION) <= _share_of_size(1 - exact_share(eval_share))
+    sides = ids.select(key, F.when(trains, "train").otherwise("eval").alias("split"))
     return join_lookup(rows, sides, key, "inner").select(key, "split", *targets)
 
 
@@ -93,27 +93,25 @@ def three_way_split(df: DataFrame, key: str, held_out_share: float = 0.2, seed:
 
     The sizes are exact. The held-out part and then the test part are rounded up.
     """
-    shuffled = shuffle_rows(df, Draws(key, seed).about("three way split"), _POSITION)
-    held_out = math.ceil(shuffled.count() * exact_share(held_out_share))
-    position = F.col(_POSITION)
-    split = F.when(position <= (held_out + 1) // 2, "test").when(position <= held_out, "eval").otherwise("train")
-    return shuffled.withColumn("split", split).drop(_POSITION)
+    shuffled = with_random_position(df, Draws(key, seed).about("three way split"), _POSITION, _SIZE)
+    position, held_out = F.col(_POSITION), F.col(_SIZE) - _share_of_size(1 - exact_share(held_out_share))
+    split = F.when(position * 2 <= held_out + 1, "test").when(position <= held_out, "eval").otherwise("train")
+    return shuffled.withColumn("split", split).drop(_POSITION, _SIZE)
 
 
 def generate_ids(df: DataFrame, key: str, name: str, prefix: str = "", seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a bank id that no other row has. ``key`` is a column without repeats or nulls.
 
     Whole-number keys that lie close enough together index the ids directly, with no shuffle. Any
-    other key is ranked first.
+    other key is numbered first.
     """
     draws = Draws(key, seed)
     if isinstance(df.schema[key].dataType, IntegralType):
         lowest, highest = df.agg(F.min(key), F.max(key)).first()
         if lowest is not None and highest - lowest < ID_CAPACITY:
             return df.withColumn(name, bank_id(F.col(key).cast("long") - lowest, prefix, draws))
-    ranked = with_position(df, [key], _POSITION)
-    require_id_capacity(ranked.count())
-    return ranked.withColumn(name, bank_id(F.col(_POSITION) - 1, prefix, draws)).drop(_POSITION)
+    numbered = with_random_position(df, draws, _POSITION)
+    return numbered.withColumn(name, bank_id(F.col(_POSITION) - 1, prefix, draws)).drop(_POSITION)
 
 
 def sample_pools(df: DataFrame, pools: DataFrame, draws: Draws) -> DataFrame:
@@ -137,3 +135,8 @@ def sample_pools(df: DataFrame, pools: DataFrame, draws: Draws) -> DataFrame:
         picks = drawn.withColumn(_POSITION, draws.about("pool", name).integer(first, last))
         drawn = picks.join(F.broadcast(pool) if size <= MAX_BROADCAST_POOL_BYTES else pool, _POSITION).drop(_POSITION)
     return drawn.select(*df.columns, *pools.columns)
+
+
+def _share_of_size(share: Fraction) -> Column:
+    """That share of all rows, rounded down, in exact arithmetic."""
+    return F.expr(f"({_SIZE} * {share.numerator}BD) div {share.denominator}BD")

@@ -15,6 +15,7 @@ from leadlight.functions.columns import constant
 from leadlight.functions.text import null_if_missing, parse_number, split_csv_line, unquote
 from leadlight.operators.joins import join_lookup, join_summary
 from leadlight.session import shuffle_partitions
+from leadlight.sources.scratch import store
 from leadlight.sources.submissions import Uploads
 from leadlight.tasks import TASKS, Task
 
@@ -89,9 +90,13 @@ def parse_lines(uploads: Uploads, tasks: Sequence[Task] = TASKS) -> DataFrame:
     )
 
 
-def with_outcomes(parsed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add the observed ``label`` and ``amount`` to parsed lines; null for an id that is not asked for."""
-    return join_lookup(parsed, outcomes, ["entity_id", "task"])
+def pair_lines(uploads: Uploads, outcomes: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
+    """The parsed lines with their observed ``label`` and ``amount``; null for an id that is not asked for."""
+
+    def sample(fraction: float) -> DataFrame:
+        return parse_lines(Uploads(uploads.files, uploads.lines.sample(fraction)), tasks)
+
+    return join_lookup(parse_lines(uploads, tasks), outcomes, ["entity_id", "task"], sample=sample)
 
 
 def scorable(paired: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def validate(listing: DataFrame, paired: DataFrame, outcomes: DataFrame, tasks:
         F.count_if(F.col("has_prediction") & F.isnull("prediction")).alias("unreadable_prediction"),
         F.count_if(~F.col("has_flag")).alias("missing_flag"),
         F.count_if(F.col("has_flag") & ~whole_flag).alias("unreadable_flag"),
-        F.count_distinct(F.when(F.isnotnull("label"), F.col("entity_id"))).alias("covered"),
+        F.count_distinct(_required_id()).alias("covered"),
     )
     required = outcomes.where(is_among(tasks)).groupBy("task").agg(F.count("*").alias("required"))
 
@@ -160,7 +165,9 @@ def missing_ids(listing: DataFrame, paired: DataFrame, outcomes: DataFrame) -> D
     blocks = _ID_BLOCKS_PER_PARTITION * shuffle_partitions(outcomes.sparkSession)
     block = F.pmod(F.xxhash64("entity_id"), F.lit(blocks)).alias("block")
     required = outcomes.select("task", block, "entity_id")
-    covered = paired.dropna(subset="label").select(*SUBMISSION, block, "entity_id").distinct()
+    # A filter on the label would be pushed below the join, where it would parse each line again.
+    matched = store(paired.select(*SUBMISSION, _required_id().alias("entity_id")).distinct())
+    covered = matched.dropna().select(*SUBMISSION, block, "entity_id")
     short_blocks = (
         _complete_files(listing)
         .join(required.groupBy("task", "block").agg(F.count("*").alias("required")), "task")
@@ -193,5 +200,10 @@ def format_audit(listing: DataFrame, parsed: DataFrame, outcomes: DataFrame) ->
     return audit.withColumn("out_of_range", F.when(wants_probability, F.col("out_of_range")))
 
 
+def _required_id() -> Column:
+    """A paired line's id, if the task asks for it."""
+    return F.when(F.isnotnull("label"), F.col("entity_id"))
+
+
 def _complete_files(listing: DataFrame) -> DataFrame:
     return submitted_files(listing).where(F.size("lacking") == 0).select(*SUBMISSION)

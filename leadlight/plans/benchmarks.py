@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlight.models.comparison import Trial, compare_detectors, compare_on_amount_and_flag, compare_rankers
 from leadlight.models.forests import DEFAULT_FOREST, ForestSettings
-from leadlight.operators.features import ADOPTED, CUSTOMER, MODEL_FEATURES
+from leadlight.operators.features import ADOPTED, CUSTOMER, MODEL_FEATURES, train_and_eval
 from leadlight.plans.features import attach_labels
-from leadlight.plans.propensity import train_and_eval
 from leadlight.plans.risk_models import known_and_unknown
 from leadlight.sources.scratch import folder_or_scratch, store
 from leadlight.sources.sinks import write_csv

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from leadlight.operators.encoding import distinct_values
 from leadlight.operators.features import BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, PRODUCT_TYPES, Bank
 from leadlight.operators.joins import join_lookup
 from leadlight.session import together
-from leadlight.sources.scratch import folder_or_scratch
+from leadlight.sources.scratch import folder_or_scratch, pin
 from leadlight.sources.sinks import write_csv
 from leadlight.sources.tables import read_table, read_tables
 
@@ -133,6 +134,29 @@ def approx_score_cutoffs(
     return campaign.score_cutoffs(_prospects(spark, input_dir), percentiles)
 
 
+def campaign_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, targeting: Targeting = EVERYONE
+) -> DataFrame:
+    """Write the targeting list and every summary of the ranking as CSV, and return the headline figures."""
+    output_dir = folder_or_scratch(spark, output_dir)
+    parts = {
+        "campaign_kpis": partial(campaign_kpis, targeting=targeting),
+        "targeting_list": partial(targeting_list, targeting=targeting),
+        "segment_summary": partial(segment_summary, targeting=targeting),
+        "top_customers": top_customers,
+        "cohort_comparison": cohort_comparison,
+        "product_mix": product_mix,
+        "campaign_states": campaign_states,
+    }
+
+    def publish(name: str) -> DataFrame:
+        table = pin(parts[name](spark, input_dir))
+        write_csv(table, output_dir, name)
+        return table
+
+    return together(spark, *[partial(publish, name) for name in parts])[0]
+
+
 def rank_and_export(prospects: DataFrame, output_dir: str | None) -> DataFrame:
     """Rank prospects, write ``submission.csv`` in rank order, and return the ranking."""
     ranked = campaign.rank_prospects(prospects)
@@ -145,9 +169,12 @@ def _prospects(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _describe(spark: SparkSession, input_dir: str, shortlist: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A short list with the chosen features. The labels are read only if the state's rate is wanted."""
+    """A short list with the chosen features. Those that depend on all customers are built only if chosen."""
     bank = Bank(*read_tables(spark, input_dir, *BANK_TABLES))
     described = campaign.with_features(shortlist, bank)
+    if any(name.startswith("cnt_") for name in columns):
+        described = features.with_unheld_types_as_zero(described, bank.products, bank.customers)
     if "state_adopt_rate" in columns:
-        described = features.with_state_adopt_rate(described, bank.customers, read_table(spark, input_dir, "train_labels"))
-    return select_existing(described, columns)
+        labels = read_table(spark, input_dir, "train_labels")
+        described = features.with_state_adopt_rate(described, bank.customers, labels)
+    return select_existing(described.orderBy(RANK), columns)

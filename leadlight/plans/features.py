@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from leadlight.models.scaling import Scaler
 from leadlight.operators import features
 from leadlight.operators.features import BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, MODEL_FEATURES, Bank
-from leadlight.sources.scratch import store
 from leadlight.sources.tables import read_table, read_tables
 
 
@@ -46,13 +45,14 @@ def digital_features(spark: SparkSession, input_dir: str) -> DataFrame:
 def target_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every customer with the adoption rate of their state among the training customers."""
     customers, labels = read_tables(spark, input_dir, "bank_customers", "train_labels")
-    return features.with_state_adopt_rate(features.clean_customers(customers).select(CUSTOMER, "state"), customers, labels)
+    located = features.clean_customers(customers).select(CUSTOMER, "state")
+    return features.with_state_adopt_rate(located, customers, labels)
 
 
 def label_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every customer's preferred channel and its alphabetical code."""
     customers, digital = read_tables(spark, input_dir, "bank_customers", "digital_activity")
-    return features.with_channel_code(customers.select(CUSTOMER).distinct(), digital)
+    return features.with_channel_code(features.with_channel(customers.select(CUSTOMER).distinct(), digital))
 
 
 def model_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def attach_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of ``attach_labels`` as z-scores, by the mean and deviation of the train rows alone."""
-    rows = store(attach_labels(spark, input_dir).drop(features.ADOPTED))
+    rows = attach_labels(spark, input_dir).drop(features.ADOPTED)
     return Scaler.fit(rows.where(F.col("split") == "train"), MODEL_FEATURES).transform(rows)

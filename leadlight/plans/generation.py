@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.draws import DEFAULT_SEED, Draws
-from leadlight.functions.identities import GENERATORS, require_id_capacity
+from leadlight.functions.identities import GENERATORS
 from leadlight.functions.numbers import clamp
 from leadlight.models.boosting import DEFAULT_BOOSTING, BoostingSettings
 from leadlight.models.comparison import Trial, compare_rankers
@@ -22,7 +22,7 @@ from leadlight.operators.cleaning import union_all
 from leadlight.operators.faults import ORPHAN_PREFIX, SHUFFLE_POSITION
 from leadlight.operators.features import ADOPTED, CUSTOMER, PRODUCT_TYPES
 from leadlight.operators.latent import ROW_ID
-from leadlight.operators.ordering import with_position
+from leadlight.operators.ordering import with_random_position
 from leadlight.operators.spec_tables import LABEL, TableSpec
 from leadlight.session import together
 from leadlight.sources.schemas import ROW_NO
@@ -171,9 +171,8 @@ def expand_products(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEE
             clamp(F.avg("balance"), float(lowest), float(highest)).alias("balance_signal"),
         )
     )
-    numbered = with_position(holders, [CUSTOMER], ROW_ID).withColumn(ROW_ID, F.col(ROW_ID) - 1)
-    require_id_capacity(numbered.count() * len(PRODUCT_TYPES))
-    return bank_tables.expand_products(numbered, seed)
+    numbered = with_random_position(holders, Draws(CUSTOMER, seed), ROW_ID)
+    return bank_tables.expand_products(numbered.withColumn(ROW_ID, F.col(ROW_ID) - 1), seed)
 
 
 def _customer_ids(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -13,11 +13,10 @@ from leadlight.models.linear import LinearModel, fit_logistic
 from leadlight.models.training import predicts_positive
 from leadlight.operators import features, metrics
 from leadlight.operators.campaign import RANK, SCORE
-from leadlight.operators.cleaning import fill_missing
 from leadlight.operators.features import ADOPTED, BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, MODEL_FEATURES, Bank
 from leadlight.plans import cleaning, profiling
 from leadlight.plans.campaign import rank_and_export
-from leadlight.plans.features import attach_labels, model_features
+from leadlight.plans.features import attach_labels
 from leadlight.session import together
 from leadlight.sources.scratch import folder_or_scratch, store
 from leadlight.sources.sinks import write_csv, write_csvs
@@ -40,7 +39,7 @@ def propensity_baseline(spark: SparkSession, input_dir: str, output_dir: str | N
     output_dir = folder_or_scratch(spark, output_dir)
 
     def model_and_measure() -> DataFrame:
-        train, to_score = train_and_eval(attach_labels(spark, input_dir))
+        train, to_score = features.train_and_eval(attach_labels(spark, input_dir))
         model = fit_logistic(train, MODEL_FEATURES, ADOPTED)
         submission = model.predict(to_score, SCORE).select(CUSTOMER, SCORE)
         quality = _measure(model, train, submission.join(outcomes, CUSTOMER))
@@ -52,14 +51,13 @@ def propensity_baseline(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def propensity_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
     """How one standard deviation of each feature moves the log-odds of adoption in the baseline model."""
-    labelled = model_features(spark, input_dir).join(read_table(spark, input_dir, "train_labels"), CUSTOMER)
-    train = store(fill_missing(labelled.drop(CUSTOMER), MODEL_FEATURES, number=0))
-    return fit_logistic(train, MODEL_FEATURES, ADOPTED).to_table(spark)
+    *bank, labels = read_tables(spark, input_dir, *BANK_TABLES, "train_labels")
+    return fit_logistic(features.modelling_rows(Bank(*bank), labels), MODEL_FEATURES, ADOPTED).to_table(spark)
 
 
 def baseline_campaign_ranking(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the campaign customers by a freshly fitted baseline model; ``submission.csv`` is in rank order."""
-    train, to_score = train_and_eval(attach_labels(spark, input_dir))
+    train, to_score = features.train_and_eval(attach_labels(spark, input_dir))
     scored = fit_logistic(train, MODEL_FEATURES, ADOPTED).predict(to_score, SCORE)
     accounts = F.nullif(F.col("num_products").cast("long"), F.lit(0)).alias("num_products")
     ranked = rank_and_export(scored.select(CUSTOMER, SCORE, accounts), output_dir)
@@ -69,7 +67,7 @@ def baseline_campaign_ranking(spark: SparkSession, input_dir: str, output_dir: s
 
 def forest_classifier(spark: SparkSession, input_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Each campaign customer's adoption probability and class, by a random forest on the 15 baseline features."""
-    train, to_score = train_and_eval(attach_labels(spark, input_dir))
+    train, to_score = features.train_and_eval(attach_labels(spark, input_dir))
     scored = fit_forest_classifier(train, CUSTOMER, MODEL_FEATURES, ADOPTED, settings).predict(to_score, SCORE)
     return scored.select(CUSTOMER, SCORE, predicts_positive(SCORE).cast("int").alias("predicted_class"))
 
@@ -81,17 +79,11 @@ def boosted_propensity(
     *bank, labels, eval_ids = read_tables(spark, input_dir, *BANK_TABLES, "train_labels", "eval_ids")
     master = features.customer_master(Bank(*bank), labels, as_of)
     numeric = master.drop(CUSTOMER, *MASTER_CATEGORIES).columns
-    train, to_score = train_and_eval(features.attach_labels(master, labels, eval_ids))
+    train, to_score = features.train_and_eval(store(features.attach_labels(master, labels, eval_ids)))
     model = fit_boosted(train, CUSTOMER, numeric, MASTER_CATEGORIES, ADOPTED, settings=settings)
     return model.predict(to_score, SCORE).select(CUSTOMER, SCORE)
 
 
-def train_and_eval(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store rows that have a ``split``, since training reads them many times, and return the two sides."""
-    stored = store(rows)
-    return stored.where(F.col("split") == "train"), stored.where(F.col("split") == "eval").drop(ADOPTED)
-
-
 def _measure(model: LinearModel, train: DataFrame, held_out: DataFrame) -> DataFrame:
     """AUC-ROC and precision at each depth, on the training rows and on the scored rows with an outcome."""
     fitted = model.predict(train, SCORE).select("split", CUSTOMER, SCORE, F.col(ADOPTED).alias("label"))

@@ -125,7 +125,7 @@ def _read_entries(
 ) -> _Entries:
     uploads = read_uploads(spark, submissions_dir)
     outcomes = read_outcomes(spark, outcomes_dir or submissions_dir).where(submissions.is_among(tasks))
-    return _Entries(uploads.files, submissions.with_outcomes(submissions.parse_lines(uploads, tasks), outcomes), outcomes)
+    return _Entries(uploads.files, submissions.pair_lines(uploads, outcomes, tasks), outcomes)
 
 
 def _score_task(spark: SparkSession, submissions_dir: str, outcomes_dir: str | None, task: Task) -> DataFrame:

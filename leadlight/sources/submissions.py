@@ -36,6 +36,8 @@ def read_uploads(spark: SparkSession, folder: str) -> Uploads:
 
 def read_upload_tree(spark: SparkSession, folder: str) -> Uploads:
     """Read a ``<team>/<task>.csv`` folder tree. Large files are split among tasks like any text."""
+    if not files.is_folder(spark, folder):
+        raise FileNotFoundError(f"there is no submissions folder {folder}")
     expected = {f"{task.name}.csv" for task in TASKS}
     teams = [entry for entry in files.list_folder(spark, folder) if entry.is_folder and not entry.name.startswith(".")]
     paths = {

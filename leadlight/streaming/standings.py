@@ -36,7 +36,7 @@ def stream_leaderboard(
     lines = open_feed(spark, input_dir, "submission_lines", state_dir, batches)
 
     def pair(batch: DataFrame) -> DataFrame:
-        return submissions.with_outcomes(submissions.parse_lines(Uploads(listing, batch)), outcomes).drop("line_no")
+        return submissions.pair_lines(Uploads(listing, batch), outcomes).drop("line_no")
 
     def table(name: str, schema: str) -> MaintainedTable:
         return MaintainedTable(spark, files.child(state_dir, name), StructType.fromDDL(schema))
