@@ -36,11 +36,12 @@ def normalize(text: ColumnOrName, usual: Sequence[str] = ()) -> Column:
 
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise each letter that follows no letter and lower the rest, as in ``Credit_Card``."""
+
+    def capitalised(run: Column) -> Column:
+        return F.concat(F.initcap(F.upper(F.substring(run, 1, 1))), F.lower(F.substr(run, F.lit(2))))
+
     runs = F.regexp_extract_all(as_column(text), F.lit(r"\p{L}+|\P{L}+"), 0)
-    capitalised = F.transform(
-        runs, lambda run: F.concat(F.initcap(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
-    )
-    return F.array_join(capitalised, "")
+    return F.array_join(F.transform(runs, capitalised), "")
 
 
 def null_if_missing(text: ColumnOrName) -> Column:

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from leadlight.session import get_session
-from tests.support import LARGE_DATA_SETTINGS, settings
+from tests.awkward import awkward_tables
+from tests.support import LARGE_DATA_SETTINGS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +49,15 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def medium_dir(data_root):
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Tables without rows, but for one team that has handed in a header."""
+    listing = [{"file_path": "early/fraud_detection.csv", "header_text": "transaction_id,fraud_probability"}]
+    return write_tables(tmp_path_factory.mktemp("empty"), submission_files=listing)

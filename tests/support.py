@@ -4,6 +4,7 @@ import contextlib
 import csv
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -11,10 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from leadlight.sources.literals import literal_table
 from leadlight.sources.schemas import SCHEMAS
 
 # No broadcasts, no merging of small partitions, and every repeated key counts as hot.
 LARGE_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.leadlight.join.smallInputBytes": "0",
@@ -34,6 +37,12 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def run_all(function, items):
+    """Finished futures by item. Jobs on small tables mostly wait for the scheduler, so they overlap well."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {item: pool.submit(function, item) for item in items}
+
+
 def write_tables(folder, **tables):
     """Write every input table to a folder. Rows are dicts; unnamed columns are null, unnamed tables empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -51,6 +60,20 @@ def run_sql(folder, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def stored(folder, name):
+    """An input table as a pandas frame."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pandas()
+
+
+def table_of(spark, rows, schema, partitions=3):
+    """A DataFrame of the given tuples, spread over several partitions."""
+    return literal_table(spark, rows, schema).repartition(partitions)
+
+
+def frame(df):
+    return df.toArrow().to_pandas()
+
+
 def records(df):
     return df.toArrow().to_pylist()
 
@@ -90,7 +113,7 @@ def assert_about(count, expected):
 
 
 def _layout(table):
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def _sorted_rows(table):

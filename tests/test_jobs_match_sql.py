@@ -1,13 +1,25 @@
-"""Every exact job gives the rows of its SQL statement."""
+"""Every exact job gives the rows of its SQL statement, on ordinary, awkward and empty tables."""
 
 import pytest
 
 from tests.exact_jobs import EXACT_JOBS
-from tests.support import assert_same_table, run_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_same_table, run_all, run_sql, settings
 
-every_job = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+SETTINGS_BY_INPUT = {
+    "small_dir": {},
+    "awkward_dir": {**LARGE_DATA_SETTINGS, "spark.sql.session.timeZone": "Asia/Tokyo"},
+    "empty_dir": {},
+}
 
 
-@every_job
-def test_on_the_sample_tables(spark, small_dir, job):
-    assert_same_table(job(spark, small_dir).toArrow(), run_sql(small_dir, EXACT_JOBS[job]))
+@pytest.fixture(scope="module", params=SETTINGS_BY_INPUT)
+def finished(request, spark):
+    folder = request.getfixturevalue(request.param)
+    with settings(spark, SETTINGS_BY_INPUT[request.param]):
+        return folder, run_all(lambda job: job(spark, folder).toArrow(), reversed(EXACT_JOBS))
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(finished, job):
+    folder, results = finished
+    assert_same_table(results[job].result(), run_sql(folder, EXACT_JOBS[job]))
