@@ -6,7 +6,8 @@ import pytest
 
 from leadlight.operators import cleaning, profiling
 from leadlight.plans import features
-from tests.support import keyed, table_of, write_tables
+from leadlight.plans.profiling import approx_column_profile
+from tests.support import keyed, stored, table_of, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -111,3 +112,17 @@ def test_a_profile_check_passes_at_exactly_one_half(spark):
         ("id", 0.25, 0.75, "Pass", "-- Fail --"),
         ("zero", 0.25, 0.25, "Pass", "Pass"),
     ]
+
+
+@pytest.mark.parametrize("input_dir", ["medium_dir", "awkward_dir", "empty_dir"])
+def test_estimated_distinct_counts_are_close(spark, request, input_dir):
+    folder = request.getfixturevalue(input_dir)
+    profile = approx_column_profile(spark, folder).collect()
+    tables = {name: stored(folder, name) for name in {row.table_name for row in profile}}
+    assert len(profile) == 25
+    for row in profile:
+        values = tables[row.table_name][row.column_name]
+        assert (row.row_count, row.null_count) == (len(values), values.isna().sum())
+        assert row.approx_distinct == pytest.approx(values.nunique(), rel=0.03)
+        assert row.approx_distinct <= values.count()
+        assert (row.distinct_check == "Pass") == (row.approx_distinct * 2 <= row.row_count)
