@@ -1,4 +1,4 @@
-"""How learnable a labelled table is, judged by one boosted model on an 80/10/10 split."""
+"""How learnable a labelled table is, measured by one boosted model on an 80/10/10 split."""
 
 from __future__ import annotations
 

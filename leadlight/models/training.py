@@ -14,7 +14,7 @@ from leadlight.sources.scratch import shared_folder
 
 VECTOR = "_features"
 # Tree learners exchange statistics per task, so more tasks pay off only with enough rows for each.
-_FEW_TASKS, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 8, 1_000, 500_000
+_FEW_TASKS, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 8, 1_000, 200_000
 
 
 class Model(Protocol):

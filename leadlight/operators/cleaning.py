@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.functions.columns import as_column
+from leadlight.functions.columns import as_column, quoted
 from leadlight.functions.text import normalize, parse_date
 from leadlight.operators.joins import join_lookup
 
@@ -73,7 +73,7 @@ def fill_missing(
     number: float = MISSING_NUMBER,
     category: str = MISSING_CATEGORY,
 ) -> DataFrame:
-    """Replace nulls by constants. Numeric columns become doubles and categorical ones text."""
-    numbers = {name: F.coalesce(as_column(name).cast("double"), F.lit(float(number))) for name in numeric}
-    categories = {name: F.coalesce(as_column(name).cast("string"), F.lit(category)) for name in categorical}
-    return df.withColumns(numbers | categories)
+    """Replace nulls and NaNs by constants. Numeric columns become doubles and categorical ones text."""
+    types = dict.fromkeys(numeric, "double") | dict.fromkeys(categorical, "string")
+    typed = df.withColumns({name: as_column(name).cast(data_type) for name, data_type in types.items()})
+    return typed.fillna(float(number), list(map(quoted, numeric))).fillna(category, list(map(quoted, categorical)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadlight.functions.columns import quoted
 from leadlight.session import shuffle_partitions
 from leadlight.sources.scratch import store
+from leadlight.sources.sizes import fits_broadcast, input_bytes
 
 # A key with at least this many rows is spread over several tasks.
 HOT_KEY_ROWS = ("spark.leadlight.join.hotKeyRows", "100000")
@@ -42,7 +43,7 @@ def join_lookup(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"not a lookup join: {how}")
     keys = [on] if isinstance(on, str) else list(on)
-    at_risk = not (_is_small(facts) or _fits_broadcast(lookup))
+    at_risk = not (_is_small(facts) or fits_broadcast(lookup))
     is_hot = _hot_key_test(facts.sparkSession, sample or facts.sample, keys) if at_risk else None
     if is_hot is None:
         return facts.join(lookup, keys, how)
@@ -60,24 +61,13 @@ def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
     The planner overestimates aggregates and would shuffle all of ``facts`` before it found out.
     Storing the summary first gives its real size to the broadcast check.
     """
-    return join_lookup(facts, summary if _is_small(facts) else store(summary), on, how)
-
-
-def input_bytes(df: DataFrame) -> int:
-    """The stored size of everything that a DataFrame reads; huge where Spark does not know it."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return join_lookup(facts, summary if _is_small(facts) or fits_broadcast(summary) else store(summary), on, how)
 
 
 def _is_small(df: DataFrame) -> bool:
     return input_bytes(df) < int(df.sparkSession.conf.get(*SMALL_INPUT_BYTES))
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def _hot_key_test(spark: SparkSession, sample: Callable[[float], DataFrame], keys: list[str]) -> Column | None:
     """A predicate for the keys that a sample shows to be hot, or None if there are none."""
     hot_rows = int(spark.conf.get(*HOT_KEY_ROWS))

@@ -58,16 +58,15 @@ def classification_table(
         corner = [1 if geometry.random() < 0.5 else -1 for _ in range(informative)]
         if corner not in corners:
             corners.append(corner)
-    # Per cluster and feature: the centre, followed by the weights on the independent noises.
-    shapes = [[[side * separation, *random_weights()] for side in corner] for corner in corners]
-
     noises = {f"z{index}": draws.about("noise", index).normal() for index in range(informative)}
     cluster = F.col("class") * CLUSTERS_PER_CLASS + draws.about("cluster").integer(0, CLUSTERS_PER_CLASS - 1)
+    # Per cluster and feature: the centre, followed by the weights on the independent noises.
+    shapes = [[[side * separation, *random_weights()] for side in corner] for corner in corners]
     names = sorted(feature_names(features), key=lambda _: geometry.random())
-    mixed = {
-        name: F.expr(" + ".join(f"shape[{row}][{term}] * {noise}" for term, noise in enumerate(["1D", *noises])))
-        for row, name in enumerate(names[:informative])
-    }
+    # A loop over the features. Spelt out, the product would be too much code for the JIT compiler.
+    terms = " + ".join(f"weights[{index}] * {noise}" for index, noise in enumerate(noises, 1))
+    point = F.expr(f"transform(shape, weights -> weights[0] + {terms})")
+    mixed = {name: F.get("point", index) for index, name in enumerate(names[:informative])}
     redundant = {name: weighted_sum(random_weights(), list(mixed)) for name in names[informative:]}
     redrawn = draws.about("new label").integer(0, len(weights) - 1)
     label = F.when(draws.about("label noise").chance(label_noise), redrawn).otherwise(F.col("class"))
@@ -75,6 +74,7 @@ def classification_table(
         _row_ids(spark, rows)
         .withColumns({"class": draws.about("class").index(weights), **noises})
         .withColumn("shape", F.get(constant(shapes, "array<array<array<double>>>"), cluster.cast("int")))
+        .withColumn("point", point)
         .withColumns(mixed)
         .withColumns(redundant)
         .select(ROW_ID, *feature_names(features), label.cast("int").alias("label"))

@@ -49,6 +49,7 @@ def with_random_position(df: DataFrame, draws: Draws, name: str, size: str | Non
     """
     count = min(_RANDOM_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_RANDOM_RANGES)
     drawn = df.withColumn("_draw", draws.uniform()).withColumn(_RANGE, F.floor(F.col("_draw") * count))
+    # One row per range. The limit drops nothing; it states the bound for the window and the broadcast.
     sizes = drawn.groupBy(_RANGE).agg(F.count("*").alias("rows")).limit(count)
     starts = sizes.select(
         _RANGE,
@@ -82,7 +83,9 @@ def running_totals(
 
     if _is_divided(ranges):
         keyed = ranges.withColumn("_group", F.struct(*groups))
-        ranges = keyed.join(F.broadcast(_neighbouring_ranges(keyed, weights)), [_RANGE, "_group"], "left")
+        # One task per range; hashing so few values would pile several ranges on some tasks.
+        apart = keyed.repartitionById(len(ranges.inputFiles()), _RANGE)
+        ranges = apart.join(F.broadcast(_neighbouring_ranges(keyed, weights)), [_RANGE, "_group"], "left")
         for weight in weights:
             figures[f"cum_{weight}"] += F.coalesce(f"_before_{weight}", F.lit(0))
             figures[f"total_{weight}"] = F.coalesce(f"_total_{weight}", figures[f"total_{weight}"])

@@ -67,23 +67,23 @@ def shuffle_rows(df: DataFrame, draws: Draws, position: str = "shuffle_position"
     return with_random_position(df, draws, position).select(position, *map(as_column, df.columns))
 
 
+def two_way_split(df: DataFrame, key: str, eval_share: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``split``, 'train' or 'eval', to a table with one row per key. The train size is rounded down."""
+    shuffled = with_random_position(df, Draws(key, seed).about("train or eval"), _POSITION, _SIZE)
+    trains = F.col(_POSITION) <= _share_of_size(1 - exact_share(eval_share))
+    return shuffled.withColumn("split", F.when(trains, "train").otherwise("eval")).drop(_POSITION, _SIZE)
+
+
 def assign_train_eval(
     df: DataFrame, key: str, targets: Sequence[str], eval_share: float = 0.3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The distinct rows of id and targets, with ``split`` 'train' or 'eval' chosen per id.
-
-    The train side gets exactly its share of the ids, rounded down.
-    """
-    rows = df.select(key, *targets).distinct()
-    draws = Draws(key, seed).about("train or eval")
-    ids = with_random_position(df.select(key).dropna().distinct(), draws, _POSITION, _SIZE)
-    trains = F.col(_POSITION) <= _share_of_size(1 - exact_share(eval_share))
-    sides = ids.select(key, F.when(trains, "train").otherwise("eval").alias("split"))
-    return join_lookup(rows, sides, key, "inner").select(key, "split", *targets)
+    """The distinct rows of id and targets, split by id, so that no id is on both sides."""
+    sides = two_way_split(df.select(key).dropna().distinct(), key, eval_share, seed)
+    return join_lookup(df.select(key, *targets).distinct(), sides, key, "inner").select(key, "split", *targets)
 
 
 def split_tables(assigned: DataFrame) -> Split:
-    """Cut the result of ``assign_train_eval`` into the three tables of a prediction task."""
+    """Cut split rows, whose first column is the id, into the three tables of a prediction task."""
     train, answer_key = (assigned.where(F.col("split") == side).drop("split") for side in ("train", "eval"))
     return Split(train, answer_key.select(assigned.columns[0]).distinct(), answer_key)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlight.operators import metrics
 from leadlight.operators.ordering import with_position
-from leadlight.operators.submissions import SUBMISSION, is_among, scorable, task_property, validate
+from leadlight.operators.submissions import SUBMISSION, is_among, scorable, task_property
 from leadlight.tasks import TASKS, Task
 
 # Published metrics are rounded, halves to even: errors of amounts to 2 places, the rest to 4.
@@ -23,10 +23,8 @@ def primary_only(tasks: Sequence[Task] = TASKS) -> list[Task]:
     return [replace(task, metrics=(task.primary_metric,)) for task in tasks]
 
 
-def score_submissions(
-    listing: DataFrame, paired: DataFrame, outcomes: DataFrame, tasks: Sequence[Task] = TASKS
-) -> DataFrame:
-    """One row per team and task: the verdict of ``validate`` and, if that is clean, the rounded metrics.
+def score_submissions(verdicts: DataFrame, paired: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
+    """Add the rounded metrics to the verdicts of ``validate``; they are null unless the submission is valid.
 
     ``primary_value`` repeats the task's primary metric. ``paired`` is read several times, so it
     should be a stored table.
@@ -38,7 +36,6 @@ def score_submissions(
         applies = valid & is_among([task for task in tasks if name in task.metrics])
         return F.when(applies, F.bround(name, AMOUNT_METRIC_PLACES.get(name, METRIC_PLACES))).alias(name)
 
-    verdicts = validate(listing, paired, outcomes, tasks)
     names = dict.fromkeys(name for task in tasks for name in task.metrics)
     primary_value = F.coalesce(*[F.when(is_among([task]), F.col(task.primary_metric)) for task in tasks])
     return (

@@ -16,6 +16,7 @@ from leadlight.functions.text import null_if_missing, parse_number, split_csv_li
 from leadlight.operators.joins import join_lookup, join_summary
 from leadlight.session import shuffle_partitions
 from leadlight.sources.scratch import store
+from leadlight.sources.sizes import use_idle_cores
 from leadlight.sources.submissions import Uploads
 from leadlight.tasks import TASKS, Task
 
@@ -73,10 +74,9 @@ def parse_lines(uploads: Uploads, tasks: Sequence[Task] = TASKS) -> DataFrame:
     ``prediction`` and ``flag`` are null for a missing and for an unreadable field alike;
     ``has_prediction`` and ``has_flag`` tell the two apart.
     """
-    lines = uploads.lines.where(F.trim("line_text") != "")
-    fields = join_lookup(lines, submitted_files(uploads.files, tasks), "file_path", "inner").withColumn(
-        "fields", split_csv_line("line_text")
-    )
+    lines = use_idle_cores(uploads.lines.where(F.trim("line_text") != ""))
+    located = join_lookup(lines, submitted_files(uploads.files, tasks), "file_path", "inner")
+    fields = located.withColumn("fields", split_csv_line("line_text"))
     texts = fields.withColumns({role: unquote(F.get("fields", F.col(f"{role}_place"))) for role in _ROLES})
     texts = texts.withColumns({role: null_if_missing(role) for role in _ROLES})
     return texts.select(
@@ -120,6 +120,7 @@ def validate(listing: DataFrame, paired: DataFrame, outcomes: DataFrame, tasks:
         F.count_if(F.col("has_flag") & ~whole_flag).alias("unreadable_flag"),
         F.count_distinct(_required_id()).alias("covered"),
     )
+    # At most one row per task, so it can be broadcast.
     required = outcomes.where(is_among(tasks)).groupBy("task").agg(F.count("*").alias("required"))
 
     uncovered = F.col("required") - F.coalesce("covered", F.lit(0))

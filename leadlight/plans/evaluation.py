@@ -48,6 +48,14 @@ def ranking_metrics_at_k(spark: SparkSession, input_dir: str) -> DataFrame:
     return hits.select(stack_rows(rows))
 
 
+def campaign_score_metrics(spark: SparkSession, input_dir: str, cutoff: float = 0.5) -> DataFrame:
+    """One row on the campaign scores: both curve areas, recall at 5% false positives, and F1 at the cut-off."""
+    pairs = _scores_with_outcomes(spark, input_dir)
+    curves = metrics.curve_metrics(metrics.score_steps(pairs, SCORE, "label"))
+    f1 = pairs.agg(metrics.f1(F.col(SCORE) >= cutoff, "label"))
+    return curves.withColumnRenamed("recall_at_fpr", "recall_5fpr").withColumn("f1", f1.scalar())
+
+
 def campaign_quality_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
     """AUC-ROC and precision at 100 within each state, to find where the scores do poorly."""
     located = with_profiles(_scores_with_outcomes(spark, input_dir), read_table(spark, input_dir, "bank_customers"))

@@ -72,6 +72,17 @@ FROM (VALUES (100), (500), (1000)) depths (k) LEFT JOIN ranked ON position <= k
 GROUP BY k
 """
 
+CAMPAIGN_SCORE_METRICS = f"""
+WITH points AS (
+    SELECT *, tp / (tp + fp) AS precise, lag(tp / (tp + fp), 1, 1) OVER (ORDER BY score DESC) AS before
+    FROM ({steps_of(_PAIRS)}))
+SELECT count(*) AS pairs, count(*) FILTER (label = 1) AS positives, {AREA_UNDER_ROC} AS auc_roc,
+    (SELECT sum(pos / all_pos * (precise + before) / 2) FROM points) AS auc_pr,
+    (SELECT max(corner::INT * (fp * 20 <= all_neg)::INT * tp / all_pos) FROM points) AS recall_5fpr,
+    coalesce(2 * sum(label * (score >= 0.5)::INT) / nullif(sum(label + (score >= 0.5)::INT), 0), 0) AS f1
+FROM ({ranks_of(_PAIRS)})
+"""
+
 _PAIRS_BY_STATE = f"""
 SELECT state AS part, id, score, label FROM ({_PAIRS}) LEFT JOIN ({CLEAN_CUSTOMERS}) ON customer_id = id
 """

@@ -74,7 +74,8 @@ def generate_bank(
         return {name: table.drop(SHUFFLE_POSITION)}
 
     def task_tables() -> dict[str, DataFrame]:
-        assigned = store(sampling.assign_train_eval(population, CUSTOMER, [ADOPTED, *bank_tables.SIGNALS], seed=seed))
+        labelled = population.select(CUSTOMER, ADOPTED, *bank_tables.SIGNALS)
+        assigned = store(sampling.two_way_split(labelled, CUSTOMER, seed=seed))
         tables = sampling.split_tables(assigned.drop(*bank_tables.SIGNALS))._asdict()
         train, _, held_out = sampling.split_tables(assigned.withColumnRenamed(ADOPTED, "label"))
         benchmark = compare_rankers(Trial(train, held_out, CUSTOMER, bank_tables.SIGNALS, forest))

@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.columns import stack_rows
 from leadlight.operators import profiling
-from leadlight.operators.cleaning import union_all
+from leadlight.operators.cleaning import select_existing, union_all
 from leadlight.operators.features import ADOPTED, BANK_TABLES, CUSTOMER
 from leadlight.sources.tables import read_table, read_tables
 
 
-def dataset_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def dataset_summary(spark: SparkSession, input_dir: str, orphan_share: bool = False) -> DataFrame:
     """Each input's size before and after cleaning, its rows per customer, and the positive rate.
 
-    The ids of all five tables are counted in one aggregation, so no table is joined to another.
+    ``orphan_share`` adds the share of each table's rows that belong to no known customer. The ids of
+    all five tables are counted in one aggregation, so no table is joined to another.
     """
     names = (*BANK_TABLES, "train_labels", "eval_ids")
     tables = dict(zip(names, read_tables(spark, input_dir, *names)))
-    ids = union_all(
-        table.select(CUSTOMER, F.lit(1).alias(name), *({ADOPTED} & set(table.columns))) for name, table in tables.items()
-    )
+    ids = union_all(select_existing(tables[name], [CUSTOMER, ADOPTED]).withColumn(name, F.lit(1)) for name in names)
     per_id = ids.groupBy(CUSTOMER).agg(*[F.count(name).alias(name) for name in names], F.sum(ADOPTED).alias(ADOPTED))
 
     known, none = F.col("bank_customers") > 0, F.lit(0)
@@ -42,10 +41,12 @@ def dataset_summary(spark: SparkSession, input_dir: str) -> DataFrame:
             "clean_rows": clean[name],
             "rows_per_customer": F.try_divide(clean[name], clean["bank_customers"]),
             "positive_rate": rates.get(name),
+            "orphan_share": F.try_divide(F.sum(F.when(known, 0).otherwise(F.col(name))), raw[name]),
         }
         for name, table in tables.items()
     ]
-    return per_id.select(stack_rows(rows))
+    summary = per_id.select(stack_rows(rows))
+    return summary if orphan_share else summary.drop("orphan_share")
 
 
 def column_profile(spark: SparkSession, input_dir: str, table: str = "fraud_events") -> DataFrame:

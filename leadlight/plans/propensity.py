@@ -14,7 +14,7 @@ from leadlight.models.training import predicts_positive
 from leadlight.operators import features, metrics
 from leadlight.operators.campaign import RANK, SCORE
 from leadlight.operators.features import ADOPTED, BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, MODEL_FEATURES, Bank
-from leadlight.plans import cleaning, profiling
+from leadlight.plans import profiling
 from leadlight.plans.campaign import rank_and_export
 from leadlight.plans.features import attach_labels
 from leadlight.session import together
@@ -31,8 +31,8 @@ def propensity_baseline(spark: SparkSession, input_dir: str, output_dir: str | N
     """From raw tables to a submission: clean, build features, fit a logistic model and score the campaign.
 
     Beside ``submission.csv`` it writes ``metrics.csv``, with the model's quality on the training
-    rows and against the observed outcomes, and three reports on the state of the input. The
-    outcomes serve the metrics only.
+    rows and against the observed outcomes, which serve nothing else. ``dataset_summary.csv`` and
+    ``null_counts.csv`` record the state of the input.
     """
     require_tables(spark, input_dir, *BANK_TABLES, "train_labels", "eval_ids")
     outcomes = read_task_outcomes(spark, input_dir, RECOMMENDATION)
@@ -46,7 +46,11 @@ def propensity_baseline(spark: SparkSession, input_dir: str, output_dir: str | N
         write_csvs(spark, output_dir, {"submission": submission, "metrics": quality})
         return submission
 
-    return together(spark, model_and_measure, lambda: _report_on_input(spark, input_dir, output_dir))[0]
+    def report_on_input() -> None:
+        write_csv(profiling.dataset_summary(spark, input_dir, orphan_share=True), output_dir, "dataset_summary")
+        write_csv(profiling.null_counts(spark, input_dir), output_dir, "null_counts")
+
+    return together(spark, model_and_measure, report_on_input)[0]
 
 
 def propensity_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,9 +96,3 @@ def _measure(model: LinearModel, train: DataFrame, held_out: DataFrame) -> DataF
     measured = metrics.side_by_side(by, curves, metrics.top_hits(pairs, SCORE, "label", CUSTOMER, by))
     precisions = [metrics.precision_at(k).alias(f"prec_{k}") for k in metrics.DEPTHS]
     return measured.select("split", F.col("pairs").alias("customers"), "positives", "auc_roc", *precisions)
-
-
-def _report_on_input(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    write_csv(profiling.dataset_summary(spark, input_dir), output_dir, "dataset_summary")
-    write_csv(profiling.null_counts(spark, input_dir), output_dir, "null_counts")
-    write_csv(cleaning.orphan_report(spark, input_dir, output_dir), output_dir, "orphan_report")

@@ -21,16 +21,26 @@ from leadlight.tasks import CASHFLOW, FRAUD, LOAN_DEFAULT, RECOMMENDATION, TASKS
 
 
 class _Entries(NamedTuple):
-    """The upload listing, the parsed lines with their outcomes, and all outcomes."""
+    """The upload listing, the parsed lines with their outcomes, and all outcomes, for some tasks."""
 
     listing: DataFrame
     paired: DataFrame
     outcomes: DataFrame
+    tasks: Sequence[Task]
 
     def stored(self, *unused: str) -> _Entries:
         """Parse and join the lines once, for a job that reads them several times."""
         return self._replace(paired=store(self.paired.drop(*unused)))
 
+    def verdicts(self) -> DataFrame:
+        """The errors of every team and task."""
+        return submissions.validate(self.listing, self.paired, self.outcomes, self.tasks)
+
+    def results(self) -> DataFrame:
+        """The errors and metrics of every team and task."""
+        entries = self.stored("line_no")
+        return standings.score_submissions(entries.verdicts(), entries.paired, self.tasks)
+
 
 def leaderboard(
     spark: SparkSession, submissions_dir: str, output_dir: str | None = None, outcomes_dir: str | None = None
@@ -43,7 +53,7 @@ def leaderboard(
     entries = _read_entries(spark, submissions_dir, outcomes_dir)
     if submissions.teams(entries.listing).isEmpty():
         raise ValueError(f"no team folders in {submissions_dir}; the layout is <team>/<task>.csv")
-    results = pin(standings.score_submissions(*entries.stored("line_no")))
+    results = pin(entries.results())
     board = standings.rank_teams(results, TASKS).drop("valid_tasks")
     reports = {"leaderboard": board.orderBy("leaderboard_rank"), "submission_errors": _ordered_errors(results)}
     write_csvs(spark, folder_or_scratch(spark, output_dir), reports)
@@ -59,14 +69,15 @@ def submission_errors(
     spark: SparkSession, submissions_dir: str, output_dir: str | None = None, outcomes_dir: str | None = None
 ) -> DataFrame:
     """What is wrong with each team's file for each task; also written to ``submission_errors.csv``."""
-    verdicts = pin(submissions.validate(*_read_entries(spark, submissions_dir, outcomes_dir)))
+    verdicts = pin(_read_entries(spark, submissions_dir, outcomes_dir).verdicts())
     write_csv(_ordered_errors(verdicts), folder_or_scratch(spark, output_dir), "submission_errors")
     return submissions.error_rows(verdicts)
 
 
 def missing_ids(spark: SparkSession, submissions_dir: str, outcomes_dir: str | None = None) -> DataFrame:
     """Exactly which required ids each team's files leave out."""
-    return submissions.missing_ids(*_read_entries(spark, submissions_dir, outcomes_dir))
+    entries = _read_entries(spark, submissions_dir, outcomes_dir)
+    return submissions.missing_ids(entries.listing, entries.paired, entries.outcomes)
 
 
 def submission_format_audit(spark: SparkSession, submissions_dir: str, outcomes_dir: str | None = None) -> DataFrame:
@@ -81,9 +92,8 @@ def align_predictions(
 ) -> DataFrame:
     """Every prediction of a valid submission next to the observed outcome, with its predicted class."""
     entries = _read_entries(spark, submissions_dir, outcomes_dir, tasks).stored()
-    return submissions.valid_only(submissions.scorable(entries.paired), submissions.validate(*entries, tasks)).select(
-        "line_no", *SUBMISSION, "entity_id", "prediction", "predicted_class", "label", "amount"
-    )
+    aligned = submissions.valid_only(submissions.scorable(entries.paired), entries.verdicts())
+    return aligned.select("line_no", *SUBMISSION, "entity_id", "prediction", "predicted_class", "label", "amount")
 
 
 def score_recommendation(spark: SparkSession, submissions_dir: str, outcomes_dir: str | None = None) -> DataFrame:
@@ -108,8 +118,8 @@ def score_loan_default(spark: SparkSession, submissions_dir: str, outcomes_dir:
 
 def score_teams(spark: SparkSession, submissions_dir: str, outcomes_dir: str | None = None) -> DataFrame:
     """For every team and task, whether it was scored, and its primary metric."""
-    entries = _read_entries(spark, submissions_dir, outcomes_dir).stored("line_no")
-    return standings.task_statuses(standings.score_submissions(*entries, standings.primary_only()))
+    entries = _read_entries(spark, submissions_dir, outcomes_dir, standings.primary_only())
+    return standings.task_statuses(entries.results())
 
 
 def approx_auc_roc(
@@ -125,12 +135,11 @@ def _read_entries(
 ) -> _Entries:
     uploads = read_uploads(spark, submissions_dir)
     outcomes = read_outcomes(spark, outcomes_dir or submissions_dir).where(submissions.is_among(tasks))
-    return _Entries(uploads.files, submissions.pair_lines(uploads, outcomes, tasks), outcomes)
+    return _Entries(uploads.files, submissions.pair_lines(uploads, outcomes, tasks), outcomes, tasks)
 
 
 def _score_task(spark: SparkSession, submissions_dir: str, outcomes_dir: str | None, task: Task) -> DataFrame:
-    entries = _read_entries(spark, submissions_dir, outcomes_dir, [task]).stored("line_no")
-    return standings.task_scores(standings.score_submissions(*entries, [task]), task)
+    return standings.task_scores(_read_entries(spark, submissions_dir, outcomes_dir, [task]).results(), task)
 
 
 def _ordered_errors(verdicts: DataFrame) -> DataFrame:

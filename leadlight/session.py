@@ -9,13 +9,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# None of these changes a result; every job also runs in a session built elsewhere.
+# Every job also runs in a session that was built elsewhere, without these.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # MLlib's tree learners shuffle JVM objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # The streams keep state per customer and transaction, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Compile generated code once per application, and not again for each stream or batch.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM's own case tables load in no time, while ICU's take seconds per executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for each expression makes wide plans several times slower to build.

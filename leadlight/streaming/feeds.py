@@ -7,15 +7,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from leadlight.operators.joins import input_bytes
 from leadlight.sources import files
 from leadlight.sources.schemas import SCHEMAS
 from leadlight.sources.sinks import write_parquet
+from leadlight.sources.sizes import busy_tasks, input_bytes
 from leadlight.sources.tables import read_table, require_tables
 
 DEFAULT_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
-_STAGED_FILE_BYTES = 8 << 20
+_STAGED_FILE_BYTES = 128 << 20
 
 
 def open_feed(
@@ -33,8 +33,9 @@ def open_feed(
         path = files.child(arrivals, f"{name}.parquet")
         if not files.is_complete(spark, path):
             table = read_table(spark, input_dir, name)
-            files_per_batch = input_bytes(table) // (batches * _STAGED_FILE_BYTES) + 1
-            write_parquet(table.repartition(batches * min(files_per_batch, _MAX_FILES_PER_BATCH)), arrivals, name)
+            batch_bytes = input_bytes(table) // batches
+            files_per_batch = max(busy_tasks(spark, batch_bytes), batch_bytes // _STAGED_FILE_BYTES)
+            write_parquet(table.repartition(batches * files_per_batch), arrivals, name)
     source = files.literal_path(path)
     waiting = len(spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles())
     per_batch = min(max(math.ceil(waiting / batches), 1), _MAX_FILES_PER_BATCH)

@@ -21,6 +21,8 @@ from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
 from leadlight.streaming.maintained import MaintainedTable
 from leadlight.tasks import FRAUD, FRAUD_EVENTS
 
+_DEDUPLICATION_LANES = 256
+
 
 def stream_fraud_scoring(
     spark: SparkSession, input_dir: str, state_dir: str | None = None, batches: int = DEFAULT_BATCHES
@@ -33,14 +35,12 @@ def stream_fraud_scoring(
     model, key = _stored_model(spark, input_dir, state_dir), FRAUD.id_column
     events = open_feed(spark, input_dir, FRAUD_EVENTS.name, state_dir, batches).where(F.isnull(FRAUD.label_column))
     scored = score_transactions(model, fill_missing(events, FRAUD_EVENTS.numeric, number=0), key, "event_time")
+    # A stream does not combine duplicates before its shuffle. Removing them within lanes first keeps
+    # a flood of one transaction's copies from all going to one task.
+    in_lanes = scored.withColumn("lane", F.spark_partition_id() % _DEDUPLICATION_LANES)
+    unseen = in_lanes.dropDuplicates([key, "lane"]).dropDuplicates([key]).drop("lane")
     table = MaintainedTable(spark, files.child(state_dir, "fraud_scores"), scored.schema)
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        # The table itself records which ids are done. Deduplicating the batch, unlike the stream,
-        # combines the copies of a transaction before they are shuffled.
-        table.append(batch.dropDuplicates([key]).join(table.read(batch_id).select(key), key, "anti"), batch_id)
-
-    catch_up(state_dir, fraud_scores=scored.writeStream.foreachBatch(append_new))
+    catch_up(state_dir, fraud_scores=unseen.writeStream.foreachBatch(table.append))
     return table.read()
 
 

@@ -11,7 +11,7 @@ from leadlight.operators.submissions import SUBMISSION
 from leadlight.session import together
 from leadlight.sources import files
 from leadlight.sources.literals import literal_table
-from leadlight.sources.scratch import folder_or_scratch
+from leadlight.sources.scratch import folder_or_scratch, store
 from leadlight.sources.submissions import Uploads, read_outcomes
 from leadlight.sources.tables import read_table
 from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
@@ -45,8 +45,10 @@ def stream_leaderboard(
     results, board, errors = table("results", _RESULTS), table("standings", _STANDINGS), table("errors", _ERRORS)
 
     def score(stored_lines: DataFrame) -> DataFrame:
-        scored = standings.score_submissions(listing, stored_lines, outcomes, standings.primary_only())
-        return scored.select(*results.schema.names)
+        # Files that are still arriving are not valid yet, and validating first spares them the sort.
+        verdicts = store(submissions.validate(listing, stored_lines, outcomes))
+        valid_lines = submissions.valid_only(stored_lines, verdicts)
+        return standings.score_submissions(verdicts, valid_lines, standings.primary_only()).select(results.schema.names)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = paired.append(pair(batch), batch_id).select(*SUBMISSION).distinct()

@@ -1,4 +1,4 @@
-"""The four prediction tasks: what is predicted from what, and how a submission is laid out and judged."""
+"""The four prediction tasks: what is predicted from what, and how a submission is laid out and scored."""
 
 from __future__ import annotations
 

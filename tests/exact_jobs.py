@@ -54,6 +54,7 @@ EXACT_JOBS = {
     evaluation.pr_curve: evaluation_sql.PR_CURVE,
     evaluation.threshold_table: evaluation_sql.THRESHOLD_TABLE,
     evaluation.ranking_metrics_at_k: evaluation_sql.RANKING_METRICS_AT_K,
+    evaluation.campaign_score_metrics: evaluation_sql.CAMPAIGN_SCORE_METRICS,
     evaluation.campaign_quality_by_state: evaluation_sql.CAMPAIGN_QUALITY_BY_STATE,
     scoring.submission_scan: scoring_sql.SUBMISSION_SCAN,
     scoring.submission_errors: scoring_sql.SUBMISSION_ERRORS,

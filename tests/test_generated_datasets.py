@@ -85,7 +85,7 @@ def test_a_table_with_three_classes_is_generated_from_json(spark, tmp_path):
     spec = {
         "rows": 2000,
         "weights": [0.6, 0.3, 0.1],
-        "class_names": ["legit", "review", "fraud"],
+        "class_names": ["legit", "suspect", "fraud"],
         "identity": {"shopper": "name"},
         "numeric": {"basket": [1, 20], "age": [18, 90]},
         "categorical": {"store": "city"},
@@ -97,7 +97,7 @@ def test_a_table_with_three_classes_is_generated_from_json(spark, tmp_path):
     table = written(tmp_path, "events")
     assert list(table.columns) == ["row_id", "basket", "age", "store", "shopper", "event_label"]
     assert 1 < table.store.nunique() <= 5
-    assert_about((table.event_label == "review").sum(), 600)
+    assert_about((table.event_label == "suspect").sum(), 600)
     checks = written(tmp_path, "events_profile").set_index("column_name").distinct_check
     assert (checks["shopper"], checks["store"]) == ("-- Fail --", "Pass")
 

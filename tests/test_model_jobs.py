@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from leadlight.operators.features import MODEL_FEATURES
-from leadlight.plans import benchmarks, features_sql, propensity, risk_models
+from leadlight.plans import benchmarks, cleaning_sql, features_sql, propensity, risk_models
 from leadlight.tasks import BUSINESS_CASHFLOW, FRAUD_EVENTS, LOAN_BOOK
 from tests import brute_force
 from tests.support import frame, read_csv_folder, run_all, run_sql, stored
@@ -84,14 +84,17 @@ def test_baseline_probabilities_are_those_of_the_exact_optimum(result_of, output
         pd.testing.assert_series_equal(found, exact_adoption, check_names=False, atol=1e-3)
 
 
-def test_the_baseline_reports_on_its_model_and_its_input(result_of, outputs, exact_adoption, outcomes):
+def test_the_baseline_reports_on_its_model_and_its_input(result_of, outputs, exact_adoption, outcomes, medium_dir):
     job = propensity.propensity_baseline
     quality = published(outputs, job, "metrics").set_index("split").astype(float)
     labels = outcomes.label[exact_adoption.index]
     assert quality.auc_roc["eval"] == pytest.approx(brute_force.auc_roc(exact_adoption, labels), abs=1e-4)
     assert quality.prec_500["eval"] == pytest.approx(labels[exact_adoption.nlargest(500).index].mean(), abs=0.003)
     assert quality.auc_roc["train"] > 0.7
-    assert [len(published(outputs, job, name)) for name in ("dataset_summary", "null_counts", "orphan_report")] == [5, 25, 2]
+    assert len(published(outputs, job, "null_counts")) == 25
+    shares = published(outputs, job, "dataset_summary").set_index("table_name").orphan_share.astype(float)
+    for row in run_sql(medium_dir, cleaning_sql.ORPHAN_REPORT).to_pylist():
+        assert shares[row["table_name"]] == pytest.approx(row["orphan_share"])
 
 
 def test_the_baseline_ranking_is_ordered_and_describes_its_customers(result_of, medium_dir):
