@@ -73,7 +73,8 @@ def fake_email(draws: Draws) -> Column:
 
 def fake_phone(draws: Draws, separator: str = " - ") -> Column:
     """A number such as ``(555)204 - 7781``."""
-    return _join("(555)", draws.about("exchange").integer(100, 999), separator, draws.about("line").integer(1_000, 9_999))
+    exchange, line = draws.about("exchange").integer(100, 999), draws.about("line").integer(1_000, 9_999)
+    return _join("(555)", exchange, separator, line)
 
 
 def fake_address(draws: Draws) -> Column:

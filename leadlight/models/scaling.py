@@ -58,6 +58,7 @@ class Scaler:
             "IF(min({0}) = max({0}), array(double(min({0})), 1D),"
             " array(avg({0} * {1!r}D) / {1!r}D, stddev_pop({0} * {1!r}D) / {1!r}D))"
         )
-        rows, *pairs = train.selectExpr("count(*)", *[figures.format(quoted(name), factor) for name in features]).first()
+        per_feature = [figures.format(quoted(name), factor) for name in features]
+        rows, *pairs = train.selectExpr("count(*)", *per_feature).first()
         deviations = [1.0 if deviation == 0 else deviation for _, deviation in pairs]
         return cls(list(features), [mean for mean, _ in pairs], deviations, rows)

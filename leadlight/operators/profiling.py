@@ -30,7 +30,7 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None, by: Sequenc
     filled = F.array(*[F.count(as_column(name)) for name in columns])
     counted = df.groupBy(*by).agg(F.count("*").alias("row_count"), filled.alias("filled"))
     per_column = counted.select(*by, "row_count", F.inline(F.arrays_zip(F.lit(columns).alias("column_name"), "filled")))
-    return per_column.select(*by, "column_name", "row_count", (F.col("row_count") - F.col("filled")).alias("null_count"))
+    return per_column.select(*by, "column_name", "row_count", F.expr("row_count - filled AS null_count"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -50,8 +50,9 @@ def column_profile(df: DataFrame) -> DataFrame:
         "position int, column_name string, data_type string",
     )
     rows = F.col("not_null_count") + F.col("null_count")
-    shares = {f"{kind}_pct": F.bround(F.try_divide(f"{kind}_count", rows), SHARE_PLACES) for kind in ("null", "distinct")}
-    checks = {f"{kind}_check": share_check(f"{kind}_pct") for kind in ("null", "distinct")}
+    kinds = ("null", "distinct")
+    shares = {f"{kind}_pct": F.bround(F.try_divide(f"{kind}_count", rows), SHARE_PLACES) for kind in kinds}
+    checks = {f"{kind}_check": share_check(f"{kind}_pct") for kind in kinds}
     return described.join(counts, "position", "left").drop("position").fillna(0).withColumns(shares).withColumns(checks)
 
 

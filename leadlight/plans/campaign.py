@@ -108,7 +108,9 @@ def campaign_kpis(spark: SparkSession, input_dir: str, targeting: Targeting = EV
     return campaign.headline_figures(_prospects(spark, input_dir), customers, targeting)
 
 
-def segment_summary(spark: SparkSession, input_dir: str, targeting: Targeting = EVERYONE, states: int = 15) -> DataFrame:
+def segment_summary(
+    spark: SparkSession, input_dir: str, targeting: Targeting = EVERYONE, states: int = 15
+) -> DataFrame:
     """The states that lead the targeting list by mean score."""
     customers = read_table(spark, input_dir, "bank_customers")
     targets = campaign.target_list(_prospects(spark, input_dir), customers, targeting)

@@ -10,7 +10,8 @@ def canonical(text: str) -> str:
 
 def real_day(text: str) -> str:
     """SQL for the date of a real day written yyyy-MM-dd."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001' THEN try_cast({text} AS DATE) END"
+    well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
 
 
 def present(text: str) -> str:
@@ -68,7 +69,7 @@ ORPHAN_REPORT = " UNION ALL ".join(
 
 FILLED_FRAUD_FEATURES = """
 SELECT transaction_id,
-    coalesce(COLUMNS(['amount', 'account_age_days', 'txns_last_24h', 'distance_km', 'failed_logins', 'screen_width']), -1),
+    coalesce(COLUMNS('^(amount|account_age_days|txns_last_24h|distance_km|failed_logins|screen_width)$'), -1),
     coalesce(COLUMNS(['channel', 'merchant_category', 'merchant']), '<UNK>'),
     is_fraud
 FROM fraud_events

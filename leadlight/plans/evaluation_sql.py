@@ -10,7 +10,8 @@ def steps_of(pairs: str) -> str:
     """SQL for the label counts at and above each distinct score."""
     return f"""
     SELECT *, sum(pos) OVER down::BIGINT AS tp, sum(neg) OVER down::BIGINT AS fp,
-        nullif(sum(pos) OVER (PARTITION BY part), 0) AS all_pos, nullif(sum(neg) OVER (PARTITION BY part), 0) AS all_neg,
+        nullif(sum(pos) OVER (PARTITION BY part), 0) AS all_pos,
+        nullif(sum(neg) OVER (PARTITION BY part), 0) AS all_neg,
         lag(score) OVER down IS NULL OR lead((pos, neg)) OVER down IS DISTINCT FROM (pos, neg) AS corner
     FROM (
         SELECT part, score, count(*) FILTER (label = 1) AS pos, count(*) FILTER (label = 0) AS neg

@@ -33,6 +33,8 @@ SELECT * FROM (VALUES
 """
 
 _F1 = "coalesce(2 * sum(predicted_class * label) / nullif(sum(predicted_class + label), 0), 0)"
+_FLAG_AUC = "(avg(predicted_class) FILTER (label = 1) + avg(1 - predicted_class) FILTER (label = 0)) / 2"
+_MAP_1000 = "sum(label * hits_so_far / position) FILTER (position <= 1000) / least(1000, greatest(sum(label), 1))"
 
 
 def _pairs_of(task: str) -> str:
@@ -77,23 +79,24 @@ errors AS (
     UNION ALL
     SELECT team, task, count(*) || ' IDs in answer key not found in submission' FROM uncovered GROUP BY team, task
     UNION ALL
-    SELECT team, task, count(*) || CASE WHEN text IS NULL THEN ' NaN' ELSE ' unreadable' END || ' values in ''' || name || ''''
+    SELECT team, task, printf('%d %s values in ''%s''', count(*), if(text IS NULL, 'NaN', 'unreadable'), name)
     FROM cells WHERE NOT readable GROUP BY team, task, name, text IS NULL),
 aligned AS (
     SELECT line_no, team, task, entity_id, prediction,
-        CASE WHEN flag_column IS NULL THEN (prediction >= 0.5)::INT ELSE try_cast(trunc(flag) AS INT) END AS predicted_class,
+        if(flag_column IS NULL, (prediction >= 0.5)::INT, try_cast(trunc(flag) AS INT)) AS predicted_class,
         label, amount
-    FROM scanned JOIN tasks USING (task) JOIN holdout_labels USING (task, entity_id) ANTI JOIN errors USING (team, task)),
+    FROM scanned JOIN tasks USING (task) JOIN holdout_labels USING (task, entity_id)
+    ANTI JOIN errors USING (team, task)),
 recommendation AS (
     SELECT part AS team, count(*) AS pairs, {_rounded(AREA_UNDER_ROC)} AS auc_roc,
         {_rounded("avg(label) FILTER (position <= 100)")} AS prec_100,
         {_rounded("avg(label) FILTER (position <= 500)")} AS prec_500,
         {_rounded("avg(label) FILTER (position <= 1000)")} AS prec_1000,
-        {_rounded("sum(label * hits_so_far / position) FILTER (position <= 1000) / least(1000, greatest(sum(label), 1))")}
-            AS map_1000
+        {_rounded(_MAP_1000)} AS map_1000
     FROM ({ranks_of(_pairs_of("product_recommendation"))}) GROUP BY part),
 fraud_points AS (
-    SELECT *, tp / (tp + fp) AS precise, lag(tp / (tp + fp), 1, 1) OVER (PARTITION BY part ORDER BY score DESC) AS before
+    SELECT *, tp / (tp + fp) AS precise,
+        lag(tp / (tp + fp), 1, 1) OVER (PARTITION BY part ORDER BY score DESC) AS before
     FROM ({steps_of(_pairs_of("fraud_detection"))})),
 fraud AS (
     SELECT team, pairs, auc_pr, f1, recall_5fpr
@@ -110,8 +113,7 @@ amounts AS (
         {_rounded("avg(abs(prediction - amount))", 2)} AS mae,
         CASE WHEN count(DISTINCT amount) = 1 THEN bool_and(prediction = amount)::DOUBLE
             ELSE {_rounded("1 - sum((prediction - amount) ** 2) / sum((amount - mean) ** 2)")} END AS r2,
-        coalesce({_rounded("(avg(predicted_class) FILTER (label = 1) + avg(1 - predicted_class) FILTER (label = 0)) / 2")}, 0)
-            AS auc_roc,
+        coalesce({_rounded(_FLAG_AUC)}, 0) AS auc_roc,
         {_rounded(_F1)} AS f1
     FROM (SELECT *, avg(amount) OVER (PARTITION BY team, task) AS mean FROM aligned)
     WHERE task IN ('cashflow_shortfall', 'loan_default') GROUP BY team, task),
@@ -129,7 +131,8 @@ statuses AS (
 standings AS (
     SELECT row_number() OVER (ORDER BY composite DESC NULLS LAST, team)::INT AS leaderboard_rank, *
     FROM (
-        SELECT team, {_rounded("avg(primary_value)")} AS composite, (count(*) FILTER (status = 'scored'))::INT AS valid_tasks
+        SELECT team, {_rounded("avg(primary_value)")} AS composite,
+            (count(*) FILTER (status = 'scored'))::INT AS valid_tasks
         FROM statuses GROUP BY team))
 """
 

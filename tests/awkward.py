@@ -6,13 +6,13 @@ import random
 
 from leadlight.tasks import FRAUD_EVENTS, TASKS
 
-IDS = [*(f"C{number}" for number in range(60)), "c1", " C1", "", "NA", "É9", "\U0001f600", "～"]
+IDS = [*(f"C{number}" for number in range(60)), "c1", " C1", "", "NA", "É9", "\U0001f600", "\N{FULLWIDTH TILDE}"]
 HOT_ID = "C7"
 MIDNIGHT = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 DATES = [None, "", "1990-05-17", "2001-01-01", "1986-01-01", "2026-01-01", "2025-12-31", "2030-02-01", "0900-01-01"]
 BAD_DATES = ["2019-02-30", "0000-01-01", "2020-1-5", " 2020-01-05", "2020-01-05\n", "2020-01-05 10:00", "2020", "N/A"]
 TEXTS = [None, "", " ", "NA", " NA ", "Null", 'say "hi", twice', "back\\slash\\", "two\r\nlines", "ヌモリ", "x" * 5000]
-STATES = [None, "", " \t", "QA", "qa ", " Qa\xa0", "XA\n", "za", "ÉA", "q a"]
+STATES = [None, "", " \t", "QA", "qa ", "\N{EM SPACE}Qa\xa0", "XA\n", "za", "ÉA", "q a"]
 TYPES = [None, "", "checking", " Checking", "SAVINGS\xa0", "credit_card", "credit card", "mortgage", "Épargne", "a.b"]
 
 

@@ -12,7 +12,10 @@ from tests.support import LARGE_DATA_SETTINGS, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = get_session(
+        "local[*]",
+        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.stage.maxConsecutiveAttempts": "20"},
+    )
     session.sparkContext.setLogLevel("ERROR")
     return session
 

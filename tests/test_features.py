@@ -89,7 +89,8 @@ def test_unexpected_types_of_known_customers_get_columns_on_request(spark, bank_
 
 
 def test_a_customer_in_both_splits_gives_both_rows(spark, bank_dir):
-    rows = features.attach_labels(spark, bank_dir).select("split", "customer_id", "adopted_new_product", "channel_encoded")
+    labelled = features.attach_labels(spark, bank_dir)
+    rows = labelled.select("split", "customer_id", "adopted_new_product", "channel_encoded")
     assert sorted(rows.collect()) == [("eval", "C2", None, 0), ("train", "C1", 1, 1), ("train", "C2", 0, 0)]
 
 
@@ -107,7 +108,8 @@ def test_columns_can_be_selected_renamed_dropped_and_prefixed(spark):
 def test_a_profile_check_passes_at_exactly_one_half(spark):
     rows = [("", 0.0, 1), ("NA", -0.0, 2), (None, None, 3), (None, 0.0, None)]
     profile = profiling.column_profile(table_of(spark, rows, "`a b` string, zero double, id int"))
-    assert sorted(profile.select("column_name", "null_pct", "distinct_pct", "null_check", "distinct_check").collect()) == [
+    checks = profile.select("column_name", "null_pct", "distinct_pct", "null_check", "distinct_check")
+    assert sorted(checks.collect()) == [
         ("a b", 0.5, 0.5, "Pass", "Pass"),
         ("id", 0.25, 0.75, "Pass", "-- Fail --"),
         ("zero", 0.25, 0.25, "Pass", "Pass"),

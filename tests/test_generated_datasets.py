@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlight import cli
 from leadlight.models.boosting import BoostingSettings
+from leadlight.models.forests import ForestSettings
 from leadlight.operators.spec_tables import TableSpec
 from leadlight.plans import generation
 from leadlight.sources.schemas import SCHEMAS, SHORT_NAMES
@@ -33,7 +34,8 @@ def test_the_summary_describes_the_written_tables(bank):
     schemas = {SHORT_NAMES.get(name, name): schema for name, schema in SCHEMAS.items()}
     for name, figures in summary.items():
         table = written(folder, name)
-        assert list(table.columns) == [column for column in schemas.get(name, schemas["train"]).names if column != "row_no"]
+        declared = schemas.get(name, schemas["train"]).names
+        assert list(table.columns) == [column for column in declared if column != "row_no"]
         found = [len(table), (table == "").sum(axis=0).sum(), (~table.customer_id.isin(known)).sum()]
         assert list(figures.values())[1:] == found
 
@@ -42,7 +44,8 @@ def test_the_bank_has_its_sizes_and_fault_rates(bank):
     folder, summary = bank
     accounts = written(folder, "products").account_id.nunique()
     sizes = {"customers": 3030, "products": accounts * 101 // 100, "digital_activity": 3030}
-    assert {name: row["row_count"] for name, row in summary.items()} == sizes | {"train": 2100, "eval": 900, "answer_key": 900}
+    sizes |= {"train": 2100, "eval": 900, "answer_key": 900}
+    assert {name: row["row_count"] for name, row in summary.items()} == sizes
     for name, nulls, orphans in [("customers", 0.12, 0), ("products", 0.1, 0.005), ("digital_activity", 0.1, 0.005)]:
         assert_about(summary[name]["null_cells"], sizes[name] * nulls)
         assert_about(summary[name]["orphan_rows"], sizes[name] * orphans)
@@ -56,6 +59,14 @@ def test_the_forest_beats_the_linear_model_on_the_clean_signals(bank):
     assert_about(benchmark.positive_rate.iloc[0] * CUSTOMERS, 0.362 * CUSTOMERS)
 
 
+def test_another_cluster_generates_the_same_files(spark, bank, tmp_path, large_data_plans):
+    generation.generate_bank(spark, CUSTOMERS, str(tmp_path), forest=ForestSettings(trees=1))
+    for name in ("customers", "products", "digital_activity"):
+        assert written(tmp_path, name).equals(written(bank[0], name))
+    for name in ("train", "eval", "answer_key"):
+        assert sorted(written(tmp_path, name).to_numpy().tolist()) == sorted(written(bank[0], name).to_numpy().tolist())
+
+
 def test_a_generated_bank_runs_through_baseline_and_ranking(bank, tmp_path, capsys):
     folder = bank[0]
     cli.main(["baseline", str(folder), str(folder)])
@@ -117,7 +128,8 @@ def test_a_specification_can_bring_a_generator_and_ask_for_a_report(spark, tmp_p
 
 
 @pytest.mark.parametrize(
-    "fields", [{"identity": {"a": "nonsense"}}, {"numeric": {"label": (0, 2)}}, {"weights": (1, 1, 1), "model_report": True}]
+    "fields",
+    [{"identity": {"a": "nonsense"}}, {"numeric": {"label": (0, 2)}}, {"weights": (1, 1, 1), "model_report": True}],
 )
 def test_a_bad_specification_is_refused(fields):
     with pytest.raises(ValueError):

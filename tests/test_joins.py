@@ -19,7 +19,7 @@ def test_a_salted_join_equals_a_plain_one(spark, large_data_plans, how):
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, large_data_plans):
     size = 96_000
-    facts = spark.range(size, numPartitions=32).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("id"))
+    facts = spark.range(size, numPartitions=32).selectExpr("IF(id % 3 = 0, 0, id) AS id")
     with settings(spark, {"spark.sql.shuffle.partitions": "16", HOT_KEY_ROWS[0]: "5000"}):
         joined = join_lookup(facts, spark.range(size).distinct(), "id", "inner")
         per_task = frame(joined.groupBy(F.spark_partition_id()).count())["count"]

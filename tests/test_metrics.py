@@ -13,7 +13,8 @@ EXAMPLE = [("a", 0.9, 1), ("b", 0.9, 0), ("c", 0.7, 1), ("d", 0.5, 0), ("e", 0.3
 
 
 def curve_figures(spark, rows, **options):
-    return metrics.curve_metrics(metrics.score_steps(table_of(spark, rows, SCHEMA), "score", "label"), **options).first()
+    steps = metrics.score_steps(table_of(spark, rows, SCHEMA), "score", "label")
+    return metrics.curve_metrics(steps, **options).first()
 
 
 def test_curve_metrics_by_hand(spark):
@@ -95,7 +96,8 @@ def test_grouped_curve_metrics_agree_with_brute_force(spark, large_data_plans, s
 def test_the_sketched_auc_keeps_its_error_bound(spark, score_sets, size):
     labels, shapes = score_sets[0][:size], {name: scores[:size] for name, scores in score_sets[1].items()}
     one_class = table_of(spark, [("one class", 0.5, 1)], SCHEMA)
-    measured = keyed(metrics.approx_auc(stacked(spark, labels, shapes).union(one_class), "score", "label", ["id"]), "id")
+    table = stacked(spark, labels, shapes).union(one_class)
+    measured = keyed(metrics.approx_auc(table, "score", "label", ["id"]), "id")
     assert list(measured["one class"].values())[1:] == [1, 0, None]
     for name, scores in shapes.items():
         assert (measured[name]["positives"], measured[name]["negatives"]) == (labels.sum(), size - labels.sum())

@@ -99,7 +99,8 @@ def test_the_baseline_reports_on_its_model_and_its_input(result_of, outputs, exa
 
 def test_the_baseline_ranking_is_ordered_and_describes_its_customers(result_of, medium_dir):
     ranked = result_of(propensity.baseline_campaign_ranking)
-    ranked = ranked.sort_values(["adoption_probability", "customer_id"], ascending=[False, True]).set_index("customer_id")
+    ranked = ranked.sort_values(["adoption_probability", "customer_id"], ascending=[False, True])
+    ranked = ranked.set_index("customer_id")
     assert list(ranked.campaign_rank) == list(range(1, len(ranked) + 1))
     master = run_sql(medium_dir, features_sql.CUSTOMER_MASTER).to_pandas().set_index("customer_id")
     shown = ["state", "high_value", "num_products"]
@@ -149,7 +150,8 @@ def test_the_recommendation_benchmark(result_of, outputs, bank_rows, exact_adopt
     hits = outcomes.label[exact_adoption.nlargest(1000).index].to_numpy()
     assert logistic.map_1000 == pytest.approx(np.mean((hits.cumsum() / np.arange(1, 1001))[hits == 1]), abs=1e-3)
     assert logistic.auc_roc < 0.8 < forest.auc_roc
-    assert float(published(outputs, job, "product_recommendation_benchmark").positive_rate[0]) == pytest.approx(0.36, abs=0.02)
+    report = published(outputs, job, "product_recommendation_benchmark")
+    assert float(report.positive_rate[0]) == pytest.approx(0.36, abs=0.02)
 
 
 def test_the_fraud_benchmark(result_of, medium_dir, outcomes):
@@ -163,11 +165,12 @@ def test_the_fraud_benchmark(result_of, medium_dir, outcomes):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(benchmarks.benchmark_cashflow, BUSINESS_CASHFLOW), (benchmarks.benchmark_loan_default, LOAN_BOOK)]
+    ("job", "table"),
+    [(benchmarks.benchmark_cashflow, BUSINESS_CASHFLOW), (benchmarks.benchmark_loan_default, LOAN_BOOK)],
 )
 def test_the_amount_and_flag_benchmarks(result_of, medium_dir, outcomes, job, table):
     models = result_of(job).set_index("model").sort_index()
-    assert models[["r2", "auc_roc"]].notna().to_numpy().tolist() == [[True, False], [False, True], [False, True], [True, False]]
+    assert list(models.r2.notna()) == list(models.auc_roc.isna()) == [True, False, False, True]
     train, amounts, other = known_and_unknown(medium_dir, table, table.task.amount_column)
     exact = brute_force.r_squared(least_squares(train, amounts, other), outcomes.amount[other.index])
     assert models.r2["Linear Regression"] == pytest.approx(exact)
@@ -186,7 +189,7 @@ def test_feature_importance_adds_up_and_sees_through_noise(result_of):
 def test_the_report_describes_the_boosted_classifier(result_of, outputs):
     figures = result_of(risk_models.model_report).set_index(["section", "item"]).figure.sort_index()
     scored = result_of(risk_models.boosted_classifier)
-    areas = {split: brute_force.auc_roc(rows.fraud_probability, rows.is_fraud) for split, rows in scored.groupby("split")}
+    areas = {name: brute_force.auc_roc(rows.fraud_probability, rows.is_fraud) for name, rows in scored.groupby("split")}
     assert figures["auc"].to_dict() == pytest.approx(areas, abs=1e-3)
     assert areas["test"] > 0.8
     assert (figures["summary", "n_samples"], figures["summary", "n_features"]) == (len(scored), 9)

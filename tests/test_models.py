@@ -22,7 +22,8 @@ SCHEMA = "key int, a double, b double, c double, d double, y double"
 
 
 def rows_of(spark, features, targets):
-    return table_of(spark, [(key, *row) for key, row in enumerate(np.column_stack([features, targets]).tolist())], SCHEMA)
+    rows = np.column_stack([features, targets]).tolist()
+    return table_of(spark, [(key, *row) for key, row in enumerate(rows)], SCHEMA)
 
 
 def predictions(model, table):
@@ -159,7 +160,8 @@ def test_contributions_equal_the_average_over_all_feature_orders(interacting):
 
 
 def test_boosted_trees_score_unseen_categories_and_nulls(spark, interacting):
-    odd = table_of(spark, [(0, None, None, None, "never seen"), (1, 1e300, 0.0, 1, None)], "key int, a double, b double, flat int, kind string")
+    rows = [(0, None, None, None, "never seen"), (1, 1e300, math.nan, 1, None)]
+    odd = table_of(spark, rows, "key int, a double, b double, flat int, kind string")
     assert all(0 < chance < 1 for chance in predictions(interacting[1], odd))
 
 

@@ -44,7 +44,8 @@ def test_running_totals_cross_range_borders_but_not_groups(spark, both_plans):
     groups = [None] * 40 + ["hot"] * 900 + [f"g{dice.randrange(40)}" for _ in range(200)]
     rows = [(group, step, dice.randrange(5)) for step, group in enumerate(groups)]
     table = table_of(spark, rows, "team string, step int, w long")
-    actual = frame(ordering.running_totals(table, [F.desc("step")], ["w"], ["team"])).sort_values("step", ascending=False)
+    totals = ordering.running_totals(table, [F.desc("step")], ["w"], ["team"])
+    actual = frame(totals).sort_values("step", ascending=False)
     weights = actual.groupby("team", dropna=False).w
     assert len(actual) == len(rows)
     pd.testing.assert_series_equal(actual.cum_w, weights.cumsum(), check_names=False)

@@ -44,7 +44,9 @@ def test_no_plan_pairs_all_rows_calls_python_or_ranks_a_table_in_one_task(spark,
                 assert window.logicalLink().get().maxRows().isDefined()
 
 
-@pytest.mark.parametrize("job", [cleaning.fill_missing, faults.inject_nulls, faults.inject_outliers, generation.generate_ids])
+@pytest.mark.parametrize(
+    "job", [cleaning.fill_missing, faults.inject_nulls, faults.inject_outliers, generation.generate_ids]
+)
 def test_row_by_row_jobs_do_not_shuffle(spark, tiny_dir, job):
     assert not named(job(spark, tiny_dir), "Exchange")
 

@@ -71,7 +71,8 @@ def two_layouts(spark, awkward_dir, tmp_path_factory):
         rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
-            pq.write_table(rows.take(np.arange(len(rows))[::-1][part::3]), folder / f"{name}.parquet" / f"{part}.parquet")
+            share = rows.take(np.arange(len(rows))[::-1][part::3])
+            pq.write_table(share, folder / f"{name}.parquet" / f"{part}.parquet")
     plain = run_jobs(spark, awkward_dir)
     with settings(spark, LARGE_DATA_SETTINGS):
         return plain, run_jobs(spark, str(folder))
@@ -115,7 +116,8 @@ def test_mapped_values_stay_near_the_level_of_their_bin(result_of):
 def test_shuffling_keeps_the_rows_and_scatters_a_busy_customer(result_of, medium_dir):
     shuffled, products = result_of(sampling.shuffle_rows), stored(medium_dir, "bank_products")
     assert sorted(shuffled.shuffle_position) == list(range(1, len(products) + 1))
-    assert Counter(map(repr, shuffled[products.columns].to_numpy().tolist())) == Counter(map(repr, products.to_numpy().tolist()))
+    after, before = (Counter(map(repr, table[products.columns].to_numpy().tolist())) for table in (shuffled, products))
+    assert after == before
     busy = shuffled[shuffled.customer_id == products.customer_id.mode()[0]]
     assert_about((busy.shuffle_position <= len(products) / 2).sum(), len(busy) / 2)
 
@@ -138,7 +140,9 @@ def test_the_train_eval_split_is_exact_and_blind_to_ids_and_labels(result_of, me
 
 def test_the_split_is_delivered_as_three_tables(spark, tiny_dir, tmp_path):
     split = frame(sampling.train_eval_split(spark, tiny_dir, str(tmp_path)))
-    train, to_predict, key = (pd.DataFrame(read_csv_folder(tmp_path / f"{name}.csv")) for name in ("train", "eval", "answer_key"))
+    train, to_predict, key = (
+        pd.DataFrame(read_csv_folder(tmp_path / f"{name}.csv")) for name in ("train", "eval", "answer_key")
+    )
     assert list(to_predict.columns) == ["loan_id"]
     assert list(train.columns) == list(key.columns) == ["loan_id", "days_to_early_default", "default_flag"]
     assert sorted(train.loan_id) == sorted(split.loan_id[split.split == "train"])
@@ -214,20 +218,23 @@ def test_outliers_lie_ten_deviations_from_the_mean(result_of, medium_dir):
 
 def test_a_column_with_one_value_gets_no_outliers(spark):
     table = table_of(spark, [(1, 5.0), (2, None)], "key int, v double")
-    assert sorted(fault_operators.inject_outliers(table, Draws("key"), ["v"], rate=1).collect()) == [(1, 5.0), (2, None)]
+    result = fault_operators.inject_outliers(table, Draws("key"), ["v"], rate=1)
+    assert sorted(result.collect()) == [(1, 5.0), (2, None)]
 
 
 def test_duplicates_are_an_exact_number_of_exact_copies(result_of, medium_dir):
     result, digital = result_of(faults.inject_duplicates), stored(medium_dir, "digital_activity")
     assert len(result) == len(digital) + len(digital) // 100
-    assert not changed_cells(result.drop(columns="copy_no").drop_duplicates(), medium_dir, "digital_activity")[2].any(axis=None)
+    _, _, changed = changed_cells(result.drop(columns="copy_no").drop_duplicates(), medium_dir, "digital_activity")
+    assert not changed.any(axis=None)
     copies = result[result.copy_no > 0]
     assert_about((copies.row_no < digital.row_no.median()).sum(), len(copies) / 2)
 
 
 def test_duplicates_are_drawn_with_replacement(spark):
     size, rate = 20_000, 0.5
-    result = frame(fault_operators.inject_duplicates(spark.range(size), Draws("id"), rate)).sort_values(["id", "copy_no"])
+    repeated = fault_operators.inject_duplicates(spark.range(size), Draws("id"), rate)
+    result = frame(repeated).sort_values(["id", "copy_no"])
     assert (result.copy_no == result.groupby("id").cumcount()).all()
     hits = Counter(result.groupby("id").copy_no.max())
     for times in range(4):
@@ -345,7 +352,8 @@ def test_identities_are_visibly_fake(result_of):
 
 
 def test_holders_expand_into_their_first_product_types(result_of, medium_dir):
-    accounts, holders = result_of(generation.expand_products), stored(medium_dir, "bank_products").groupby("customer_id")
+    accounts = result_of(generation.expand_products)
+    holders = stored(medium_dir, "bank_products").groupby("customer_id")
     assert accounts.account_id.is_unique
     assert accounts.notna().all(axis=None)
     expanded = accounts.groupby("customer_id")

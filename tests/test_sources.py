@@ -15,7 +15,8 @@ from leadlight.sources.tables import read_table, read_tables
 from tests.support import assert_same_table, keyed, read_csv_folder, records, run_sql, stored, table_of
 
 # Made up for the test: text that CSV writers and readers tend to damage.
-HOSTILE_TEXTS = ["a\r\nb", "a\rb", "\n", " x ", "\\", '\\"', '"', '""', "a,b", "#x", "a\\", '"a" b', "\t", "é\U0001f600"]
+HOSTILE_TEXTS = ["a\r\nb", "a\rb", "\n", " x ", "\t", "#x", "a,b", "é\U0001f600"]
+HOSTILE_TEXTS += ["\\", '\\"', "a\\", '"', '""', '"a" b']
 
 
 def test_csv_round_trip_keeps_text_and_numbers_exactly(spark, tmp_path):
