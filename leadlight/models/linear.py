@@ -20,6 +20,7 @@ from leadlight.sources.literals import literal_table
 MAX_ITERATIONS = 1_000
 INTERCEPT = "intercept"
 TERMS_SCHEMA = "term string, coefficient double, train_mean double, train_std double"
+_WEIGHT_ERROR = 1e-3
 # Directions with less than this share of the largest variance are exact dependencies between features.
 _RANK_TOLERANCE = 1e-12
 # Far beyond any real z-score. It keeps absurd inputs from adding up to infinity minus infinity.
@@ -71,9 +72,15 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> Linea
     """Minimise the summed log loss plus half the sum of squared weights; the intercept is free."""
     rows, _ = count_classes(train, label)
     scaler = Scaler.fit(train, features)
-    # MLlib averages the loss, so a penalty of 1 / rows is a penalty of 1 on the sum.
+    # MLlib averages the loss, so a penalty of 1 / rows is a penalty of 1 on the sum. It is also the
+    # least curvature there is, so a gradient below error / rows puts the weights within that error.
     fitted = LogisticRegression(
-        featuresCol=VECTOR, labelCol=label, regParam=1 / rows, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-8
+        featuresCol=VECTOR,
+        labelCol=label,
+        regParam=1 / rows,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=_WEIGHT_ERROR / rows,
     ).fit(with_vector(scaler.transform(train), features))
     return _model(scaler, fitted.coefficients, fitted.intercept, logistic=True)
 

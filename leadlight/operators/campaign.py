@@ -26,7 +26,7 @@ from leadlight.operators.features import (
     customer_profiles,
     known_only,
 )
-from leadlight.operators.joins import join_lookup
+from leadlight.operators.joins import join_lookup, narrow
 from leadlight.operators.ordering import exact_percentile, top_rows, with_position
 from leadlight.sources.scratch import pin
 
@@ -89,18 +89,12 @@ def best_prospects(prospects: DataFrame, count: int) -> DataFrame:
 
 def with_profiles(prospects: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer file's view of each prospect; all null for an unknown customer."""
-    return join_lookup(prospects, customer_profiles(customers), CUSTOMER)
-
-
-def rows_of(table: DataFrame, shortlist: DataFrame) -> DataFrame:
-    """The rows of a raw table that belong to the customers of a short list."""
-    return join_lookup(table, shortlist.select(CUSTOMER).distinct(), CUSTOMER, "semi")
+    return join_lookup(prospects, customer_profiles(narrow(customers, prospects, CUSTOMER)), CUSTOMER)
 
 
 def with_features(shortlist: DataFrame, bank: Bank, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Add ``customer_features`` to a short list, building them for its customers alone."""
-    own_rows = Bank(*[rows_of(table, shortlist) for table in bank])
-    return shortlist.join(customer_features(own_rows, as_of), CUSTOMER, "left")
+    return join_lookup(shortlist, customer_features(bank.narrowed_to(shortlist), as_of), CUSTOMER)
 
 
 def target_list(prospects: DataFrame, customers: DataFrame, targeting: Targeting) -> DataFrame:
@@ -116,7 +110,7 @@ def target_list(prospects: DataFrame, customers: DataFrame, targeting: Targeting
 def state_summary(targets: DataFrame, customers: DataFrame, states: int) -> DataFrame:
     """The states with the highest mean score on a targeting list. A null state is a group too."""
     summary = (
-        with_profiles(targets, rows_of(customers, targets))
+        with_profiles(targets, customers)
         .groupBy("state")
         .agg(
             F.count("*").alias("customers"),
@@ -139,7 +133,7 @@ def cohort_comparison(prospects: DataFrame, customers: DataFrame, sizes: Sequenc
     cohorts = [figures(f"Top {size}", F.col(RANK) <= size) for size in sizes]
     return union_all(
         [
-            with_profiles(best, rows_of(customers, best)).select(stack_rows(cohorts)),
+            with_profiles(best, customers).select(stack_rows(cohorts)),
             with_profiles(prospects, customers).select(stack_rows([figures("All Eval", F.lit(True))])),
         ]
     )
@@ -167,7 +161,8 @@ def headline_figures(prospects: DataFrame, customers: DataFrame, targeting: Targ
 
 def product_mix(shortlist: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """The share of a short list that holds each product, among its known customers with accounts."""
-    holders = known_only(account_totals(rows_of(products, shortlist)), rows_of(customers, shortlist))
+    products, customers = (narrow(table, shortlist, CUSTOMER) for table in (products, customers))
+    holders = known_only(account_totals(products), customers)
     shares = shortlist.join(holders, CUSTOMER).select(
         stack_rows(
             [

@@ -18,6 +18,7 @@ from leadlight.functions.columns import as_column, flag, map_values
 from leadlight.functions.numbers import band, floored_ratio, years_since
 from leadlight.operators.cleaning import drop_orphans, fill_missing, keep_first, tidy, union_all
 from leadlight.operators.encoding import label_encode, target_encode
+from leadlight.operators.joins import narrow
 from leadlight.sources.schemas import ROW_NO
 from leadlight.sources.scratch import store
 
@@ -62,6 +63,10 @@ class Bank(NamedTuple):
     products: DataFrame
     digital: DataFrame
 
+    def narrowed_to(self, wanted: DataFrame) -> Bank:
+        """The tables without other customers' rows, where few enough are wanted to filter the scans."""
+        return Bank(*[narrow(table, wanted, CUSTOMER) for table in self])
+
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Each customer's earliest row, with a canonical state and typed dates."""
@@ -193,10 +198,12 @@ def with_unheld_types_as_zero(df: DataFrame, products: DataFrame, customers: Dat
     return df.withColumns({f"cnt_{name}": zero for name in _types_nobody_holds(products, customers)})
 
 
-def customer_master(bank: Bank, labels: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The full 42-column feature row of every customer."""
-    own = with_unheld_types_as_zero(customer_features(bank, as_of), bank.products, bank.customers)
-    return with_state_adopt_rate(own, bank.customers, labels)
+def customer_master(
+    bank: Bank, labels: DataFrame, as_of: dt.date = DEFAULT_AS_OF, wanted: DataFrame | None = None
+) -> DataFrame:
+    """The full 42-column feature row of every customer, or at least of the ``wanted`` ones."""
+    own = customer_features(bank if wanted is None else bank.narrowed_to(wanted), as_of)
+    return with_state_adopt_rate(with_unheld_types_as_zero(own, bank.products, bank.customers), bank.customers, labels)
 
 
 def with_channel(per_customer: DataFrame, digital: DataFrame, counters: Sequence[str] = ()) -> DataFrame:

@@ -64,6 +64,15 @@ def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
     return join_lookup(facts, summary if _is_small(facts) or fits_broadcast(summary) else store(summary), on, how)
 
 
+def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted`` during the scan, if those keys can be broadcast.
+
+    This only saves work ahead of a join to ``wanted``. With too many keys the table comes back whole.
+    """
+    keys = wanted.select(key)
+    return table.join(keys, key, "semi") if fits_broadcast(keys) else table
+
+
 def _is_small(df: DataFrame) -> bool:
     return input_bytes(df) < int(df.sparkSession.conf.get(*SMALL_INPUT_BYTES))
 

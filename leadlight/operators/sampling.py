@@ -16,9 +16,11 @@ from leadlight.functions.identities import ID_CAPACITY, bank_id
 from leadlight.operators.joins import join_lookup
 from leadlight.operators.ordering import with_position, with_random_position
 from leadlight.session import shuffle_partitions
+from leadlight.sources.sizes import broadcast_limit
 
 ROW_KEY = "_row_key"
-MAX_BROADCAST_POOL_BYTES = 8 << 20
+# A pool this small has too few values for an even shuffle, so it is broadcast under any threshold.
+TINY_POOL_BYTES = 64 << 10
 _POSITION, _SIZE = "_position", "_size"
 _COPIES_PER_BLOCK = 10_000
 # What a broadcast row takes beside its text.
@@ -128,12 +130,13 @@ def sample_pools(df: DataFrame, pools: DataFrame, draws: Draws) -> DataFrame:
     extent_of = {name: extent for name, *extent in extents.collect()}
 
     drawn = df.withColumns({name: F.lit(None).cast("string") for name in pools.columns if name not in extent_of})
+    limit = max(broadcast_limit(df.sparkSession), TINY_POOL_BYTES)
     # The largest pools go first, so that rows are still narrow when they have to be shuffled.
     for name in sorted(extent_of, key=extent_of.get, reverse=True):
         size, first, last = extent_of[name]
         pool = numbered.where(F.col("_pool") == name).select(_POSITION, F.col("_value").alias(name))
         picks = drawn.withColumn(_POSITION, draws.about("pool", name).integer(first, last))
-        drawn = picks.join(F.broadcast(pool) if size <= MAX_BROADCAST_POOL_BYTES else pool, _POSITION).drop(_POSITION)
+        drawn = picks.join(F.broadcast(pool) if size <= limit else pool, _POSITION).drop(_POSITION)
     return drawn.select(*df.columns, *pools.columns)
 
 

@@ -63,7 +63,7 @@ def ranked_customers(
     ranked, master = together(
         spark,
         lambda: rank_and_export(campaign.select_prospects(scores, eval_ids), output_dir),
-        lambda: features.customer_master(Bank(*bank), labels, as_of),
+        lambda: features.customer_master(Bank(*bank), labels, as_of, wanted=eval_ids),
     )
     return join_lookup(ranked, master, CUSTOMER).select(*ranked.columns, *master.columns[1:])
 

@@ -49,7 +49,8 @@ teams AS (
 slots AS (
     SELECT team, tasks.*, file_path, {_fields("coalesce(header_text, '')")} AS header,
         [name FOR name IN [id_column, prediction_column, flag_column] IF NOT list_contains(header, name)] AS lacking
-    FROM teams CROSS JOIN tasks LEFT JOIN submission_files ON file_path = team || '/' || task || '.csv'),
+    FROM (SELECT team, unnest((SELECT list(task) FROM tasks)) AS task FROM teams) JOIN tasks USING (task)
+    LEFT JOIN submission_files ON file_path = team || '/' || task || '.csv'),
 complete AS (SELECT * FROM slots WHERE len(lacking) = 0),
 texts AS (
     SELECT line_no, team, task, {_fields("line_text")} AS fields,

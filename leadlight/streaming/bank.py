@@ -14,8 +14,9 @@ from leadlight.operators import campaign, features
 from leadlight.operators.campaign import RANK, SCORE
 from leadlight.operators.cleaning import find_orphans
 from leadlight.operators.features import CUSTOMER
+from leadlight.operators.joins import narrow
 from leadlight.sources import files
-from leadlight.sources.scratch import folder_or_scratch
+from leadlight.sources.scratch import folder_or_scratch, store
 from leadlight.sources.tables import read_table, read_tables
 from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
 from leadlight.streaming.maintained import MaintainedTable
@@ -58,10 +59,12 @@ def stream_product_stats(
     quarantine = MaintainedTable(spark, files.child(state_dir, "quarantine"), accounts.schema)
 
     def update_figures(changed: DataFrame, batch_id: int) -> None:
-        figures.upsert(features.known_only(changed, customers), batch_id)
+        # Once stored, a short batch can filter the scan of the customers, who then need no shuffle.
+        changed = store(changed)
+        figures.upsert(features.known_only(changed, narrow(customers, changed, CUSTOMER)), batch_id)
 
     def set_orphans_aside(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(find_orphans(batch, customers, CUSTOMER), batch_id)
+        quarantine.append(find_orphans(batch, narrow(customers, batch, CUSTOMER), CUSTOMER), batch_id)
 
     catch_up(
         state_dir,
@@ -89,7 +92,7 @@ def stream_campaign_top(
     def update_list(batch: DataFrame, batch_id: int) -> None:
         contenders = campaign.select_prospects(batch, eval_ids).unionByName(top.read(batch_id).select(CUSTOMER, SCORE))
         best = campaign.best_prospects(contenders, size)
-        top.replace(campaign.with_profiles(best, campaign.rows_of(customers, best)), batch_id)
+        top.replace(campaign.with_profiles(best, customers), batch_id)
 
     catch_up(state_dir, campaign_top=scores.writeStream.foreachBatch(update_list))
     return top.read()

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadlight.operators.joins import HOT_KEY_ROWS, join_lookup
+from leadlight.operators.joins import HOT_KEY_ROWS, join_lookup, narrow
 from tests.support import assert_same_table, frame, settings, table_of
 
 
@@ -30,3 +30,10 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, large_data_pla
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         join_lookup(spark.range(1), spark.range(1), "id", "full")
+
+
+def test_narrowing_filters_only_when_the_keys_can_be_broadcast(spark):
+    table, wanted = spark.range(10), spark.range(3).union(spark.range(3))
+    assert narrow(table, wanted, "id").count() == 3
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert narrow(table, wanted, "id") is table
