@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlight.functions.draws import Draws
-from leadlight.operators.joins import join_lookup
+from leadlight.operators.joins import join_summary
 from leadlight.sources.scratch import store
 
 FOLDS = 5
@@ -72,7 +72,7 @@ class CategoryRates:
     def _join(self, df: DataFrame, table: DataFrame, rate: str, *keys: str) -> DataFrame:
         for column, name in zip(self.columns, self.names):
             rates = table.where(F.col("_column") == column).select("_value", *keys, rate).toDF(column, *keys, name)
-            df = join_lookup(df, rates, [column, *keys])
+            df = join_summary(df, rates, [column, *keys])
         return df.fillna(self.overall, self.names)
 
 

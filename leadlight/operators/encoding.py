@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.operators.joins import join_lookup, join_summary
+from leadlight.operators.joins import join_summary
 from leadlight.operators.ordering import with_position
 
 
@@ -18,7 +18,7 @@ def distinct_values(df: DataFrame, column: str, position: str) -> DataFrame:
 def label_encode(df: DataFrame, column: str, code: str) -> DataFrame:
     """Add each value's position, from 0, among the column's distinct values in code point order."""
     codes = distinct_values(df, column, code).withColumn(code, F.col(code) - 1)
-    return join_lookup(df, codes, column).select(*df.columns, code)
+    return join_summary(df, codes, column).select(*df.columns, code)
 
 
 def target_encode(df: DataFrame, labelled: DataFrame, column: str, label: str, rate: str) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from leadlight.functions.columns import quoted
 from leadlight.session import shuffle_partitions
 from leadlight.sources.scratch import store
-from leadlight.sources.sizes import fits_broadcast, input_bytes
+from leadlight.sources.sizes import estimated_bytes, fits_broadcast, input_bytes
 
+# Session settings, each with its default.
 # A key with at least this many rows is spread over several tasks.
 HOT_KEY_ROWS = ("spark.leadlight.join.hotKeyRows", "100000")
 # Rows that come from fewer stored bytes than this cannot overload a task and are joined as they are.
 SMALL_INPUT_BYTES = ("spark.leadlight.join.smallInputBytes", str(16 << 20))
+MAX_SUMMARY_BYTES = ("spark.leadlight.join.maxSummaryBytes", str(1 << 20))
 
 # A key outside the 1,000 most frequent holds under a thousandth of the rows; it is joined unsalted.
 _MAX_HOT_KEYS = 1_000
@@ -56,12 +58,23 @@ def join_lookup(
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """``join_lookup`` for an aggregate that is usually, but not surely, tiny.
+    """``join_lookup`` for a table that is usually, but not surely, tiny, such as a rate per state.
 
-    The planner overestimates aggregates and would shuffle all of ``facts`` before it found out.
-    Storing the summary first gives its real size to the broadcast check.
+    With so few keys every one of them is hot, so the summary is broadcast if its size allows. The
+    planner overestimates aggregates, and storing the summary first gives its real size.
     """
-    return join_lookup(facts, summary if _is_small(facts) or fits_broadcast(summary) else store(summary), on, how)
+    limit = max_summary_bytes(facts.sparkSession)
+    if not _is_small(facts):
+        if estimated_bytes(summary) > limit:
+            summary = store(summary)
+        if estimated_bytes(summary) <= limit:
+            return facts.join(F.broadcast(summary), on, how)
+    return join_lookup(facts, summary, on, how)
+
+
+def max_summary_bytes(spark: SparkSession) -> int:
+    """The size up to which a summary is broadcast, whatever the session's own threshold."""
+    return int(spark.conf.get(*MAX_SUMMARY_BYTES))
 
 
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

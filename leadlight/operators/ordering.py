@@ -11,6 +11,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def top_rows(df: DataFrame, order: Sequence[ColumnOrName], count: int, rank: str
 
 
 def exact_percentile(df: DataFrame, value: ColumnOrName, percent: float) -> float | None:
-    """The percentile of the non-null values, interpolated between neighbours; None without values.
+    """The percentile of a finite column, interpolated between neighbours; None if it is all null.
 
     Spark's ``percentile`` gathers every distinct value in one task. Here a sketch first brackets
     the answer. The values on either side of the bracket then collapse into one row each, which
@@ -134,12 +135,10 @@ def exact_percentile(df: DataFrame, value: ColumnOrName, percent: float) -> floa
     innermost = F.when(F.max("value") < low, F.max("value")).otherwise(F.min("value"))
     cells = values.groupBy(cell.alias("cell")).agg(innermost.alias("value"), F.count("*").alias("rows"))
     place = (size - 1) * share
-    below, above = (
-        running_totals(cells, ["value"], ["rows"])
-        .agg(*[F.min(F.when(F.col("cum_rows") > at, F.col("value"))) for at in (math.floor(place), math.ceil(place))])
-        .first()
-    )
-    return below if below == above else min(max(below * (1 - place % 1) + above * (place % 1), below), above)
+    neighbours = [F.min(F.when(F.col("cum_rows") > at, F.col("value"))) for at in (math.floor(place), math.ceil(place))]
+    below, above = running_totals(cells, ["value"], ["rows"]).agg(*neighbours).first()
+    # Exact arithmetic, so that the result is correctly rounded and cannot overflow.
+    return float(Fraction(below) + (Fraction(above) - Fraction(below)) * Fraction(place % 1))
 
 
 def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

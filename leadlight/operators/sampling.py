@@ -13,14 +13,11 @@ from pyspark.sql.types import IntegralType
 from leadlight.functions.columns import as_column
 from leadlight.functions.draws import DEFAULT_SEED, Draws
 from leadlight.functions.identities import ID_CAPACITY, bank_id
-from leadlight.operators.joins import join_lookup
+from leadlight.operators.joins import join_lookup, max_summary_bytes
 from leadlight.operators.ordering import with_position, with_random_position
 from leadlight.session import shuffle_partitions
-from leadlight.sources.sizes import broadcast_limit
 
 ROW_KEY = "_row_key"
-# A pool this small has too few values for an even shuffle, so it is broadcast under any threshold.
-TINY_POOL_BYTES = 64 << 10
 _POSITION, _SIZE = "_position", "_size"
 _COPIES_PER_BLOCK = 10_000
 # What a broadcast row takes beside its text.
@@ -130,7 +127,7 @@ def sample_pools(df: DataFrame, pools: DataFrame, draws: Draws) -> DataFrame:
     extent_of = {name: extent for name, *extent in extents.collect()}
 
     drawn = df.withColumns({name: F.lit(None).cast("string") for name in pools.columns if name not in extent_of})
-    limit = max(broadcast_limit(df.sparkSession), TINY_POOL_BYTES)
+    limit = max_summary_bytes(df.sparkSession)
     # The largest pools go first, so that rows are still narrow when they have to be shuffled.
     for name in sorted(extent_of, key=extent_of.get, reverse=True):
         size, first, last = extent_of[name]

@@ -31,6 +31,8 @@ MISSING_IDS = "%s IDs in answer key not found in submission"
 MISSING_VALUES = "%s NaN values in '%s'"
 UNREADABLE_VALUES = "%s unreadable values in '%s'"
 
+_TEAM_FOLDER = r"\A([^./][^/]*)/"
+_TASK_FILE = _TEAM_FOLDER + r"([^/]+)\.csv\z"
 _ROLES = ("id", "prediction", "flag")
 _ID_BLOCKS_PER_PARTITION = 32
 
@@ -48,7 +50,7 @@ def task_property(name: str, data_type: str = "string") -> Column:
 
 def teams(listing: DataFrame) -> DataFrame:
     """The top-level folders of an upload listing, empty ones included and hidden ones not."""
-    names = listing.select(F.regexp_extract("file_path", r"\A([^./][^/]*)/", 1).alias("team"))
+    names = listing.select(F.regexp_extract("file_path", _TEAM_FOLDER, 1).alias("team"))
     return names.where(F.col("team") != "").distinct()
 
 
@@ -56,8 +58,8 @@ def submitted_files(listing: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFr
     """One row per ``<team>/<task>.csv``: where its header has each required column, and which it lacks."""
     located = listing.select(
         "file_path",
-        F.regexp_extract("file_path", r"\A([^./][^/]*)/", 1).alias("team"),
-        F.regexp_extract("file_path", r"\A[^./][^/]*/([^/]+)\.csv\z", 1).alias("task"),
+        F.regexp_extract("file_path", _TASK_FILE, 1).alias("team"),
+        F.regexp_extract("file_path", _TASK_FILE, 2).alias("task"),
         F.transform(split_csv_line(F.coalesce("header_text", F.lit(""))), unquote).alias("header"),
     ).where(is_among(tasks))
     places = [
@@ -75,7 +77,7 @@ def parse_lines(uploads: Uploads, tasks: Sequence[Task] = TASKS) -> DataFrame:
     ``has_prediction`` and ``has_flag`` tell the two apart.
     """
     lines = use_idle_cores(uploads.lines.where(F.trim("line_text") != ""))
-    located = join_lookup(lines, submitted_files(uploads.files, tasks), "file_path", "inner")
+    located = join_summary(lines, submitted_files(uploads.files, tasks), "file_path", "inner")
     fields = located.withColumn("fields", split_csv_line("line_text"))
     texts = fields.withColumns({role: unquote(F.get("fields", F.col(f"{role}_place"))) for role in _ROLES})
     texts = texts.withColumns({role: null_if_missing(role) for role in _ROLES})
@@ -112,12 +114,12 @@ def validate(listing: DataFrame, paired: DataFrame, outcomes: DataFrame, tasks:
 
     Extra, null and repeated ids, extra columns and predictions out of range are no errors.
     """
-    whole_flag = F.coalesce((F.col("flag") > -1) & (F.col("flag") < 2), F.lit(False))
+    truncates_to_a_class = F.coalesce((F.col("flag") > -1) & (F.col("flag") < 2), F.lit(False))
     faults = paired.groupBy(*SUBMISSION).agg(
         F.count_if(~F.col("has_prediction")).alias("missing_prediction"),
         F.count_if(F.col("has_prediction") & F.isnull("prediction")).alias("unreadable_prediction"),
         F.count_if(~F.col("has_flag")).alias("missing_flag"),
-        F.count_if(F.col("has_flag") & ~whole_flag).alias("unreadable_flag"),
+        F.count_if(F.col("has_flag") & ~truncates_to_a_class).alias("unreadable_flag"),
         F.count_distinct(_required_id()).alias("covered"),
     )
     # At most one row per task, so it can be broadcast.

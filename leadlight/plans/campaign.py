@@ -16,7 +16,7 @@ from leadlight.operators.features import BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, P
 from leadlight.operators.joins import join_lookup
 from leadlight.session import together
 from leadlight.sources.scratch import folder_or_scratch, pin
-from leadlight.sources.sinks import write_csv
+from leadlight.sources.sinks import require_apart, write_csv
 from leadlight.sources.tables import read_table, read_tables
 
 # The columns of the preview and of the targeting list, as sales staff see them.
@@ -57,6 +57,7 @@ def ranked_customers(
     The ids and scores also go to ``submission.csv`` in rank order. Only those two columns are
     sorted; the features are joined on afterwards.
     """
+    require_apart(spark, input_dir, output_dir)
     *bank, labels, scores, eval_ids = read_tables(
         spark, input_dir, *BANK_TABLES, "train_labels", "campaign_scores", "eval_ids"
     )
@@ -70,6 +71,7 @@ def ranked_customers(
 
 def submission_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank all prospects and write their ids and scores to ``submission.csv`` in rank order."""
+    require_apart(spark, input_dir, output_dir)
     return rank_and_export(_prospects(spark, input_dir), output_dir)
 
 

@@ -15,7 +15,7 @@ from leadlight.operators.features import CUSTOMER
 from leadlight.session import together
 from leadlight.sources.csv_files import read_csv
 from leadlight.sources.scratch import folder_or_scratch
-from leadlight.sources.sinks import write_csv, write_parquet
+from leadlight.sources.sinks import require_apart, write_csv, write_parquet
 from leadlight.sources.tables import read_table, read_tables
 from leadlight.tasks import EVENT_LABELS, FRAUD, FRAUD_EVENTS
 
@@ -25,6 +25,7 @@ def csv_scan(spark: SparkSession, input_dir: str, output_dir: str | None = None)
 
     Missing-value words and unreadable dates come back as null; all other text is unchanged.
     """
+    require_apart(spark, input_dir, output_dir)
     customers = read_table(spark, input_dir, "bank_customers")
     path = write_csv(customers, folder_or_scratch(spark, output_dir), "bank_customers")
     typed = [

@@ -35,6 +35,12 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path in its one absolute spelling, with its scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = locate(spark, path)

@@ -47,6 +47,12 @@ def write_parquet(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(files.literal_path(path))
 
 
+def require_apart(spark: SparkSession, input_dir: str, output_dir: str | None) -> None:
+    """Stop a job that would write a result over the input table of the same name."""
+    if output_dir is not None and files.full_path(spark, input_dir) == files.full_path(spark, output_dir):
+        raise ValueError(f"this job would replace its own input; choose another output folder than {input_dir}")
+
+
 def _result_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a result goes, provided that nothing but an earlier Spark result lies there."""
     if "/" in name:

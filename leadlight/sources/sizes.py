@@ -15,14 +15,14 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate of a DataFrame's own size. It errs high after joins and aggregations."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark will broadcast this side of a join."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(df.sparkSession)
+    """Whether Spark will broadcast this side of a join, going by the session's threshold."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def busy_tasks(spark: SparkSession, size: int) -> int:

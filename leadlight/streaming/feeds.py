@@ -39,7 +39,9 @@ def open_feed(
     source = files.literal_path(path)
     waiting = len(spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles())
     per_batch = min(max(math.ceil(waiting / batches), 1), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(source)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(source)
 
 
 def catch_up(state_dir: str, **writers: DataStreamWriter) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlight.operators import standings, submissions
@@ -29,7 +30,8 @@ def stream_leaderboard(
 
     A line is parsed and joined to its outcome once, and stored. An exact AUC cannot be updated from
     sums, so each batch scores the submissions that it touched anew from their stored lines, and
-    carries the other results over. It then replaces the ``standings`` and ``errors`` tables.
+    carries the other results over. It then replaces the ``standings`` and ``errors`` tables. The
+    listing of files and the outcomes must stay the same for the life of the state folder.
     """
     state_dir = folder_or_scratch(spark, state_dir)
     listing, outcomes = read_table(spark, input_dir, "submission_files"), read_outcomes(spark, input_dir)
@@ -47,6 +49,8 @@ def stream_leaderboard(
     def score(stored_lines: DataFrame) -> DataFrame:
         # Files that are still arriving are not valid yet, and validating first spares them the sort.
         verdicts = store(submissions.validate(listing, stored_lines, outcomes))
+        if verdicts.where(F.size("errors") == 0).isEmpty():
+            return verdicts.select(*SUBMISSION, "errors", F.lit(None).cast("double").alias("primary_value"))
         valid_lines = submissions.valid_only(stored_lines, verdicts)
         return standings.score_submissions(verdicts, valid_lines, standings.primary_only()).select(results.schema.names)
 

@@ -21,6 +21,7 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.leadlight.join.smallInputBytes": "0",
+    "spark.leadlight.join.maxSummaryBytes": "0",
     "spark.leadlight.join.hotKeyRows": "2",
 }
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadlight.operators.joins import HOT_KEY_ROWS, join_lookup, narrow
+from leadlight.operators.joins import HOT_KEY_ROWS, MAX_SUMMARY_BYTES, join_lookup, join_summary, narrow
 from tests.support import assert_same_table, frame, settings, table_of
 
 
@@ -27,6 +27,15 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, large_data_pla
     assert per_task.max() < size / 8
 
 
+@pytest.mark.parametrize(("groups", "is_broadcast"), [(3, True), (20_000, False)])
+def test_a_summary_is_broadcast_only_if_its_real_size_allows(spark, large_data_plans, groups, is_broadcast):
+    facts = spark.range(20_000).select(F.xxhash64(F.col("id") % groups).alias("key"))
+    with settings(spark, {MAX_SUMMARY_BYTES[0]: "20000"}):
+        joined = join_summary(facts, facts.groupBy("key").count(), "key")
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert joined.dropna().count() == 20_000
+
+
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         join_lookup(spark.range(1), spark.range(1), "id", "full")

@@ -328,11 +328,11 @@ def test_pool_values_are_drawn_evenly_whatever_their_frequency(result_of, medium
     assert drawn.account_open_date.between(dt.date(2010, 1, 1), dt.date(2025, 6, 1)).all()
 
 
-def test_large_pools_are_joined_and_empty_ones_give_null(spark, large_data_plans, monkeypatch):
+def test_large_pools_are_joined_and_empty_ones_give_null(spark):
     pools = table_of(spark, [(f"v{number}", None) for number in range(50)], "filled string, empty string")
     broadcast = sampling_operators.sample_pools(spark.range(200), pools, Draws("id")).toArrow()
-    monkeypatch.setattr(sampling_operators, "TINY_POOL_BYTES", 0)
-    assert_same_table(sampling_operators.sample_pools(spark.range(200), pools, Draws("id")).toArrow(), broadcast)
+    with settings(spark, LARGE_DATA_SETTINGS):
+        assert_same_table(sampling_operators.sample_pools(spark.range(200), pools, Draws("id")).toArrow(), broadcast)
     assert (broadcast["filled"].null_count, broadcast["empty"].null_count) == (0, 200)
 
 

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
-from leadlight.plans import cleaning
+from leadlight.plans import campaign, cleaning
 from leadlight.sources import scratch
 from leadlight.sources.csv_files import read_csv
 from leadlight.sources.sinks import write_csv
@@ -74,6 +74,12 @@ def test_foreign_files_are_never_replaced(spark, tmp_path, precious):
     assert (tmp_path / precious).read_text() == "keep me"
 
 
+@pytest.mark.parametrize("job", [cleaning.csv_scan, campaign.ranked_customers, campaign.submission_export])
+def test_a_job_does_not_write_over_its_input(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="its own input"):
+        job(spark, str(tmp_path), f"file://{tmp_path}/./")
+
+
 def test_stored_tables_lie_in_the_shared_folder(spark):
     folder = scratch.shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in scratch.store(spark.range(3)).inputFiles())

@@ -1,5 +1,6 @@
 """Streams over landing folders that grow between runs, with a crash in between."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +35,10 @@ def landing_folder(source_dir, folder, streamed):
     rows = pq.read_table(f"{source_dir}/{streamed}.parquet")
 
     def arrive(part):
-        pq.write_table(rows.take(np.arange(part, len(rows), 3)), folder / f"{streamed}.parquet" / f"{part}.parquet")
+        path = folder / f"{streamed}.parquet" / f"{part}.parquet"
+        pq.write_table(rows.take(np.arange(part, len(rows), 3)), path)
+        # Files keep the date on which they were written, a year apart, however late they land.
+        os.utime(path, (0, (50 + part) * 365 * 86_400))
 
     return arrive
 
