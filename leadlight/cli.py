@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import json
+import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlight.functions.draws import DEFAULT_SEED
-from leadlight.operators.campaign import Targeting
+from leadlight.operators.campaign import RANK, Targeting
 from leadlight.operators.features import DEFAULT_AS_OF
 from leadlight.operators.spec_tables import TableSpec
 from leadlight.plans import benchmarks, campaign, generation, propensity, risk_models, scoring
 from leadlight.session import get_session
+from leadlight.sources.sinks import write_parquet
 from leadlight.streaming import bank, fraud, standings
 
 _FOLDER_TO_FOLDER_JOBS = {
@@ -52,14 +55,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, job: Callable[..., DataFrame], *folders: str) -> argparse.ArgumentParser:
+    def add(name: str, job: Callable[..., DataFrame], *positional: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.set_defaults(job=job)
-        for folder in folders:
-            command.add_argument(folder)
+        for argument in positional:
+            command.add_argument(argument)
         return command
 
-    rank = add("rank", campaign.ranked_customers, "input_dir", "output_dir")
+    rank = add("rank", _rank, "input_dir", "output_dir")
     rank.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF, help="default: %(default)s")
 
     report = add("campaign-report", _campaign_report, "input_dir", "output_dir")
@@ -75,6 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     new_bank.add_argument("--customers", type=int, default=250_000, help="default: %(default)s")
     new_bank.add_argument("--seed", type=int, default=DEFAULT_SEED, help="default: %(default)s")
 
+    any_job = add("run", _run, "name", "input_dir", "output_dir")
+    any_job.epilog = "name is a module of leadlight.plans and a job in it, such as features.customer_master."
+
     add("generate-table", _generate_table, "spec_file")
     for name, job in _FOLDER_TO_FOLDER_JOBS.items():
         add(name, job, "input_dir", "output_dir")
@@ -83,6 +89,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _rank(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date) -> DataFrame:
+    """Rank the scored customers, and write the submission and the ranking with all features."""
+    ranked = campaign.ranked_customers(spark, input_dir, output_dir, as_of)
+    return write_parquet(ranked, output_dir, "ranked_customers").orderBy(RANK)
+
+
+def _run(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> DataFrame:
+    """Run any batch job with its default settings and write its result as Parquet."""
+    try:
+        job = pkgutil.resolve_name(f"leadlight.plans.{name}")
+        parameters = inspect.signature(job).parameters
+    except (AttributeError, TypeError) as problem:
+        raise ValueError(f"there is no job {name}") from problem
+    side_outputs = {"output_dir": output_dir} if "output_dir" in parameters else {}
+    return write_parquet(job(spark, input_dir, **side_outputs), output_dir, job.__name__)
+
+
 def _campaign_report(spark: SparkSession, input_dir: str, output_dir: str, **targeting: object) -> DataFrame:
     """Write the targeting list and every summary of the ranking."""
     return campaign.campaign_report(spark, input_dir, output_dir, Targeting(**targeting))

@@ -175,7 +175,7 @@ def product_mix(shortlist: DataFrame, products: DataFrame, customers: DataFrame)
     return ranked.select("mix_rank", "product_flag", "share")
 
 
-def score_cutoffs(prospects: DataFrame, percentiles: Sequence[int], accuracy: int = 10_000) -> DataFrame:
+def score_cutoffs(prospects: DataFrame, percentiles: Sequence[int], accuracy: int = 2_000) -> DataFrame:
     """Scores at the given percentiles, in one pass, each off by at most 1/``accuracy`` of the rows."""
     sketch = prospects.agg(
         F.count(SCORE).alias("scored_rows"),

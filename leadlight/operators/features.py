@@ -19,6 +19,7 @@ from leadlight.functions.numbers import band, floored_ratio, years_since
 from leadlight.operators.cleaning import drop_orphans, fill_missing, keep_first, tidy, union_all
 from leadlight.operators.encoding import label_encode, target_encode
 from leadlight.operators.joins import narrow
+from leadlight.sources.literals import literal_table
 from leadlight.sources.schemas import ROW_NO
 from leadlight.sources.scratch import store
 
@@ -85,7 +86,8 @@ def tidy_products(products: DataFrame) -> DataFrame:
 
 def known_only(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
     """Drop unknown customers from a table that has one row per customer."""
-    return per_customer.join(customers.select(CUSTOMER).distinct(), CUSTOMER, "semi")
+    # Not a semi join: Spark would push that below the aggregation, onto rows that are still skewed.
+    return per_customer.join(customers.select(CUSTOMER).distinct(), CUSTOMER)
 
 
 def customer_profiles(customers: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -300,7 +302,8 @@ def _types_nobody_holds(products: DataFrame, customers: DataFrame) -> set[str]:
     """
     accounts = tidy_products(products).select(CUSTOMER, "product_type")
     open_types = set(PRODUCT_TYPES)
-    glance = accounts.where(F.col("product_type").isin(*open_types)).limit(_GLANCE_ROWS).distinct()
+    first_rows = accounts.where(F.col("product_type").isin(*open_types)).take(_GLANCE_ROWS)
+    glance = literal_table(products.sparkSession, list(set(first_rows)), accounts.schema)
     open_types -= _types_of(customers.select(CUSTOMER).join(F.broadcast(glance), CUSTOMER))
     if open_types:
         candidates = accounts.where(F.col("product_type").isin(*open_types)).distinct()

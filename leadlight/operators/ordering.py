@@ -24,7 +24,7 @@ from leadlight.sources.scratch import store
 _RANGE, _INDEX, _SOURCE, _EVERYTHING = "_range", "_index", "_source", "_everything"
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
-_SKETCH_ACCURACY = 10_000
+_SKETCH_ACCURACY = 2_000
 _RANDOM_RANGES_PER_PARTITION, _MAX_RANDOM_RANGES = 64, 1 << 18
 
 

@@ -17,6 +17,7 @@ PASS, FAIL = "Pass", "-- Fail --"
 SHARE_PLACES = 4
 # 2^15 registers give a standard error of about 0.6% for at most 32 KiB per column.
 _SKETCH_BITS = 15
+_MERGE_LANES = 256
 
 
 def share_check(share: ColumnOrName) -> Column:
@@ -58,14 +59,19 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def approx_column_profile(df: DataFrame) -> DataFrame:
     """Exact null counts and sketched distinct counts of every column, without shuffling any values."""
-
-    def measure(name: str) -> Column:
-        # The sketch would skip empty text and takes few types, so it is fed hashes.
-        digest = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({digest}, {_SKETCH_BITS}))"
-        return F.expr(f"struct(count({quoted(name)}) AS filled, {estimate} AS estimate)")
-
-    measured = df.agg(F.count("*").alias("row_count"), F.array(*map(measure, df.columns)).alias("found"))
+    # The sketch would skip empty text and takes few types, so it is fed hashes.
+    hashes = df.selectExpr(*[f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in map(quoted, df.columns)])
+    slots = [f"c{position}" for position in range(len(df.columns))]
+    # Merging within lanes first spares the last task the sketches of every input partition.
+    lanes = hashes.toDF(*slots).withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    per_lane = lanes.groupBy("lane").agg(
+        F.count("*").alias("rows"),
+        *[F.expr(f"struct(count({c}) AS filled, hll_sketch_agg({c}, {_SKETCH_BITS}) AS sketch) AS {c}") for c in slots],
+    )
+    merged = "struct(ifnull(sum({0}.filled), 0) AS filled, hll_sketch_estimate(hll_union_agg({0}.sketch)) AS estimate)"
+    measured = per_lane.selectExpr(
+        "ifnull(sum(rows), 0) AS row_count", f"array({', '.join(map(merged.format, slots))}) AS found"
+    )
     per_column = measured.select("row_count", F.inline(F.arrays_zip(F.lit(df.columns).alias("column_name"), "found")))
     distinct = F.least("found.estimate", "found.filled")
     return per_column.select(

@@ -6,7 +6,9 @@ known to be readable, so a bad file yields error rows and can never fail the job
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +78,9 @@ def parse_lines(uploads: Uploads, tasks: Sequence[Task] = TASKS) -> DataFrame:
     ``prediction`` and ``flag`` are null for a missing and for an unreadable field alike;
     ``has_prediction`` and ``has_flag`` tell the two apart.
     """
-    lines = use_idle_cores(uploads.lines.where(F.trim("line_text") != ""))
+    # The join decides which lines count; the test on the path only lets the scan skip other tasks' files.
+    of_these_tasks = reduce(operator.or_, [F.col("file_path").endswith(f"/{task.name}.csv") for task in tasks])
+    lines = use_idle_cores(uploads.lines.where(of_these_tasks & (F.trim("line_text") != "")))
     located = join_summary(lines, submitted_files(uploads.files, tasks), "file_path", "inner")
     fields = located.withColumn("fields", split_csv_line("line_text"))
     texts = fields.withColumns({role: unquote(F.get("fields", F.col(f"{role}_place"))) for role in _ROLES})

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType, StructField, StructType
 
+from leadlight.functions.columns import as_column
 from leadlight.functions.text import null_if_missing, parse_date, parse_number
 from leadlight.sources import files
 from leadlight.sources.literals import literal_table
@@ -36,27 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: b
         if header is not None:
             layouts[header].append(file_path)
 
-    scans = []
-    for header, members in layouts.items():
-        names = next(csv.reader([header]))
-        absent = [name for name in schema.names if name not in names]
-        if set(absent) - {ROW_NO}:
-            raise ValueError(f"{members[0]} lacks the columns {', '.join(sorted(set(absent) - {ROW_NO}))}")
-        scan = spark.read.csv(
-            [files.literal_path(member) for member in members],
-            schema=StructType([StructField(f"_{position}", StringType()) for position in range(len(names))]),
-            header=True,
-            escape='"',
-            # Lines can be numbered across several files only if none of them is split.
-            multiLine=multiline or (bool(absent) and len(paths) > 1),
-        )
-        if absent:
-            scan = _with_row_numbers(scan, paths)
-        columns = [
-            F.col(ROW_NO) if field.name in absent else _typed(f"_{names.index(field.name)}", field.dataType)
-            for field in schema
-        ]
-        scans.append(scan.select(*columns).toDF(*schema.names))
+    scans = [_scan(spark, members, header, schema, multiline, paths) for header, members in layouts.items()]
     return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], schema)
 
 
@@ -71,6 +52,28 @@ def decoded_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def _scan(
+    spark: SparkSession, paths: list[str], header: str, schema: StructType, multiline: bool, all_paths: list[str]
+) -> DataFrame:
+    """Read those of a table's files that share one header."""
+    names = next(csv.reader([header]))
+    if absent := [name for name in schema.names if name not in names and name != ROW_NO]:
+        raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
+    needs_numbers = ROW_NO in schema.names and ROW_NO not in names
+    # Undeclared and repeated columns are read under stand-in names, which cannot clash.
+    unique = [name if name in schema.names and names.index(name) == at else f"_{at}" for at, name in enumerate(names)]
+    text = spark.read.csv(
+        list(map(files.literal_path, paths)),
+        schema=StructType([StructField(name, StringType()) for name in unique]),
+        header=True,
+        escape='"',
+        # Lines can be numbered across several files only if none of them is split.
+        multiLine=multiline or (needs_numbers and len(all_paths) > 1),
+    )
+    typed = text.withColumns({name: _typed(name, schema[name].dataType) for name in schema.names if name in names})
+    return (_with_row_numbers(typed, all_paths) if needs_numbers else typed).select(*map(as_column, schema.names))
+
+
 def _typed(name: str, data_type: DataType) -> Column:
     if isinstance(data_type, DoubleType):
         return parse_number(name)
@@ -78,7 +81,7 @@ def _typed(name: str, data_type: DataType) -> Column:
         return parse_date(name)
     if isinstance(data_type, IntegralType):
         # Tools that have no null for whole numbers write 1 as 1.0.
-        return F.regexp_replace(name, r"\.0*\s*\z", "").try_cast(data_type)
+        return F.regexp_replace(as_column(name), r"\.0*\s*\z", "").try_cast(data_type)
     return null_if_missing(name).try_cast(data_type)
 
 

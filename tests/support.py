@@ -4,12 +4,14 @@ import contextlib
 import csv
 import datetime as dt
 import math
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadlight.sources.literals import literal_table
@@ -44,6 +46,36 @@ def run_all(function, items):
         return {item: pool.submit(function, item) for item in items}
 
 
+@contextlib.contextmanager
+def watching_shuffles(spark, lose_an_output=False):
+    """Gather the map outputs of each new shuffle as it completes, and if asked make Spark forget one of them."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    finished, seen = threading.Event(), {}
+
+    def shuffle_ids():
+        return {int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()}
+
+    def watch(earlier):
+        last_look = False
+        while not last_look:
+            last_look = finished.wait(0.02)
+            for shuffle in shuffle_ids() - earlier - set(seen):
+                with contextlib.suppress(Py4JJavaError):
+                    status = tracker.shuffleStatuses().apply(shuffle)
+                    if status.findMissingPartitions().isEmpty() and (outputs := list(status.mapStatuses())):
+                        seen[shuffle] = outputs
+                        if lose_an_output:
+                            tracker.unregisterMapOutput(shuffle, 0, outputs[0].location())
+
+    watcher = threading.Thread(target=watch, args=[shuffle_ids()])
+    watcher.start()
+    try:
+        yield seen
+    finally:
+        finished.set()
+        watcher.join()
+
+
 def write_tables(folder, **tables):
     """Write every input table to a folder. Rows are dicts; unnamed columns are null, unnamed tables empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)

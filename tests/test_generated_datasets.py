@@ -12,7 +12,7 @@ from leadlight.models.forests import ForestSettings
 from leadlight.operators.spec_tables import TableSpec
 from leadlight.plans import generation
 from leadlight.sources.schemas import SCHEMAS, SHORT_NAMES
-from tests.support import assert_about, frame, keyed, read_csv_folder
+from tests.support import assert_about, frame, keyed, read_csv_folder, stored
 
 CUSTOMERS = 3_000
 
@@ -78,6 +78,7 @@ def test_a_generated_bank_runs_through_baseline_and_ranking(bank, tmp_path, caps
     scores = written(tmp_path, "submission").adoption_probability.astype(float)
     assert len(scores) == 900
     assert scores.is_monotonic_decreasing
+    assert stored(tmp_path, "ranked_customers").shape == (900, 44)
     assert "state_adopt_rate" in capsys.readouterr().out
 
 
@@ -86,6 +87,14 @@ def test_the_command_line_names_missing_inputs(spark, tmp_path):
         cli.main(["rank", str(tmp_path), str(tmp_path)])
 
 
+def test_the_command_line_runs_any_job_by_name(spark, tiny_dir, tmp_path):
+    cli.main(["run", "cleaning.orphan_report", tiny_dir, str(tmp_path)])
+    assert len(stored(tmp_path, "orphan_report")) == 2
+    assert (tmp_path / "bank_products_orphans.parquet").is_dir()
+    with pytest.raises(SystemExit, match="no job"):
+        cli.main(["run", "cleaning.nonsense", tiny_dir, str(tmp_path)])
+
+
 def test_the_command_line_explains_itself(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -1,46 +1,14 @@
 """Results stay the same when finished work is lost and redone, as it is when an executor dies."""
 
-import contextlib
-import threading
-
-from py4j.protocol import Py4JJavaError
-
 from leadlight.plans import campaign, evaluation, faults, sampling
-from tests.support import assert_same_table, run_all
+from tests.support import assert_same_table, run_all, watching_shuffles
 
 ORDER_SENSITIVE_JOBS = [campaign.ranked_customers, evaluation.roc_curve, sampling.shuffle_rows, faults.inject_messiness]
 
 
-@contextlib.contextmanager
-def losing_shuffle_outputs(spark):
-    """Make Spark forget one map output of each new shuffle as soon as that shuffle is complete."""
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    finished, hit = threading.Event(), set()
-
-    def shuffle_ids():
-        return {int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()}
-
-    def sabotage(spared):
-        while not finished.wait(0.02):
-            for shuffle in shuffle_ids() - spared - hit:
-                with contextlib.suppress(Py4JJavaError):
-                    outputs = list(tracker.shuffleStatuses().apply(shuffle).mapStatuses())
-                    if outputs and None not in outputs:
-                        tracker.unregisterMapOutput(shuffle, 0, outputs[0].location())
-                        hit.add(shuffle)
-
-    saboteur = threading.Thread(target=sabotage, args=[shuffle_ids()])
-    saboteur.start()
-    try:
-        yield hit
-    finally:
-        finished.set()
-        saboteur.join()
-
-
 def test_ranks_salts_and_draws_survive_lost_shuffle_outputs(spark, small_dir, large_data_plans):
     undisturbed = run_all(lambda job: job(spark, small_dir).toArrow(), ORDER_SENSITIVE_JOBS)
-    with losing_shuffle_outputs(spark) as hit:
+    with watching_shuffles(spark, lose_an_output=True) as hit:
         disturbed = run_all(lambda job: job(spark, small_dir).toArrow(), ORDER_SENSITIVE_JOBS)
     assert len(hit) > 10
     for job in ORDER_SENSITIVE_JOBS:

@@ -56,6 +56,12 @@ def test_product_stats_shuffle_each_table_once_after_combining_its_rows(spark, t
     assert [shuffle.child().nodeName() for shuffle in shuffles] == ["HashAggregate", "HashAggregate"]
 
 
+@pytest.mark.parametrize("job", [features.product_stats, features.product_type_pivot, features.digital_features])
+def test_raw_rows_are_never_joined_before_they_are_combined(spark, tiny_dir, job):
+    for aggregate in named(job(spark, tiny_dir), ("HashAggregate", "SortAggregate")):
+        assert "Join" not in aggregate.toString()
+
+
 def test_features_do_not_read_the_customers_personal_details(spark, tiny_dir):
     scans = named(features.customer_master(spark, tiny_dir), "Scan parquet")
     read = {name for scan in scans for name in scan.requiredSchema().fieldNames()}
