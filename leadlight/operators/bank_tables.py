@@ -22,15 +22,18 @@ SIGNAL_SETTINGS = {"features": 10, "informative": 7, "weights": (0.65, 0.35), "l
 SIGNALS = feature_names(SIGNAL_SETTINGS["features"])
 
 # The signal behind each observable figure, and the figure's range. No table shows x5.
-AMOUNTS = {"annual_income": ("x0", 20_000, 300_000), "balance_signal": ("x4", 500, 150_000)}
-COUNTS = {
+FIGURES = {
+    "annual_income": ("x0", 20_000, 300_000),
     "credit_score": ("x1", 300, 850),
     "customer_satisfaction_score": ("x2", 1, 10),
     "num_products": ("x3", 1, 6),
+    "balance_signal": ("x4", 500, 150_000),
     "avg_monthly_logins": ("x6", 0, 60),
     "mobile_app_sessions_30d": ("x7", 0, 120),
     "online_transactions_30d": ("x8", 0, 80),
 }
+# These have cents; the other figures are whole numbers.
+MONEY = ("annual_income", "balance_signal")
 CHANNEL_SIGNAL, CHANNELS = "x9", ("branch", "online", "mobile", "phone")
 
 # The first and last possible day of each date.
@@ -55,12 +58,12 @@ def invent_population(spark: SparkSession, customers: int, seed: int) -> DataFra
     """One clean, stored row per customer: id, label, hidden signals and the figures made from them."""
     latent = classification_table(spark, customers, seed=seed, **SIGNAL_SETTINGS)
     signals, draws = dict(zip(SIGNALS, observe_signals(latent, *SIGNALS))), Draws(ROW_ID, seed)
-    figures = {
-        CUSTOMER: bank_id(ROW_ID, "C", draws),
-        **{name: signals[source].to_range(*bounds, draws) for name, (source, *bounds) in AMOUNTS.items()},
-        **{name: signals[source].to_int_range(*bounds).cast("double") for name, (source, *bounds) in COUNTS.items()},
-        "preferred_channel": signals[CHANNEL_SIGNAL].to_categories(CHANNELS),
-    }
+    figures = {CUSTOMER: bank_id(ROW_ID, "C", draws)}
+    for name, (source, low, high) in FIGURES.items():
+        signal = signals[source]
+        figure = signal.to_range(low, high, draws) if name in MONEY else signal.to_int_range(low, high)
+        figures[name] = figure.cast("double")
+    figures["preferred_channel"] = signals[CHANNEL_SIGNAL].to_categories(CHANNELS)
     return store(latent.withColumns(figures).withColumnRenamed("label", ADOPTED))
 
 

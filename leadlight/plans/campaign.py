@@ -13,9 +13,9 @@ from leadlight.operators.campaign import RANK, SCORE, Targeting
 from leadlight.operators.cleaning import select_existing
 from leadlight.operators.encoding import distinct_values
 from leadlight.operators.features import BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, PRODUCT_TYPES, Bank
-from leadlight.operators.joins import join_lookup
+from leadlight.operators.joins import join_lookup, narrow
 from leadlight.session import together
-from leadlight.sources.scratch import folder_or_scratch, pin
+from leadlight.sources.scratch import folder_or_scratch, pin, store
 from leadlight.sources.sinks import require_apart, write_csv
 from leadlight.sources.tables import read_table, read_tables
 
@@ -99,15 +99,16 @@ def regional_targeting_list(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def campaign_states(spark: SparkSession, input_dir: str) -> DataFrame:
     """The states that a campaign can be narrowed to, in alphabetical order."""
-    customers = features.clean_customers(read_table(spark, input_dir, "bank_customers"))
-    reached = features.known_only(customers, _prospects(spark, input_dir))
-    return distinct_values(reached, "state", "sort_position")
+    scores, eval_ids, customers = read_tables(spark, input_dir, "campaign_scores", "eval_ids", "bank_customers")
+    scored = scores.select(CUSTOMER).distinct()
+    reached = features.clean_customers(narrow(customers, eval_ids, CUSTOMER)).join(eval_ids, CUSTOMER)
+    return distinct_values(reached.join(scored, CUSTOMER), "state", "sort_position")
 
 
 def campaign_kpis(spark: SparkSession, input_dir: str, targeting: Targeting = EVERYONE) -> DataFrame:
     """The campaign's seven headline figures, in one row."""
     customers = read_table(spark, input_dir, "bank_customers")
-    return campaign.headline_figures(_prospects(spark, input_dir), customers, targeting)
+    return campaign.headline_figures(store(_prospects(spark, input_dir)), customers, targeting)
 
 
 def segment_summary(
@@ -121,7 +122,8 @@ def segment_summary(
 
 def cohort_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     """The top 100 and top 500 prospects against all campaign customers."""
-    return campaign.cohort_comparison(_prospects(spark, input_dir), read_table(spark, input_dir, "bank_customers"))
+    customers = read_table(spark, input_dir, "bank_customers")
+    return campaign.cohort_comparison(store(_prospects(spark, input_dir)), customers)
 
 
 def product_mix(spark: SparkSession, input_dir: str, count: int = 100) -> DataFrame:

@@ -58,7 +58,8 @@ def campaign_score_metrics(spark: SparkSession, input_dir: str, cutoff: float =
 
 def campaign_quality_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
     """AUC-ROC and precision at 100 within each state, to find where the scores do poorly."""
-    located = with_profiles(_scores_with_outcomes(spark, input_dir), read_table(spark, input_dir, "bank_customers"))
+    customers = read_table(spark, input_dir, "bank_customers")
+    located = with_profiles(store(_scores_with_outcomes(spark, input_dir).drop("amount")), customers)
     pairs, by = store(located.select("state", CUSTOMER, SCORE, "label")), ["state"]
     curves = metrics.curve_metrics(metrics.score_steps(pairs, SCORE, "label", by), by)
     hits = metrics.top_hits(pairs, SCORE, "label", CUSTOMER, by, depths=[100])

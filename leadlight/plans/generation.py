@@ -163,7 +163,7 @@ def identity_columns(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SE
 
 def expand_products(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Invented accounts for every holder, like the stored ones in number and mean balance."""
-    _, lowest, highest = bank_tables.AMOUNTS["balance_signal"]
+    _, lowest, highest = bank_tables.FIGURES["balance_signal"]
     holders = (
         read_table(spark, input_dir, "bank_products")
         .groupBy(CUSTOMER)

@@ -12,7 +12,7 @@ from leadlight.models.forests import DEFAULT_FOREST, ForestSettings, fit_forest_
 from leadlight.models.linear import LinearModel, fit_logistic
 from leadlight.models.training import predicts_positive
 from leadlight.operators import features, metrics
-from leadlight.operators.campaign import RANK, SCORE
+from leadlight.operators.campaign import RANK, SCORE, with_profiles
 from leadlight.operators.features import ADOPTED, BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, MODEL_FEATURES, Bank
 from leadlight.plans import profiling
 from leadlight.plans.campaign import rank_and_export
@@ -65,8 +65,8 @@ def baseline_campaign_ranking(spark: SparkSession, input_dir: str, output_dir: s
     scored = fit_logistic(train, MODEL_FEATURES, ADOPTED).predict(to_score, SCORE)
     accounts = F.nullif(F.col("num_products").cast("long"), F.lit(0)).alias("num_products")
     ranked = rank_and_export(scored.select(CUSTOMER, SCORE, accounts), output_dir)
-    profiles = features.customer_profiles(read_table(spark, input_dir, "bank_customers"))
-    return ranked.join(profiles, CUSTOMER).select(RANK, CUSTOMER, SCORE, "state", "high_value", "num_products")
+    described = with_profiles(ranked, read_table(spark, input_dir, "bank_customers"))
+    return described.select(RANK, CUSTOMER, SCORE, "state", "high_value", "num_products")
 
 
 def forest_classifier(spark: SparkSession, input_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
