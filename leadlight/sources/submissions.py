@@ -90,4 +90,4 @@ def _read_answer_key(spark: SparkSession, path: str, task: Task) -> DataFrame:
         F.col(task.label_column).alias("label"),
         (F.col(task.amount_column) if task.amount_column else F.lit(None)).cast("double").alias("amount"),
     )
-    return outcomes.dropna(subset=["entity_id", "label"])
+    return outcomes.dropna(subset=["entity_id", "label"]).distinct()

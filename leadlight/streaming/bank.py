@@ -17,6 +17,7 @@ from leadlight.operators.features import CUSTOMER
 from leadlight.operators.joins import narrow
 from leadlight.sources import files
 from leadlight.sources.scratch import folder_or_scratch, store
+from leadlight.sources.sizes import fits_broadcast
 from leadlight.sources.tables import read_table, read_tables
 from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
 from leadlight.streaming.maintained import MaintainedTable
@@ -52,19 +53,24 @@ def stream_product_stats(
     The state is a few running sums per holder, never their rows.
     """
     state_dir = folder_or_scratch(spark, state_dir)
-    customers = read_table(spark, input_dir, "bank_customers")
+    customers = read_table(spark, input_dir, "bank_customers").select(CUSTOMER)
+    too_many_to_broadcast = not fits_broadcast(customers)
     accounts = open_feed(spark, input_dir, "bank_products", state_dir, batches)
     totals = features.account_totals(accounts, types=()).select(CUSTOMER, *ACCOUNT_FIGURES)
     figures = MaintainedTable(spark, files.child(state_dir, "product_stats"), totals.schema, CUSTOMER)
     quarantine = MaintainedTable(spark, files.child(state_dir, "quarantine"), accounts.schema)
 
     def update_figures(changed: DataFrame, batch_id: int) -> None:
-        # Once stored, a short batch can filter the scan of the customers, who then need no shuffle.
-        changed = store(changed)
-        figures.upsert(features.known_only(changed, narrow(customers, changed, CUSTOMER)), batch_id)
+        holders = customers
+        if too_many_to_broadcast:
+            # Once stored, a short batch can filter the scan of the customers, who then need no shuffle.
+            changed = store(changed)
+            holders = narrow(customers, changed, CUSTOMER)
+        figures.upsert(features.known_only(changed, holders), batch_id)
 
     def set_orphans_aside(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(find_orphans(batch, narrow(customers, batch, CUSTOMER), CUSTOMER), batch_id)
+        holders = narrow(customers, batch, CUSTOMER) if too_many_to_broadcast else customers
+        quarantine.append(find_orphans(batch, holders, CUSTOMER), batch_id)
 
     catch_up(
         state_dir,

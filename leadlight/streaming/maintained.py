@@ -29,12 +29,12 @@ class MaintainedTable:
     """The table at ``path``. With a ``key``, a later row replaces an earlier one; without, rows pile up.
 
     An upsert writes only the changed rows. After ``max_parts`` of them the table is written whole,
-    which bounds the work of a reader.
+    which bounds the work of a reader. The ``schema`` is needed to write, and to read before any batch.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | None = None
     key: str | Sequence[str] | None = None
     max_parts: int = 16
     _made_here: set[str] = field(default_factory=set, init=False)
@@ -43,6 +43,8 @@ class MaintainedTable:
         """The current rows, or those from before a batch, which a repeated batch has to start from."""
         parts = self._live_parts(before_batch)
         if not parts:
+            if self.schema is None:
+                raise FileNotFoundError(f"no batch has been written to {self.path}")
             return literal_table(self.spark, [], self.schema)
         rows = self._scan(*parts)
         if self.key is None or len(parts) == 1:
@@ -76,7 +78,7 @@ class MaintainedTable:
         return self._scan(written)
 
     def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(files.literal_path, folders))
+        return self.spark.read.load(list(map(files.literal_path, folders)), "parquet", self.schema)
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
         folder = files.child(self.path, f"{batch_id:0{_ID_DIGITS}d}-{kind}")

@@ -11,7 +11,7 @@ from tests.support import assert_same_table, frame, keyed, read_csv_folder, run_
 
 CASHFLOW_HEADER = "business_id,predicted_shortfall_amount,predicted_shortfall_flag\n"
 ANSWER_KEYS = {
-    "product_recommendation/answer_key.csv": "customer_id,adopted_new_product\na,1\nb,0\nc,1\nd,0\ne,1\nf,0\n",
+    "product_recommendation/answer_key.csv": "customer_id,adopted_new_product\na,1\nb,0\nc,1\nd,0\ne,1\nf,0\nf,0\n",
     "cashflow_shortfall/answer_key.csv": (
         "business_id,cashflow_shortfall_amount,shortfall_flag\nw,10,0\nx,20,0\ny,30,1\nz,40,1\n"
     ),

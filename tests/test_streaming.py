@@ -82,15 +82,14 @@ def test_a_resumed_stream_ends_with_the_batch_result(resumed, awkward_dir, job):
 
 def test_each_orphan_row_is_quarantined_once(spark, resumed, awkward_dir):
     state, *_ = resumed[bank.stream_product_stats].result()
-    quarantine = MaintainedTable(spark, str(state / "quarantine"), SCHEMAS["bank_products"]).read()
+    quarantine = MaintainedTable(spark, str(state / "quarantine")).read()
     orphans = "FROM bank_products WHERE customer_id NOT IN (SELECT customer_id FROM bank_customers)"
     assert_same_table(quarantine.toArrow(), run_sql(awkward_dir, orphans))
 
 
 def test_the_stored_errors_follow_all_lines(spark, resumed, awkward_dir):
     state, *_ = resumed[standings.stream_leaderboard].result()
-    schema = StructType.fromDDL("team string, task string, message string")
-    errors = MaintainedTable(spark, str(state / "errors"), schema).read()
+    errors = MaintainedTable(spark, str(state / "errors")).read()
     assert_same_table(errors.toArrow(), run_sql(awkward_dir, scoring_sql.SUBMISSION_ERRORS))
 
 
