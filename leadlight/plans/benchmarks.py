@@ -13,7 +13,7 @@ from leadlight.models.forests import DEFAULT_FOREST, ForestSettings
 from leadlight.operators.features import ADOPTED, CUSTOMER, MODEL_FEATURES, train_and_eval
 from leadlight.plans.features import attach_labels
 from leadlight.plans.risk_models import known_and_unknown
-from leadlight.sources.scratch import folder_or_scratch, store
+from leadlight.sources.scratch import folder_or_scratch, store, temporary_tables
 from leadlight.sources.sinks import write_csv
 from leadlight.sources.submissions import read_task_outcomes
 from leadlight.tasks import BUSINESS_CASHFLOW, FRAUD_EVENTS, LOAN_BOOK, RECOMMENDATION, LabelledTable, Task
@@ -24,34 +24,38 @@ def benchmark_recommendation(
 ) -> DataFrame:
     """A logistic model against a random forest at ranking customers by adoption."""
     outcomes = read_task_outcomes(spark, input_dir, RECOMMENDATION)
-    train, to_score = train_and_eval(attach_labels(spark, input_dir))
-    held_out = store(to_score.join(outcomes, CUSTOMER))
-    trial = Trial(train.withColumnRenamed(ADOPTED, "label"), held_out, CUSTOMER, MODEL_FEATURES, forest)
-    return _publish(compare_rankers(trial), output_dir, RECOMMENDATION)
+    with temporary_tables(spark):
+        train, to_score = train_and_eval(attach_labels(spark, input_dir))
+        held_out = store(to_score.join(outcomes, CUSTOMER))
+        trial = Trial(train.withColumnRenamed(ADOPTED, "label"), held_out, CUSTOMER, MODEL_FEATURES, forest)
+        return _publish(compare_rankers(trial), output_dir, RECOMMENDATION)
 
 
 def benchmark_fraud(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """A logistic model against a random forest at finding rare fraud."""
-    trial = _trial(spark, input_dir, FRAUD_EVENTS, forest)
-    return _publish(compare_detectors(trial), output_dir, FRAUD_EVENTS.task)
+    with temporary_tables(spark):
+        trial = _trial(spark, input_dir, FRAUD_EVENTS, forest)
+        return _publish(compare_detectors(trial), output_dir, FRAUD_EVENTS.task)
 
 
 def benchmark_cashflow(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Linear models against forests at predicting the size and the occurrence of cash shortfalls."""
-    trial = _trial(spark, input_dir, BUSINESS_CASHFLOW, forest)
-    return _publish(compare_on_amount_and_flag(trial), output_dir, BUSINESS_CASHFLOW.task)
+    with temporary_tables(spark):
+        trial = _trial(spark, input_dir, BUSINESS_CASHFLOW, forest)
+        return _publish(compare_on_amount_and_flag(trial), output_dir, BUSINESS_CASHFLOW.task)
 
 
 def benchmark_loan_default(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Linear models against forests at predicting the timing and the occurrence of loan defaults."""
-    trial = _trial(spark, input_dir, LOAN_BOOK, forest)
-    return _publish(compare_on_amount_and_flag(trial), output_dir, LOAN_BOOK.task)
+    with temporary_tables(spark):
+        trial = _trial(spark, input_dir, LOAN_BOOK, forest)
+        return _publish(compare_on_amount_and_flag(trial), output_dir, LOAN_BOOK.task)
 
 
 def _trial(spark: SparkSession, input_dir: str, table: LabelledTable, forest: ForestSettings) -> Trial:

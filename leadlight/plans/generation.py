@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 from typing import Any
@@ -26,7 +25,7 @@ from leadlight.operators.ordering import with_random_position
 from leadlight.operators.spec_tables import LABEL, TableSpec
 from leadlight.session import together
 from leadlight.sources.schemas import ROW_NO
-from leadlight.sources.scratch import folder_or_scratch, store
+from leadlight.sources.scratch import folder_or_scratch, pin, store, temporary_tables
 from leadlight.sources.sinks import write_csv, write_csvs
 from leadlight.sources.tables import read_table
 from leadlight.tasks import FRAUD, FRAUD_EVENTS
@@ -51,6 +50,11 @@ ORDER_FRAUD_SPEC = TableSpec(
     missing_share=0.05,
     name="orders",
 )
+_DIRTY_TABLES = {
+    "customers": bank_tables.dirty_customers,
+    "products": bank_tables.dirty_products,
+    "digital_activity": bank_tables.dirty_digital,
+}
 
 
 def generate_bank(
@@ -66,30 +70,14 @@ def generate_bank(
     The folder is a valid input for the feature and propensity jobs.
     """
     output_dir = folder_or_scratch(spark, output_dir)
-    population = bank_tables.invent_population(spark, customers, seed)
-
-    def dirty_table(name: str, build: Callable[[DataFrame, int], DataFrame]) -> dict[str, DataFrame]:
-        table = build(population, seed)
-        write_csv(table.orderBy(SHUFFLE_POSITION).drop(SHUFFLE_POSITION), output_dir, name)
-        return {name: table.drop(SHUFFLE_POSITION)}
-
-    def task_tables() -> dict[str, DataFrame]:
-        labelled = population.select(CUSTOMER, ADOPTED, *bank_tables.SIGNALS)
-        assigned = store(sampling.two_way_split(labelled, CUSTOMER, seed=seed))
-        tables = sampling.split_tables(assigned.drop(*bank_tables.SIGNALS))._asdict()
-        train, _, held_out = sampling.split_tables(assigned.withColumnRenamed(ADOPTED, "label"))
-        benchmark = compare_rankers(Trial(train, held_out, CUSTOMER, bank_tables.SIGNALS, forest))
-        write_csvs(spark, output_dir, tables | {"benchmark": benchmark})
-        return tables
-
-    written = together(
-        spark,
-        partial(dirty_table, "customers", bank_tables.dirty_customers),
-        partial(dirty_table, "products", bank_tables.dirty_products),
-        partial(dirty_table, "digital_activity", bank_tables.dirty_digital),
-        task_tables,
-    )
-    return union_all(_count_faults(name, table) for tables in written for name, table in tables.items())
+    with temporary_tables(spark):
+        population = bank_tables.invent_population(spark, customers, seed)
+        written = together(
+            spark,
+            *[partial(_write_dirty_table, population, output_dir, seed, name) for name in _DIRTY_TABLES],
+            partial(_write_task_tables, population, output_dir, seed, forest),
+        )
+        return pin(union_all(_count_faults(name, table) for tables in written for name, table in tables.items()))
 
 
 def generate_table(spark: SparkSession, spec: TableSpec, boosting: BoostingSettings = DEFAULT_BOOSTING) -> DataFrame:
@@ -184,6 +172,25 @@ def _transaction_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, FRAUD_EVENTS.name).select(FRAUD.id_column).distinct()
 
 
+def _write_dirty_table(population: DataFrame, output_dir: str, seed: int, name: str) -> dict[str, DataFrame]:
+    table = _DIRTY_TABLES[name](population, seed)
+    write_csv(table.orderBy(SHUFFLE_POSITION).drop(SHUFFLE_POSITION), output_dir, name)
+    return {name: table.drop(SHUFFLE_POSITION)}
+
+
+def _write_task_tables(
+    population: DataFrame, output_dir: str, seed: int, forest: ForestSettings
+) -> dict[str, DataFrame]:
+    """Write the split's three tables, and the benchmark of models that see the hidden signals."""
+    labelled = population.select(CUSTOMER, ADOPTED, *bank_tables.SIGNALS)
+    assigned = store(sampling.two_way_split(labelled, CUSTOMER, seed=seed))
+    tables = sampling.split_tables(assigned.drop(*bank_tables.SIGNALS))._asdict()
+    train, _, held_out = sampling.split_tables(assigned.withColumnRenamed(ADOPTED, "label"))
+    benchmark = compare_rankers(Trial(train, held_out, CUSTOMER, bank_tables.SIGNALS, forest))
+    write_csvs(population.sparkSession, output_dir, tables | {"benchmark": benchmark})
+    return tables
+
+
 def _count_faults(name: str, table: DataFrame) -> DataFrame:
     """One row for a generated table. Its only unknown holders are the planted ones, which carry the prefix."""
     filled_cells = F.expr(" + ".join(f"count({column})" for column in table.columns))

@@ -18,7 +18,7 @@ from leadlight.plans import profiling
 from leadlight.plans.campaign import rank_and_export
 from leadlight.plans.features import attach_labels
 from leadlight.session import together
-from leadlight.sources.scratch import folder_or_scratch, store
+from leadlight.sources.scratch import folder_or_scratch, store, temporary_tables
 from leadlight.sources.sinks import write_csv, write_csvs
 from leadlight.sources.submissions import read_task_outcomes
 from leadlight.sources.tables import read_table, read_tables, require_tables
@@ -56,7 +56,8 @@ def propensity_baseline(spark: SparkSession, input_dir: str, output_dir: str | N
 def propensity_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
     """How one standard deviation of each feature moves the log-odds of adoption in the baseline model."""
     *bank, labels = read_tables(spark, input_dir, *BANK_TABLES, "train_labels")
-    return fit_logistic(features.modelling_rows(Bank(*bank), labels), MODEL_FEATURES, ADOPTED).to_table(spark)
+    with temporary_tables(spark):
+        return fit_logistic(features.modelling_rows(Bank(*bank), labels), MODEL_FEATURES, ADOPTED).to_table(spark)
 
 
 def baseline_campaign_ranking(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

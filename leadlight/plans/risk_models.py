@@ -15,7 +15,7 @@ from leadlight.models.linear import LinearModel, fit_least_squares, fit_logistic
 from leadlight.models.report import PROBABILITY, Study, auc_per_split
 from leadlight.models.training import predicts_positive
 from leadlight.operators.cleaning import fill_missing
-from leadlight.sources.scratch import folder_or_scratch, store
+from leadlight.sources.scratch import folder_or_scratch, store, temporary_tables
 from leadlight.sources.sinks import write_csv, write_csvs
 from leadlight.sources.tables import read_table
 from leadlight.tasks import BUSINESS_CASHFLOW, CASHFLOW, FRAUD, FRAUD_EVENTS, LOAN_BOOK, LOAN_DEFAULT, LabelledTable
@@ -68,7 +68,8 @@ def model_report(
 
     The four are written as tables of their own and returned as one list of figures.
     """
-    report = _fraud_study(spark, input_dir, settings).report()
+    with temporary_tables(spark):
+        report = _fraud_study(spark, input_dir, settings).report()
     write_csvs(spark, folder_or_scratch(spark, output_dir), report._asdict())
     return report.figures()
 

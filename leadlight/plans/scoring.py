@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlight.operators import metrics, standings, submissions
 from leadlight.operators.submissions import SUBMISSION
-from leadlight.sources.scratch import folder_or_scratch, pin, store
+from leadlight.sources.scratch import folder_or_scratch, pin, store, temporary_tables
 from leadlight.sources.sinks import write_csv, write_csvs
 from leadlight.sources.submissions import read_outcomes, read_uploads
 from leadlight.tasks import CASHFLOW, FRAUD, LOAN_DEFAULT, RECOMMENDATION, TASKS, Task
@@ -53,7 +53,8 @@ def leaderboard(
     entries = _read_entries(spark, submissions_dir, outcomes_dir)
     if submissions.teams(entries.listing).isEmpty():
         raise ValueError(f"no team folders in {submissions_dir}; the layout is <team>/<task>.csv")
-    results = pin(entries.results())
+    with temporary_tables(spark):
+        results = pin(entries.results())
     board = standings.rank_teams(results, TASKS).drop("valid_tasks")
     reports = {"leaderboard": board.orderBy("leaderboard_rank"), "submission_errors": _ordered_errors(results)}
     write_csvs(spark, folder_or_scratch(spark, output_dir), reports)

@@ -7,12 +7,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlight.sources import files
 
 _RUN_FOLDER = f"leadlight-{uuid.uuid4().hex}"
+_temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +41,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.child(run_folder, f"{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``store`` makes inside this block as soon as it ends.
+
+    Whatever leaves the block must no longer depend on them: a pinned result, a model or written files.
+    """
+    made: list[str] = []
+    token = _temporary_tables.set(made)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(token)
+        for path in made:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
+
+
 def folder_or_scratch(spark: SparkSession, folder: str | None) -> str:
     """The folder that the caller chose, or else a scratch folder."""
     return new_folder(spark, "output") if folder is None else str(folder)
@@ -49,6 +70,8 @@ def store(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, "table")
+    if (made := _temporary_tables.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(files.literal_path(path))
 

@@ -16,7 +16,7 @@ from leadlight.operators.cleaning import find_orphans
 from leadlight.operators.features import CUSTOMER
 from leadlight.operators.joins import narrow
 from leadlight.sources import files
-from leadlight.sources.scratch import folder_or_scratch, store
+from leadlight.sources.scratch import folder_or_scratch, store, temporary_tables
 from leadlight.sources.sizes import fits_broadcast
 from leadlight.sources.tables import read_table, read_tables
 from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
@@ -60,6 +60,7 @@ def stream_product_stats(
     figures = MaintainedTable(spark, files.child(state_dir, "product_stats"), totals.schema, CUSTOMER)
     quarantine = MaintainedTable(spark, files.child(state_dir, "quarantine"), accounts.schema)
 
+    @temporary_tables(spark)
     def update_figures(changed: DataFrame, batch_id: int) -> None:
         holders = customers
         if too_many_to_broadcast:

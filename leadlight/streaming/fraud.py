@@ -15,7 +15,7 @@ from leadlight.operators import profiling
 from leadlight.operators.cleaning import fill_missing
 from leadlight.plans.risk_models import known_and_unknown, score_transactions
 from leadlight.sources import files
-from leadlight.sources.scratch import folder_or_scratch
+from leadlight.sources.scratch import folder_or_scratch, temporary_tables
 from leadlight.sources.sinks import write_parquet
 from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
 from leadlight.streaming.maintained import MaintainedTable
@@ -67,7 +67,8 @@ def stream_null_checks(
 def _stored_model(spark: SparkSession, input_dir: str, state_dir: str) -> LinearModel:
     path = files.child(state_dir, "fraud_model.parquet")
     if not files.is_complete(spark, path):
-        train, _ = known_and_unknown(spark, input_dir, FRAUD_EVENTS, FRAUD.label_column)
-        model = fit_logistic(train, FRAUD_EVENTS.numeric, FRAUD.label_column)
+        with temporary_tables(spark):
+            train, _ = known_and_unknown(spark, input_dir, FRAUD_EVENTS, FRAUD.label_column)
+            model = fit_logistic(train, FRAUD_EVENTS.numeric, FRAUD.label_column)
         write_parquet(model.to_table(spark), state_dir, "fraud_model")
     return LinearModel.from_table(spark.read.schema(TERMS_SCHEMA).parquet(files.literal_path(path)), logistic=True)

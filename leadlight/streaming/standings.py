@@ -12,7 +12,7 @@ from leadlight.operators.submissions import SUBMISSION
 from leadlight.session import together
 from leadlight.sources import files
 from leadlight.sources.literals import literal_table
-from leadlight.sources.scratch import folder_or_scratch, store
+from leadlight.sources.scratch import folder_or_scratch, store, temporary_tables
 from leadlight.sources.submissions import Uploads, read_outcomes
 from leadlight.sources.tables import read_table
 from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
@@ -54,6 +54,7 @@ def stream_leaderboard(
         valid_lines = submissions.valid_only(stored_lines, verdicts)
         return standings.score_submissions(verdicts, valid_lines, standings.primary_only()).select(results.schema.names)
 
+    @temporary_tables(spark)
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = paired.append(pair(batch), batch_id).select(*SUBMISSION).distinct()
         if batch_id == 0:

@@ -84,7 +84,7 @@ def test_a_generated_bank_runs_through_baseline_and_ranking(bank, tmp_path, caps
 
 def test_the_command_line_names_missing_inputs(spark, tmp_path):
     with pytest.raises(SystemExit, match="missing input tables.*bank_customers.*eval_ids"):
-        cli.main(["rank", str(tmp_path), str(tmp_path)])
+        cli.main(["rank", str(tmp_path), str(tmp_path / "out")])
 
 
 def test_the_command_line_runs_any_job_by_name(spark, tiny_dir, tmp_path):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from leadlight.plans import campaign, cleaning
-from leadlight.sources import scratch
+from leadlight.session import together
+from leadlight.sources import files, scratch
 from leadlight.sources.csv_files import read_csv
 from leadlight.sources.sinks import write_csv
 from leadlight.sources.tables import read_table, read_tables
@@ -85,6 +86,15 @@ def test_stored_tables_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in scratch.store(spark.range(3)).inputFiles())
 
 
+def test_temporary_tables_go_when_their_block_ends_and_others_stay(spark):
+    lasting = scratch.store(spark.range(3))
+    with scratch.temporary_tables(spark):
+        (passing,) = together(spark, lambda: scratch.store(lasting))
+        pinned = scratch.pin(passing)
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == pinned.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
