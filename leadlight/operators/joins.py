@@ -13,10 +13,12 @@ from leadlight.sources.scratch import store
 from leadlight.sources.sizes import estimated_bytes, fits_broadcast, input_bytes
 
 # Session settings, each with its default.
+
 # A key with at least this many rows is spread over several tasks.
 HOT_KEY_ROWS = ("spark.leadlight.join.hotKeyRows", "100000")
 # Rows that come from fewer stored bytes than this cannot overload a task and are joined as they are.
 SMALL_INPUT_BYTES = ("spark.leadlight.join.smallInputBytes", str(16 << 20))
+# A table with few keys is broadcast up to this size, whatever the session's own threshold.
 MAX_SUMMARY_BYTES = ("spark.leadlight.join.maxSummaryBytes", str(1 << 20))
 
 # A key outside the 1,000 most frequent holds under a thousandth of the rows; it is joined unsalted.
@@ -73,7 +75,7 @@ def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
 
 
 def max_summary_bytes(spark: SparkSession) -> int:
-    """The size up to which a summary is broadcast, whatever the session's own threshold."""
+    """The size up to which a summary is broadcast."""
     return int(spark.conf.get(*MAX_SUMMARY_BYTES))
 
 
@@ -83,7 +85,9 @@ def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     This only saves work ahead of a join to ``wanted``. With too many keys the table comes back whole.
     """
     keys = wanted.select(key)
-    return table.join(keys, key, "semi") if fits_broadcast(keys) else table
+    if fits_broadcast(keys) or estimated_bytes(keys) <= max_summary_bytes(table.sparkSession):
+        return table.join(F.broadcast(keys), key, "semi")
+    return table
 
 
 def _is_small(df: DataFrame) -> bool:

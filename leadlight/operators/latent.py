@@ -45,29 +45,17 @@ def classification_table(
     labels is drawn again, evenly among the classes.
     """
     informative = _informative_count(features, informative)
-    clusters = len(weights) * CLUSTERS_PER_CLASS
-    if clusters > 2**informative:
-        raise ValueError(f"{informative} informative features give too few corners for {clusters} clusters")
     geometry, draws = random.Random(seed), Draws(ROW_ID, seed).about("classification")
+    shapes = _cluster_shapes(geometry, len(weights) * CLUSTERS_PER_CLASS, informative, separation)
+    names = sorted(feature_names(features), key=lambda _: geometry.random())
 
-    def random_weights() -> list[float]:
-        return [geometry.uniform(-1, 1) for _ in range(informative)]
-
-    corners: list[list[int]] = []
-    while len(corners) < clusters:
-        corner = [1 if geometry.random() < 0.5 else -1 for _ in range(informative)]
-        if corner not in corners:
-            corners.append(corner)
     noises = {f"z{index}": draws.about("noise", index).normal() for index in range(informative)}
     cluster = F.col("class") * CLUSTERS_PER_CLASS + draws.about("cluster").integer(0, CLUSTERS_PER_CLASS - 1)
-    # Per cluster and feature: the centre, followed by the weights on the independent noises.
-    shapes = [[[side * separation, *random_weights()] for side in corner] for corner in corners]
-    names = sorted(feature_names(features), key=lambda _: geometry.random())
     # A loop over the features. Spelt out, the product would be too much code for the JIT compiler.
     terms = " + ".join(f"weights[{index}] * {noise}" for index, noise in enumerate(noises, 1))
     point = F.expr(f"transform(shape, weights -> weights[0] + {terms})")
     mixed = {name: F.get("point", index) for index, name in enumerate(names[:informative])}
-    redundant = {name: weighted_sum(random_weights(), list(mixed)) for name in names[informative:]}
+    redundant = {name: weighted_sum(_mixing(geometry, informative), list(mixed)) for name in names[informative:]}
     redrawn = draws.about("new label").integer(0, len(weights) - 1)
     label = F.when(draws.about("label noise").chance(label_noise), redrawn).otherwise(F.col("class"))
     return (
@@ -104,6 +92,24 @@ def regression_table(
     )
 
 
+def _cluster_shapes(
+    geometry: random.Random, clusters: int, features: int, separation: float
+) -> list[list[list[float]]]:
+    """Per cluster and feature: the centre, followed by the weights on the independent noises."""
+    if clusters > 2**features:
+        raise ValueError(f"{features} informative features give too few corners for {clusters} clusters")
+    corners: list[list[int]] = []
+    while len(corners) < clusters:
+        corner = [1 if geometry.random() < 0.5 else -1 for _ in range(features)]
+        if corner not in corners:
+            corners.append(corner)
+    return [[[side * separation, *_mixing(geometry, features)] for side in corner] for corner in corners]
+
+
+def _mixing(geometry: random.Random, count: int) -> list[float]:
+    return [geometry.uniform(-1, 1) for _ in range(count)]
+
+
 def _row_ids(spark: SparkSession, rows: int) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     return spark.range(rows, numPartitions=tasks).toDF(ROW_ID)

@@ -44,5 +44,5 @@ def test_other_join_types_are_refused(spark):
 def test_narrowing_filters_only_when_the_keys_can_be_broadcast(spark):
     table, wanted = spark.range(10), spark.range(3).union(spark.range(3))
     assert narrow(table, wanted, "id").count() == 3
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", MAX_SUMMARY_BYTES[0]: "1"}):
         assert narrow(table, wanted, "id") is table
