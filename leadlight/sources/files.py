@@ -58,6 +58,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The members of a folder, by name; none if there is no such folder."""
     file_system, location = locate(spark, folder)

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from leadlight.sources import files
 
 _RUN_FOLDER = f"leadlight-{uuid.uuid4().hex}"
 _temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+_stored_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,6 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="leadlight-")
+        file_system, location = files.locate(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -42,20 +46,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that ``store`` makes inside this block as soon as it ends.
 
-    Whatever leaves the block must no longer depend on them: a pinned result, a model or written files.
+    Whatever leaves the block must no longer depend on them: a pinned result, a model, written files,
+    or a stored table that was passed to the function which the block is given.
     """
-    made: list[str] = []
+    outer, made = _temporary_tables.get(), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(_stored_paths[table])
+        if outer is not None:
+            outer.append(_stored_paths[table])
+        return table
+
     token = _temporary_tables.set(made)
     try:
-        yield
+        yield keep
     finally:
         _temporary_tables.reset(token)
         for path in made:
-            file_system, location = files.locate(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``store`` has returned in this run, once nothing is going to read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _stored_paths.pop(table))
 
 
 def folder_or_scratch(spark: SparkSession, folder: str | None) -> str:
@@ -73,10 +90,17 @@ def store(df: DataFrame) -> DataFrame:
     if (made := _temporary_tables.get()) is not None:
         made.append(path)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(files.literal_path(path))
+    table = spark.read.schema(df.schema).parquet(files.literal_path(path))
+    _stored_paths[table] = path
+    return table
 
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute a short result once, as a reliable checkpoint, which starts faster than ``store``."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = files.locate(spark, path)
+    file_system.delete(location, True)
