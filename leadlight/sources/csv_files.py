@@ -3,48 +3,64 @@
 from __future__ import annotations
 
 import csv
+import itertools
 from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType, StructField, StructType
 
 from leadlight.functions.columns import as_column
 from leadlight.functions.text import null_if_missing, parse_date, parse_number
 from leadlight.sources import files
+from leadlight.sources.csv_records import split_records
+from leadlight.sources.files import File
 from leadlight.sources.literals import literal_table
 from leadlight.sources.schemas import ROW_NO
+from leadlight.sources.sizes import split_bytes
 
-_HEADER_READERS = 16
+HEADER_READERS = 16
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True) -> DataFrame:
-    """Read one CSV file, or a folder of them, finding columns by each file's own header.
+    """Read one CSV file, or all in and below a folder, finding columns by each file's own header.
 
     Missing-value words and unreadable values become null. A declared ``row_no`` that the files
     lack is filled in from the order of files and lines. Any other absent column is an error.
 
-    With ``multiline``, quoted fields may hold line breaks, and each file is read by one task.
-    Turn it off for very large single files that have no such fields, so that Spark splits them.
+    Large files are split over several tasks. With ``multiline``, quoted fields may hold line breaks,
+    and such a file is first copied to scratch storage while its records are found.
     """
-    paths = files.data_files(spark, path)
-    layouts: dict[str, list[str]] = defaultdict(list)
-    for file_path, header in zip(paths, read_headers(spark, paths)):
-        if header is not None:
-            layouts[header].append(file_path)
+    return read_csv_files(spark, files.data_files(spark, path), schema, multiline=multiline)
 
-    scans = [_scan(spark, members, header, schema, multiline, paths) for header, members in layouts.items()]
-    return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], schema)
 
+def read_csv_files(
+    spark: SparkSession,
+    members: Sequence[File],
+    schema: StructType,
+    *,
+    multiline: bool = True,
+    after: Sequence[File] = (),
+) -> DataFrame:
+    """``read_csv`` for listed files. Row numbers that are filled in lie above those of the files in ``after``."""
+    offsets = itertools.accumulate((max(file.size + 1, _ROWS_PER_TASK) for file in (*after, *members)), initial=0)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = pool.map(partial(files.header_line, spark), [file.path for file in members])
+    layouts: dict[str, dict[File, int]] = defaultdict(dict)
+    for file, header, offset in zip(members, headers, itertools.islice(offsets, len(after), None)):
+        if header is not None:
+            layouts[header][file] = offset
 
-def read_headers(spark: SparkSession, paths: list[str]) -> list[str | None]:
-    """The header line of each file, or None for an empty one."""
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        return list(pool.map(partial(files.header_line, spark), paths))
+    large_from = 2 * split_bytes(spark, [file.size for file in members])
+    scans = [
+        scan for header, own in layouts.items() for scan in _scans(spark, own, header, schema, multiline, large_from)
+    ]
+    return reduce(DataFrame.union, scans) if scans else literal_table(spark, [], schema)
 
 
 def decoded_path(path: Column) -> Column:
@@ -52,26 +68,44 @@ def decoded_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _scan(
-    spark: SparkSession, paths: list[str], header: str, schema: StructType, multiline: bool, all_paths: list[str]
-) -> DataFrame:
-    """Read those of a table's files that share one header."""
+def _scans(
+    spark: SparkSession, offsets: Mapping[File, int], header: str, schema: StructType, multiline: bool, large_from: int
+) -> Iterator[DataFrame]:
+    """Read those of a table's files that share one header. Each comes with the offset of its row numbers."""
     names = next(csv.reader([header]))
     if absent := [name for name in schema.names if name not in names and name != ROW_NO]:
-        raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
+        raise ValueError(f"{next(iter(offsets)).path} lacks the columns {', '.join(absent)}")
     needs_numbers = ROW_NO in schema.names and ROW_NO not in names
     # Undeclared and repeated columns are read under stand-in names, which cannot clash.
     unique = [name if name in schema.names and names.index(name) == at else f"_{at}" for at, name in enumerate(names)]
-    text = spark.read.csv(
-        list(map(files.literal_path, paths)),
-        schema=StructType([StructField(name, StringType()) for name in unique]),
-        header=True,
-        escape='"',
-        # Lines can be numbered across several files only if none of them is split.
-        multiLine=multiline or (needs_numbers and len(all_paths) > 1),
-    )
-    typed = text.withColumns({name: _typed(name, schema[name].dataType) for name in schema.names if name in names})
-    return (_with_row_numbers(typed, all_paths) if needs_numbers else typed).select(*map(as_column, schema.names))
+    fields = StructType([StructField(name, StringType()) for name in unique])
+    typed = [
+        (_typed(field.name, field.dataType) if field.name in names else F.col("_line_no")).alias(field.name)
+        for field in schema
+    ]
+
+    # Spark's own reader splits a file only if it need neither follow quotes across lines nor count lines.
+    unsplit, whole = multiline or needs_numbers, dict(offsets)
+
+    def load_lines(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        lines = reader.text(paths, lineSep="\n").withColumn("start", F.col("_metadata.file_block_start"))
+        return _with_offsets(lines, offsets).selectExpr("_offset AS file", "_offset + start AS block", "value AS line")
+
+    def load_rows(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        text = reader.csv(paths, fields, header=True, escape='"', multiLine=unsplit)
+        if needs_numbers:
+            text = _with_offsets(text.withColumn("_line_no", F.monotonically_increasing_id() % _ROWS_PER_TASK), offsets)
+            text = text.withColumn("_line_no", F.col("_offset") + F.col("_line_no"))
+        return text.select(*typed)
+
+    large = [file for file in offsets if unsplit and file.size > large_from]
+    if large := {file.path for file in large if files.compression_codec(spark, file.path) is None}:
+        records, left_out = split_records(files.scan_files(spark, sorted(large), load_lines))
+        parsed = F.from_csv("record", fields.toDDL(), {"escape": '"'})
+        yield records.withColumn("record", parsed).selectExpr("line_no AS _line_no", "record.*").select(*typed)
+        whole = {file: offset for file, offset in offsets.items() if file.path not in large or offset in left_out}
+    if whole:
+        yield files.scan_files(spark, [file.path for file in whole], load_rows)
 
 
 def _typed(name: str, data_type: DataType) -> Column:
@@ -85,17 +119,13 @@ def _typed(name: str, data_type: DataType) -> Column:
     return null_if_missing(name).try_cast(data_type)
 
 
-def _with_row_numbers(scan: DataFrame, paths: list[str]) -> DataFrame:
-    """Number rows by file name and then by line, with gaps."""
-    numbered = scan.withColumn("_line", F.monotonically_increasing_id())
-    if len(paths) == 1:
-        return numbered.withColumnRenamed("_line", ROW_NO)
+def _with_offsets(scan: DataFrame, offsets: Mapping[File, int]) -> DataFrame:
+    """Add the offset of each row's file as ``_offset``."""
+    if len(offsets) == 1:
+        return scan.withColumn("_offset", F.lit(*offsets.values()).cast("long"))
     # One row per listed file, which the planner holds in memory anyway.
-    order = literal_table(
-        scan.sparkSession, list(enumerate(path.rpartition("/")[2] for path in paths)), "_rank long, _file string"
-    )
-    return (
-        numbered.withColumn("_file", decoded_path(F.col("_metadata.file_name")))
-        .join(F.broadcast(order), "_file")
-        .withColumn(ROW_NO, F.col("_rank") * _ROWS_PER_TASK + F.col("_line") % _ROWS_PER_TASK)
-    )
+    spark = scan.sparkSession
+    listed = [(files.full_path(spark, file.path), offset) for file, offset in offsets.items()]
+    known = F.broadcast(literal_table(spark, listed, "_file string, _offset long"))
+    joined = scan.withColumn("_file", decoded_path(F.col("_metadata.file_path"))).join(known, "_file", "left")
+    return joined.withColumn("_offset", F.coalesce("_offset", F.raise_error(F.concat(F.lit("unlisted "), "_file"))))

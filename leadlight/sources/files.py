@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import string
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 _BYTE_ORDER_MARK = "\ufeff"
 _MAX_HEADER_BYTES = 1 << 24
@@ -19,6 +22,14 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+class File(NamedTuple):
+    """A data file, with its size in bytes and the time of its last change."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -29,6 +40,21 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
+def scan_files(
+    spark: SparkSession, paths: Sequence[str], load: Callable[[DataFrameReader, list[str]], DataFrame]
+) -> DataFrame:
+    """The rows that ``load`` reads from exactly these files, whatever characters their paths hold.
+
+    Hadoop cannot expand a pattern, even an escaped one, that has a colon in a name. Such paths are
+    loaded without expansion, and singly, because Spark would then read all of them once for each.
+    """
+    awkward = {path for path in paths if literal_path(path) != path and ":" in locate(spark, path)[1].toUri().getPath()}
+    scans = [load(spark.read.option("__globPaths__", "false"), [path]) for path in sorted(awkward)]
+    if others := [literal_path(path) for path in paths if path not in awkward]:
+        scans.append(load(spark.read, others))
+    return reduce(DataFrame.union, scans)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as Hadoop's object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -74,25 +100,51 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return [Entry(name, child(folder, name), nested) for name, nested in sorted(members)]
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The file itself, or the files of a folder other than its markers and hidden files."""
-    if not is_folder(spark, path):
-        return [str(path)]
-    return [entry.path for entry in list_folder(spark, path) if not (entry.is_folder or entry.name[0] in "._")]
+def member_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder. Unlike ``list_folder`` it makes no call for each of them."""
+    file_system, location = locate(spark, folder)
+    if not file_system.isDirectory(location) or not len(members := file_system.listStatus(location)):
+        return []
+    apache = spark._jvm.org.apache
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(members))
+    return sorted(f",{listed[1:-1]}".split(f",{members[0].getPath().getParent()}/")[1:])
+
+
+def data_files(spark: SparkSession, path: str) -> list[File]:
+    """The file itself, or the files in and below a folder, by path, other than markers and hidden ones."""
+    file_system, location = locate(spark, path)
+
+    def walk(own_path: str, status: Any) -> Iterator[File]:
+        if not status.isDirectory():
+            yield File(own_path, status.getLen(), status.getModificationTime())
+            return
+        for member in file_system.listStatus(status.getPath()):
+            name = member.getPath().getName()
+            if not (name.startswith(".") or (name.startswith("_") and "=" not in name)):
+                yield from walk(child(own_path, name), member)
+
+    return sorted(walk(str(path), file_system.getFileStatus(location)))
+
+
+def compression_codec(spark: SparkSession, path: str) -> Any:
+    """Hadoop's codec for a file's extension, or None if it is not compressed."""
+    factory = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    return factory.getCodec(locate(spark, path)[1])
 
 
 def header_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a text file that is not blank, without reading the rest of the file."""
     file_system, location = locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop
-    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    stream = file_system.open(location)
+    codec, stream = compression_codec(spark, path), file_system.open(location)
     reader = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream)
     try:
         buffer = hadoop.io.Text()
-        while reader.readLine(buffer, _MAX_HEADER_BYTES, _MAX_HEADER_BYTES):
+        while consumed := reader.readLine(buffer, _MAX_HEADER_BYTES, _MAX_HEADER_BYTES):
+            if consumed >= _MAX_HEADER_BYTES:
+                raise ValueError(f"the header of {path} is longer than {_MAX_HEADER_BYTES:,} bytes")
             line = buffer.toString().removeprefix(_BYTE_ORDER_MARK)
-            if line.strip():
+            if line.strip(string.whitespace):
                 return line
         return None
     finally:

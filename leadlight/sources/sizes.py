@@ -1,18 +1,29 @@
-"""What Spark knows about the size of a DataFrame without running it."""
+"""The size of a DataFrame, found without running it."""
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Spark cuts no file into pieces smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
 _MIN_BYTES_PER_BUSY_TASK = 256 << 10
+_MAX_FOOTERS = 64
 
 
 def input_bytes(df: DataFrame) -> int:
     """The stored size of everything that a DataFrame reads; huge where Spark does not know it."""
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(df))
+
+
+def input_rows(df: DataFrame) -> int:
+    """The rows of everything that a DataFrame reads. Repeats compress so well that bytes say little about them.
+
+    A few Parquet files tell their rows in their footers. Other sources have to be counted, so ask this
+    only of inputs that are small in bytes.
+    """
+    return sum(_source_rows(df.sparkSession, source) for source in _sources(df))
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -25,6 +36,13 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession, file_sizes: list[int]) -> int:
+    """The size of the pieces into which Spark would cut these files."""
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = sum(file_sizes) // spark.sparkContext.defaultParallelism
+    return min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+
+
 def busy_tasks(spark: SparkSession, size: int) -> int:
     """How many of the cluster's cores that many stored bytes can keep busy."""
     return max(min(size // _MIN_BYTES_PER_BUSY_TASK, spark.sparkContext.defaultParallelism), 1)
@@ -35,3 +53,25 @@ def use_idle_cores(scan: DataFrame) -> DataFrame:
     size = input_bytes(scan)
     tasks = busy_tasks(scan.sparkSession, size)
     return scan.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else scan
+
+
+def _sources(df: DataFrame) -> list[Any]:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _source_rows(spark: SparkSession, source: Any) -> int:
+    if source.maxRows().isDefined():
+        return source.maxRows().get()
+    jvm = spark._jvm
+    scan = DataFrame(getattr(jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, source), spark)
+    paths = scan.inputFiles()
+    if not (0 < len(paths) <= _MAX_FOOTERS and all(path.endswith(".parquet") for path in paths)):
+        return scan.count()
+    parquet, settings, rows = jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration(), 0
+    as_input, open_reader = parquet.util.HadoopInputFile.fromPath, parquet.ParquetFileReader.open
+    for location in map(jvm.org.apache.hadoop.fs.Path, map(jvm.java.net.URI, paths)):
+        reader = open_reader(as_input(location, settings))
+        rows += reader.getRecordCount()
+        reader.close()
+    return rows

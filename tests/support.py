@@ -76,6 +76,30 @@ def watching_shuffles(spark, lose_an_output=False):
         watcher.join()
 
 
+@contextlib.contextmanager
+def recording_plans(spark):
+    """Gather the final physical plan of every query that runs inside the block, as the descriptions of its nodes."""
+    history, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def latest():
+        bus.waitUntilEmpty()
+        count = history.executionsCount()
+        return history.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    nodes, before = [], latest()
+    yield nodes
+    for execution in range(before + 1, latest() + 1):
+        graph = history.planGraph(execution).allNodes()
+        nodes += [graph.apply(index).desc() for index in range(graph.size())]
+
+
+def write_files(folder, contents):
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def write_tables(folder, **tables):
     """Write every input table to a folder. Rows are dicts; unnamed columns are null, unnamed tables empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)

@@ -1,19 +1,32 @@
 """Reading CSV, finding tables, publishing results and keeping scratch data."""
 
+import csv
 import gzip
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
+from leadlight.operators.cleaning import keep_first
 from leadlight.plans import campaign, cleaning
 from leadlight.session import together
 from leadlight.sources import files, scratch
 from leadlight.sources.csv_files import read_csv
 from leadlight.sources.sinks import write_csv
 from leadlight.sources.tables import read_table, read_tables
-from tests.support import assert_same_table, keyed, read_csv_folder, records, run_sql, stored, table_of
+from tests.support import (
+    assert_same_table,
+    keyed,
+    read_csv_folder,
+    records,
+    run_sql,
+    settings,
+    stored,
+    table_of,
+    write_files,
+)
 
 # Made up for the test: text that CSV writers and readers tend to damage.
 HOSTILE_TEXTS = ["a\r\nb", "a\rb", "\n", " x ", "\t", "#x", "a,b", "é\U0001f600"]
@@ -38,6 +51,48 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     assert rows == [("x", 712.0, 1), ("short", None, None), ("y", None, None), ("z", None, 0), ("w", 1000.0, 1)]
 
 
+def test_csv_files_in_sub_folders_are_all_read_in_the_order_of_their_paths(spark, tmp_path):
+    contents = {"day=2/a.csv": "id\nc\n", "day=1/a.csv": "id\na\nb\n", "x: [y]/z/a.csv": "id\nd\n"}
+    folder = write_files(tmp_path, contents | {"_temporary/a.csv": "id\nunfinished\n", ".old/a.csv": "id\nhidden\n"})
+    rows = read_csv(spark, folder, StructType.fromDDL("row_no bigint, id string")).orderBy("row_no")
+    assert [row.id for row in rows.collect()] == list("abcd")
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    dice = random.Random(3)
+    notes = [*HOSTILE_TEXTS, "plain", 'x\n"y",z\n\n', "looks,like\na,record\n" * 150]
+    rows = [(f"id {dice.randrange(50)}", dice.choice(notes), dice.choice(notes[:-1])) for _ in range(400)]
+    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8-sig") as handle:
+        handle.write(line_end)
+        csv.writer(handle, lineterminator=line_end).writerows([("id", "note", "last"), *rows])
+        handle.write(f'{line_end}stray,a 5" disk,x{line_end}short{line_end}final,"no line end",y')
+    rows += [("stray", 'a 5" disk', "x"), ("short", None, None), ("final", "no line end", "y")]
+
+    schema = StructType.fromDDL("row_no bigint, id string, note string, last string")
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small_pieces):
+        table = read_csv(spark, str(tmp_path / "large.csv"), schema)
+    assert len(table.inputFiles()) > 10
+    assert table.orderBy("row_no").drop("row_no").collect() == rows
+    earliest = {row[0]: row for row in reversed(rows)}
+    assert sorted(keep_first(table, "id", "row_no").drop("row_no").collect()) == sorted(earliest.values())
+
+
+@pytest.mark.parametrize("text", ["id\r" + "a\r" * 300, "id\n" + "a\n" * 300 + '"open'], ids=["returns", "open quote"])
+def test_a_large_file_that_cannot_be_split_is_read_like_a_small_one(spark, tmp_path, text):
+    folder, schema = write_files(tmp_path, {"a.csv": text}), StructType.fromDDL("id string")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        as_large = read_csv(spark, folder, schema).collect()
+    assert as_large == read_csv(spark, folder, schema).collect() != []
+
+
+def test_an_endless_header_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_MAX_HEADER_BYTES", 50)
+    with pytest.raises(ValueError, match="longer than 50 bytes"):
+        read_table(spark, write_files(tmp_path, {"eval.csv": "customer_id," + "x" * 60 + "\nC1\n"}), "eval_ids")
+
+
 def test_a_csv_file_without_a_declared_column_is_refused(spark, tmp_path):
     (tmp_path / "train.csv").write_text("customer_id\nC1\n")
     with pytest.raises(ValueError, match="adopted_new_product"):
@@ -95,6 +150,16 @@ def test_temporary_tables_go_when_their_block_ends_and_others_stay(spark):
     assert lasting.count() == pinned.count() == 3
 
 
+def test_single_tables_can_be_kept_and_discarded_but_only_stored_ones(spark, tiny_dir):
+    with scratch.temporary_tables(spark) as keep:
+        kept = keep(scratch.store(spark.range(3)))
+    assert kept.count() == 3
+    scratch.discard(kept)
+    assert not any(files.exists(spark, path) for path in kept.inputFiles())
+    with pytest.raises(KeyError):
+        scratch.discard(read_table(spark, tiny_dir, "eval_ids"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
