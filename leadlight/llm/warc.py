@@ -94,8 +94,8 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout = Archiv
     records_per_file = max(layout.max_file_bytes // layout.segment_bytes, 1)
     with step_settings(spark):
         lines.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
-    for path in files.data_files(spark, folder):
-        files.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
+    for file in files.data_files(spark, folder):
+        files.rename(spark, file.path, file.path.removesuffix(".txt") + ".warc.gz")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
