@@ -28,6 +28,7 @@ CLASS_THRESHOLD = 0.5
 
 # The messages that teams get about their files.
 NO_FILE = "no submission file found"
+NO_ANSWER_KEY = "no answer key"
 MISSING_COLUMN = "missing column '%s'"
 MISSING_IDS = "%s IDs in answer key not found in submission"
 MISSING_VALUES = "%s NaN values in '%s'"
@@ -41,7 +42,7 @@ _ID_BLOCKS_PER_PARTITION = 32
 
 def is_among(tasks: Sequence[Task]) -> Column:
     """Whether the ``task`` column names one of these tasks."""
-    return F.col("task").isin(*[task.name for task in tasks])
+    return F.col("task").isin([task.name for task in tasks])
 
 
 def task_property(name: str, data_type: str = "string") -> Column:
@@ -113,22 +114,47 @@ def scorable(paired: DataFrame) -> DataFrame:
     return paired.where(complete).withColumn("predicted_class", positive.cast("int"))
 
 
-def validate(listing: DataFrame, paired: DataFrame, outcomes: DataFrame, tasks: Sequence[Task] = TASKS) -> DataFrame:
+def validate(
+    listing: DataFrame,
+    paired: DataFrame,
+    outcomes: DataFrame,
+    tasks: Sequence[Task] = TASKS,
+    unkeyed: Sequence[Task] = (),
+) -> DataFrame:
     """One row per team and task: whether it was ``submitted``, and its ``errors``, none if it is valid.
 
-    Extra, null and repeated ids, extra columns and predictions out of range are no errors.
+    Extra, null and repeated ids, extra columns and predictions out of range are no errors. A file with a
+    complete header for one of the ``unkeyed`` tasks, whose answer key is absent, has just that error.
     """
-    truncates_to_a_class = F.coalesce((F.col("flag") > -1) & (F.col("flag") < 2), F.lit(False))
-    faults = paired.groupBy(*SUBMISSION).agg(
-        F.count_if(~F.col("has_prediction")).alias("missing_prediction"),
-        F.count_if(F.col("has_prediction") & F.isnull("prediction")).alias("unreadable_prediction"),
-        F.count_if(~F.col("has_flag")).alias("missing_flag"),
-        F.count_if(F.col("has_flag") & ~truncates_to_a_class).alias("unreadable_flag"),
-        F.count_distinct(_required_id()).alias("covered"),
-    )
-    # At most one row per task, so it can be broadcast.
-    required = outcomes.where(is_among(tasks)).groupBy("task").agg(F.count("*").alias("required"))
+    counts = fault_counts() | {"covered": F.count_distinct(_required_id())}
+    faults = paired.groupBy(*SUBMISSION).agg(*[count.alias(name) for name, count in counts.items()])
+    return judge(listing, faults, required_counts(outcomes), tasks, unkeyed).drop(*counts)
 
+
+def fault_counts() -> dict[str, Column]:
+    """Aggregates over parsed lines: the missing and the unreadable predictions and flags."""
+    truncates_to_a_class = F.coalesce((F.col("flag") > -1) & (F.col("flag") < 2), F.lit(False))
+    return {
+        "missing_prediction": F.count_if(~F.col("has_prediction")),
+        "unreadable_prediction": F.count_if(F.col("has_prediction") & F.isnull("prediction")),
+        "missing_flag": F.count_if(~F.col("has_flag")),
+        "unreadable_flag": F.count_if(F.col("has_flag") & ~truncates_to_a_class),
+    }
+
+
+def required_counts(outcomes: DataFrame) -> DataFrame:
+    """The number of ids that each task requires. With one row per task at most, it can be broadcast."""
+    return outcomes.where(is_among(TASKS)).groupBy("task").agg(F.count("*").alias("required"))
+
+
+def judge(
+    listing: DataFrame,
+    faults: DataFrame,
+    required: DataFrame,
+    tasks: Sequence[Task] = TASKS,
+    unkeyed: Sequence[Task] = (),
+) -> DataFrame:
+    """Add the verdicts of ``validate`` to each submission's ``fault_counts`` and number of ``covered`` ids."""
     uncovered = F.col("required") - F.coalesce("covered", F.lit(0))
     content_errors = [F.when(uncovered > 0, F.format_string(MISSING_IDS, uncovered))]
     for role in ("prediction", "flag"):
@@ -139,6 +165,7 @@ def validate(listing: DataFrame, paired: DataFrame, outcomes: DataFrame, tasks:
     errors = (
         F.when(F.isnull("file_path"), F.lit([NO_FILE]))
         .when(F.size("lacking") > 0, F.transform("lacking", lambda name: F.format_string(MISSING_COLUMN, name)))
+        .when(is_among(unkeyed), F.lit([NO_ANSWER_KEY]))
         .otherwise(F.array_compact(F.array(*content_errors)))
     )
     return (
@@ -147,7 +174,7 @@ def validate(listing: DataFrame, paired: DataFrame, outcomes: DataFrame, tasks:
         .join(submitted_files(listing, tasks), SUBMISSION, "left")
         .join(faults, SUBMISSION, "left")
         .join(F.broadcast(required), "task", "left")
-        .select(*SUBMISSION, F.isnotnull("file_path").alias("submitted"), errors.alias("errors"))
+        .select(*faults.columns, F.isnotnull("file_path").alias("submitted"), errors.alias("errors"))
     )
 
 

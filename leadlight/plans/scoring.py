@@ -2,7 +2,8 @@
 
 ``submissions_dir`` is a ``<team>/<task>.csv`` tree, or a folder with the same content as the tables
 ``submission_files`` and ``submission_lines``. The observed outcomes are read from ``outcomes_dir``,
-which is the same folder unless another is given.
+which is the same folder unless another is given. If they are one file per task, every submission for
+a task without that file gets the error 'no answer key'.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from leadlight.operators import metrics, standings, submissions
 from leadlight.operators.submissions import SUBMISSION
 from leadlight.sources.scratch import folder_or_scratch, pin, store, temporary_tables
 from leadlight.sources.sinks import write_csv, write_csvs
-from leadlight.sources.submissions import read_outcomes, read_uploads
+from leadlight.sources.submissions import read_outcomes, read_uploads, tasks_without_key
 from leadlight.tasks import CASHFLOW, FRAUD, LOAN_DEFAULT, RECOMMENDATION, TASKS, Task
 
 
@@ -27,6 +28,7 @@ class _Entries(NamedTuple):
     paired: DataFrame
     outcomes: DataFrame
     tasks: Sequence[Task]
+    unkeyed: Sequence[Task]
 
     def stored(self, *unused: str) -> _Entries:
         """Parse and join the lines once, for a job that reads them several times."""
@@ -34,7 +36,7 @@ class _Entries(NamedTuple):
 
     def verdicts(self) -> DataFrame:
         """The errors of every team and task."""
-        return submissions.validate(self.listing, self.paired, self.outcomes, self.tasks)
+        return submissions.validate(self.listing, self.paired, self.outcomes, self.tasks, self.unkeyed)
 
     def results(self) -> DataFrame:
         """The errors and metrics of every team and task."""
@@ -134,9 +136,10 @@ def approx_auc_roc(
 def _read_entries(
     spark: SparkSession, submissions_dir: str, outcomes_dir: str | None, tasks: Sequence[Task] = TASKS
 ) -> _Entries:
-    uploads = read_uploads(spark, submissions_dir)
-    outcomes = read_outcomes(spark, outcomes_dir or submissions_dir).where(submissions.is_among(tasks))
-    return _Entries(uploads.files, submissions.pair_lines(uploads, outcomes, tasks), outcomes, tasks)
+    uploads, outcomes_dir = read_uploads(spark, submissions_dir), outcomes_dir or submissions_dir
+    outcomes = read_outcomes(spark, outcomes_dir).where(submissions.is_among(tasks))
+    paired = submissions.pair_lines(uploads, outcomes, tasks)
+    return _Entries(uploads.files, paired, outcomes, tasks, tasks_without_key(spark, outcomes_dir))
 
 
 def _score_task(spark: SparkSession, submissions_dir: str, outcomes_dir: str | None, task: Task) -> DataFrame:

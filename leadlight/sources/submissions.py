@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlight.sources import files
-from leadlight.sources.csv_files import decoded_path, read_csv, read_headers
+from leadlight.sources.csv_files import HEADER_READERS, decoded_path, read_csv
 from leadlight.sources.literals import literal_table
 from leadlight.sources.schemas import SCHEMAS
+from leadlight.sources.scratch import store
 from leadlight.sources.tables import find_table, read_table, read_tables
 from leadlight.tasks import RECOMMENDATION, TASKS, Task
 
-# No text holds this separator, so the CSV reader hands over whole lines and only drops the header.
-_NO_SEPARATOR = "\x1f\x1e\x1d\x1c"
-
 
 class Uploads(NamedTuple):
     """An upload folder as two tables: its listing with each file's header, and all other lines."""
@@ -34,8 +34,61 @@ def read_uploads(spark: SparkSession, folder: str) -> Uploads:
     return read_upload_tree(spark, folder)
 
 
+def read_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``files`` of ``read_uploads``, without reading any line but the headers."""
+    if find_table(spark, folder, "submission_files"):
+        return read_table(spark, folder, "submission_files")
+    return literal_table(spark, list(_list_tree(spark, folder).items()), SCHEMAS["submission_files"])
+
+
 def read_upload_tree(spark: SparkSession, folder: str) -> Uploads:
-    """Read a ``<team>/<task>.csv`` folder tree. Large files are split among tasks like any text."""
+    """Read a ``<team>/<task>.csv`` folder tree as plain text, in which large files are split among tasks.
+
+    A file whose header cannot be read is listed without header and lines, which makes only it invalid.
+    """
+    headers = _list_tree(spark, folder)
+    lines = literal_table(spark, [], SCHEMAS["submission_lines"])
+    if paths := [files.child(folder, name) for name, header in headers.items() if header is not None]:
+        name = decoded_path(F.substring_index("_metadata.file_path", "/", -2))
+        scan = files.scan_files(spark, paths, lambda reader, some: reader.text(some).select(name, "value"))
+        numbered = store(scan.select(F.monotonically_increasing_id(), "*").toDF(*lines.columns))
+        # One row per listed file.
+        filled = numbered.where(F.col("line_text").rlike(r"\S"))
+        header_lines = F.broadcast(filled.groupBy("file_path").agg(F.min("line_no").alias("header_no")))
+        lines = numbered.join(header_lines, "file_path").where("line_no > header_no").select(*lines.columns)
+    return Uploads(literal_table(spark, list(headers.items()), SCHEMAS["submission_files"]), lines)
+
+
+def read_outcomes(spark: SparkSession, folder: str, *, required: bool = True) -> DataFrame:
+    """Read ``holdout_labels``, or else put it together from the ``<task>/answer_key.csv`` files.
+
+    An ``answer_key.csv`` directly in the folder, as in a generated bank, is the recommendation task's.
+    A key file with a missing or unreadable id or label stops the job, as does a folder without any
+    outcomes if they are ``required``.
+    """
+    found = _answer_key_files(spark, folder)
+    if found is None or (required and not found):
+        return read_table(spark, folder, "holdout_labels")
+    keys = [_read_answer_key(spark, path, task) for task, path in found.items()]
+    return reduce(DataFrame.unionByName, keys, literal_table(spark, [], SCHEMAS["holdout_labels"]))
+
+
+def tasks_without_key(spark: SparkSession, folder: str) -> list[Task]:
+    """The tasks that have no file in a folder of answer-key files."""
+    found = _answer_key_files(spark, folder)
+    return [] if found is None else [task for task in TASKS if task not in found]
+
+
+def read_task_outcomes(spark: SparkSession, folder: str, task: Task) -> DataFrame:
+    """One task's observed ``label`` and ``amount``, under the task's own id column."""
+    if task in tasks_without_key(spark, folder):
+        raise FileNotFoundError(f"{folder} has neither holdout_labels nor an answer key for {task.name}")
+    outcomes = read_outcomes(spark, folder).where(F.col("task") == task.name)
+    return outcomes.select(F.col("entity_id").alias(task.id_column), "label", "amount")
+
+
+def _list_tree(spark: SparkSession, folder: str) -> dict[str, str | None]:
+    """The team folders and the task files in them, by relative path, with each file's header."""
     if not files.is_folder(spark, folder):
         raise FileNotFoundError(f"there is no submissions folder {folder}")
     expected = {f"{task.name}.csv" for task in TASKS}
@@ -46,38 +99,25 @@ def read_upload_tree(spark: SparkSession, folder: str) -> Uploads:
         for entry in files.list_folder(spark, team.path)
         if entry.name in expected and not entry.is_folder
     }
-    listing = [(f"{team.name}/", None) for team in teams] + list(zip(paths, read_headers(spark, list(paths.values()))))
-    lines = literal_table(spark, [], SCHEMAS["submission_lines"])
-    if paths:
-        scan = spark.read.csv(
-            list(map(files.literal_path, paths.values())), "line_text string", header=True, sep=_NO_SEPARATOR, quote=""
-        )
-        lines = scan.select(
-            F.monotonically_increasing_id().alias("line_no"),
-            decoded_path(F.substring_index("_metadata.file_path", "/", -2)).alias("file_path"),
-            "line_text",
-        )
-    return Uploads(literal_table(spark, listing, SCHEMAS["submission_files"]), lines)
-
-
-def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``holdout_labels``, or else put it together from the ``<task>/answer_key.csv`` files.
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = pool.map(partial(_header_if_readable, spark), paths.values())
+    return dict.fromkeys(f"{team.name}/" for team in teams) | dict(zip(paths, headers))
 
-    An ``answer_key.csv`` directly in the folder, as in a generated bank, is the recommendation task's.
-    """
-    if not find_table(spark, folder, "holdout_labels"):
-        places = [(RECOMMENDATION, files.child(folder, "answer_key.csv"))]
-        places += [(task, files.child(folder, task.name, "answer_key.csv")) for task in TASKS]
-        found = {task: path for task, path in places if files.exists(spark, path)}
-        if found:
-            return reduce(DataFrame.union, [_read_answer_key(spark, path, task) for task, path in found.items()])
-    return read_table(spark, folder, "holdout_labels")
 
+def _header_if_readable(spark: SparkSession, path: str) -> str | None:
+    try:
+        return files.header_line(spark, path)
+    except (Py4JJavaError, ValueError):
+        return None
 
-def read_task_outcomes(spark: SparkSession, folder: str, task: Task) -> DataFrame:
-    """One task's observed ``label`` and ``amount``, under the task's own id column."""
-    outcomes = read_outcomes(spark, folder).where(F.col("task") == task.name)
-    return outcomes.select(F.col("entity_id").alias(task.id_column), "label", "amount")
+
+def _answer_key_files(spark: SparkSession, folder: str) -> dict[Task, str] | None:
+    """The key file of each task that has one, or None if the outcomes are a table."""
+    if find_table(spark, folder, "holdout_labels"):
+        return None
+    places = [(RECOMMENDATION, files.child(folder, "answer_key.csv"))]
+    places += [(task, files.child(folder, task.name, "answer_key.csv")) for task in TASKS]
+    return {task: path for task, path in places if files.exists(spark, path)}
 
 
 def _read_answer_key(spark: SparkSession, path: str, task: Task) -> DataFrame:
@@ -90,4 +130,6 @@ def _read_answer_key(spark: SparkSession, path: str, task: Task) -> DataFrame:
         F.col(task.label_column).alias("label"),
         (F.col(task.amount_column) if task.amount_column else F.lit(None)).cast("double").alias("amount"),
     )
-    return outcomes.dropna(subset=["entity_id", "label"]).distinct()
+    if unusable := outcomes.where("entity_id IS NULL OR label IS NULL OR label NOT IN (0, 1)").count():
+        raise ValueError(f"{unusable} rows of {path} have a missing or unreadable id or {task.label_column}")
+    return outcomes.distinct()

@@ -7,7 +7,18 @@ import pytest
 from leadlight.operators import standings
 from leadlight.plans import scoring, scoring_sql
 from tests import brute_force
-from tests.support import assert_same_table, frame, keyed, read_csv_folder, run_sql, settings, stored, table_of
+from tests.support import (
+    assert_same_table,
+    frame,
+    keyed,
+    read_csv_folder,
+    run_sql,
+    settings,
+    stored,
+    table_of,
+    write_files,
+    write_tables,
+)
 
 CASHFLOW_HEADER = "business_id,predicted_shortfall_amount,predicted_shortfall_flag\n"
 ANSWER_KEYS = {
@@ -31,13 +42,6 @@ SUBMISSIONS = {
 }
 
 
-def write_files(folder, contents):
-    for name, text in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 def test_leaderboard_of_a_folder_tree_by_hand(spark, tmp_path):
     uploads, keys = write_files(tmp_path / "uploads", SUBMISSIONS), write_files(tmp_path / "keys", ANSWER_KEYS)
     Path(uploads, "delta").mkdir()
@@ -72,6 +76,45 @@ def test_a_tree_whose_files_are_split_reads_like_its_tables(spark, small_dir, tm
     assert_same_table(scanned.drop_columns("line_no"), expected.drop_columns("line_no"))
 
 
+def test_odd_team_names_and_tab_lines_score_alike_as_a_tree_and_as_tables(spark, tmp_path):
+    header, good = "customer_id,adoption_probability", ["a,0.9", " ", "b,0.1"]
+    teams = {"Team: [1]": good, "_a*b{c}": good, "tabs": [*good, "\t"], "header twice": [*good, header]}
+    uploads = {f"{team}/product_recommendation.csv": lines for team, lines in teams.items()}
+    numbered = enumerate((path, line) for path, lines in uploads.items() for line in lines)
+    tables = write_tables(
+        tmp_path / "tables",
+        submission_files=[{"file_path": path, "header_text": header} for path in uploads],
+        submission_lines=[{"line_no": at, "file_path": path, "line_text": line} for at, (path, line) in numbered],
+        holdout_labels=[{"entity_id": key, "task": "product_recommendation", "label": int(key == "a")} for key in "ab"],
+    )
+    tree = write_files(tmp_path / "tree", {path: "\n".join([header, *lines]) for path, lines in uploads.items()})
+    boards = [scoring.leaderboard(spark, folder, f"{folder}-out", tables) for folder in (tree, tables)]
+    assert_same_table(*[board.toArrow() for board in boards])
+    composites = {team: row["composite"] for team, row in keyed(boards[0], "team").items()}
+    assert composites == {"Team: [1]": 1.0, "_a*b{c}": 1.0, "tabs": None, "header twice": None}
+    from_tree, from_tables = (read_csv_folder(f"{folder}-out/submission_errors.csv") for folder in (tree, tables))
+    assert from_tree == from_tables
+
+
+def test_an_absent_answer_key_and_an_unreadable_file_fail_only_their_submissions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadlight.sources.files._MAX_HEADER_BYTES", 100)
+    uploads = {name: text for name, text in SUBMISSIONS.items() if name.startswith("alpha/")}
+    uploads["alpha/fraud_detection.csv"] = "transaction_id,fraud_probability\nt,1"
+    uploads["big/cashflow_shortfall.csv"] = "x" * 200
+    uploads, keys = write_files(tmp_path / "uploads", uploads), write_files(tmp_path / "keys", ANSWER_KEYS)
+    errors = scoring.submission_errors(spark, uploads, outcomes_dir=keys).where("message != 'no submission file found'")
+    assert sorted(errors.collect()) == [
+        ("alpha", "fraud_detection", "no answer key"),
+        *[("big", "cashflow_shortfall", f"missing column '{name}'") for name in CASHFLOW_HEADER.strip().split(",")],
+    ]
+
+
+def test_unreadable_labels_in_an_answer_key_stop_the_scoring(spark, tmp_path):
+    keys = write_files(tmp_path / "keys", {"answer_key.csv": "customer_id,adopted_new_product\na,1\nb,yes\nc,\nd,0\n"})
+    with pytest.raises(ValueError, match="^2 rows of .*answer_key.csv"):
+        scoring.leaderboard(spark, write_files(tmp_path / "uploads", SUBMISSIONS), outcomes_dir=keys)
+
+
 def test_scoring_stops_without_teams(spark, tmp_path):
     uploads = write_files(tmp_path / "uploads", {".hidden/loan_default.csv": "", "readme.txt": ""})
     with pytest.raises(ValueError, match="no team folders"):
