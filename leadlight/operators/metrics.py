@@ -22,6 +22,7 @@ from leadlight.operators.ordering import running_totals, top_rows
 DEPTHS = (100, 500, 1000)
 MAX_FALSE_POSITIVE_RATE = 0.05
 MAX_TABLE_FPR_PERCENT = 10
+ERROR_SUMS = ("truths", "squared_error", "absolute_error", "truth_mean", "truth_scatter", "truth_min", "truth_max")
 
 
 def score_steps(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -30,11 +31,20 @@ def score_steps(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -
     ``pos`` and ``neg`` count the labels at exactly that score, ``cum_*`` those at or above it,
     ``total_*`` all of the group, and ``next_*`` those at the next lower score.
     """
-    counts = (
+    return steps_of_counts(label_counts(df, score, label, by), by)
+
+
+def label_counts(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """``pos`` and ``neg`` for each distinct score, as ``threshold``. Those of several batches can be added up."""
+    return (
         df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
         .groupBy(*by, F.col(score).alias("threshold"))
         .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
     )
+
+
+def steps_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``score_steps`` of ``label_counts``."""
     return running_totals(counts, [F.desc("threshold")], ["pos", "neg"], by)
 
 
@@ -96,7 +106,7 @@ def curve_metrics(steps: DataFrame, by: Sequence[str] = (), max_fpr: float = MAX
     return steps.groupBy(*by).agg(
         F.coalesce(positives + negatives, F.lit(0)).alias("pairs"),
         F.coalesce(positives, F.lit(0)).alias("positives"),
-        _area_under_roc().alias("auc_roc"),
+        area_under_roc().alias("auc_roc"),
         F.try_divide(F.sum(pos * (precision + precision_before)), positives * 2).alias("auc_pr"),
         F.when(negatives > 0, F.try_divide(best_hits, positives)).alias("recall_at_fpr"),
     )
@@ -129,7 +139,7 @@ def approx_auc(df: DataFrame, score: str, label: str, by: Sequence[str], max_err
     return steps.groupBy(*by).agg(
         F.max("positives").alias("positives"),
         F.max("negatives").alias("negatives"),
-        _area_under_roc().alias("approx_auc"),
+        area_under_roc().alias("approx_auc"),
     )
 
 
@@ -199,13 +209,36 @@ def regression_errors(prediction: str, truth: str) -> dict[str, Column]:
     return {"rmse": F.sqrt(mean_square), "mae": mean_absolute, "r2": r2}
 
 
+def error_sums(prediction: str, truth: str) -> dict[str, Column]:
+    """Aggregates ``ERROR_SUMS``, from which R squared follows and which can be merged with a later batch's."""
+    error, count = F.col(prediction) - F.col(truth), F.count(truth).cast("double")
+    errors = [F.sum(error * error), F.sum(F.abs(error))]
+    return dict(zip(ERROR_SUMS, [count, *errors, F.avg(truth), F.var_pop(truth) * count, F.min(truth), F.max(truth)]))
+
+
+def merged_error_sums() -> dict[str, Column]:
+    """Aggregates over at most two rows of ``error_sums`` (Chan et al., 1979)."""
+    count, gap = F.sum("truths"), F.max("truth_mean") - F.min("truth_mean")
+    mean = F.try_divide(F.sum(F.col("truth_mean") * F.col("truths")), count)
+    scatter = F.sum("truth_scatter") + gap * gap * F.try_divide(F.min("truths") * F.max("truths"), count)
+    errors = [F.sum("squared_error"), F.sum("absolute_error")]
+    return dict(zip(ERROR_SUMS, [count, *errors, mean, scatter, F.min("truth_min"), F.max("truth_max")]))
+
+
+def r2_of_sums() -> Column:
+    """The R squared of ``regression_errors`` from a row of ``error_sums``."""
+    perfect = (F.col("absolute_error") == 0).cast("double")
+    explained = 1 - F.try_divide("squared_error", "truth_scatter")
+    return F.when(F.expr("truth_min = truth_max"), perfect).otherwise(explained)
+
+
 def side_by_side(by: Sequence[str], *tables: DataFrame) -> DataFrame:
     """Put tables with one row per group next to each other. A null group matches itself."""
     stacked = union_all(tables)
     return stacked.groupBy(*by).agg(*[F.max(name).alias(name) for name in stacked.columns if name not in by])
 
 
-def _area_under_roc() -> Column:
+def area_under_roc() -> Column:
     """Aggregate over steps: each negative earns the positives above it and half of those it ties."""
     credit = F.col("neg").cast("double") * (F.col("cum_pos") * 2 - F.col("pos"))
     return F.try_divide(F.sum(credit), F.sum("pos") * 2.0 * F.sum("neg"))

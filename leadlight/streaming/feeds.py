@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from leadlight.sources import files
+from leadlight.sources.csv_files import read_csv_files
+from leadlight.sources.literals import literal_table
 from leadlight.sources.schemas import SCHEMAS
-from leadlight.sources.sinks import write_parquet
-from leadlight.sources.sizes import busy_tasks, input_bytes
-from leadlight.sources.tables import read_table, require_tables
+from leadlight.sources.sizes import busy_tasks
+from leadlight.sources.tables import require_tables
 
 DEFAULT_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 _STAGED_FILE_BYTES = 128 << 20
+_SOURCES = "name string, size long, modified long"
 
 
 def open_feed(
@@ -23,20 +26,17 @@ def open_feed(
 ) -> DataFrame:
     """Stream a table with its declared schema, taking what is there now in about ``batches`` steps.
 
-    A folder of Parquet files is read in place, and files that land in it later are picked up by the
-    next run. A file source cannot step through a single file or match CSV columns by name, so any
-    other table is first copied, once, into such a folder under ``state_dir``.
+    Files that land in the table's folder later are picked up by the next run. A folder of Parquet
+    files is read in place. A file source cannot step through a single file or match CSV columns by
+    name, so each run first copies the new files of any other table under ``state_dir``. It stops if a
+    file that was copied before has changed, since its rows cannot be taken back.
     """
     (path,) = require_tables(spark, input_dir, name)
-    if not (path.endswith(".parquet") and files.is_folder(spark, path)):
-        arrivals = files.child(state_dir, "arrivals")
-        path = files.child(arrivals, f"{name}.parquet")
-        if not files.is_complete(spark, path):
-            table = read_table(spark, input_dir, name)
-            batch_bytes = input_bytes(table) // batches
-            files_per_batch = max(busy_tasks(spark, batch_bytes), batch_bytes // _STAGED_FILE_BYTES)
-            write_parquet(table.repartition(batches * files_per_batch), arrivals, name)
     source = files.literal_path(path)
+    if not (path.endswith(".parquet") and files.is_folder(spark, path)):
+        arrivals = files.child(state_dir, "arrivals", name)
+        _stage_new_files(spark, path, name, arrivals, batches)
+        source = files.child(files.literal_path(arrivals), "[0-9]*", "rows")
     waiting = len(spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles())
     per_batch = min(max(math.ceil(waiting / batches), 1), _MAX_FILES_PER_BATCH)
     # By default Spark skips a file that is a week older than the newest one it has seen.
@@ -56,3 +56,29 @@ def catch_up(state_dir: str, **writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _stage_new_files(spark: SparkSession, path: str, name: str, arrivals: str, batches: int) -> None:
+    """Add a numbered delivery with the rows of the table's new files and the list of those files."""
+    deliveries = [entry.path for entry in files.list_folder(spark, arrivals) if entry.name.isdigit()]
+    lists = [files.literal_path(files.child(delivery, "sources")) for delivery in deliveries]
+    staged = {row.name: files.File(*row) for row in spark.read.schema(_SOURCES).parquet(*lists).collect()}
+    present = {file.path.removeprefix(path): file for file in files.data_files(spark, path)}
+    if changed := [file.path for key, file in present.items() if key in staged and staged[key][1:] != file[1:]]:
+        raise ValueError(f"{', '.join(changed)} changed after the stream had read it; deliver new rows as new files")
+    new = [file for key, file in present.items() if key not in staged]
+    if deliveries and not new:
+        return
+
+    if path.endswith(".csv"):
+        rows = read_csv_files(spark, new, SCHEMAS[name], after=list(staged.values()))
+    else:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(files.literal_path(path))
+    batch_bytes = sum(file.size for file in new) // batches
+    files_per_batch = max(busy_tasks(spark, batch_bytes), batch_bytes // _STAGED_FILE_BYTES)
+    # A delivery gets its number, and so becomes visible, only once it is whole.
+    pending = files.child(arrivals, f"pending-{uuid.uuid4().hex}")
+    rows.repartition(batches * files_per_batch).write.parquet(files.child(pending, "rows"))
+    sources = [file._replace(path=file.path.removeprefix(path)) for file in new]
+    literal_table(spark, sources, _SOURCES).coalesce(1).write.parquet(files.child(pending, "sources"))
+    files.rename(spark, pending, files.child(arrivals, f"{len(deliveries):06d}"))

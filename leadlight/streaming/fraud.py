@@ -21,8 +21,6 @@ from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
 from leadlight.streaming.maintained import MaintainedTable
 from leadlight.tasks import FRAUD, FRAUD_EVENTS
 
-_DEDUPLICATION_LANES = 256
-
 
 def stream_fraud_scoring(
     spark: SparkSession, input_dir: str, state_dir: str | None = None, batches: int = DEFAULT_BATCHES
@@ -35,12 +33,13 @@ def stream_fraud_scoring(
     model, key = _stored_model(spark, input_dir, state_dir), FRAUD.id_column
     events = open_feed(spark, input_dir, FRAUD_EVENTS.name, state_dir, batches).where(F.isnull(FRAUD.label_column))
     scored = score_transactions(model, fill_missing(events, FRAUD_EVENTS.numeric, number=0), key, "event_time")
-    # A stream does not combine duplicates before its shuffle. Removing them within lanes first keeps
-    # a flood of one transaction's copies from all going to one task.
-    in_lanes = scored.withColumn("lane", F.spark_partition_id() % _DEDUPLICATION_LANES)
-    unseen = in_lanes.dropDuplicates([key, "lane"]).dropDuplicates([key]).drop("lane")
+    # Unlike dropDuplicates, an aggregation combines a flood of copies before its shuffle. In a stream
+    # the current time is that of the batch, so a transaction is new while its first batch is its latest.
+    sightings = scored.withColumn("batch_time", F.current_timestamp()).groupBy(key)
+    kept = [F.first(name).alias(name) for name in scored.columns if name != key]
+    unseen = sightings.agg(*kept, F.expr("min(batch_time) = max(batch_time) AS is_new")).where("is_new")
     table = MaintainedTable(spark, files.child(state_dir, "fraud_scores"), scored.schema)
-    catch_up(state_dir, fraud_scores=unseen.writeStream.foreachBatch(table.append))
+    catch_up(state_dir, fraud_scores=unseen.writeStream.outputMode("update").foreachBatch(table.append))
     return table.read()
 
 

@@ -1,17 +1,17 @@
 """A Parquet table that a stream keeps current, exactly once.
 
-Each micro-batch writes one folder, named by its batch id. Repeating a batch after a failure writes
-the same folder again, and readers skip folders that are not complete, so they always see the table
-as of the end of some batch.
+Each micro-batch writes one folder, named by its batch id and by the first batch whose rows it also
+holds. Repeating a batch after a failure writes the same folder again, and readers skip folders that
+are not complete, so they always see the table as of the end of some batch.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,8 +28,9 @@ _ID_DIGITS = 12
 class MaintainedTable:
     """The table at ``path``. With a ``key``, a later row replaces an earlier one; without, rows pile up.
 
-    An upsert writes only the changed rows. After ``max_parts`` of them the table is written whole,
-    which bounds the work of a reader. The ``schema`` is needed to write, and to read before any batch.
+    A batch normally writes only its own rows. Whenever ``max_parts`` folders have gathered they are
+    merged, which bounds the work of a reader. The ``schema`` is needed to write, and to read before any
+    batch. Rows are filed by the integer ``shard``, if there is one, so that a reader can skip the others.
     """
 
     spark: SparkSession
@@ -37,24 +38,31 @@ class MaintainedTable:
     schema: StructType | None = None
     key: str | Sequence[str] | None = None
     max_parts: int = 16
+    shard: Column | None = None
     _made_here: set[str] = field(default_factory=set, init=False)
 
-    def read(self, before_batch: float = math.inf) -> DataFrame:
+    def read(self, before_batch: float = math.inf, shards: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those from before a batch, which a repeated batch has to start from."""
-        parts = self._live_parts(before_batch)
-        if not parts:
-            if self.schema is None:
-                raise FileNotFoundError(f"no batch has been written to {self.path}")
-            return literal_table(self.spark, [], self.schema)
+        parts = list(self._live_parts(before_batch).values())
+        if not parts and self.schema is None:
+            raise FileNotFoundError(f"no batch has been written to {self.path}")
         rows = self._scan(*parts)
-        if self.key is None or len(parts) == 1:
+        if shards is not None and parts:
+            rows = rows.where(F.col("_metadata.file_path").rlike(f"/shard=({'|'.join(map(str, shards))})/[^/]*$"))
+        if self.key is None or len(parts) < 2:
             return rows
-        batch = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, _ID_DIGITS).cast("long")
-        return keep_first(rows.withColumn(_AGE, -batch), self.key, _AGE).select(*self.schema.names)
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows and return them as stored."""
-        return self._scan(self._write(rows, batch_id, _CHANGES))
+        folder = F.substring_index("_metadata.file_path", "/", -2 if self.shard is None else -3)
+        batch = F.substring(folder, 1, _ID_DIGITS).cast("long")
+        return keep_first(rows.withColumn(_AGE, -batch), self.key, _AGE).select(*rows.columns)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. Only folders of like age are merged, so a row is rewritten just a few times."""
+        span = 1
+        while (batch_id + 1) % (span * self.max_parts) == 0:
+            span *= self.max_parts
+        first = batch_id + 1 - span
+        recent = self._scan(*[folder for number, folder in self._live_parts(batch_id).items() if number >= first])
+        self._write(rows.select(*self.schema.names).union(recent), batch_id, _CHANGES if span == 1 else str(first))
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Insert or replace a batch's rows, of which there is one per key."""
@@ -65,35 +73,53 @@ class MaintainedTable:
             self.replace(keep_first(aged, self.key, _AGE), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Make these rows the whole table and return them as stored.
+        """Make these rows the whole table and return them as stored."""
+        return self._scan(self._write(rows, batch_id, _WHOLE))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the current version nor the one before needs.
 
-        The version before stays for readers that are under way. Older folders are removed if this
-        very object made them.
+        A run removes those that it has written itself. Those of earlier runs are their owner's to delete.
         """
-        written = self._write(rows, batch_id, _WHOLE)
-        for folder in self._made_here - {written, *self._live_parts(batch_id)}:
-            file_system, location = files.locate(self.spark, folder)
-            file_system.delete(location, True)
-            self._made_here.remove(folder)
-        return self._scan(written)
+        latest = max(self._live_parts(math.inf), default=0)
+        needed = self._needed_after(latest)
+        folders = [entry for entry in files.list_folder(self.spark, self.path) if entry.name[:_ID_DIGITS].isdigit()]
+        return [entry.path for entry in folders if int(entry.name[:_ID_DIGITS]) < latest and entry.path not in needed]
 
     def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.load(list(map(files.literal_path, folders)), "parquet", self.schema)
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        paths = list(map(files.literal_path, folders))
+        return self.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
         folder = files.child(self.path, f"{batch_id:0{_ID_DIGITS}d}-{kind}")
         if not files.exists(self.spark, folder):
             self._made_here.add(folder)
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+        rows = rows.select(*self.schema.names)
+        if self.shard is None:
+            rows.write.parquet(folder, "overwrite")
+        else:
+            rows.withColumn("shard", self.shard).hint("rebalance", "shard").write.parquet(folder, "overwrite", "shard")
+        if kind != _CHANGES:
+            for superseded in self._made_here - self._needed_after(batch_id):
+                file_system, location = files.locate(self.spark, superseded)
+                file_system.delete(location, True)
+                self._made_here.remove(superseded)
         return folder
 
-    def _live_parts(self, before_batch: float) -> list[str]:
-        """The complete folders from the latest back to the last one that holds the whole table."""
-        parts = []
-        for entry in reversed(files.list_folder(self.spark, self.path)):
-            number, _, kind = entry.name.partition("-")
-            if number.isdigit() and int(number) < before_batch and files.is_complete(self.spark, entry.path):
-                parts.append(entry.path)
-                if kind == _WHOLE:
-                    break
+    def _needed_after(self, batch_id: int) -> set[str]:
+        """A batch's version, and the one before it for readers that are under way and for a repeat of the batch."""
+        return {*self._live_parts(batch_id + 1).values(), *self._live_parts(batch_id).values()}
+
+    def _live_parts(self, before_batch: float) -> dict[int, str]:
+        """The complete folders, by batch, that together hold each batch before this one once."""
+        parts = {}
+        for name in reversed(files.member_names(self.spark, self.path)):
+            (number, _, kind), folder = name.partition("-"), files.child(self.path, name)
+            if number.isdigit() and int(number) < before_batch and files.is_complete(self.spark, folder):
+                parts[int(number)] = folder
+                before_batch = int({_WHOLE: 0, _CHANGES: number}.get(kind, kind))
+            if before_batch == 0:
+                break
         return parts

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadlight.operators import standings, submissions
+from leadlight.operators import metrics, standings, submissions
 from leadlight.operators.joins import join_summary
-from leadlight.operators.submissions import SUBMISSION
+from leadlight.operators.submissions import SUBMISSION, is_among, task_property
 from leadlight.session import together
 from leadlight.sources import files
-from leadlight.sources.literals import literal_table
 from leadlight.sources.scratch import folder_or_scratch, store, temporary_tables
-from leadlight.sources.submissions import Uploads, read_outcomes
+from leadlight.sources.submissions import Uploads, read_outcomes, tasks_without_key
 from leadlight.sources.tables import read_table
 from leadlight.streaming.feeds import DEFAULT_BATCHES, catch_up, open_feed
 from leadlight.streaming.maintained import MaintainedTable
+from leadlight.tasks import TASKS
 
-_STANDINGS = "leaderboard_rank int, team string, composite double, valid_tasks int"
-_ERRORS = "team string, task string, message string"
-_RESULTS = "team string, task string, errors array<string>, primary_value double"
+_SHARDS = 16
+_COUNTS = ("missing_prediction", "unreadable_prediction", "missing_flag", "unreadable_flag", "covered")
+_TALLIES = (*SUBMISSION, *_COUNTS, *metrics.ERROR_SUMS)
+_BY_PROBABILITY = [task for task in TASKS if task.flag_column is None]
 
 
 def stream_leaderboard(
@@ -28,47 +29,101 @@ def stream_leaderboard(
 ) -> DataFrame:
     """Take in the lines that arrived since the last run with this ``state_dir``, and return the standings.
 
-    A line is parsed and joined to its outcome once, and stored. An exact AUC cannot be updated from
-    sums, so each batch scores the submissions that it touched anew from their stored lines, and
-    carries the other results over. It then replaces the ``standings`` and ``errors`` tables. The
-    listing of files and the outcomes must stay the same for the life of the state folder.
+    No line is kept. A batch is reduced to state that can be merged: fault counts and error sums per
+    submission, the required ids that it covers for the first time, and label counts per score. The last
+    two are filed by submission. A batch reads the ids only of those submissions that it touches and that
+    still lack some, and the scores only of those that it touches and that are valid. It then replaces
+    the ``standings`` and ``errors`` tables. The listing of files and the outcomes must stay the same
+    for the life of the state folder.
     """
     state_dir = folder_or_scratch(spark, state_dir)
-    listing, outcomes = read_table(spark, input_dir, "submission_files"), read_outcomes(spark, input_dir)
+    contest = _Contest(spark, input_dir, state_dir)
     lines = open_feed(spark, input_dir, "submission_lines", state_dir, batches)
+    catch_up(state_dir, standings=lines.writeStream.foreachBatch(temporary_tables(spark)(contest.take_in)))
+    return contest.standings()
 
-    def pair(batch: DataFrame) -> DataFrame:
-        return submissions.pair_lines(Uploads(listing, batch), outcomes).drop("line_no")
-
-    def table(name: str, schema: str) -> MaintainedTable:
-        return MaintainedTable(spark, files.child(state_dir, name), StructType.fromDDL(schema))
-
-    paired = table("paired_lines", pair(literal_table(spark, [], lines.schema)).schema.toDDL())
-    results, board, errors = table("results", _RESULTS), table("standings", _STANDINGS), table("errors", _ERRORS)
-
-    def score(stored_lines: DataFrame) -> DataFrame:
-        # Files that are still arriving are not valid yet, and validating first spares them the sort.
-        verdicts = store(submissions.validate(listing, stored_lines, outcomes))
-        if verdicts.where(F.size("errors") == 0).isEmpty():
-            return verdicts.select(*SUBMISSION, "errors", F.lit(None).cast("double").alias("primary_value"))
-        valid_lines = submissions.valid_only(stored_lines, verdicts)
-        return standings.score_submissions(verdicts, valid_lines, standings.primary_only()).select(results.schema.names)
-
-    @temporary_tables(spark)
-    def update(batch: DataFrame, batch_id: int) -> None:
-        touched = paired.append(pair(batch), batch_id).select(*SUBMISSION).distinct()
-        if batch_id == 0:
-            current = score(paired.read())
-        else:
-            fresh = score(join_summary(paired.read(), touched, SUBMISSION, "semi")).join(touched, SUBMISSION, "semi")
-            current = fresh.unionByName(results.read(batch_id).join(touched, SUBMISSION, "anti"))
-        current = results.replace(current, batch_id)
+
+class _Contest:
+    """The static inputs and the stored state of the stream."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, state_dir: str):
+        def table(name: str, *fields: str, shard: Column | None = None) -> MaintainedTable:
+            schema = StructType.fromDDL(", ".join(fields))
+            return MaintainedTable(spark, files.child(state_dir, name), schema, shard=shard)
+
+        self._spark, self._listing = spark, read_table(spark, input_dir, "submission_files")
+        self._outcomes, self._unkeyed = read_outcomes(spark, input_dir), tasks_without_key(spark, input_dir)
+        self._required = store(submissions.required_counts(self._outcomes))
+        key = "team string, task string"
+        sums = [*(f"{name} long" for name in _COUNTS), *(f"{name} double" for name in metrics.ERROR_SUMS)]
+        self._results = table("tallies", key, *sums, "errors array<string>, primary_value double")
+        self._ids = table("covered_ids", key, "entity_id string", shard=_shard())
+        self._scores = table("score_counts", key, "threshold double, pos long, neg long", shard=_shard())
+        self._board = table("standings", "leaderboard_rank int, team string, composite double, valid_tasks int")
+        self._errors = table("errors", key, "message string")
+
+    def take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge a batch of lines into the state, and publish the standings and errors."""
+        paired = store(submissions.pair_lines(Uploads(self._listing, batch), self._outcomes).drop("line_no"))
+        before = self._results.read(batch_id)
+        label_counts = metrics.label_counts(paired.where(is_among(_BY_PROBABILITY)), "prediction", "label", SUBMISSION)
+        verdicts, _ = together(
+            self._spark,
+            lambda: store(self._judge(self._tally(paired, before, batch_id))),
+            lambda: self._scores.append(label_counts, batch_id),
+        )
+        current = self._results.replace(self._measure(verdicts, batch_id), batch_id)
         together(
-            spark,
-            lambda: board.replace(standings.rank_teams(current), batch_id),
-            lambda: errors.replace(submissions.error_rows(current), batch_id),
+            self._spark,
+            lambda: self._board.replace(standings.rank_teams(current), batch_id),
+            lambda: self._errors.replace(submissions.error_rows(current), batch_id),
         )
 
-    catch_up(state_dir, standings=lines.writeStream.foreachBatch(update))
-    # Before the first batch nothing is stored, and the standings follow from the listing alone.
-    return standings.rank_teams(score(paired.read())) if board.read().isEmpty() else board.read()
+    def standings(self) -> DataFrame:
+        """The stored standings. Before the first batch they follow from the listing alone."""
+        board = self._board.read()
+        return standings.rank_teams(self._judge(self._results.read().drop("errors"))) if board.isEmpty() else board
+
+    def _tally(self, paired: DataFrame, before: DataFrame, batch_id: int) -> DataFrame:
+        """Every submission's sums including the batch, its earlier metric, and whether the batch ``touched`` it."""
+        sums = submissions.fault_counts() | metrics.error_sums("prediction", "amount")
+        added = store(paired.groupBy(*SUBMISSION).agg(*[figure.alias(name) for name, figure in sums.items()]))
+        complete = before.join(F.broadcast(self._required), "task").where("covered = required")
+        lacking = added.join(complete, SUBMISSION, "anti").select(*SUBMISSION)
+        seen = self._ids.read(batch_id, _shards_of(lacking))
+        named = join_summary(paired.where(F.isnotnull("label")), lacking, SUBMISSION, "semi").select(*seen.columns)
+        fresh = store(named.distinct().join(seen.withColumn("seen", F.lit(True)), seen.columns, "left"))
+        fresh = fresh.where(F.isnull("seen"))
+        self._ids.append(fresh, batch_id)
+
+        covered = fresh.groupBy(*SUBMISSION).agg(F.count("*").alias("covered"))
+        new = added.join(covered, SUBMISSION, "left").withColumn("touched", F.lit(True))
+        merged = {name: F.sum(name) for name in _COUNTS} | metrics.merged_error_sums()
+        merged |= {name: F.max(name) for name in ("primary_value", "touched")}
+        both = before.select(*_TALLIES, "primary_value").unionByName(new, allowMissingColumns=True)
+        return both.groupBy(*SUBMISSION).agg(*[figure.alias(name) for name, figure in merged.items()])
+
+    def _judge(self, tallies: DataFrame) -> DataFrame:
+        return submissions.judge(self._listing, tallies, self._required, unkeyed=self._unkeyed)
+
+    def _measure(self, verdicts: DataFrame, batch_id: int) -> DataFrame:
+        """Bring the primary metric of the touched submissions up to date."""
+        valid, values = F.size("errors") == 0, {"r2": metrics.r2_of_sums()}
+        due = verdicts.where(F.col("touched") & valid & is_among(_BY_PROBABILITY)).select(*SUBMISSION)
+        if shards := _shards_of(due):
+            stored = join_summary(self._scores.read(batch_id + 1, shards), due, SUBMISSION, "semi")
+            counts = stored.groupBy(*SUBMISSION, "threshold").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+            curves = metrics.curve_metrics(metrics.steps_of_counts(counts, SUBMISSION), SUBMISSION)
+            verdicts = verdicts.join(curves, SUBMISSION, "left")
+            values |= {name: F.col(name) for name in ("auc_roc", "auc_pr")}
+        value = F.coalesce(*[F.when(task_property("primary_metric") == name, one) for name, one in values.items()])
+        fresh = F.when(valid, F.bround(value, standings.METRIC_PLACES))
+        return verdicts.withColumn("primary_value", F.when(F.col("touched"), fresh).otherwise(F.col("primary_value")))
+
+
+def _shard() -> Column:
+    return F.pmod(F.xxhash64(*SUBMISSION), F.lit(_SHARDS))
+
+
+def _shards_of(some_submissions: DataFrame) -> list[int]:
+    return some_submissions.agg(F.collect_set(_shard())).first()[0]

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadlight.plans import risk_models, scoring_sql
@@ -14,7 +15,7 @@ from leadlight.sources.schemas import SCHEMAS
 from leadlight.streaming import bank, fraud, standings
 from leadlight.streaming.maintained import MaintainedTable
 from tests.exact_jobs import EXACT_JOBS
-from tests.support import assert_same_table, keyed, run_all, run_sql, table_of
+from tests.support import assert_same_table, keyed, run_all, run_sql, table_of, write_files, write_tables
 
 # Each stream's input, and the table that it writes last in a batch.
 STREAMS = {
@@ -102,6 +103,69 @@ def test_each_transaction_is_scored_once_by_the_first_model(resumed, awkward_dir
         assert scored[key]["fraud_probability"] == pytest.approx(row["fraud_probability"], abs=1e-6)
 
 
+def test_a_later_run_takes_new_csv_files_and_refuses_changed_ones(spark, tmp_path):
+    header = ",".join(SCHEMAS["bank_customers"].names[1:])
+
+    def names_after(name, *lines):
+        inputs = write_files(tmp_path / "in", {f"customers.csv/{name}": "\n".join([header, *lines])})
+        customers = keyed(bank.stream_clean_customers(spark, inputs, str(tmp_path / "state"), 1), "customer_id")
+        return {key: row["first_name"] for key, row in customers.items()}
+
+    assert names_after("b.csv", "C1,Ann", "C2,Bo") == {"C1": "Ann", "C2": "Bo"}
+    assert names_after("a/late.csv", "C2,Later", "C3,Cy") == {"C1": "Ann", "C2": "Bo", "C3": "Cy"}
+    with pytest.raises(ValueError, match="b.csv changed"):
+        names_after("b.csv", "C1,Ann", "C2,Bo", "C4,Di")
+
+
+def test_a_single_parquet_file_that_has_grown_is_refused(spark, tmp_path):
+    def run(count):
+        customers = [{"row_no": number, "customer_id": f"C{number}"} for number in range(count)]
+        inputs = write_tables(tmp_path / "in", bank_customers=customers)
+        return bank.stream_clean_customers(spark, inputs, str(tmp_path / "state"), 1).count()
+
+    assert run(3) == 3
+    with pytest.raises(ValueError, match="changed after"):
+        run(9)
+
+
+def test_standings_follow_a_file_that_becomes_valid_changes_and_breaks(spark, tmp_path):
+    headers = {
+        "a/product_recommendation.csv": "customer_id,adoption_probability",
+        "b/loan_default.csv": "loan_id,predicted_days_to_default,predicted_default_flag",
+    }
+    outcomes = [("p", "product_recommendation", 1, None), ("q", "product_recommendation", 0, None)]
+    outcomes += [("x", "loan_default", 1, 10.0), ("y", "loan_default", 0, 30.0)]
+    static = write_tables(
+        tmp_path / "static",
+        submission_files=[{"file_path": path, "header_text": header} for path, header in headers.items()],
+        holdout_labels=[dict(zip(("entity_id", "task", "label", "amount"), row)) for row in outcomes],
+    )
+    landing_folder(static, tmp_path / "in", "submission_lines")
+
+    def composites_after(number, *lines_by_file):
+        rows = [(number, path, line) for path, lines in zip(headers, lines_by_file) for line in lines]
+        arrived = table_of(spark, rows, SCHEMAS["submission_lines"]).toArrow()
+        pq.write_table(arrived, tmp_path / "in" / "submission_lines.parquet" / f"{number}.parquet")
+        board = keyed(standings.stream_leaderboard(spark, str(tmp_path / "in"), str(tmp_path / "state")), "team")
+        return board["a"]["composite"], board["b"]["composite"]
+
+    assert composites_after(0, ["p,0.8", "p,0.8"], ["x,12,1", "y,26,0"]) == (None, 0.9)
+    assert composites_after(1, ["q,0.5", "p,0.1", "p,0.1"], []) == (0.5, 0.9)
+    assert composites_after(2, ["q,oops"], ["x,10,1", "y,30,0"]) == (None, 0.95)
+    assert MaintainedTable(spark, str(tmp_path / "state" / "covered_ids")).read().count() == 4
+
+
+def test_appended_batches_are_merged_and_a_reader_opens_only_its_shards(spark, tmp_path):
+    table = MaintainedTable(spark, str(tmp_path), StructType.fromDDL("v int"), max_parts=2, shard=F.col("v") % 2)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5]:
+        table.append(table_of(spark, [(batch_id,)], table.schema), batch_id)
+    assert sorted(table.read().collect()) == [(value,) for value in range(6)]
+    assert sorted(folder.name[11:] for folder in tmp_path.iterdir()) == ["3-0", "4-changes", "5-4"]
+    for path in tmp_path.glob("*/shard=0/part-*"):
+        path.write_text("damaged on purpose, to show that it is not opened")
+    assert sorted(table.read(shards=[1]).collect()) == [(1,), (3,), (5,)]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return MaintainedTable(spark, str(tmp_path / "table"), StructType.fromDDL("key int, v int"), "key", max_parts=2)
@@ -124,3 +188,4 @@ def test_readers_skip_an_unfinished_batch_and_a_new_run_removes_nothing_old(spar
         restarted.replace(table_of(spark, [(2, batch_id)], table.schema), batch_id)
     assert restarted.read().collect() == [(2, 3)]
     assert len(list(Path(table.path).iterdir())) == 4
+    assert [Path(folder).name[11:] for folder in restarted.superseded_folders()] == ["0-whole", "1-whole"]
