@@ -4,27 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.columns import quoted
-from leadlight.session import shuffle_partitions
 from leadlight.sources.scratch import store
-from leadlight.sources.sizes import estimated_bytes, fits_broadcast, input_bytes
+from leadlight.sources.sizes import estimated_bytes, fits_broadcast, input_bytes, input_rows
 
 # Session settings, each with its default.
 
 # A key with at least this many rows is spread over several tasks.
 HOT_KEY_ROWS = ("spark.leadlight.join.hotKeyRows", "100000")
-# Rows that come from fewer stored bytes than this cannot overload a task and are joined as they are.
+# An input under both of these sizes cannot overload a task, and is joined as it is.
 SMALL_INPUT_BYTES = ("spark.leadlight.join.smallInputBytes", str(16 << 20))
+SMALL_INPUT_ROWS = ("spark.leadlight.join.smallInputRows", "1000000")
 # A table with few keys is broadcast up to this size, whatever the session's own threshold.
 MAX_SUMMARY_BYTES = ("spark.leadlight.join.maxSummaryBytes", str(1 << 20))
 
-# A key outside the 1,000 most frequent holds under a thousandth of the rows; it is joined unsalted.
-_MAX_HOT_KEYS = 1_000
+_MAX_BROADCAST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALT = "_salt"
 
 
 def join_lookup(
@@ -37,26 +35,27 @@ def join_lookup(
     """Join rows to a table that has at most one row per key. Null keys match nothing.
 
     A lookup table under the session's broadcast threshold is broadcast by Spark. Beyond it, a
-    sample of ``facts`` finds the hot keys. Their rows are salted by the partition they come from,
-    which also parts identical rows, and their lookup rows are repeated for every salt. The sample
+    sample of ``facts`` finds the hot keys. Their few lookup rows are broadcast, so their rows stay
+    where they are, and the rest is joined on the partitioning that the lookup already has. The sample
     decides only where rows are joined, never whether they are. If ``facts`` is costly to compute,
     pass a ``sample`` function that takes a given fraction before the costly step.
 
-    Adaptive execution alone is not enough, as it does not split a join with an aggregated side.
+    Adaptive execution does not split a join with an aggregated side. If there are more hot keys than
+    are broadcast, both sides are stored, so that it can split the others.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"not a lookup join: {how}")
     keys = [on] if isinstance(on, str) else list(on)
     at_risk = not (_is_small(facts) or fits_broadcast(lookup))
-    is_hot = _hot_key_test(facts.sparkSession, sample or facts.sample, keys) if at_risk else None
-    if is_hot is None:
+    hottest = _hot_keys(facts.sparkSession, sample or facts.sample, keys) if at_risk else []
+    if not hottest:
         return facts.join(lookup, keys, how)
 
-    salts = 4 * shuffle_partitions(facts.sparkSession)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = facts.withColumn(_SALT, own_salt).join(lookup.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-    return joined.drop(_SALT)
+    if len(hottest) == _MAX_BROADCAST_HOT_KEYS:
+        facts, lookup = store(facts), store(lookup)
+    is_hot = F.expr(f"{_digest(keys)} IN ({', '.join(f'{digest}L' for digest in hottest)})")
+    hot_rows = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return facts.where(~is_hot).join(lookup, keys, how).unionByName(hot_rows)
 
 
 def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -85,27 +84,27 @@ def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     This only saves work ahead of a join to ``wanted``. With too many keys the table comes back whole.
     """
     keys = wanted.select(key)
-    if fits_broadcast(keys) or estimated_bytes(keys) <= max_summary_bytes(table.sparkSession):
-        return table.join(F.broadcast(keys), key, "semi")
+    most = int(table.sparkSession.conf.get(*SMALL_INPUT_ROWS))
+    few_bytes = fits_broadcast(keys) or estimated_bytes(keys) <= max_summary_bytes(table.sparkSession)
+    if few_bytes and (input_rows(keys) < most or keys.distinct().count() < most):
+        return table.join(F.broadcast(keys.distinct()), key, "semi")
     return table
 
 
 def _is_small(df: DataFrame) -> bool:
-    return input_bytes(df) < int(df.sparkSession.conf.get(*SMALL_INPUT_BYTES))
+    most_bytes, most_rows = (int(df.sparkSession.conf.get(*limit)) for limit in (SMALL_INPUT_BYTES, SMALL_INPUT_ROWS))
+    return input_bytes(df) < most_bytes and input_rows(df) < most_rows
 
 
-def _hot_key_test(spark: SparkSession, sample: Callable[[float], DataFrame], keys: list[str]) -> Column | None:
-    """A predicate for the keys that a sample shows to be hot, or None if there are none."""
+def _digest(keys: list[str]) -> str:
+    """A hash of the keys as text, so that both sides agree even if one key is an int and the other a long."""
+    return f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
+
+
+def _hot_keys(spark: SparkSession, sample: Callable[[float], DataFrame], keys: list[str]) -> list[int]:
+    """The digests of the keys that a sample shows to be hot, hottest first."""
     hot_rows = int(spark.conf.get(*HOT_KEY_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    # As text, so that both sides agree even if one key is an int and the other a long.
-    digest = f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"
-    hottest = (
-        sample(fraction)
-        .groupBy(F.expr(digest).alias("digest"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hottest)})") if hottest else None
+    counts = sample(fraction).groupBy(F.expr(_digest(keys)).alias("digest")).count()
+    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    return [row.digest for row in hot.take(_MAX_BROADCAST_HOT_KEYS)]

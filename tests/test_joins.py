@@ -1,20 +1,53 @@
 """Lookup joins give the rows of a plain join and spread a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from leadlight.operators.joins import HOT_KEY_ROWS, MAX_SUMMARY_BYTES, join_lookup, join_summary, narrow
+from leadlight.operators.joins import (
+    HOT_KEY_ROWS,
+    MAX_SUMMARY_BYTES,
+    SMALL_INPUT_ROWS,
+    join_lookup,
+    join_summary,
+    narrow,
+)
+from leadlight.sources.sizes import input_bytes, input_rows
 from tests.support import assert_same_table, frame, settings, table_of
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(spark, large_data_plans, how):
+def test_a_join_with_hot_keys_equals_a_plain_one(spark, large_data_plans, how):
     keys = [1] * 50 + [None] * 20 + [99] * 20 + list(range(2, 12))
     facts = table_of(spark, [(key, "fact") for key in keys], "key int, note string", partitions=5)
     lookup = table_of(spark, [(key, f"name {key}") for key in [None, *range(8)]], "key long, name string")
-    salted = join_lookup(facts, lookup, "key", how)
-    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
-    assert_same_table(salted.toArrow(), facts.join(lookup, "key", how).toArrow())
+    split = join_lookup(facts, lookup, "key", how)
+    assert "BroadcastHashJoin" in plan_of(split) and "SortMergeJoin" in plan_of(split)
+    assert_same_table(split.toArrow(), facts.join(lookup, "key", how).toArrow())
+
+
+def test_more_hot_keys_than_are_broadcast_lose_no_row(spark, large_data_plans):
+    facts, lookup = spark.range(9000).selectExpr("id % 3000 AS id"), spark.range(2500).groupBy("id").count()
+    joined = join_lookup(facts, lookup, "id")
+    assert "Aggregate" not in plan_of(joined)
+    assert_same_table(joined.toArrow(), facts.join(lookup, "id", "left").toArrow())
+
+
+def test_millions_of_one_key_in_a_tiny_file_are_handled_at_default_settings(spark, tmp_path):
+    spark.range(4_000_000, numPartitions=8).selectExpr("'C7' AS key").write.parquet(str(tmp_path / "one key"))
+    facts = spark.read.parquet(str(tmp_path / "one key"))
+    assert input_bytes(facts) < 100_000 and input_rows(facts) == 4_000_000
+    customers = spark.range(2_000_000).selectExpr("concat('C', id) AS key")
+
+    assert re.search(r"BroadcastExchange[^\n]*\n[^\n]*HashAggregate", plan_of(narrow(customers, facts, "key")))
+    joined = join_lookup(facts, customers.withColumn("known", F.lit(True)), "key")
+    per_task = frame(joined.groupBy(F.spark_partition_id()).agg(F.count("known").alias("rows"))).rows
+    assert per_task.sum() == 4_000_000 and per_task.max() <= 2_000_000
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, large_data_plans):
@@ -32,7 +65,7 @@ def test_a_summary_is_broadcast_only_if_its_real_size_allows(spark, large_data_p
     facts = spark.range(20_000).select(F.xxhash64(F.col("id") % groups).alias("key"))
     with settings(spark, {MAX_SUMMARY_BYTES[0]: "20000"}):
         joined = join_summary(facts, facts.groupBy("key").count(), "key")
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert joined.dropna().count() == 20_000
 
 
@@ -46,3 +79,5 @@ def test_narrowing_filters_only_when_the_keys_can_be_broadcast(spark):
     assert narrow(table, wanted, "id").count() == 3
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1", MAX_SUMMARY_BYTES[0]: "1"}):
         assert narrow(table, wanted, "id") is table
+    with settings(spark, {SMALL_INPUT_ROWS[0]: "3"}):
+        assert narrow(table, wanted, "id") is table
