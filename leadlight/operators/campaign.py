@@ -7,7 +7,7 @@ prospects. The reports on the top of the ranking cut it first and look customers
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.columns import stack_rows
 from leadlight.functions.text import normalize
-from leadlight.operators.cleaning import union_all
 from leadlight.operators.features import (
     CUSTOMER,
     DEFAULT_AS_OF,
@@ -33,6 +32,7 @@ from leadlight.sources.scratch import pin
 SCORE = "adoption_probability"
 RANK = "campaign_rank"
 COHORT_SIZES = (100, 500)
+EVERYONE_COHORT = "All Eval"
 # Means that agree to this many places tie, so that the order of summing cannot decide a rank.
 _TIE_PLACES = 12
 
@@ -72,13 +72,8 @@ def select_prospects(scores: DataFrame, eval_ids: DataFrame) -> DataFrame:
 
 
 def rank_prospects(prospects: DataFrame) -> DataFrame:
-    """All prospects with their rank, from 1, without gaps or shared ranks."""
-    return with_position(prospects, best_first(), RANK).select(RANK, *prospects.columns)
-
-
-def in_rank_order(prospects: DataFrame) -> DataFrame:
-    """The two columns of a submission file, best prospect first."""
-    return prospects.orderBy(RANK).select(CUSTOMER, SCORE)
+    """All prospects in the order of their rank, which runs from 1 without gaps and is never shared."""
+    return with_position(prospects, best_first(), RANK, in_order=True).select(RANK, *prospects.columns)
 
 
 def best_prospects(prospects: DataFrame, count: int) -> DataFrame:
@@ -107,43 +102,47 @@ def target_list(prospects: DataFrame, customers: DataFrame, targeting: Targeting
     return pin(admitted.select(RANK, *prospects.columns).orderBy(RANK).limit(targeting.size))
 
 
-def state_summary(targets: DataFrame, customers: DataFrame, states: int) -> DataFrame:
-    """The states with the highest mean score on a targeting list. A null state is a group too."""
-    summary = (
-        with_profiles(targets, customers)
-        .groupBy("state")
-        .agg(
-            F.count("*").alias("customers"),
-            F.avg(SCORE).alias("avg_probability"),
-            F.avg("annual_income").alias("avg_income"),
-            F.avg("credit_score").alias("avg_credit_score"),
-        )
+def best_state_first() -> list[Column]:
+    """The order of a summary by state: highest mean score first, ties by state, the null state last."""
+    return [F.round("avg_probability", _TIE_PLACES).desc(), F.asc_nulls_last("state")]
+
+
+def state_summary(targets: DataFrame, states: int) -> DataFrame:
+    """The states with the highest mean score on a targeting list with profiles. A null state is a group too."""
+    summary = targets.groupBy("state").agg(
+        F.count("*").alias("customers"),
+        F.avg(SCORE).alias("avg_probability"),
+        F.avg("annual_income").alias("avg_income"),
+        F.avg("credit_score").alias("avg_credit_score"),
     )
-    return summary.orderBy(F.round("avg_probability", _TIE_PLACES).desc(), F.asc_nulls_last("state")).limit(states)
+    return summary.orderBy(*best_state_first()).limit(states)
+
+
+def cohort_means(profiled: DataFrame, cohorts: Mapping[str, Column]) -> DataFrame:
+    """Mean score, mean income and high-value share of each named cohort, given the test for its members."""
+    means = {"avg_probability": SCORE, "avg_income": "annual_income", "high_value_share": "high_value"}
+    rows = [
+        {"segment": segment} | {name: F.avg(F.when(member, F.col(source))) for name, source in means.items()}
+        for segment, member in cohorts.items()
+    ]
+    return profiled.select(stack_rows(rows))
 
 
 def cohort_comparison(prospects: DataFrame, customers: DataFrame, sizes: Sequence[int] = COHORT_SIZES) -> DataFrame:
-    """Mean score, mean income and high-value share of the top cohorts and of all prospects."""
-
-    def figures(segment: str, member: Column) -> dict[str, Column | str]:
-        means = {"avg_probability": SCORE, "avg_income": "annual_income", "high_value_share": "high_value"}
-        return {"segment": segment} | {name: F.avg(F.when(member, F.col(source))) for name, source in means.items()}
-
-    best = best_prospects(prospects, max(sizes))
-    cohorts = [figures(f"Top {size}", F.col(RANK) <= size) for size in sizes]
-    return union_all(
-        [
-            with_profiles(best, customers).select(stack_rows(cohorts)),
-            with_profiles(prospects, customers).select(stack_rows([figures("All Eval", F.lit(True))])),
-        ]
-    )
+    """The ``cohort_means`` of the top cohorts and of all prospects."""
+    best = with_profiles(best_prospects(prospects, max(sizes)), customers)
+    top_cohorts = cohort_means(best, {f"Top {size}": F.col(RANK) <= size for size in sizes})
+    return top_cohorts.union(cohort_means(with_profiles(prospects, customers), {EVERYONE_COHORT: F.lit(True)}))
 
 
-def headline_figures(prospects: DataFrame, customers: DataFrame, targeting: Targeting) -> DataFrame:
-    """One row with the size of the ranking and of the targeting list, typical scores and the high-value share."""
-    best = top_rows(prospects, best_first(), max(COHORT_SIZES), RANK)
+def headline_figures(prospects: DataFrame, profiled: DataFrame, targeting: Targeting) -> DataFrame:
+    """One row with the size of the ranking and of the targeting list, typical scores and the high-value share.
+
+    ``profiled`` holds the same prospects with their profiles, and is read only once.
+    """
+    best = top_rows(prospects.select(CUSTOMER, SCORE), best_first(), max(COHORT_SIZES), RANK)
     top_means = [F.avg(F.when(F.col(RANK) <= size, F.col(SCORE))).alias(f"top_{size}_avg") for size in COHORT_SIZES]
-    overall = with_profiles(prospects, customers).agg(
+    overall = profiled.agg(
         F.count("*").alias("ranked_count"),
         F.least(F.count_if(targeting.admits()), F.lit(targeting.size)).alias("filtered_count"),
         F.avg(SCORE).alias("avg_probability"),
@@ -163,14 +162,14 @@ def product_mix(shortlist: DataFrame, products: DataFrame, customers: DataFrame)
     """The share of a short list that holds each product, among its known customers with accounts."""
     products, customers = (narrow(table, shortlist, CUSTOMER) for table in (products, customers))
     holders = known_only(account_totals(products), customers)
-    shares = shortlist.join(holders, CUSTOMER).select(
-        stack_rows(
-            [
-                {"product_flag": f"has_{name}", "share": F.avg((F.col(f"cnt_{name}") > 0).cast("int"))}
-                for name in PRODUCT_TYPES
-            ]
-        )
-    )
+    flags = {f"has_{name}": (F.col(f"cnt_{name}") > 0).cast("int") for name in PRODUCT_TYPES}
+    return ownership_shares(shortlist.join(holders, CUSTOMER).withColumns(flags))
+
+
+def ownership_shares(flagged: DataFrame) -> DataFrame:
+    """The mean of each product's ownership flag, most common first. Null flags are skipped."""
+    means = [{"product_flag": f"has_{name}", "share": F.avg(f"has_{name}")} for name in PRODUCT_TYPES]
+    shares = flagged.select(stack_rows(means))
     ranked = top_rows(shares, [F.desc("share"), "product_flag"], len(PRODUCT_TYPES), "mix_rank")
     return ranked.select("mix_rank", "product_flag", "share")
 

@@ -164,10 +164,13 @@ def customer_features(bank: Bank, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
     A customer without accounts or activity has nulls in all the columns from that table.
     """
+    return _with_accounts_and_activity(customer_profiles(bank.customers, as_of), bank, as_of)
+
+
+def _with_accounts_and_activity(profiles: DataFrame, bank: Bank, as_of: dt.date, *carried: str) -> DataFrame:
     digital = digital_features(bank.digital)
     joined = (
-        customer_profiles(bank.customers, as_of)
-        .join(account_totals(bank.products), CUSTOMER, "left")
+        profiles.join(account_totals(bank.products), CUSTOMER, "left")
         .join(_other_type_counts(bank.products), CUSTOMER, "left")
         .join(digital, CUSTOMER, "left")
     )
@@ -185,6 +188,7 @@ def customer_features(bank: Bank, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         floored_ratio("annual_income", "num_products", 1).alias("income_per_product"),
         floored_ratio("num_products", "tenure_years", MIN_TENURE_YEARS).alias("products_per_tenure"),
         "high_value",
+        *carried,
     )
 
 
@@ -203,9 +207,22 @@ def with_unheld_types_as_zero(df: DataFrame, products: DataFrame, customers: Dat
 def customer_master(
     bank: Bank, labels: DataFrame, as_of: dt.date = DEFAULT_AS_OF, wanted: DataFrame | None = None
 ) -> DataFrame:
-    """The full 42-column feature row of every customer, or at least of the ``wanted`` ones."""
-    own = customer_features(bank if wanted is None else bank.narrowed_to(wanted), as_of)
-    return with_state_adopt_rate(with_unheld_types_as_zero(own, bank.products, bank.customers), bank.customers, labels)
+    """The full 42-column feature row of every customer, or only of the ``wanted`` ones.
+
+    The customer file is read and deduplicated once. The labels and the wanted ids are joined on that
+    partitioning, and the states' rates are added while the rows are still narrow.
+    """
+    profiles = customer_profiles(bank.customers, as_of).join(labels, CUSTOMER, "left")
+    if wanted is None:
+        chosen = profiles = store(profiles)
+    else:
+        marks = wanted.select(CUSTOMER).distinct().withColumn("wanted", F.lit(True))
+        profiles = store(profiles.join(marks, CUSTOMER, "left"))
+        chosen = profiles.where("wanted")
+    rated = target_encode(chosen, profiles.where(F.isnotnull(ADOPTED)), "state", ADOPTED, "state_adopt_rate")
+    own_rows = bank if wanted is None else bank.narrowed_to(wanted)
+    master = _with_accounts_and_activity(rated, own_rows, as_of, "state_adopt_rate")
+    return with_unheld_types_as_zero(master, bank.products, profiles)
 
 
 def with_channel(per_customer: DataFrame, digital: DataFrame, counters: Sequence[str] = ()) -> DataFrame:

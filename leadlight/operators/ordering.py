@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leadlight.functions.columns import ColumnOrName, as_column, constant
 from leadlight.functions.draws import Draws
 from leadlight.session import shuffle_partitions
-from leadlight.sources.scratch import store
+from leadlight.sources.scratch import pin, store
 
 _RANGE, _INDEX, _SOURCE, _EVERYTHING = "_range", "_index", "_source", "_everything"
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
@@ -28,13 +28,14 @@ _SKETCH_ACCURACY = 2_000
 _RANDOM_RANGES_PER_PARTITION, _MAX_RANDOM_RANGES = 64, 1 << 18
 
 
-def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str, *, in_order: bool = False) -> DataFrame:
     """Add each row's position in the whole table, from 1, without gaps or shared positions.
 
     Rows that tie in ``order`` take consecutive positions. The result is stored, so it is cheap to
-    read more than once.
+    read more than once. With ``in_order`` it is a checkpoint, whose partitions and rows stay sorted,
+    so that it can be written in order without another sort.
     """
-    ranges = _sorted_ranges(df, order)
+    ranges = (pin if in_order else store)(_sorted_ranges(df, order))
     position = F.col(_INDEX) + 1
     if _is_divided(ranges):
         sizes = dict(ranges.groupBy(_RANGE).count().collect())
@@ -72,7 +73,7 @@ def running_totals(
     many ranges.
     """
     groups = list(by) or [_EVERYTHING]
-    ranges = _sorted_ranges(df.withColumn(_EVERYTHING, F.lit(True)), [*by, *order])
+    ranges = store(_sorted_ranges(df.withColumn(_EVERYTHING, F.lit(True)), [*by, *order]))
     along = Window.partitionBy(_RANGE, *groups).orderBy(_INDEX)
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -142,11 +143,11 @@ def exact_percentile(df: DataFrame, value: ColumnOrName, percent: float) -> floa
 
 
 def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Store the table in sorted ranges, with each row's range and its index within that range.
+    """The table in sorted ranges, with each row's range and its index within that range.
 
     The partition that a row came from is the last sort key, so even a flood of equal rows is split.
     """
-    return store(
+    return (
         df.withColumn(_SOURCE, F.spark_partition_id())
         .repartitionByRange(*order, _SOURCE)
         .drop(_SOURCE)
@@ -156,7 +157,7 @@ def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def _is_divided(ranges: DataFrame) -> bool:
-    return len(ranges.inputFiles()) > 1
+    return (len(ranges.inputFiles()) or ranges._jdf.queryExecution().toRdd().getNumPartitions()) > 1
 
 
 def _neighbouring_ranges(ranges: DataFrame, weights: Sequence[str]) -> DataFrame:

@@ -10,41 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlight.operators import campaign, features
 from leadlight.operators.campaign import RANK, SCORE, Targeting
-from leadlight.operators.cleaning import select_existing
+from leadlight.operators.cleaning import select_existing, union_all
 from leadlight.operators.encoding import distinct_values
-from leadlight.operators.features import BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, PRODUCT_TYPES, Bank
+from leadlight.operators.features import BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, Bank
 from leadlight.operators.joins import join_lookup, narrow
-from leadlight.session import together
-from leadlight.sources.scratch import folder_or_scratch, pin, store
-from leadlight.sources.sinks import require_apart, write_csv
-from leadlight.sources.tables import read_table, read_tables
-
-# The columns of the preview and of the targeting list, as sales staff see them.
-PREVIEW_COLUMNS = (
-    RANK,
-    CUSTOMER,
-    SCORE,
-    *features.CUSTOMER_NUMBERS,
-    "num_products",
-    "product_diversity",
-    "total_digital_activity",
-    "high_value",
-    "state",
-)
-TARGET_LIST_COLUMNS = (
-    RANK,
-    CUSTOMER,
-    SCORE,
-    "state",
-    "annual_income",
-    "credit_score",
-    "num_products",
-    "product_diversity",
-    "avg_monthly_logins",
-    "total_digital_activity",
-    "high_value",
-    *(f"has_{name}" for name in PRODUCT_TYPES),
+from leadlight.operators.ranking_views import (
+    PREVIEW_COLUMNS,
+    PREVIEW_ROWS,
+    SUMMARY_STATES,
+    TARGET_LIST_COLUMNS,
+    View,
+    campaign_views,
 )
+from leadlight.session import together
+from leadlight.sources import files
+from leadlight.sources.scratch import folder_or_scratch, pin, store, temporary_tables
+from leadlight.sources.sinks import require_apart, write_csv, write_parquet
+from leadlight.sources.tables import read_table, read_tables, require_tables
+
+RANKING_TABLE = "ranked_customers"
 EVERYONE = Targeting()
 REGIONAL_HIGH_VALUE = Targeting(states=("qa", "xa", "za"), high_value_only=True)
 
@@ -76,7 +60,7 @@ def submission_export(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 
 def top_customers(
-    spark: SparkSession, input_dir: str, count: int = 100, columns: Sequence[str] = PREVIEW_COLUMNS
+    spark: SparkSession, input_dir: str, count: int = PREVIEW_ROWS, columns: Sequence[str] = PREVIEW_COLUMNS
 ) -> DataFrame:
     """The best prospects with their main figures. Listed columns that do not exist are skipped."""
     best = campaign.best_prospects(_prospects(spark, input_dir), count)
@@ -107,17 +91,17 @@ def campaign_states(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def campaign_kpis(spark: SparkSession, input_dir: str, targeting: Targeting = EVERYONE) -> DataFrame:
     """The campaign's seven headline figures, in one row."""
-    customers = read_table(spark, input_dir, "bank_customers")
-    return campaign.headline_figures(store(_prospects(spark, input_dir)), customers, targeting)
+    prospects, customers = store(_prospects(spark, input_dir)), read_table(spark, input_dir, "bank_customers")
+    return campaign.headline_figures(prospects, campaign.with_profiles(prospects, customers), targeting)
 
 
 def segment_summary(
-    spark: SparkSession, input_dir: str, targeting: Targeting = EVERYONE, states: int = 15
+    spark: SparkSession, input_dir: str, targeting: Targeting = EVERYONE, states: int = SUMMARY_STATES
 ) -> DataFrame:
     """The states that lead the targeting list by mean score."""
     customers = read_table(spark, input_dir, "bank_customers")
     targets = campaign.target_list(_prospects(spark, input_dir), customers, targeting)
-    return campaign.state_summary(targets, customers, states)
+    return campaign.state_summary(campaign.with_profiles(targets, customers), states)
 
 
 def cohort_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -126,7 +110,7 @@ def cohort_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
     return campaign.cohort_comparison(store(_prospects(spark, input_dir)), customers)
 
 
-def product_mix(spark: SparkSession, input_dir: str, count: int = 100) -> DataFrame:
+def product_mix(spark: SparkSession, input_dir: str, count: int = PREVIEW_ROWS) -> DataFrame:
     """Which products the best prospects already hold, most common first."""
     best = campaign.best_prospects(_prospects(spark, input_dir), count)
     mix = campaign.product_mix(best, *read_tables(spark, input_dir, "bank_products", "bank_customers"))
@@ -140,33 +124,50 @@ def approx_score_cutoffs(
     return campaign.score_cutoffs(_prospects(spark, input_dir), percentiles)
 
 
+def write_ranking(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Write ``ranked_customers`` as Parquet beside its ``submission.csv``, and return the written table."""
+    return write_parquet(ranked_customers(spark, input_dir, output_dir, as_of), output_dir, RANKING_TABLE)
+
+
 def campaign_report(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, targeting: Targeting = EVERYONE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    targeting: Targeting = EVERYONE,
+    as_of: dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Write the targeting list and every summary of the ranking as CSV, and return the headline figures."""
+    """Rank the customers once, write that ranking, and report on it; see ``report_on_ranking``."""
     output_dir = folder_or_scratch(spark, output_dir)
-    parts = {
-        "campaign_kpis": partial(campaign_kpis, targeting=targeting),
-        "targeting_list": partial(targeting_list, targeting=targeting),
-        "segment_summary": partial(segment_summary, targeting=targeting),
-        "top_customers": top_customers,
-        "cohort_comparison": cohort_comparison,
-        "product_mix": product_mix,
-        "campaign_states": campaign_states,
-    }
-
-    def publish(name: str) -> DataFrame:
-        table = pin(parts[name](spark, input_dir))
+    with temporary_tables(spark):
+        write_ranking(spark, input_dir, output_dir, as_of)
+    return report_on_ranking(spark, output_dir, output_dir, targeting)
+
+
+def report_on_ranking(
+    spark: SparkSession, ranking_dir: str, output_dir: str | None = None, targeting: Targeting = EVERYONE
+) -> DataFrame:
+    """Write the seven views of a written ranking as CSV, without reading any raw table.
+
+    The result has every number of every view as a row: ``section``, ``row_position``, ``item`` (the
+    customer, state, cohort or product of that row), ``column_name`` and ``figure``.
+    """
+    ranking = spark.read.parquet(*map(files.literal_path, require_tables(spark, ranking_dir, RANKING_TABLE)))
+    output_dir = folder_or_scratch(spark, output_dir)
+
+    def publish(name: str, view: View) -> DataFrame:
+        table = pin(view.build())
         write_csv(table, output_dir, name)
-        return table
+        return view.as_figures(name, table)
 
-    return together(spark, *[partial(publish, name) for name in parts])[0]
+    with temporary_tables(spark):
+        views = campaign_views(ranking, targeting)
+        return union_all(together(spark, *[partial(publish, name, view) for name, view in views.items()]))
 
 
 def rank_and_export(prospects: DataFrame, output_dir: str | None) -> DataFrame:
     """Rank prospects, write ``submission.csv`` in rank order, and return the ranking."""
     ranked = campaign.rank_prospects(prospects)
-    write_csv(campaign.in_rank_order(ranked), folder_or_scratch(prospects.sparkSession, output_dir), "submission")
+    write_csv(ranked.select(CUSTOMER, SCORE), folder_or_scratch(prospects.sparkSession, output_dir), "submission")
     return ranked
 
 

@@ -1,11 +1,12 @@
 """The campaign jobs' files and parameters."""
 
 import numpy as np
+import pytest
 
 from leadlight.operators.campaign import Targeting
 from leadlight.plans import campaign, campaign_sql
 from leadlight.sources.schemas import SCHEMAS, SHORT_NAMES
-from tests.support import assert_same_table, frame, read_csv_folder, run_sql, stored
+from tests.support import assert_same_table, frame, read_csv_folder, records, run_sql, stored
 
 
 def test_the_export_is_in_rank_order_across_files(spark, small_dir, tmp_path, large_data_plans):
@@ -36,14 +37,46 @@ def test_the_preview_takes_any_columns_and_skips_unknown_ones(spark, awkward_dir
 
 def test_the_report_applies_one_targeting_throughout(spark, small_dir, tmp_path):
     targeting = Targeting(min_score=0.3, states=[" QA", "xa"], size=40)
-    figures = campaign.campaign_report(spark, small_dir, str(tmp_path), targeting).first()
+    figures = campaign.campaign_report(spark, small_dir, str(tmp_path), targeting)
     ranked = run_sql(small_dir, campaign_sql.RANKED_CUSTOMERS).to_pandas()
     ranks = sorted(ranked.campaign_rank[(ranked.adoption_probability >= 0.3) & ranked.state.isin(["qa", "xa"])])[:40]
-    assert [int(row["campaign_rank"]) for row in read_csv_folder(tmp_path / "targeting_list.csv")] == ranks
-    assert figures.filtered_count == 40
+    assert [int(row["campaign_rank"]) for row in read_csv_folder(tmp_path / "campaign_filter.csv")] == ranks
+    assert figures.where("column_name = 'filtered_count'").first().figure == 40
     assert sum(int(row["customers"]) for row in read_csv_folder(tmp_path / "segment_summary.csv")) == 40
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_the_report_holds_every_number_of_the_seven_separate_jobs(request, spark, tables):
+    views = {
+        "campaign_kpis": (campaign_sql.CAMPAIGN_KPIS, "1", None),
+        "top_customers": (campaign_sql.TOP_CUSTOMERS, "campaign_rank", "customer_id"),
+        "campaign_filter": (campaign_sql.TARGETING_LIST, "campaign_rank", "customer_id"),
+        "campaign_states": (campaign_sql.CAMPAIGN_STATES, "sort_position", "state"),
+        "segment_summary": (campaign_sql.SEGMENT_SUMMARY, "round(avg_probability, 12) DESC, state", "state"),
+        "cohort_comparison": (campaign_sql.COHORT_COMPARISON, "segment = 'All Eval', segment", "segment"),
+        "product_mix": (campaign_sql.PRODUCT_MIX, "mix_rank", "product_flag"),
+    }
+    folder = request.getfixturevalue(tables)
+    expected = {
+        (section, position, row.get(item), name): value
+        for section, (sql, order, item) in views.items()
+        for position, row in enumerate(run_sql(folder, f"FROM ({sql}) ORDER BY {order}").to_pylist(), 1)
+        for name, value in row.items()
+        if name not in (item, "state")
+    }
+    found = [tuple(row.values()) for row in records(campaign.campaign_report(spark, folder))]
+    assert len(found) == len(expected)
+    assert {row[:-1]: row[-1] for row in found} == pytest.approx(expected)
+
+
+def test_the_written_ranking_alone_gives_a_report_under_other_settings(spark, tiny_dir, tmp_path):
+    campaign.write_ranking(spark, tiny_dir, str(tmp_path / "ranking"))
+    wealthy = Targeting(min_score=0.1, high_value_only=True, size=3)
+    campaign.report_on_ranking(spark, str(tmp_path / "ranking"), str(tmp_path), wealthy)
+    assert [row["high_value"] for row in read_csv_folder(tmp_path / "campaign_filter.csv")] == ["1"] * 3
+    assert len(read_csv_folder(tmp_path / "top_customers.csv")) == 100
+
+
 def test_score_cutoffs_lie_within_a_thousandth_of_their_rank(spark, medium_dir):
     scores = np.sort(run_sql(medium_dir, campaign_sql.RANKED_SCORES).to_pandas().adoption_probability.dropna())
     cutoffs = frame(campaign.approx_score_cutoffs(spark, medium_dir))
