@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,7 @@ from leadlight.functions.columns import ColumnOrName, as_column, quoted
 
 DAYS_PER_YEAR = 365.25
 _SECONDS_PER_DAY = 86_400
+_SAFE_EXPONENT = 900
 
 
 def years_since(day: ColumnOrName, as_of: dt.date) -> Column:
@@ -47,7 +49,9 @@ def equal_width_bin(value: ColumnOrName, lowest: float | None, highest: float |
     value = as_column(value)
     if lowest == highest:
         return F.when(value.isNotNull(), (bins + 1) // 2)
-    number = F.ceil((value.cast("double") - lowest) * bins / (highest - lowest))
+    # Shrinking by a power of two keeps huge ranges from overflowing, and leaves every edge where it is.
+    scale = 2.0 ** -max(math.frexp(max(abs(lowest), abs(highest)))[1] - _SAFE_EXPONENT, 0)
+    number = F.ceil((value.cast("double") * scale - lowest * scale) * bins / (highest * scale - lowest * scale))
     return F.when(value.isNotNull(), clamp(number, 1, bins).cast("int"))
 
 

@@ -18,6 +18,7 @@ from leadlight.functions.draws import Draws
 from leadlight.functions.identities import bank_id
 from leadlight.functions.text import title_case
 from leadlight.operators.cleaning import union_all
+from leadlight.operators.moments import Moments, exact_moments
 from leadlight.operators.ordering import with_random_position
 from leadlight.operators.sampling import exact_share, shuffle_rows
 from leadlight.sources.scratch import store
@@ -97,17 +98,7 @@ def inject_outliers(df: DataFrame, draws: Draws, columns: Sequence[str], rate: f
 
     A column with fewer than two values has no deviation and stays as it is.
     """
-    if not columns:
-        return df
-    moments = df.agg(*[F.struct(F.avg(as_column(name)), F.stddev_samp(as_column(name))) for name in columns]).first()
-    replaced = {}
-    for name, (mean, deviation) in zip(columns, moments):
-        if deviation is not None:
-            # The last digits of a sum depend on the order of its rows, so they are rounded away.
-            high, low = (float(f"{mean + sign * OUTLIER_DEVIATIONS * deviation:.10g}") for sign in (1, -1))
-            outlier = F.when(draws.about("outlier sign", name).chance(0.5), high).otherwise(low)
-            replaced[name] = F.when(draws.about("outlier", name).chance(rate), outlier).otherwise(as_column(name))
-    return df.withColumns(replaced)
+    return _with_outliers(df, draws, exact_moments(df, columns), rate)
 
 
 def inject_duplicates(df: DataFrame, draws: Draws, rate: float = DUPLICATE_RATE) -> DataFrame:
@@ -117,30 +108,20 @@ def inject_duplicates(df: DataFrame, draws: Draws, rate: float = DUPLICATE_RATE)
     or shuffled. Drawing from anonymous slots settles how many rows are hit once, twice and so on.
     Those counts are then dealt out to a random subset of the rows, and only that is numbered.
     """
-    size = df.count()
-    originals = df.withColumn(COPY_NO, F.lit(0))
-    extra = math.floor(size * exact_share(rate))
-    if extra == 0:
-        return originals
-
-    slot = draws.about("duplicated slot").keyed_by("id").integer(1, size)
-    hits = df.sparkSession.range(extra).groupBy(slot.alias("_slot")).agg(F.count("*").cast("int").alias("_hits"))
-    hit_counts = with_random_position(hits, draws.keyed_by("_slot"), _NUMBER)
-    subset = _random_subset(df, draws.about("duplicated row"), extra, size)
-    dealt = with_random_position(subset, draws.about("dealing order"), _NUMBER).join(hit_counts, _NUMBER)
-    copies = dealt.withColumn(COPY_NO, F.explode(F.sequence(F.lit(1), "_hits")))
-    return originals.unionByName(copies.drop(*hit_counts.columns))
+    return _with_duplicates(df, draws, df.count(), rate)
 
 
 def inject_messiness(df: DataFrame, draws: Draws, mess: Mess) -> DataFrame:
     """Apply case noise, padding and outliers, repeat some of the edited rows, and shuffle them all.
 
-    The result starts with ``shuffle_position``, which is also a key for any further fault.
+    The result starts with ``shuffle_position``, which is also a key for any further fault. The table
+    is read four times: for its moments, for the rows to repeat, and twice for the shuffle.
     """
+    moments = exact_moments(df, mess.numbers)
     edited = inject_case_noise(df, draws, mess.categories, mess.case_noise_rate)
     edited = inject_whitespace(edited, draws, mess.texts, mess.padding_rate)
-    edited = inject_outliers(edited, draws, mess.numbers, mess.outlier_rate)
-    repeated = inject_duplicates(edited, draws, mess.duplicate_rate)
+    edited = _with_outliers(edited, draws, moments, mess.outlier_rate)
+    repeated = _with_duplicates(edited, draws, moments.rows, mess.duplicate_rate)
     per_copy = draws.about("shuffle").keyed_by(F.struct(as_column(draws.key), COPY_NO))
     return shuffle_rows(repeated, per_copy, SHUFFLE_POSITION).drop(COPY_NO)
 
@@ -169,11 +150,35 @@ def inject_orphans(
     return union_all(done)
 
 
+def _with_outliers(df: DataFrame, draws: Draws, moments: Moments, rate: float) -> DataFrame:
+    replaced = {}
+    for name, (mean, deviation) in moments.by_column.items():
+        high, low = (mean + sign * OUTLIER_DEVIATIONS * deviation for sign in (1, -1))
+        outlier = F.when(draws.about("outlier sign", name).chance(0.5), high).otherwise(low)
+        replaced[name] = F.when(draws.about("outlier", name).chance(rate), outlier).otherwise(as_column(name))
+    return df.withColumns(replaced)
+
+
+def _with_duplicates(df: DataFrame, draws: Draws, size: int, rate: float) -> DataFrame:
+    originals = df.withColumn(COPY_NO, F.lit(0))
+    extra = math.floor(size * exact_share(rate))
+    if extra == 0:
+        return originals
+
+    slot = draws.about("duplicated slot").keyed_by("id").integer(1, size)
+    hits = df.sparkSession.range(extra).groupBy(slot.alias("_slot")).agg(F.count("*").cast("int").alias("_hits"))
+    hit_counts = with_random_position(hits, draws.keyed_by("_slot"), _NUMBER)
+    subset = _random_subset(df, draws.about("duplicated row"), extra, size)
+    dealt = with_random_position(subset, draws.about("dealing order"), _NUMBER).join(hit_counts, _NUMBER)
+    copies = dealt.withColumn(COPY_NO, F.explode(F.sequence(F.lit(1), "_hits")))
+    return originals.unionByName(store(copies.drop(*hit_counts.columns)))
+
+
 def _random_subset(df: DataFrame, draws: Draws, wanted: int, size: int) -> DataFrame:
     """At least ``wanted`` of the ``size`` rows, each with the same chance. The first try all but surely does."""
     expected = wanted + 6 * math.sqrt(wanted) + 10
     while expected < size:
-        subset = df.where(draws.chance(expected / size))
+        subset = store(df.where(draws.chance(expected / size)))
         if subset.count() >= wanted:
             return subset
         expected *= 2

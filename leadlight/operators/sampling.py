@@ -8,11 +8,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from leadlight.functions.columns import as_column
 from leadlight.functions.draws import DEFAULT_SEED, Draws
-from leadlight.functions.identities import ID_CAPACITY, bank_id
+from leadlight.functions.identities import bank_id
 from leadlight.operators.joins import join_lookup, max_summary_bytes
 from leadlight.operators.ordering import with_position, with_random_position
 from leadlight.session import shuffle_partitions
@@ -101,16 +100,11 @@ def three_way_split(df: DataFrame, key: str, held_out_share: float = 0.2, seed:
 def generate_ids(df: DataFrame, key: str, name: str, prefix: str = "", seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a bank id that no other row has. ``key`` is a column without repeats or nulls.
 
-    Whole-number keys that lie close enough together index the ids directly, with no shuffle. Any
-    other key is numbered first.
+    An id depends only on the seed and the row's place in the order of the keys. So gaps between keys
+    mean nothing, and rows that are added at the end leave the ids of the others as they are.
     """
-    draws = Draws(key, seed)
-    if isinstance(df.schema[key].dataType, IntegralType):
-        lowest, highest = df.agg(F.min(key), F.max(key)).first()
-        if lowest is not None and highest - lowest < ID_CAPACITY:
-            return df.withColumn(name, bank_id(F.col(key).cast("long") - lowest, prefix, draws))
-    numbered = with_random_position(df, draws, _POSITION)
-    return numbered.withColumn(name, bank_id(F.col(_POSITION) - 1, prefix, draws)).drop(_POSITION)
+    numbered = with_position(df, [key], _POSITION)
+    return numbered.withColumn(name, bank_id(F.col(_POSITION) - 1, prefix, Draws(key, seed))).drop(_POSITION)
 
 
 def sample_pools(df: DataFrame, pools: DataFrame, draws: Draws) -> DataFrame:

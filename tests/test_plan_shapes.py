@@ -5,7 +5,7 @@ import re
 import pytest
 
 from leadlight.plans import campaign, cleaning, evaluation, faults, features, generation, sampling, scoring
-from tests.support import run_all
+from tests.support import recording_plans, run_all
 
 
 def nodes(plan):
@@ -72,3 +72,19 @@ def test_features_do_not_read_the_customers_personal_details(spark, tiny_dir):
 def test_the_task_filter_reaches_the_scan_of_the_outcomes(spark, tiny_dir):
     scans = named(evaluation.ranking_metrics_at_k(spark, tiny_dir), "Scan parquet")
     assert any("EqualTo(task,product_recommendation)" in scan.metadata().apply("PushedFilters") for scan in scans)
+
+
+def test_the_ranking_reads_customers_once_sorts_once_and_never_shuffles_the_features(spark, tiny_dir, large_data_plans):
+    with recording_plans(spark) as steps:
+        ranked = campaign.ranked_customers(spark, tiny_dir)
+        ranked.write.format("noop").save(mode="overwrite")
+    assert sum(step.startswith("FileScan") and "bank_customers" in step for step in steps) == 1
+    assert sum(step.startswith("Exchange rangepartitioning") for step in steps) == 1
+    shuffled = [set(shuffle.schema().fieldNames()) for shuffle in named(ranked, "Exchange")]
+    assert shuffled and not any({"annual_income", "num_products"} <= columns for columns in shuffled)
+
+
+def test_messiness_reads_its_table_at_most_four_times(spark, small_dir):
+    with recording_plans(spark) as steps:
+        faults.inject_messiness(spark, small_dir).write.format("noop").save(mode="overwrite")
+    assert 0 < sum(step.startswith("FileScan") and "bank_customers" in step for step in steps) <= 4
