@@ -87,6 +87,11 @@ def fake_company(draws: Draws) -> Column:
     return _join(draws.about("founder").choice(LAST_NAMES), " ", draws.about("trade").choice(TRADES))
 
 
+def fake_partnership(draws: Draws) -> Column:
+    """A company such as ``Dunerton & Hartenby Freight``, of which there are far more."""
+    return _join(draws.about("partner").choice(LAST_NAMES), " & ", fake_company(draws))
+
+
 # The kinds of invented value that a table specification can ask for by name.
 GENERATORS: dict[str, Callable[[Draws], Column]] = {
     "id": fake_id,

@@ -20,6 +20,7 @@ from leadlight.operators.cleaning import union_all
 from leadlight.session import together
 from leadlight.sources.literals import literal_table
 from leadlight.sources.scratch import pin, store
+from leadlight.tasks import RANKING_METRICS
 
 # The names under which the models are reported.
 LOGISTIC = "Logistic Regression"
@@ -56,6 +57,12 @@ def compare_rankers(trial: Trial) -> DataFrame:
     return _report(trial, [_roster(scored, classifiers), _curve_metrics(scored), hits], figures)
 
 
+def untrained_rankers(trial: Trial) -> DataFrame:
+    """The report of ``compare_rankers`` with null metrics, for rows that no model can be trained on."""
+    figures = [F.lit(None).cast("double").alias(name) for name in RANKING_METRICS]
+    return _report(trial, [_roster(trial.train, _classifiers(trial, FOREST)).withColumn("pairs", F.lit(0))], figures)
+
+
 def compare_detectors(trial: Trial) -> DataFrame:
     """AUC-PR, F1 and recall at 5% false positives, which suit a rare class."""
     classifiers = _classifiers(trial, FOREST)
@@ -122,4 +129,5 @@ def _report(trial: Trial, parts: Sequence[DataFrame], figures: Sequence[Column |
     labels = trial.train.selectExpr("label", "true AS trains").union(trial.held_out.selectExpr("label", "false"))
     train_rows, eval_rows, rate = labels.selectExpr("count_if(trains)", "count_if(NOT trains)", "avg(label)").first()
     counts = [F.lit(train_rows).cast("long").alias("train_rows"), F.lit(eval_rows).cast("long").alias("eval_rows")]
-    return pin(metrics.side_by_side(_BY, *parts).select(*_BY, *counts, *figures, F.lit(rate).alias("positive_rate")))
+    positive_rate = F.lit(rate).cast("double").alias("positive_rate")
+    return pin(metrics.side_by_side(_BY, *parts).select(*_BY, *counts, *figures, positive_rate))

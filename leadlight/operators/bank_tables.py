@@ -15,6 +15,7 @@ from leadlight.operators.binning import observe_signals
 from leadlight.operators.faults import SHUFFLE_POSITION, Mess
 from leadlight.operators.features import ADOPTED, CUSTOMER, CUSTOMER_NUMBERS, DIGITAL_COUNTERS, PRODUCT_TYPES
 from leadlight.operators.latent import ROW_ID, classification_table, feature_names
+from leadlight.operators.pools import CUSTOMER_POOLS, with_pooled_details
 from leadlight.sources.scratch import store
 
 # The hidden signals behind a customer. These settings give about 36% adopters.
@@ -94,14 +95,20 @@ def expand_products(holders: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def dirty_customers(population: DataFrame, seed: int) -> DataFrame:
-    """The customer file, with nulls, odd spellings, outliers, repeats and a ``shuffle_position``."""
+def dirty_customers(population: DataFrame, seed: int, pools: DataFrame | None = None) -> DataFrame:
+    """The customer file, with nulls, odd spellings, outliers, repeats and a ``shuffle_position``.
+
+    Names, contact details and places come from ``pools`` if given, and else from short built-in lists.
+    """
     draws = Draws(CUSTOMER, seed).about("customers")
-    details = {name: GENERATORS[name](draws.about(name)) for name in ("first_name", "last_name", "email")}
-    details["phone"] = fake_phone(draws.about("phone"), separator="-")
-    details |= {name: GENERATORS[name](draws.about(name)) for name in ("city", "state")}
-    details |= customer_dates(draws)
-    clean = population.withColumns(details).select(CUSTOMER, *details, *CUSTOMER_NUMBERS)
+    people = population.select(CUSTOMER, *CUSTOMER_NUMBERS)
+    if pools is None:
+        details = {name: GENERATORS[name](draws.about(name)) for name in CUSTOMER_POOLS}
+        people = people.withColumns(details | {"phone": fake_phone(draws.about("phone"), separator="-")})
+    else:
+        people = with_pooled_details(people, pools, draws)
+    dates = customer_dates(draws)
+    clean = people.withColumns(dates).select(CUSTOMER, *CUSTOMER_POOLS, *dates, *CUSTOMER_NUMBERS)
     return _spoil(clean, draws, CUSTOMER_NULLS_PER_ROW, CUSTOMER_MESS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 from typing import Any
@@ -13,7 +14,7 @@ from leadlight.functions.draws import DEFAULT_SEED, Draws
 from leadlight.functions.identities import GENERATORS
 from leadlight.functions.numbers import clamp
 from leadlight.models.boosting import DEFAULT_BOOSTING, BoostingSettings
-from leadlight.models.comparison import Trial, compare_rankers
+from leadlight.models.comparison import Trial, compare_rankers, untrained_rankers
 from leadlight.models.forests import DEFAULT_FOREST, ForestSettings
 from leadlight.models.report import Study
 from leadlight.operators import bank_tables, latent, profiling, sampling, spec_tables
@@ -22,6 +23,7 @@ from leadlight.operators.faults import ORPHAN_PREFIX, SHUFFLE_POSITION
 from leadlight.operators.features import ADOPTED, CUSTOMER, PRODUCT_TYPES
 from leadlight.operators.latent import ROW_ID
 from leadlight.operators.ordering import with_random_position
+from leadlight.operators.pools import CUSTOMER_POOLS, POOL_SIZES, build_pools
 from leadlight.operators.spec_tables import LABEL, TableSpec
 from leadlight.session import together
 from leadlight.sources.schemas import ROW_NO
@@ -30,7 +32,7 @@ from leadlight.sources.sinks import write_csv, write_csvs
 from leadlight.sources.tables import read_table
 from leadlight.tasks import FRAUD, FRAUD_EVENTS
 
-POOLED_COLUMNS = ("first_name", "last_name", "email", "phone", "city", "state")
+POOLED_COLUMNS = tuple(CUSTOMER_POOLS)
 IDENTITY_COLUMNS = {
     "fake_id": "id",
     "email": "email",
@@ -50,11 +52,6 @@ ORDER_FRAUD_SPEC = TableSpec(
     missing_share=0.05,
     name="orders",
 )
-_DIRTY_TABLES = {
-    "customers": bank_tables.dirty_customers,
-    "products": bank_tables.dirty_products,
-    "digital_activity": bank_tables.dirty_digital,
-}
 
 
 def generate_bank(
@@ -63,18 +60,26 @@ def generate_bank(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     forest: ForestSettings = DEFAULT_FOREST,
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """Write the six CSV tables of an invented bank and return each one's rows, nulls and orphans.
 
-    ``benchmark.csv`` gets the positive rate and what two simple models reach on the clean signals.
-    The folder is a valid input for the feature and propensity jobs.
+    ``benchmark.csv`` gets the positive rate and what two simple models reach on the clean signals;
+    their figures are null if the training rows lack a class. Names, contact details and places are
+    drawn from ``pools``, if given; see ``value_pools``. The folder is a valid input for the feature
+    and propensity jobs.
     """
+    builders = {
+        "customers": partial(bank_tables.dirty_customers, pools=pools),
+        "products": bank_tables.dirty_products,
+        "digital_activity": bank_tables.dirty_digital,
+    }
     output_dir = folder_or_scratch(spark, output_dir)
     with temporary_tables(spark):
         population = bank_tables.invent_population(spark, customers, seed)
         written = together(
             spark,
-            *[partial(_write_dirty_table, population, output_dir, seed, name) for name in _DIRTY_TABLES],
+            *[partial(_write_dirty_table, population, output_dir, seed, *builder) for builder in builders.items()],
             partial(_write_task_tables, population, output_dir, seed, forest),
         )
         return pin(union_all(_count_faults(name, table) for tables in written for name, table in tables.items()))
@@ -97,10 +102,21 @@ def generate_table(spark: SparkSession, spec: TableSpec, boosting: BoostingSetti
 
 
 def bank_dataset(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    pools: DataFrame | None = None,
 ) -> DataFrame:
     """An invented bank with as many customers as the stored one; see ``generate_bank``."""
-    return generate_bank(spark, _customer_ids(spark, input_dir).count(), output_dir, seed)
+    return generate_bank(spark, _customer_ids(spark, input_dir).count(), output_dir, seed, pools=pools)
+
+
+def value_pools(
+    spark: SparkSession, input_dir: str, sizes: Mapping[str, int] = POOL_SIZES, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Eight pools of values for generated tables, with the stored customers' names and places as word lists."""
+    return build_pools(read_table(spark, input_dir, "bank_customers"), sizes, seed)
 
 
 def spec_dataset(
@@ -172,8 +188,10 @@ def _transaction_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, FRAUD_EVENTS.name).select(FRAUD.id_column).distinct()
 
 
-def _write_dirty_table(population: DataFrame, output_dir: str, seed: int, name: str) -> dict[str, DataFrame]:
-    table = _DIRTY_TABLES[name](population, seed)
+def _write_dirty_table(
+    population: DataFrame, output_dir: str, seed: int, name: str, build: Callable[[DataFrame, int], DataFrame]
+) -> dict[str, DataFrame]:
+    table = build(population, seed)
     write_csv(table.orderBy(SHUFFLE_POSITION).drop(SHUFFLE_POSITION), output_dir, name)
     return {name: table.drop(SHUFFLE_POSITION)}
 
@@ -185,9 +203,10 @@ def _write_task_tables(
     labelled = population.select(CUSTOMER, ADOPTED, *bank_tables.SIGNALS)
     assigned = store(sampling.two_way_split(labelled, CUSTOMER, seed=seed))
     tables = sampling.split_tables(assigned.drop(*bank_tables.SIGNALS))._asdict()
+    write_csvs(population.sparkSession, output_dir, tables)
     train, _, held_out = sampling.split_tables(assigned.withColumnRenamed(ADOPTED, "label"))
-    benchmark = compare_rankers(Trial(train, held_out, CUSTOMER, bank_tables.SIGNALS, forest))
-    write_csvs(population.sparkSession, output_dir, tables | {"benchmark": benchmark})
+    compare = compare_rankers if train.select("label").distinct().count() == 2 else untrained_rankers
+    write_csv(compare(Trial(train, held_out, CUSTOMER, bank_tables.SIGNALS, forest)), output_dir, "benchmark")
     return tables
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from leadlight import cli
 from leadlight.models.boosting import BoostingSettings
 from leadlight.models.forests import ForestSettings
+from leadlight.operators.pools import CUSTOMER_POOLS
 from leadlight.operators.spec_tables import TableSpec
 from leadlight.plans import generation
 from leadlight.sources.schemas import SCHEMAS, SHORT_NAMES
@@ -82,6 +83,18 @@ def test_a_generated_bank_runs_through_baseline_and_ranking(bank, tmp_path, caps
     assert "state_adopt_rate" in capsys.readouterr().out
 
 
+def test_a_bank_too_small_to_learn_from_is_still_written_and_can_draw_from_pools(spark, tmp_path):
+    entries = [(pool, 0, f"from {pool}") for pool in CUSTOMER_POOLS.values()]
+    pools = spark.createDataFrame(entries, ["pool", "pool_index", "pool_value"])
+    summary = keyed(generation.generate_bank(spark, 2, str(tmp_path), pools=pools), "table_name")
+    sizes = {"customers": 2, "digital_activity": 2, "train": 1, "eval": 1, "answer_key": 1}
+    assert {name: len(written(tmp_path, name)) for name in sizes} == sizes
+    assert {name: summary[name]["row_count"] for name in sizes} == sizes
+    assert list(written(tmp_path, "benchmark").auc_roc) == ["", ""]
+    for name, pool in CUSTOMER_POOLS.items():
+        assert set(written(tmp_path, "customers")[name].str.strip().str.lower()) - {""} == {f"from {pool}"}
+
+
 def test_the_command_line_names_missing_inputs(spark, tmp_path):
     with pytest.raises(SystemExit, match="missing input tables.*bank_customers.*eval_ids"):
         cli.main(["rank", str(tmp_path), str(tmp_path / "out")])

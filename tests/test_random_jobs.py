@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from leadlight.functions.draws import Draws
 from leadlight.operators import faults as fault_operators
 from leadlight.operators import sampling as sampling_operators
+from leadlight.operators.binning import observe_signals
 from leadlight.operators.features import DIGITAL_COUNTERS, PRODUCT_TYPES
+from leadlight.operators.moments import exact_moments
 from leadlight.plans import binning, faults, generation, sampling
 from leadlight.sources.schemas import SCHEMAS
 from tests.support import (
@@ -222,6 +225,31 @@ def test_a_column_with_one_value_gets_no_outliers(spark):
     assert sorted(result.collect()) == [(1, 5.0), (2, None)]
 
 
+def test_outliers_of_a_narrow_column_far_from_zero_are_not_rounded_away(spark):
+    table = table_of(spark, [(key, 1e12 + key % 2) for key in range(100)], "key int, v double")
+    outliers = set(frame(fault_operators.inject_outliers(table, Draws("key"), ["v"], rate=1)).v)
+    assert outliers == {1e12 + 0.5 + sign * 10 * statistics.stdev([0, 1] * 50) for sign in (1, -1)}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_moments_are_exact_for_values_of_any_size(spark, partitions):
+    dice = np.random.default_rng(12)
+    mixed = (dice.normal(size=500) * 10.0 ** dice.integers(-12, 12, 500)).tolist()
+    extreme = [0.0, 5e-324, -2.2e-308, 1.7e308, -1e308, 4.0, math.nextafter(4.0, 0)] * 50
+    rows = [(one, other, None) for one, other in zip(mixed, [*extreme, *[None, math.nan] * 75])]
+    moments = exact_moments(table_of(spark, rows, "a double, b double, c int", partitions), ["a", "b", "c"])
+    exact = {name: (statistics.mean(own), statistics.stdev(own)) for name, own in (("a", mixed), ("b", extreme))}
+    assert moments == (500, exact)
+
+
+@pytest.mark.parametrize("values", [(0.0, 5e305, 1e306), (-1e308, 0.0, 1e308)])
+def test_huge_values_fall_into_bins_of_equal_width(spark, values):
+    table = table_of(spark, [(value,) for value in values], "v double")
+    (signal,) = observe_signals(table, "v")
+    mapped = table.orderBy("v").select(signal.to_int_range(300, 850), signal.to_categories(["low", "mid", "high"]))
+    assert mapped.collect() == [(300, "low"), (575, "mid"), (850, "high")]
+
+
 def test_duplicates_are_an_exact_number_of_exact_copies(result_of, medium_dir):
     result, digital = result_of(faults.inject_duplicates), stored(medium_dir, "digital_activity")
     assert len(result) == len(digital) + len(digital) // 100
@@ -316,6 +344,42 @@ def test_generated_ids_are_unique_and_spread_out(result_of):
             assert_about(count, len(ids) / 10)
 
 
+def test_generated_ids_do_not_depend_on_the_span_of_the_keys(spark):
+    def ids_with(last_key):
+        keys = table_of(spark, [(key,) for key in [*range(200), last_key]], "key long")
+        return sampling_operators.generate_ids(keys, "key", "id").orderBy("key").select("id").collect()
+
+    assert ids_with(10**9) == ids_with(10**12)
+
+
+def test_value_pools_have_their_sizes_lists_and_formats(spark, small_dir):
+    pools = dict(list(frame(generation.value_pools(spark, small_dir)).groupby("pool")))
+    customers = stored(small_dir, "bank_customers")
+    texts = customers[["first_name", "last_name", "city", "state"]]
+    listed = {name: set(values.dropna().str.strip()) - {""} for name, values in texts.items()}
+    assert all(sorted(pool.pool_index) == list(range(len(pool))) for pool in pools.values())
+    assert sorted(pools.pop("states").pool_value) == sorted({state.upper() for state in listed["state"]})
+    for name, column, size in zip(("first_names", "last_names", "cities"), listed, (10_000, 10_000, 5_000)):
+        drawn, words = pools.pop(name).pool_value, len(listed[column])
+        assert len(drawn) == size and set(drawn) <= listed[column]
+        assert_about(drawn.nunique(), words * (1 - (1 - 1 / words) ** size))
+    formats = {
+        "companies": (10_000, r"\S.*"),
+        "emails": (10_000, r"fake_\S+@\S+"),
+        "phones": (10_000, r"\(555\)[1-9]\d\d-[1-9]\d{3}"),
+        "street_addresses": (5_000, r"\d+ .+ Fake St\."),
+    }
+    assert pools.keys() == formats.keys()
+    for name, (size, pattern) in formats.items():
+        values = pools[name].pool_value
+        assert len(values) == size and values.nunique() >= size / 2 and values.str.fullmatch(pattern).all()
+
+
+def test_empty_word_lists_leave_only_the_invented_pools(spark, empty_dir):
+    sizes = frame(generation.value_pools(spark, empty_dir, {"emails": 3})).pool.value_counts().to_dict()
+    assert sizes == {"companies": 10_000, "emails": 3, "phones": 10_000, "street_addresses": 5_000}
+
+
 def test_pool_values_are_drawn_evenly_whatever_their_frequency(result_of, medium_dir):
     drawn, customers = result_of(generation.sample_pool), stored(medium_dir, "bank_customers")
     assert sorted(drawn.customer_id) == sorted(set(customers.customer_id))
