@@ -15,15 +15,21 @@ from leadlight.functions.numbers import sigmoid
 from leadlight.models.category_rates import CategoryRates
 from leadlight.models.training import VECTOR, count_classes, tree_input, with_vector
 from leadlight.operators.cleaning import fill_missing
+from leadlight.operators.ordering import with_random_position
+from leadlight.sources.scratch import store
 
 # MLlib's trees add up to half the log-odds.
 LOG_ODDS_PER_MARGIN = 2.0
-_MARGINS = "_margins"
+_MARGINS, _POSITION = "_margins", "_position"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of a boosted model. Training makes one pass over the rows per tree and level."""
+    """The size of a boosted model. Training makes one pass over its rows per tree and level.
+
+    ``max_training_rows`` bounds those passes: the trees are then grown on that many labelled rows,
+    chosen at random by key. Category rates still come from all rows, and every row is scored.
+    """
 
     trees: int = 100
     depth: int = 3
@@ -31,6 +37,7 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     bins: int = 32
     seed: int = DEFAULT_SEED
+    max_training_rows: int | None = None
 
 
 DEFAULT_BOOSTING = BoostingSettings()
@@ -82,6 +89,10 @@ def fit_boosted(
     rows, positives = count_classes(train, label)
     filled = fill_missing(train, numeric, categorical)
     rates = CategoryRates.fit(filled, categorical, label, positives / rows, Draws(key, settings.seed).about("fold"))
+    if settings.max_training_rows is not None and rows > settings.max_training_rows:
+        rows = settings.max_training_rows
+        shuffled = with_random_position(filled, Draws(key, settings.seed).about("training sample"), _POSITION)
+        filled = store(shuffled.where(F.col(_POSITION) <= rows).drop(_POSITION))
     fitted = GBTClassifier(
         featuresCol=VECTOR,
         labelCol=label,

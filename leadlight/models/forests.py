@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leadlight.functions.draws import DEFAULT_SEED
 from leadlight.functions.numbers import clamp
-from leadlight.models.training import VECTOR, count_classes, require_rows, tree_input, with_vector
+from leadlight.models.training import VECTOR, require_rows, tree_input, with_vector
 
 _MEAN = "_mean"
 
@@ -21,7 +21,7 @@ class ForestSettings:
     """The size of a forest. Depth bounds the model, which every scoring task holds in memory."""
 
     trees: int = 100
-    depth: int = 8
+    depth: int = 12
     min_leaf_rows: int = 5
     bins: int = 32
     seed: int = DEFAULT_SEED
@@ -51,9 +51,10 @@ def fit_forest_classifier(
     """A forest for a 0/1 label, in which each split chooses among the square root of the features.
 
     The variance of such a label is half its Gini impurity and its mean is the class share. So these
-    are classification trees, without the vector outputs of MLlib's classifier.
+    are classification trees, without the vector outputs of MLlib's classifier. If the training rows
+    have only one class, every probability is 0 or 1.
     """
-    rows, _ = count_classes(train, label)
+    rows = require_rows(train.count(), label)
     return Forest(_grow(tree_input(train, key, features, label, rows), label, "sqrt", settings), features, 0.0, 1.0)
 
 

@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlight.functions.columns import quoted
 from leadlight.functions.numbers import sigmoid
 from leadlight.models.scaling import Scaler
-from leadlight.models.training import VECTOR, count_classes, require_rows, with_vector
+from leadlight.models.training import count_classes, require_rows
 from leadlight.sources.literals import literal_table
 
-MAX_ITERATIONS = 1_000
+MAX_PASSES = 100
 INTERCEPT = "intercept"
 TERMS_SCHEMA = "term string, coefficient double, train_mean double, train_std double"
-_WEIGHT_ERROR = 1e-3
+# A Newton step this small leaves an error of about its square.
+_LAST_STEP = 1e-4
+_LOSS_ROUNDING = 1e-10
 # Directions with less than this share of the largest variance are exact dependencies between features.
 _RANK_TOLERANCE = 1e-12
-# Far beyond any real z-score. It keeps absurd inputs from adding up to infinity minus infinity.
+# Far beyond any real z-score. It keeps a probability from becoming infinity minus infinity.
 _MAX_Z_SCORE = 1e200
 
 
@@ -47,11 +49,9 @@ class LinearModel:
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the estimate, or the probability of label 1, from unscaled features that hold no nulls."""
-        parts = [
-            f"{term.coefficient!r}D * least(greatest(({quoted(term.feature)} - {term.mean!r}D) / {term.deviation!r}D,"
-            f" -{_MAX_Z_SCORE}D), {_MAX_Z_SCORE}D)"
-            for term in self.terms
-        ]
+        bounded = f"least(greatest({{}}, -{_MAX_Z_SCORE}D), {_MAX_Z_SCORE}D)" if self.logistic else "({})"
+        z_scores = [f"({quoted(term.feature)} - {term.mean!r}D) / {term.deviation!r}D" for term in self.terms]
+        parts = [f"{term.coefficient!r}D * {bounded.format(z)}" for term, z in zip(self.terms, z_scores)]
         score = F.expr(" + ".join([f"{self.intercept!r}D", *parts]))
         return df.withColumn(name, sigmoid(score) if self.logistic else score)
 
@@ -69,20 +69,31 @@ class LinearModel:
 
 
 def fit_logistic(train: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Minimise the summed log loss plus half the sum of squared weights; the intercept is free."""
-    rows, _ = count_classes(train, label)
+    """Minimise the summed log loss plus half the sum of squared weights; the intercept is free.
+
+    Newton's method needs about ten passes over the rows, however many and however collinear they are.
+    A step that raises the loss is halved. The fit stops with an error rather than return unconverged.
+    """
+    rows, positives = count_classes(train, label)
     scaler = Scaler.fit(train, features)
-    # MLlib averages the loss, so a penalty of 1 / rows is a penalty of 1 on the sum. It is also the
-    # least curvature there is, so a gradient below error / rows puts the weights within that error.
-    fitted = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol=label,
-        regParam=1 / rows,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=_WEIGHT_ERROR / rows,
-    ).fit(with_vector(scaler.transform(train), features))
-    return _model(scaler, fitted.coefficients, fitted.intercept, logistic=True)
+    design = scaler.transform(train).selectExpr(*map(quoted, features), "1D", f"double({quoted(label)})")
+    design = design.toDF(*[f"x{place}" for place in range(len(features) + 2)])
+    penalty = np.append(np.ones(len(features)), 0.0)
+    weights = np.append(np.zeros(len(features)), np.log(positives / (rows - positives)))
+    step, least_loss = np.zeros_like(weights), np.inf
+    for _ in range(MAX_PASSES):
+        trial = weights - step
+        loss, gradient, curvature = _log_loss(design, trial)
+        loss += penalty @ trial**2 / 2
+        if loss > least_loss * (1 + _LOSS_ROUNDING):
+            step /= 2
+            continue
+        weights, least_loss = trial, loss
+        step = np.linalg.solve(curvature + np.diag(penalty), gradient + penalty * weights)
+        if np.abs(step).max() < _LAST_STEP:
+            *coefficients, intercept = weights - step
+            return _model(scaler, coefficients, intercept, logistic=True)
+    raise ArithmeticError(f"the logistic model of {label} has not converged after {MAX_PASSES} passes")
 
 
 def fit_least_squares(train: DataFrame, features: Sequence[str], target: str) -> LinearModel:
@@ -106,6 +117,26 @@ def fit_least_squares(train: DataFrame, features: Sequence[str], target: str) ->
     return _model(scaler, weights, mean, logistic=False)
 
 
+def _log_loss(design: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss with its gradient and its second derivatives. The last column is the label."""
+    size = len(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size**2)
+        for batch in batches:
+            *inputs, label = (column.to_numpy() for column in batch.columns)
+            inputs = np.array(inputs)
+            log_odds = weights @ inputs
+            miss_one, miss_zero = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
+            loss, gradient = np.where(label == 1, miss_one, miss_zero).sum(), inputs @ (np.exp(-miss_one) - label)
+            sums += np.concatenate([[loss], gradient, ((inputs * np.exp(-miss_one - miss_zero)) @ inputs.T).ravel()])
+        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    totals = design.mapInArrow(add_up, "place long, part double").groupBy("place").sum("part").collect()
+    loss, gradient, curvature = np.split(np.array([total for _, total in sorted(totals)]), [1, 1 + size])
+    return loss[0], gradient, curvature.reshape(size, size)
+
+
 def _model(scaler: Scaler, weights: Sequence[float], intercept: float, *, logistic: bool) -> LinearModel:
     terms = list(map(Term, scaler.features, map(float, weights), scaler.means, scaler.deviations))
     return LinearModel(terms, float(intercept), logistic)

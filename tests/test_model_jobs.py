@@ -124,6 +124,12 @@ def test_trees_beat_the_baseline_on_held_out_customers(result_of, exact_adoption
     assert brute_force.auc_roc(scores, outcomes.label[scores.index]) > 0.8
 
 
+def test_the_forest_predicts_the_likelier_class(result_of):
+    scored = result_of(propensity.forest_classifier)
+    assert scored.predicted_class.tolist() == (scored.adoption_probability > 0.5).astype(int).tolist()
+    assert set(scored.predicted_class) == {0, 1}
+
+
 def test_fraud_probabilities_are_those_of_the_exact_optimum(result_of, medium_dir):
     scored = result_of(risk_models.logistic_regression).sort_values("transaction_id")
     exact = brute_force.logistic_probabilities(*known_and_unknown(medium_dir, FRAUD_EVENTS, "is_fraud"))
@@ -161,6 +167,9 @@ def test_the_fraud_benchmark(result_of, medium_dir, outcomes):
     assert (logistic.train_rows, logistic.eval_rows) == (len(train), len(other))
     assert logistic.auc_pr == pytest.approx(brute_force.auc_pr(exact, truth), abs=1e-3)
     assert logistic.f1 == pytest.approx(2 * truth[exact > 0.5].sum() / (truth.sum() + (exact > 0.5).sum()), abs=0.005)
+    clean_scores = np.sort(exact[truth.to_numpy() == 0])[::-1]
+    recall = (exact[truth.to_numpy() == 1] > clean_scores[len(clean_scores) // 20]).mean()
+    assert logistic.recall_5fpr == pytest.approx(recall, abs=0.005)
     assert forest.auc_pr > 0.4
 
 
@@ -191,6 +200,8 @@ def test_the_report_describes_the_boosted_classifier(result_of, outputs):
     scored = result_of(risk_models.boosted_classifier)
     areas = {name: brute_force.auc_roc(rows.fraud_probability, rows.is_fraud) for name, rows in scored.groupby("split")}
     assert figures["auc"].to_dict() == pytest.approx(areas, abs=1e-3)
+    written = published(outputs, risk_models.boosted_classifier, "auc_per_split").set_index("split")
+    assert written.auc_roc.astype(float).to_dict() == pytest.approx(areas)
     assert areas["test"] > 0.8
     assert (figures["summary", "n_samples"], figures["summary", "n_features"]) == (len(scored), 9)
     assert list(figures["threshold"].index) == list(figures["tpr"].index)

@@ -69,16 +69,41 @@ def test_scaling_survives_values_whose_squares_overflow(spark):
     "fit",
     [
         lambda rows: fit_logistic(rows, FEATURES, "y"),
-        lambda rows: fit_forest_classifier(rows, "key", FEATURES, "y"),
         lambda rows: fit_boosted(rows, "key", FEATURES, [], "y"),
     ],
-    ids=["logistic", "forest", "boosted"],
+    ids=["logistic", "boosted"],
 )
 def test_a_classifier_needs_both_classes(spark, fit):
     with pytest.raises(ValueError, match="both classes"):
         fit(rows_of(spark, np.eye(4), np.ones(4)))
 
 
+@pytest.mark.parametrize("label", [0.0, 1.0])
+def test_a_forest_of_one_class_predicts_that_class(spark, label):
+    rows = rows_of(spark, np.eye(4), np.full(4, label))
+    assert set(predictions(fit_forest_classifier(rows, "key", FEATURES, "y"), rows)) == {label}
+
+
+def test_an_unconverged_logistic_fit_is_an_error(spark, dependent_features, monkeypatch):
+    monkeypatch.setattr("leadlight.models.linear.MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_logistic(rows_of(spark, dependent_features, dependent_features[:, 2] > 0), FEATURES, "y")
+
+
+def test_least_squares_estimates_are_not_clipped(spark):
+    model = fit_least_squares(rows_of(spark, np.outer([0, 1, 2], [1, 0, 0, 0]), [0, 2, 4]), FEATURES, "y")
+    assert predictions(model, rows_of(spark, [[1e250, 0, 0, 0]], [0])) == pytest.approx([2e250])
+
+
+def test_boosting_on_a_bounded_sample_still_scores_every_row(spark, dependent_features):
+    labels = dependent_features[:, 2] > 0
+    rows, settings = rows_of(spark, dependent_features, labels), BoostingSettings(trees=3, max_training_rows=120)
+    model = fit_boosted(rows, "key", FEATURES, [], "y", settings=settings)
+    assert model.fitted.trees[0]._java_obj.rootNode().impurityStats().rawCount() == 120
+    assert brute_force.auc_roc(predictions(model, rows), labels) > 0.95
+    assert BoostingSettings().max_training_rows is None
+
+
 def test_a_regressor_needs_rows(spark):
     nothing = table_of(spark, [], SCHEMA)
     with pytest.raises(ValueError, match="no rows"):
