@@ -16,12 +16,13 @@ from leadlight.functions.draws import DEFAULT_SEED
 from leadlight.operators.campaign import RANK, Targeting
 from leadlight.operators.features import DEFAULT_AS_OF
 from leadlight.operators.spec_tables import TableSpec
-from leadlight.plans import benchmarks, campaign, generation, propensity, risk_models, scoring
+from leadlight.plans import audits, benchmarks, campaign, generation, propensity, risk_models, scoring
 from leadlight.session import get_session
 from leadlight.sources.sinks import write_parquet
 from leadlight.streaming import bank, fraud, standings
 
 _FOLDER_TO_FOLDER_JOBS = {
+    "audit": audits.bank_data_audit,
     "baseline": propensity.propensity_baseline,
     "baseline-ranking": propensity.baseline_campaign_ranking,
     "model-report": risk_models.model_report,
@@ -63,13 +64,19 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     rank = add("rank", _rank, "input_dir", "output_dir")
-    rank.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF, help="default: %(default)s")
-
     report = add("campaign-report", _campaign_report, "input_dir", "output_dir")
-    report.add_argument("--min-score", type=float, default=Targeting.min_score, help="default: %(default)s")
-    report.add_argument("--states", nargs="*", default=Targeting.states, help="default: all")
-    report.add_argument("--high-value-only", action="store_true")
-    report.add_argument("--size", type=int, default=Targeting.size, help="default: %(default)s")
+    again = add("report-again", _report_again, "ranking_dir", "output_dir")
+    for dated in (rank, report):
+        dated.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF, help="default: %(default)s")
+    for targeted in (report, again):
+        targeted.add_argument("--min-score", type=float, default=Targeting.min_score, help="default: %(default)s")
+        targeted.add_argument("--states", nargs="*", default=Targeting.states, help="default: all")
+        targeted.add_argument("--high-value-only", action="store_true")
+        targeted.add_argument("--size", type=int, default=Targeting.size, help="default: %(default)s")
+
+    keys = add("check-answer-keys", audits.answer_key_check, "input_dir", "output_dir")
+    keys.add_argument("--submissions-dir", help="default: the input folder")
+    keys.add_argument("--outcomes-dir", help="the folder of the answer keys; default: the input folder")
 
     board = add("leaderboard", scoring.leaderboard, "submissions_dir", "output_dir")
     board.add_argument("--outcomes-dir", help="the folder of the answer keys; default: the submissions folder")
@@ -91,8 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _rank(spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date) -> DataFrame:
     """Rank the scored customers, and write the submission and the ranking with all features."""
-    ranked = campaign.ranked_customers(spark, input_dir, output_dir, as_of)
-    return write_parquet(ranked, output_dir, "ranked_customers").orderBy(RANK)
+    return campaign.write_ranking(spark, input_dir, output_dir, as_of).orderBy(RANK)
 
 
 def _run(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> DataFrame:
@@ -106,9 +112,16 @@ def _run(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> Dat
     return write_parquet(job(spark, input_dir, **side_outputs), output_dir, job.__name__)
 
 
-def _campaign_report(spark: SparkSession, input_dir: str, output_dir: str, **targeting: object) -> DataFrame:
-    """Write the targeting list and every summary of the ranking."""
-    return campaign.campaign_report(spark, input_dir, output_dir, Targeting(**targeting))
+def _campaign_report(
+    spark: SparkSession, input_dir: str, output_dir: str, as_of: dt.date, **targeting: object
+) -> DataFrame:
+    """Write the ranking, the targeting list and every summary of them."""
+    return campaign.campaign_report(spark, input_dir, output_dir, Targeting(**targeting), as_of)
+
+
+def _report_again(spark: SparkSession, ranking_dir: str, output_dir: str, **targeting: object) -> DataFrame:
+    """Write the targeting list and the summaries anew from a written ranking."""
+    return campaign.report_on_ranking(spark, ranking_dir, output_dir, Targeting(**targeting))
 
 
 def _generate_table(spark: SparkSession, spec_file: str) -> DataFrame:

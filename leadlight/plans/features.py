@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from leadlight.models.scaling import Scaler
 from leadlight.operators import features
-from leadlight.operators.features import BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, MODEL_FEATURES, Bank
+from leadlight.operators.features import ADOPTED, BANK_TABLES, CUSTOMER, DEFAULT_AS_OF, MODEL_FEATURES, Bank
+from leadlight.operators.screening import screen_features
+from leadlight.sources.scratch import pin, store, temporary_tables
 from leadlight.sources.tables import read_table, read_tables
 
 
@@ -19,6 +21,18 @@ def customer_master(spark: SparkSession, input_dir: str, as_of: dt.date = DEFAUL
     return features.customer_master(Bank(*bank), labels, as_of)
 
 
+def feature_screening(spark: SparkSession, input_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each numeric feature's distribution among the training customers, and how well it alone finds adopters.
+
+    The state's adoption rate is left out, as it is made from the labels.
+    """
+    *bank, labels = read_tables(spark, input_dir, *BANK_TABLES, "train_labels")
+    with temporary_tables(spark):
+        master = features.customer_master(Bank(*bank), labels, as_of, wanted=labels)
+        numeric = master.drop("age_bucket", "state", "state_adopt_rate")
+        return pin(screen_features(store(numeric.join(labels, CUSTOMER)), numeric.columns[1:], ADOPTED))
+
+
 def customer_age_tenure(spark: SparkSession, input_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each customer's fractional age, years with the bank and age band."""
     profiles = features.customer_profiles(read_table(spark, input_dir, "bank_customers"), as_of)
