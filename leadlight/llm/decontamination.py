@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.llm.arrays import bounds_of, distinct_counts, gram_hashes, groups, owners_of, ranges
+from leadlight.llm.arrays import distinct_counts, gram_hashes, groups, owners_of, ranges
 from leadlight.llm.bm25 import Bm25Index
 from leadlight.llm.corpus import Columns, free_name, keyed_texts, map_chunks, row_key, store_step
 from leadlight.llm.words import LETTERS_AND_DIGITS, Words, hashes_of, lower_case
@@ -121,7 +121,8 @@ class _Benchmark:
         strides = -(-counts // _ENTRY_WORDS)
         document, number = owners_of(strides), ranges(0, strides)
         known = terms >= 0
-        stride, term = owners_of(np.minimum(counts[document] - number * _ENTRY_WORDS, _ENTRY_WORDS))[known], terms[known]
+        stride_lengths = np.minimum(counts[document] - number * _ENTRY_WORDS, _ENTRY_WORDS)
+        stride, term = owners_of(stride_lengths)[known], terms[known]
         # A passage starts at every stride, so a word belongs to its own stride's and to the one before.
         own = stride << 32 | term
         uses, _ = distinct_counts(np.concatenate([own, own[number[stride] > 0] - (1 << 32)]))

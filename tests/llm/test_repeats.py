@@ -76,7 +76,8 @@ def test_removed_words_are_those_of_brute_force(spark, size, crowded_from):
 
 
 def test_cutting_a_corpus_keeps_its_columns_its_spacing_and_its_clean_rows(spark):
-    rows = [(1, " a\tb  x y z\nc "), (2, "d \n x  y z "), (3, "x y z"), (4, None), (5, " "), (None, "x y z e"), (6, "f  g")]
+    rows = [(1, " a\tb  x y z\nc "), (2, "d \n x  y z "), (3, "x y z"), (None, "x y z e")]
+    rows += [(4, None), (5, " "), (6, "f  g")]
     docs = corpus(spark, rows)
     kept = drop_repeated_passages(docs, min_words=3)
     assert kept.columns == docs.columns

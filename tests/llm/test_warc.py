@@ -8,7 +8,9 @@ from leadlight.llm.warc_format import format_record
 from tests.llm.corpora import in_order, prose
 from tests.support import records, table_of
 
-CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;x=y\r\nhello\r\nA\r\n, segments\r\n0\r\nEnd: 1\r\n\r\n"
+CHUNKED = (
+    b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;x=y\r\nhello\r\nA\r\n, segments\r\n0\r\nEnd: 1\r\n\r\n"
+)
 
 
 def pages_of(spark, rows):
