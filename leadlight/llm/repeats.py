@@ -46,8 +46,8 @@ class Matcher(Protocol):
         """Row key, start and stop of the units that lie in a window which the pages hold more than once."""
 
 
-def with_repeated_spans(corpus: DataFrame, windows: Windows, matcher: Matcher, crowded_from: int) -> DataFrame:
-    """Add ``spans`` to keyed texts: intervals of units that cover exactly the repeated windows, or null."""
+def repeated_spans(corpus: DataFrame, windows: Windows, matcher: Matcher, crowded_from: int) -> DataFrame:
+    """``row_key`` and ``spans`` of the keyed texts that have repeats: intervals that cover exactly those windows."""
     windows = windows.avoiding_common_grams(_sample(corpus))
     regions = _candidate_regions(corpus, windows, crowded_from)
     (passages,) = regions.agg(F.sum("passages")).first()
@@ -75,7 +75,7 @@ def with_repeated_spans(corpus: DataFrame, windows: Windows, matcher: Matcher, c
     matched = map_groups(sent, "bucket", buckets, match, "row_key binary, start long, stop long")
     spans = store_step(matched.groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     discard(regions)
-    return corpus.join(spans, "row_key", "left")
+    return spans
 
 
 def united_spans(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ statistics, and the matches that reach the threshold are reported as intervals.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from leadlight.llm import pages
 from leadlight.llm.anchors import Windows, WordUnits
 from leadlight.llm.arrays import bounds_of, merge_intervals, owners_of, ranges, sum_by
-from leadlight.llm.corpus import Columns, free_name, keyed_texts, lists, map_chunks, row_key, store_step
+from leadlight.llm.corpus import Columns, chunks, free_name, keyed_texts, lists, map_chunks, row_key
 from leadlight.llm.fm_index import SEPARATOR, FMIndex
-from leadlight.llm.repeats import CROWDED_FROM, Spans, cut_out, united_spans, with_repeated_spans
+from leadlight.llm.repeats import CROWDED_FROM, Spans, cut_out, repeated_spans, united_spans
 from leadlight.llm.words import Words
 
 _MAX_ANCHOR_WORDS = 10
@@ -35,12 +36,11 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35, crowded_from: in
     from ``start`` up to ``stop``) and ``text``, in which the kept words keep their spacing. Null, empty
     and short texts lose nothing, and repeated rows are repeats of each other.
     """
-    windows = Windows(WordUnits, min_words, min((min_words + 1) // 2, _MAX_ANCHOR_WORDS))
+    corpus = keyed_texts(docs)
     cut = map_chunks(
-        with_repeated_spans(keyed_texts(docs), windows, _IndexMatcher(min_words), crowded_from),
+        corpus.join(_repeated_words(corpus, min_words, crowded_from), "row_key", "left"),
         _remove_spans,
-        "doc_id long, n_words long, n_removed long, spans array<struct<start: long, stop: long>>, "
-        "text binary, row_key binary",
+        "doc_id long, n_words long, n_removed long, spans array<struct<start: long, stop: long>>, text binary",
     )
     return cut.withColumn("text", F.col("text").cast("string"))
 
@@ -50,11 +50,27 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 35) -> DataFrame:
 
     A document that loses all its words is dropped. One that loses none, null or not, stays as it is.
     """
-    key, text = free_name(docs, "row_key"), free_name(docs, "kept")
-    changed = remove_repeated_words(docs, min_words).where(F.col("n_removed") > 0)
-    edits = store_step(changed.select(F.col("row_key").alias(key), F.col("text").alias(text)).dropDuplicates([key]))
-    edited = docs.withColumn(key, row_key(docs)).join(edits, key, "left").where(~F.col(text).eqNullSafe(""))
-    return edited.withColumn("text", F.coalesce(text, "text")).drop(key, text)
+
+    @F.arrow_udf("binary")
+    def without(text: pa.Array, spans: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": text, "spans": spans})])
+        kept = [_cut_words(part["text"].to_pylist(), *united_spans(part["spans"]))[0] for part in parts]
+        return pa.array(itertools.chain.from_iterable(kept), pa.binary())
+
+    key, spans = free_name(docs, "row_key"), free_name(docs, "spans")
+    found = _repeated_words(keyed_texts(docs), min_words, CROWDED_FROM).toDF(key, spans)
+    has_repeats = F.isnotnull(spans)
+    # Marked so that Spark does not push the last filter below the cut, which would cut each text twice.
+    cut = without.asNondeterministic()
+    kept = cut(F.when(has_repeats, F.col("text")).otherwise("").cast("binary"), spans).cast("string")
+    joined = docs.withColumn(key, row_key(docs)).join(found, key, "left")
+    edited = joined.withColumn("text", F.when(has_repeats, kept).otherwise(F.col("text")))
+    return edited.where(~has_repeats | (F.col("text") != "")).drop(key, spans)
+
+
+def _repeated_words(corpus: DataFrame, min_words: int, crowded_from: int) -> DataFrame:
+    windows = Windows(WordUnits, min_words, min((min_words + 1) // 2, _MAX_ANCHOR_WORDS))
+    return repeated_spans(corpus, windows, _IndexMatcher(min_words), crowded_from)
 
 
 @dataclass(frozen=True)
@@ -88,20 +104,26 @@ class _IndexMatcher:
 
 
 def _remove_spans(chunk: pa.RecordBatch) -> Columns:
-    texts = chunk["text"].to_pylist()
-    words = Words(texts)
     row, start, stop = united_spans(chunk["spans"])
-    # A run goes with the space after it. At the end of a text it takes the space before it as well.
-    first, after, origin = words.bounds[row] + start, words.bounds[row] + stop, words.text_starts[row]
-    ends_text = stop == words.counts[row]
-    begin = np.where(ends_text, np.where(start > 0, words.stops[first - 1], origin), words.starts[first])
-    end = np.where(ends_text, words.text_starts[row + 1] - 1, words.starts[after - ends_text])
+    kept, counts = _cut_words(chunk["text"].to_pylist(), row, start, stop)
     spans = pa.StructArray.from_arrays([start, stop], ["start", "stop"])
     return {
         "doc_id": chunk["doc_id"],
-        "n_words": words.counts,
+        "n_words": counts,
         "n_removed": sum_by(row, stop - start, len(chunk)),
         "spans": lists(spans, np.bincount(row, minlength=len(chunk))),
-        "text": cut_out(texts, row, begin - origin, end - origin),
-        "row_key": chunk["row_key"],
+        "text": kept,
     }
+
+
+def _cut_words(
+    texts: list[bytes], row: np.ndarray, start: np.ndarray, stop: np.ndarray
+) -> tuple[list[bytes], np.ndarray]:
+    """The texts without these runs of words, and how many words each had."""
+    words = Words(texts)
+    # A run goes with the space after it. At the end of a text it takes the space before it as well.
+    first, after, origin = words.bounds[row] + start, words.bounds[row] + stop, words.text_starts[row]
+    ends_text = stop == words.counts[row]
+    begin = np.where(ends_text, np.where(start > 0, words.stops[first - 1], origin), words.starts[first])
+    end = np.where(ends_text, words.text_starts[row + 1] - 1, words.starts[after - ends_text])
+    return cut_out(texts, row, begin - origin, end - origin), words.counts

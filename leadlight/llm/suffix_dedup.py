@@ -20,7 +20,7 @@ from leadlight.llm import pages
 from leadlight.llm.anchors import ByteUnits, Windows
 from leadlight.llm.arrays import bounds_of, sum_by
 from leadlight.llm.corpus import Columns, keyed_texts, lists, map_chunks
-from leadlight.llm.repeats import CROWDED_FROM, Spans, cut_out, united_spans, with_repeated_spans
+from leadlight.llm.repeats import CROWDED_FROM, Spans, cut_out, repeated_spans, united_spans
 from leadlight.llm.string_merge import SortedRun, merge_runs
 from leadlight.llm.words import lengths_of
 
@@ -37,9 +37,10 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, crowded_from: i
     texts lose nothing, and repeated rows are repeats of each other.
     """
     gram = min(max(min_bytes // 16, 1) * 8, _MAX_ANCHOR_BYTES)
-    windows, matcher = Windows(ByteUnits, min_bytes, gram), _SuffixMatcher(min_bytes, gram)
+    corpus, windows = keyed_texts(docs), Windows(ByteUnits, min_bytes, gram)
+    spans = repeated_spans(corpus, windows, _SuffixMatcher(min_bytes, gram), crowded_from)
     return map_chunks(
-        with_repeated_spans(keyed_texts(docs), windows, matcher, crowded_from),
+        corpus.join(spans, "row_key", "left"),
         _remove_spans,
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary",
     )
