@@ -54,21 +54,22 @@ def fit_forest_classifier(
     are classification trees, without the vector outputs of MLlib's classifier. If the training rows
     have only one class, every probability is 0 or 1.
     """
-    rows = require_rows(train.count(), label)
-    return Forest(_grow(tree_input(train, key, features, label, rows), label, "sqrt", settings), features, 0.0, 1.0)
+    return _grow(train, key, features, label, "sqrt", settings)
 
 
 def fit_forest_regressor(
     train: DataFrame, key: str, features: Sequence[str], target: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> Forest:
     """A forest of squared-error trees in which each split may use any feature."""
-    rows, lowest, highest = train.agg(F.count("*"), F.min(target), F.max(target)).first()
-    prepared = tree_input(train, key, features, target, require_rows(rows, target))
-    return Forest(_grow(prepared, target, "all", settings), features, lowest, highest)
+    return _grow(train, key, features, target, "all", settings)
 
 
-def _grow(prepared: DataFrame, target: str, per_split: str, settings: ForestSettings) -> RandomForestRegressionModel:
-    return RandomForestRegressor(
+def _grow(
+    train: DataFrame, key: str, features: Sequence[str], target: str, per_split: str, settings: ForestSettings
+) -> Forest:
+    rows, lowest, highest = train.agg(F.count("*"), F.min(target), F.max(target)).first()
+    prepared = tree_input(train, key, features, target, require_rows(rows, target))
+    fitted = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=target,
         predictionCol=_MEAN,
@@ -80,3 +81,4 @@ def _grow(prepared: DataFrame, target: str, per_split: str, settings: ForestSett
         cacheNodeIds=True,
         seed=settings.seed,
     ).fit(prepared)
+    return Forest(fitted, features, float(lowest), float(highest))
