@@ -65,6 +65,33 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable sorting order of non-negative integers, several times faster than ``np.argsort``.
+
+    Each key is sorted together with its position in one number. Where the key's low bits have to make
+    room for that, a second pass finishes the almost sorted order.
+    """
+    position_bits = len(keys).bit_length()
+    excess = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed = keys.astype(np.uint64)
+    packed >>= np.uint64(excess)
+    packed <<= np.uint64(position_bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64)
+    order &= (1 << position_bits) - 1
+    return order[np.argsort(keys[order], kind="stable")] if excess else order
+
+
+def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct non-negative key first occurs, by rising key, and each key's place in that order."""
+    order = sort_order(keys)
+    bounds = run_bounds(keys[order])
+    numbers = np.empty_like(order)
+    numbers[order] = owners_of(np.diff(bounds))
+    return order[bounds[:-1]], numbers
+
+
 def distinct_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in rising order, and how often each occurs."""
     ordered = np.sort(values)
@@ -73,8 +100,8 @@ def distinct_counts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key in rising order, with its positions in their original order."""
-    order = np.argsort(keys, kind="stable")
+    """Each distinct non-negative key in rising order, with its positions in their original order."""
+    order = sort_order(keys)
     bounds = run_bounds(keys[order])
     for start, stop in zip(bounds[:-1], bounds[1:]):
         yield int(keys[order[start]]), order[start:stop]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from leadlight.llm.arrays import bounds_of, distinct_counts, owners_of, ranges, run_bounds
+from leadlight.llm.arrays import bounds_of, distinct_counts, owners_of, ranges, run_bounds, sort_order
 
 K1, B = 1.2, 0.75
 
@@ -57,7 +57,7 @@ class Bm25Index:
         cursor = self._term_bounds[term]
         found = [(query[:0], query[:0], np.zeros(0))]
         while len(query):
-            order = np.argsort(query << 32 | self._entry[cursor])
+            order = sort_order(query * self.size + self._entry[cursor])
             query, term, cursor = query[order], term[order], cursor[order]
             bounds = run_bounds(query)
             first, own = bounds[:-1], owners_of(np.diff(bounds))

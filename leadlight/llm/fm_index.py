@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from leadlight.llm.arrays import bounds_of, groups
+from leadlight.llm.arrays import bounds_of, groups, sort_order
 
 SEPARATOR = 0
 
@@ -111,13 +111,13 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.where(is_separator, np.cumsum(is_separator), text + size)
     levels = []
     while True:
-        suffixes = np.argsort(keys)
+        suffixes = sort_order(keys)
         ordered = keys[suffixes]
         rank = np.empty(size, np.int32)
         rank[suffixes] = bounds_of(ordered[1:] != ordered[:-1])
         if rank[suffixes[-1]] == size - 1:
             break
-        keys = rank.astype(np.int64) << 32
+        keys = rank.astype(np.int64) << size.bit_length()
         keys[: -(1 << len(levels))] |= rank[1 << len(levels) :]
         levels.append(rank)
 

@@ -23,7 +23,9 @@ from tokenizers import Tokenizer
 
 from leadlight.llm.arrays import bounds_of, mix, owners_of, ranges
 from leadlight.llm.corpus import Columns, chunks, group_count, map_partitions, store_step, texts, utf8
-from leadlight.llm.words import WordCache, Words, lengths_of
+from leadlight.llm.pages import lengths_and_content
+from leadlight.llm.words import WordCache, Words
+from leadlight.sources.sizes import input_bytes
 
 SEQUENCE_TOKENS = 4096
 
@@ -33,6 +35,8 @@ _TIE_BITS = 16
 _TOKENS_PER_RANGE = 16 << 20
 _CHUNK_BYTES = 4 << 20
 _TEXTS_PER_CALL = 4096
+# A task encodes each distinct word once, so the more it reads, the less it encodes per byte.
+_STORED_BYTES_PER_TASK = 128 << 20
 # A tokenizer that encodes this text word by word as it does whole is taken to ignore white space.
 _SPACING_PROBE = b"It's  one,\ttwo\r\n3.5 caf\xc3\xa9s (or\x0bso)\x0c!"
 
@@ -66,7 +70,9 @@ def pack_documents(
                 "ids": _as_binary(ids.astype(id_type), counts),
             }
 
-    rows = texts(docs).select("doc_id", F.xxhash64("doc_id", "text").alias("tie"), utf8())
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(input_bytes(docs) // _STORED_BYTES_PER_TASK, cores), np.iinfo(np.int32).max)
+    rows = texts(docs).coalesce(tasks).select("doc_id", F.xxhash64("doc_id", "text").alias("tie"), utf8())
     encoded = map_partitions(rows, tokenize, "doc_id long, tie long, curve_key long, doc_tokens long, ids binary")
     place = F.shiftleft("curve_key", _TIE_BITS) + F.shiftrightunsigned("tie", 64 - _TIE_BITS)
     ordered, tokens_before = _sort_into_ranges(store_step(encoded.withColumn("place", place.cast("double"))))
@@ -89,7 +95,10 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0, sequence_tokens: int
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), missing.cast("int")))
     content = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return whole.select(
-        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "n_tokens", F.concat(content, padding).alias("token_ids")
+        "sequence_id",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        "n_tokens",
+        F.concat(content, padding).alias("token_ids"),
     )
 
 
@@ -120,16 +129,16 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_each)
+        self._cache = WordCache(self._encode_each, pa.large_binary())
         self._by_word = self._encode_each([_SPACING_PROBE]) == [b"".join(self._encode_each(_SPACING_PROBE.split()))]
 
     def __call__(self, documents: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
         if not self._by_word:
-            return self._joined(self._encode_each(documents))
+            return _from_binary(pa.array(self._encode_each(documents)), np.dtype(np.uint32))
         words = Words(documents)
         vocabulary, word_ids = words.encode()
-        ids, counts = self._joined(self._cache(vocabulary))
+        ids, counts = _from_binary(self._cache(vocabulary), np.dtype(np.uint32))
         lengths = counts[word_ids]
         return ids[ranges(bounds_of(counts)[word_ids], lengths)], np.diff(bounds_of(lengths)[words.bounds])
 
@@ -138,10 +147,6 @@ class _Encoder:
         encodings = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
         return [array("I", encoding.ids).tobytes() for encoding in itertools.chain.from_iterable(encodings)]
 
-    @staticmethod
-    def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(b"".join(encoded), np.uint32), lengths_of(encoded) // 4
-
 
 def _project(ids: np.ndarray, counts: np.ndarray, seed: int) -> np.ndarray:
     """Each document's grid cell: the roots of its hashed token shares, seen along random directions."""
@@ -184,7 +189,7 @@ def _cut(
         cuts = np.union1d(edges, np.arange(position + -position % sequence_tokens, edges[-1], sequence_tokens))
         begin, length = cuts[:-1], np.diff(cuts)
         document = np.searchsorted(edges, begin, side="right") - 1
-        ids = np.frombuffer(b"".join(chunk["ids"].to_pylist()), id_type)
+        ids, _ = _from_binary(chunk["ids"], id_type)
         yield {
             "doc_id": chunk["doc_id"].take(document),
             "start": begin - edges[document],
@@ -201,3 +206,8 @@ def _cut(
 def _as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     offsets = bounds_of(counts * ids.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
+def _from_binary(column: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    lengths, content = lengths_and_content(column)
+    return np.frombuffer(content, id_type), lengths // id_type.itemsize

@@ -27,9 +27,9 @@ def pack(*columns: PageColumn) -> bytes:
     parts = []
     for column in columns:
         is_binary = isinstance(column, pa.Array)
-        numbers, content = _lengths_and_content(column) if is_binary else (np.asarray(column), None)
+        numbers, content = lengths_and_content(column) if is_binary else (np.asarray(column), None)
         width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
-        digits = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
+        digits = _digits(numbers.astype(_holder(width)))
         # Bytes of equal significance resemble each other, so each such plane is compressed by itself.
         planes = [digits[:, place].tobytes() for place in range(width)]
         parts.append(struct.pack(_COLUMN_HEAD, is_binary, width, len(numbers)))
@@ -52,10 +52,10 @@ def unpack(page: bytes) -> list[PageColumn]:
     while at < len(view):
         is_binary, width, count = struct.unpack_from(_COLUMN_HEAD, view, at)
         at += struct.calcsize(_COLUMN_HEAD)
-        digits = np.zeros((count, 8), np.uint8)
+        numbers = np.zeros(count, _holder(width))
         for place in range(width):
-            digits[:, place] = np.frombuffer(next_frame(), np.uint8)
-        column = digits.view("<i8").ravel()
+            _digits(numbers)[:, place] = np.frombuffer(next_frame(), np.uint8)
+        column = numbers.astype(np.int64)
         if is_binary:
             buffers = [None, pa.py_buffer(bounds_of(column)), pa.py_buffer(next_frame())]
             column = pa.Array.from_buffers(pa.large_binary(), count, buffers)
@@ -76,10 +76,20 @@ def join_columns(parts: Iterable[Iterable[PageColumn]]) -> list[PageColumn]:
     ]
 
 
-def _lengths_and_content(column: pa.Array) -> tuple[np.ndarray, bytes]:
+def lengths_and_content(column: pa.Array) -> tuple[np.ndarray, bytes]:
+    """The lengths of the values of a binary array, and their bytes end to end."""
     if len(column) == 0:
         return np.zeros(0, np.int64), b""
     column = column.cast(pa.large_binary())
     _, offsets, content = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     return np.diff(bounds), content[bounds[0] : bounds[-1]].to_pybytes()
+
+
+def _holder(width: int) -> np.dtype:
+    """The narrowest little-endian type with that many bytes."""
+    return np.min_scalar_type((1 << 8 * width) - 1).newbyteorder("<")
+
+
+def _digits(numbers: np.ndarray) -> np.ndarray:
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize)

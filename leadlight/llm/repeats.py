@@ -154,7 +154,7 @@ class _Run:
             passages, contents = self._drop_copies(regions, self._windows.passages(regions), row_keys, start, kind)
             if kind == "crowded":
                 passages, contents = self._drop_copies(regions, _single_windows(passages), row_keys, start, "single")
-                passages = passages._replace(anchor=self._content_hashes(contents))
+                passages = passages._replace(anchor=_hashes_without_spacing(contents))
             self._outgoing.append(
                 [row_keys.take(passages.text), start[passages.text] + passages.first, passages.lead]
                 + [pa.array(contents, pa.large_binary()), passages.anchor]
@@ -174,10 +174,6 @@ class _Run:
         starts, stops = units.byte_range(first, first + windows + self._windows.size - 1)
         return (units.data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist()))
 
-    def _content_hashes(self, contents: list[bytes]) -> np.ndarray:
-        """Hashes of whole windows that ignore how their words are spaced."""
-        return hashes_of([b" ".join(content.split()) for content in contents]).view(np.int64)
-
     def _drop_copies(
         self, regions: Units, passages: Passages, row_keys: pa.Array, region_starts: np.ndarray, kind: str
     ) -> tuple[Passages, list[bytes]]:
@@ -200,6 +196,10 @@ def _single_windows(passages: Passages) -> Passages:
     return Passages(np.repeat(passages.text, passages.windows), first, zeros + 1, zeros, zeros)
 
 
+def _hashes_without_spacing(contents: list[bytes]) -> np.ndarray:
+    return hashes_of(pa.array([b" ".join(content.split()) for content in contents], pa.binary())).view(np.int64)
+
+
 def _united(row_keys: pa.Array, start: np.ndarray, stop: np.ndarray) -> Spans:
     encoded = row_keys.dictionary_encode()
     row, start, stop = merge_intervals(encoded.indices.to_numpy(), start, stop)

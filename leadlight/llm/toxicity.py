@@ -12,7 +12,7 @@ on those words of the toxic documents whose stems are rare in ordinary ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,7 +54,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            gains = WordCache(_gain_meter(self.toxic, self.ordinary))
+            gains = _gain_meter(self.toxic, self.ordinary)
             for batch in batches:
                 parts = chunks([pa.record_batch({"text": batch})], 4 << 20)
                 odds = [_features(part["text"].to_pylist(), gains) @ self.weights for part in parts]
@@ -122,7 +122,7 @@ def _fit(examples: Sequence[bytes], is_toxic: np.ndarray, toxic_share: float) ->
         else:
             ordinary_text.append(b" %b " % b" ".join(spellings[own[~marked[own]]]))
     toxic, ordinary = _train(toxic_text, _TOXIC_DICTIONARY_BYTES), _train(ordinary_text, _ORDINARY_DICTIONARY_BYTES)
-    features = _features(examples, WordCache(_gain_meter(toxic, ordinary)))
+    features = _features(examples, _gain_meter(toxic, ordinary))
     return ToxicityModel(toxic, ordinary, tuple(_calibrate(features, is_toxic, toxic_share).tolist()))
 
 
@@ -168,14 +168,14 @@ def _train(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[:size].ljust(8, b"\0")
 
 
-def _gain_meter(toxic: bytes, ordinary: bytes) -> Callable[[list[bytes]], list[int]]:
+def _gain_meter(toxic: bytes, ordinary: bytes) -> WordCache:
     with_toxic, with_ordinary = _compressor(toxic).compress, _compressor(ordinary).compress
 
     def gains(words: list[bytes]) -> list[int]:
         windows = (b" %b %b" % (word, _WINDOW_PADDING) for word in words)
         return [len(with_ordinary(window)) - len(with_toxic(window)) for window in windows]
 
-    return gains
+    return WordCache(gains, pa.int32())
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -192,7 +192,7 @@ def _features(documents: Sequence[bytes], gains: WordCache) -> np.ndarray:
     """Per document: 1, its length, and for each threshold the number and rate of windows that reach it."""
     words = Words(lower_case(documents), LETTERS_AND_DIGITS)
     vocabulary, ids = words.encode()
-    gain = np.array(gains(vocabulary), np.int32)[ids]
+    gain = gains(vocabulary).to_numpy()[ids]
     columns = [np.ones(len(documents)), np.log1p(words.counts)]
     for threshold in GAIN_THRESHOLDS:
         hits = np.diff(np.searchsorted(np.flatnonzero(gain >= threshold), words.bounds))

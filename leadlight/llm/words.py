@@ -7,15 +7,19 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from leadlight.llm.arrays import bounds_of
+from leadlight.llm.arrays import bounds_of, combine, mix, number_distinct, sort_order
+from leadlight.llm.pages import lengths_and_content
 
 # Alphabets: for each byte value, whether it belongs to a word.
 NOT_WHITESPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 LETTERS_AND_DIGITS = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 
-_CACHED_WORDS = 600_000
+_CACHE_BYTES = 96 << 20
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LONG_VALUE_BYTES = 31
 
 
 def lower_case(texts: Sequence[bytes]) -> list[bytes]:
@@ -28,10 +32,26 @@ def lengths_of(values: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(len, values), np.int64, len(values))
 
 
-def hashes_of(values: Sequence[bytes] | pa.Array) -> np.ndarray:
-    """A 64-bit hash of each value that is the same on every machine."""
-    items = values.to_numpy(zero_copy_only=False) if isinstance(values, pa.Array) else values
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value that is the same on every machine."""
+    lengths, content = lengths_and_content(values)
+    return _range_hashes(content, bounds_of(lengths)[:-1], lengths)
+
+
+def _range_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash all ranges eight bytes at a time. Ranges of up to seven bytes have equal hashes only if they are equal."""
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    head = eights[starts]
+    head &= _LOW_BYTES[np.minimum(lengths, 7)]
+    head |= lengths.view(np.uint64) << np.uint64(56)
+    hashes, longer = mix(head), np.flatnonzero(lengths > 7)
+    for done in range(7, _LONG_VALUE_BYTES, 8):
+        left = lengths[longer] - done
+        hashes[longer] = combine(hashes[longer], eights[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)])
+        longer = longer[left > 8]
+    stops = starts[longer] + lengths[longer]
+    hashes[longer] = [xxhash.xxh3_64_intdigest(data[start:stop]) for start, stop in zip(starts[longer], stops)]
+    return hashes
 
 
 class Words:
@@ -54,33 +74,49 @@ class Words:
         """The distinct words, and for every word its place among them."""
         if len(self.starts) == 0:
             return pa.array([], pa.large_binary()), np.zeros(0, np.int64)
-        # Words and gaps alternate in ``data``. With the gaps marked null, Arrow reads it in place.
-        size = len(self._edges) - 1
-        buffers = [b"\x55" * (size // 8 + 1), self._edges, self.data]
-        encoded = pa.Array.from_buffers(pa.large_binary(), size, list(map(pa.py_buffer, buffers))).dictionary_encode()
-        return encoded.dictionary, np.frombuffer(encoded.indices.buffers()[1], np.int32, size)[::2].astype(np.int64)
+        # Words and gaps alternate in ``data``, which Arrow reads in place.
+        buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self.data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(self._edges) - 1, buffers)
+        first, ids = number_distinct(self.hashes())
+        vocabulary, unsure = pieces.take(2 * first), np.flatnonzero(self.stops - self.starts > 7)
+        if vocabulary.take(ids[unsure]).equals(pieces.take(2 * unsure)):
+            return vocabulary, ids
+        # Two words share a hash. Arrow's much slower table compares the words themselves.
+        encoded = pieces[::2].dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
 
     def hashes(self) -> np.ndarray:
-        """The 64-bit hash of every word."""
-        vocabulary, ids = self.encode()
-        return hashes_of(vocabulary)[ids]
+        """The 64-bit hash of every word, as ``hashes_of`` gives it."""
+        return _range_hashes(self.data, self.starts, self.stops - self.starts)
 
 
 class WordCache:
-    """Remembers a costly function of words. When it is full, it keeps the half that it met first."""
+    """Remembers a costly function of words, in flat arrays. When it is full, it keeps the half that it met first."""
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence]):
-        self._compute, self._known = compute, {}
+    def __init__(self, compute: Callable[[list[bytes]], Sequence], value_type: pa.DataType):
+        self._compute = compute
+        self._words, self._values = pa.array([b""], pa.large_binary()), pa.array(compute([b""]), value_type)
+        # The words' hashes in rising order, and where each one's word and value are.
+        self._hashes, self._places = hashes_of(self._words), np.zeros(1, np.int64)
 
-    def __call__(self, vocabulary: pa.Array) -> list:
+    def __call__(self, vocabulary: pa.Array) -> pa.Array:
         """The function's value for each of these distinct words."""
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            for _ in range(len(known) - _CACHED_WORDS // 2):
-                known.popitem()
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        values = list(map(known.get, words))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute(words[missing].tolist())):
-            values[place] = known[words[place]] = value
-        return values
+        if sum(part.nbytes for part in (self._words, self._values, self._hashes, self._places)) > _CACHE_BYTES:
+            kept = self._places <= len(self._places) // 2
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
+            self._words, self._values = self._words[: kept.sum()], self._values[: kept.sum()]
+
+        hashes = hashes_of(vocabulary)
+        order = sort_order(hashes)
+        hashes, words = hashes[order], vocabulary.cast(pa.large_binary()).take(order)
+        at = np.searchsorted(self._hashes, hashes)
+        places = self._places[at % len(self._places)]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        new_values = pa.array(self._compute(new_words.to_numpy(zero_copy_only=False).tolist()), self._values.type)
+        places[is_new] = len(self._words) + np.arange(len(new_words))
+        self._hashes = np.insert(self._hashes, at[is_new], hashes[is_new])
+        self._places = np.insert(self._places, at[is_new], places[is_new])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._values = pa.concat_arrays([self._values, new_values])
+        return self._values.take(places[sort_order(order)])

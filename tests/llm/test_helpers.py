@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadlight.llm import pages
-from leadlight.llm.arrays import merge_intervals
+from leadlight.llm.arrays import merge_intervals, sort_order
 from leadlight.llm.corpus import chunks
-from leadlight.llm.words import WordCache, Words
+from leadlight.llm.words import WordCache, Words, hashes_of
 from tests.llm.brute_force import runs
 
 unhurried = settings(deadline=None)
@@ -42,6 +42,24 @@ def test_merged_intervals_are_the_maximal_covered_runs(intervals):
     assert list(zip(*merge_intervals(owner, start, start + length))) == expected
 
 
+@unhurried
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_the_sorting_order_is_exact_and_stable(keys):
+    assert sort_order(np.array(keys, np.uint64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
+def test_words_that_differ_in_one_byte_differ_in_their_hash():
+    spellings = [b"\0" * at + b"\1" + b"\0" * rest for at in range(40) for rest in range(12)]
+    hashes = Words(spellings).hashes()
+    assert len(set(hashes)) == len(spellings) and (hashes == hashes_of(pa.array(spellings))).all()
+
+
+def test_words_stay_apart_when_their_hashes_collide(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
+    vocabulary, ids = Words([b"colliding conflicting colliding"]).encode()
+    assert vocabulary.take(ids).to_pylist() == [b"colliding", b"conflicting", b"colliding"]
+
+
 def test_chunks_hold_every_row_once_and_stay_near_their_size():
     values = [b"x" * size for size in (10, 5000, 0, 0, 300, 400, 500, 10)]
     parts = [part["text"].to_pylist() for part in chunks([pa.record_batch({"text": values})], 1000)]
@@ -51,7 +69,16 @@ def test_chunks_hold_every_row_once_and_stay_near_their_size():
 
 def test_a_word_cache_computes_each_word_once():
     asked = []
-    cache = WordCache(lambda words: asked.extend(words) or list(map(len, words)))
-    assert cache(pa.array([b"a", b""])) == [1, 0]
-    assert cache(pa.array([b"", b"ccc", b"a"])) == [0, 3, 1]
-    assert asked == [b"a", b"", b"ccc"]
+    cache = WordCache(lambda some: asked.extend(some) or list(map(len, some)), pa.int32())
+    assert cache(pa.array([b"a", b""])).to_pylist() == [1, 0]
+    assert cache(pa.array([b"", b"ccc", b"a"])).to_pylist() == [0, 3, 1]
+    assert sorted(asked) == [b"", b"a", b"ccc"]
+
+
+def test_a_word_cache_stays_right_when_it_overflows_and_hashes_collide(monkeypatch):
+    monkeypatch.setattr("leadlight.llm.words._CACHE_BYTES", 2000)
+    monkeypatch.setattr("leadlight.llm.words.hashes_of", lambda some: hashes_of(some) % np.uint64(50))
+    cache = WordCache(lambda some: [word.upper() for word in some], pa.binary())
+    for start in (0, 60, 10, 100, 0):
+        vocabulary = [b"w%d" % number for number in range(start, start + 90)]
+        assert cache(pa.array(vocabulary)).to_pylist() == [word.upper() for word in vocabulary]
