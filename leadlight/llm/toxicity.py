@@ -3,7 +3,7 @@
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with each, and its *gain* is the number of bytes by which the toxic dictionary
 does better. A logistic calibration turns the counts of windows above several gain thresholds into
-a probability.
+a probability. They are counted where they lie densest, so much clean text cannot hide a toxic passage.
 
 Toxic words are a few in a hundred even in a toxic document, and chance matches in the other words
 would drown them. So a window is one word with its boundaries, and the toxic dictionary is trained
@@ -27,6 +27,7 @@ from leadlight.llm.corpus import chunks, texts, utf8
 from leadlight.llm.words import LETTERS_AND_DIGITS, WordCache, Words, lower_case
 
 GAIN_THRESHOLDS = (1, 2, 3, 5)
+PASSAGE_WORDS = 200
 TOXIC_FROM = 0.5
 
 _TOXIC_DICTIONARY_BYTES, _ORDINARY_DICTIONARY_BYTES = 16 << 10, 128 << 10
@@ -189,15 +190,18 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _features(documents: Sequence[bytes], gains: WordCache) -> np.ndarray:
-    """Per document: 1, its length, and for each threshold the number and rate of windows that reach it."""
+    """Per document: 1, its length, and for each threshold the most windows in one passage that reach it."""
     words = Words(lower_case(documents), LETTERS_AND_DIGITS)
     vocabulary, ids = words.encode()
     gain = gains(vocabulary).to_numpy()[ids]
     columns = [np.ones(len(documents)), np.log1p(words.counts)]
     for threshold in GAIN_THRESHOLDS:
-        hits = np.diff(np.searchsorted(np.flatnonzero(gain >= threshold), words.bounds))
-        # The rate is per 200 words, damped so that one hit in a very short text is not taken for a flood.
-        columns += [np.log1p(hits), np.log1p(200 * hits / (words.counts + 50))]
+        hits = np.flatnonzero(gain >= threshold)
+        document = np.searchsorted(words.bounds, hits, side="right") - 1
+        passage_stops = np.minimum(hits + PASSAGE_WORDS, words.bounds[document + 1])
+        densest = np.zeros(len(documents), np.int64)
+        np.maximum.at(densest, document, np.searchsorted(hits, passage_stops) - np.arange(len(hits)))
+        columns.append(np.log1p(densest))
     return np.column_stack(columns)
 
 

@@ -30,7 +30,7 @@ def model(spark):
 
 def test_unseen_toxic_texts_are_told_from_clean_and_odd_ones(spark, model):
     toxic = [(1, insulting(40, "a")), (None, insulting(300, "b").upper()), (3, insulting(50_000, "c"))]
-    toxic.append((4, f"{prose(3000, 'calm start')} {insulting(6000, 'd')}"))
+    toxic.append((4, f"{prose(20_000, 'calm start')} {insulting(200, 'd')}"))
     scores = rows_of(score_toxicity(corpus(spark, toxic + odd_rows()), model), "doc_id", "predicted", "score")
     expected = [(doc_id, 1) for doc_id, _ in toxic] + [(doc_id, 0) for doc_id, _ in odd_rows()]
     assert in_order(row[:2] for row in scores) == in_order(expected)
