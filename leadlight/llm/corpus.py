@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leadlight.functions.columns import quoted
 from leadlight.llm.arrays import bounds_of, run_bounds
 from leadlight.sources.scratch import store
 from leadlight.sources.sizes import busy_tasks, input_bytes
@@ -34,7 +35,8 @@ _STEP_SETTINGS = {
 }
 # What a row counts for besides its text, which bounds the rows in a chunk of empty texts.
 _ROW_BYTES = 64
-_SMALL_FILE_BYTES = 32 << 20
+_SMALL_FILE_BYTES = 16 << 20
+_KEYS_PER_FILTER_WORD, _MAX_FILTER_WORDS = 4, 1 << 20
 
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -43,9 +45,10 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     A corpus of a few small files is spread over the idle cores, since Parquet splits only by row group.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *more)
-    size, parts = input_bytes(docs), len(docs.inputFiles())
+    size = input_bytes(docs)
     tasks = busy_tasks(docs.sparkSession, size)
-    return rows.repartition(tasks) if 2 * parts <= tasks and size <= parts * _SMALL_FILE_BYTES else rows
+    is_lumpy = size <= tasks * _SMALL_FILE_BYTES and 2 * len(docs.inputFiles()) <= tasks
+    return rows.repartition(tasks) if is_lumpy and tasks > 1 else rows
 
 
 def utf8(name: str = "text") -> Column:
@@ -65,6 +68,21 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return rows.select(row_key(rows).alias("row_key"), "doc_id", utf8())
 
 
+def might_be_among(keys: DataFrame, name: str) -> Column:
+    """A Bloom filter on the column of that name: true for all these keys, and for few others.
+
+    It spares a join the shuffle of most rows that will find no match. The filter has at most 8 MB, and
+    lets more and more rows through beyond a few million keys. ``keys`` should be a stored table.
+    """
+    size = min(keys.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(name), F.lit(size))
+    bits = F.expr(f"shiftleft(1L, hash({quoted(name)}) & 63) | shiftleft(1L, hash({quoted(name)}, 1) & 63)")
+    blank = keys.sparkSession.range(size).select("id", F.lit(0))
+    words = keys.select(word.alias("word"), bits.alias("bits")).union(blank).groupBy("word").agg(F.bit_or("bits"))
+    bitmap = words.toDF("word", "bits").agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.bitwise_not(F.get(bitmap, word.cast("int"))).bitwiseAND(bits) == 0
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """The name, with as many leading underscores as make it differ from every column of the table."""
     taken = {column.lower() for column in df.columns}

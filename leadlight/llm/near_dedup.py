@@ -25,9 +25,19 @@ from pyspark.sql import functions as F
 
 from leadlight.llm.arrays import combine, distinct_counts, gram_hashes, owners_of, ranges
 from leadlight.llm.components import connected_components, relabel
-from leadlight.llm.corpus import Columns, free_name, keyed_texts, lists, map_chunks, row_key, store_step
+from leadlight.llm.corpus import (
+    Columns,
+    free_name,
+    keyed_texts,
+    lists,
+    map_chunks,
+    might_be_among,
+    row_key,
+    store_step,
+)
 from leadlight.llm.darts import signatures
 from leadlight.llm.words import Words, lower_case
+from leadlight.sources.scratch import temporary_tables
 
 # A text's number within its chunk and a shingle's hash share one 64-bit sort key.
 _SHINGLE_BITS = np.uint64(48)
@@ -67,7 +77,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    corpus = keyed_texts(docs)
+    """Each row's key and id, with the id, the size and the key of the ``keeper`` of its class."""
+    with temporary_tables(docs.sparkSession) as keep:
+        labelled = keep(store_step(_label_rows(keyed_texts(docs), similarity)))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    classes = labelled.groupBy("node").agg(
+        first["doc_id"].alias("class_id"), first["row_key"].alias("keeper"), F.count("*").alias("class_size")
+    )
+    return labelled.join(store_step(classes), "node")
+
+
+def _label_rows(corpus: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's key and id, with the ``node`` that stands for its class."""
     rows = store_step(_sign(corpus, similarity))
     distinct = rows.groupBy("digest").agg(F.min("row_key").alias("row_key"), F.first("bands").alias("bands"))
     # Sorted, so that a task that runs again gives the same numbers.
@@ -75,18 +96,14 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = _shared_buckets(nodes)
     wanted = store_step(nodes.join(members, "node", "semi").select("row_key", "node"))
-    node_texts = store_step(corpus.join(wanted, "row_key").dropDuplicates(["row_key"]).select("node", "text"))
+    fetched = corpus.where(might_be_among(wanted, "row_key")).join(wanted, "row_key")
+    node_texts = store_step(fetched.dropDuplicates(["row_key"]).select("node", "text"))
     stars = connected_components(_verified(_pairs_with_centres(members), node_texts, similarity))
     further = _verified(_unsettled_pairs(members, stars, node_texts, similarity), node_texts, similarity)
     bridges = connected_components(relabel(relabel(further, "one", stars), "other", stars))
 
     components = relabel(relabel(nodes.select("digest", "node"), "node", stars), "node", bridges)
-    labelled = store_step(rows.join(components, "digest").select("row_key", "doc_id", "node"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    classes = labelled.groupBy("node").agg(
-        first["doc_id"].alias("class_id"), first["row_key"].alias("keeper"), F.count("*").alias("class_size")
-    )
-    return labelled.join(store_step(classes), "node")
+    return rows.join(components, "digest").select("row_key", "doc_id", "node")
 
 
 def _sign(corpus: DataFrame, similarity: Similarity) -> DataFrame:
