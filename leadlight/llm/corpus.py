@@ -32,6 +32,8 @@ _STEP_SETTINGS = {
     # A stored step never needs its shuffles again. Spark would keep their files until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch is held several times over, on both sides of the pipe to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 # What a row counts for besides its text, which bounds the rows in a chunk of empty texts.
 _ROW_BYTES = 64

@@ -17,7 +17,7 @@ from leadlight.llm.pages import lengths_and_content
 NOT_WHITESPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 LETTERS_AND_DIGITS = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 80 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_VALUE_BYTES = 31
 
@@ -119,4 +119,6 @@ class WordCache:
         self._places = np.insert(self._places, at[is_new], places[is_new])
         self._words = pa.concat_arrays([self._words, new_words])
         self._values = pa.concat_arrays([self._values, new_values])
+        # Arrow would otherwise hold on to every outgrown copy of the two arrays.
+        pa.default_memory_pool().release_unused()
         return self._values.take(places[sort_order(order)])
