@@ -32,7 +32,7 @@ SEQUENCE_TOKENS = 4096
 _FEATURES, _DIMENSIONS, _BITS_PER_DIMENSION = 256, 6, 6
 # Hash bits below the curve key let a flood of equal documents span ranges. Together they fit a double.
 _TIE_BITS = 16
-_TOKENS_PER_RANGE = 16 << 20
+_TOKENS_PER_RANGE, _TOKENS_PER_WEIGHT = 16 << 20, 1024
 _CHUNK_BYTES = 4 << 20
 _TEXTS_PER_CALL = 4096
 # A task encodes each distinct word once, so the more it reads, the less it encodes per byte.
@@ -168,7 +168,10 @@ def _sort_into_ranges(encoded: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """
     (total,) = encoded.agg(F.sum("doc_tokens")).first()
     wanted = group_count(encoded.sparkSession, total or 0, _TOKENS_PER_RANGE)
-    quantiles = encoded.approxQuantile("place", [part / wanted for part in range(wanted)], max(0.05 / wanted, 1e-6))
+    # Long documents count several times, so that ranges hold equally many tokens even if such documents cluster.
+    weight = (F.col("doc_tokens") / _TOKENS_PER_WEIGHT + 1).cast("int")
+    weighed = encoded.select(F.explode(F.array_repeat("place", weight)).alias("place"))
+    quantiles = weighed.approxQuantile("place", [part / wanted for part in range(wanted)], max(0.05 / wanted, 1e-6))
     splits = [-np.inf, *sorted({0.0, *quantiles[1:]}), np.inf]
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(encoded)
     ranged = ranged.withColumn("range", F.col("range").cast("int").alias("range", metadata={}))
