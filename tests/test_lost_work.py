@@ -6,7 +6,7 @@ from tests.support import assert_same_table, run_all, watching_shuffles
 ORDER_SENSITIVE_JOBS = [campaign.ranked_customers, evaluation.roc_curve, sampling.shuffle_rows, faults.inject_messiness]
 
 
-def test_ranks_salts_and_draws_survive_lost_shuffle_outputs(spark, small_dir, large_data_plans):
+def test_ranks_hot_keys_and_draws_survive_lost_shuffle_outputs(spark, small_dir, large_data_plans):
     undisturbed = run_all(lambda job: job(spark, small_dir).toArrow(), ORDER_SENSITIVE_JOBS)
     with watching_shuffles(spark, lose_an_output=True) as hit:
         disturbed = run_all(lambda job: job(spark, small_dir).toArrow(), ORDER_SENSITIVE_JOBS)
