@@ -85,6 +85,14 @@ def might_be_among(keys: DataFrame, name: str) -> Column:
     return F.bitwise_not(F.get(bitmap, word.cast("int"))).bitwiseAND(bits) == 0
 
 
+def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate over the same integer key, so that Spark can still split a hot key.
+
+    It does that only if both sides are shuffled for the join. The XOR hides the aggregate's partitioning.
+    """
+    return rows.join(per_key.withColumn(key, F.col(key).bitwiseXOR(0)), key)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """The name, with as many leading underscores as make it differ from every column of the table."""
     taken = {column.lower() for column in df.columns}

@@ -28,6 +28,7 @@ from leadlight.llm.components import connected_components, relabel
 from leadlight.llm.corpus import (
     Columns,
     free_name,
+    join_aggregate,
     keyed_texts,
     lists,
     map_chunks,
@@ -84,7 +85,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     classes = labelled.groupBy("node").agg(
         first["doc_id"].alias("class_id"), first["row_key"].alias("keeper"), F.count("*").alias("class_size")
     )
-    return labelled.join(store_step(classes), "node")
+    return join_aggregate(labelled, classes, "node")
 
 
 def _label_rows(corpus: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,24 +127,24 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``band``, ``node`` and ``bucket_size`` for the members of buckets that hold several texts."""
     entries = nodes.select(F.explode("bands").alias("band"), "node")
     sizes = entries.groupBy("band").agg(F.count("*").alias("bucket_size")).where(F.col("bucket_size") > 1)
-    return store_step(entries.join(store_step(sizes), "band"))
+    return store_step(join_aggregate(entries, sizes, "band"))
 
 
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Each member with the centre of its bucket: the text that meets most others over all its bands."""
     meetings = members.groupBy("node").agg(F.sum("bucket_size").alias("meetings"))
     central = F.max(F.struct("meetings", "node"))["node"]
-    centres = store_step(members.join(meetings, "node").groupBy("band").agg(central.alias("other")))
-    pairs = members.join(centres, "band").select(F.col("node").alias("one"), "other")
+    centres = members.join(meetings, "node").groupBy("band").agg(central.alias("other"))
+    pairs = join_aggregate(members, centres, "band").select(F.col("node").alias("one"), "other")
     return pairs.where(F.col("one") != F.col("other")).distinct()
 
 
 def _unsettled_pairs(members: DataFrame, stars: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs in different components that may still be similar, among the members of mixed buckets."""
     crowds = members.where(F.col("bucket_size") > 2).withColumn("component", F.col("node"))
-    crowds = store_step(relabel(crowds, "component", stars))
+    crowds = relabel(crowds, "component", stars)
     mixed = crowds.groupBy("band").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    unsettled = crowds.join(store_step(mixed), "band").select("node", "component").distinct()
+    unsettled = join_aggregate(crowds, mixed, "band").select("node", "component").distinct()
     entries = _prefix_entries(node_texts.join(unsettled, "node"), similarity)
 
     parts = entries.groupBy("token", "component").agg(F.count("*").alias("texts"), F.min("size").alias("smallest"))
@@ -152,8 +153,8 @@ def _unsettled_pairs(members: DataFrame, stars: DataFrame, node_texts: DataFrame
         F.min("smallest").alias("smallest"),
         F.count("*").alias("components"),
     )
-    contested = store_step(tokens.where(F.col("components") > 1))
-    live = store_step(entries.join(contested, "token").where(F.col("reach") >= F.col("smallest")))
+    contested = join_aggregate(entries, tokens.where(F.col("components") > 1), "token")
+    live = store_step(contested.where(F.col("reach") >= F.col("smallest")))
     # Of two texts in different components, one lies outside the largest, whose inner pairs never meet.
     one, other = live.where(F.col("component") != F.col("largest_component")).alias("a"), live.alias("b")
     possible = F.expr("a.token = b.token AND a.component != b.component AND a.size <= b.reach AND b.size <= a.reach")
@@ -174,9 +175,9 @@ def _prefix_entries(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
 
     bags = store_step(map_chunks(unsettled, tokenize, "node long, component long, tokens array<long>", _CHUNK_BYTES))
     uses = bags.select("node", F.explode("tokens").alias("token"))
-    shared = store_step(uses.groupBy("token").count().where(F.col("count") > 1))
+    shared = uses.groupBy("token").count().where(F.col("count") > 1)
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "token")), asc=False)["token"]
-    ordered = uses.join(shared, "token").groupBy("node").agg(commonest_first.alias("shared"))
+    ordered = join_aggregate(uses, shared, "token").groupBy("node").agg(commonest_first.alias("shared"))
     sized = ordered.join(bags.select("node", "component", F.size("tokens").alias("size")), "node")
     entries = sized.select("node", "component", "size", F.posexplode("shared").alias("commoner", "token"))
     overlap = F.col("commoner") + 1 + _ROUNDING

@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 
 from leadlight.llm import pages
 from leadlight.llm.arrays import merge_intervals, sort_order
-from leadlight.llm.corpus import chunks
+from leadlight.llm.corpus import chunks, join_aggregate, might_be_among
 from leadlight.llm.words import WordCache, Words, hashes_of
 from tests.llm.brute_force import runs
+from tests.support import settings as session_settings
 
 unhurried = settings(deadline=None)
 
@@ -82,3 +83,17 @@ def test_a_word_cache_stays_right_when_it_overflows_and_hashes_collide(monkeypat
     for start in (0, 60, 10, 100, 0):
         vocabulary = [b"w%d" % number for number in range(start, start + 90)]
         assert cache(pa.array(vocabulary)).to_pylist() == [word.upper() for word in vocabulary]
+
+
+def test_the_key_filter_passes_all_keys_and_few_others(spark):
+    passed = spark.range(100_000).where(might_be_among(spark.range(0, 100_000, 50), "id")).toArrow()["id"].to_numpy()
+    assert (passed % 50 == 0).sum() == 2000 and len(passed) < 5000
+
+
+def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, large_data_plans):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 20 = 0, id, 0) AS key", "xxhash64(id) AS value")
+    small_tasks = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    with session_settings(spark, {f"spark.sql.adaptive.{name}": "100k" for name in small_tasks}):
+        joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
+        assert joined.toArrow().num_rows == 300_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
