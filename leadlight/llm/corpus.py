@@ -38,6 +38,7 @@ _STEP_SETTINGS = {
 # What a row counts for besides its text, which bounds the rows in a chunk of empty texts.
 _ROW_BYTES = 64
 _SMALL_FILE_BYTES = 16 << 20
+_SAMPLED_TEXTS, _MAX_SAMPLED_BYTES = 1_000, 8 << 10
 _KEYS_PER_FILTER_WORD, _MAX_FILTER_WORDS = 4, 1 << 20
 
 
@@ -70,6 +71,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return rows.select(row_key(rows).alias("row_key"), "doc_id", utf8())
 
 
+def sample_texts(rows: DataFrame) -> list[bytes]:
+    """About a thousand short texts of a table whose ``text`` is binary. They serve to balance work, never results."""
+    share = min(_SAMPLED_TEXTS / max(rows.count(), 1), 1.0)
+    short = rows.select("text").sample(share, seed=0).where(F.length("text") <= _MAX_SAMPLED_BYTES)
+    return short.orderBy(F.xxhash64("text")).limit(2 * _SAMPLED_TEXTS).toArrow()["text"].to_pylist()
+
+
 def might_be_among(keys: DataFrame, name: str) -> Column:
     """A Bloom filter on the column of that name: true for all these keys, and for few others.
 

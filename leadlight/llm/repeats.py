@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from leadlight.llm import pages
 from leadlight.llm.anchors import Passages, Units, Windows
 from leadlight.llm.arrays import groups, merge_intervals, mix, owners_of, ranges, run_bounds
-from leadlight.llm.corpus import Columns, chunks, group_count, map_chunks, map_groups, map_partitions, store_step
+from leadlight.llm.corpus import (
+    Columns,
+    chunks,
+    group_count,
+    map_chunks,
+    map_groups,
+    map_partitions,
+    sample_texts,
+    store_step,
+)
 from leadlight.llm.words import hashes_of
 from leadlight.sources.scratch import discard
 
@@ -30,7 +39,6 @@ CROWDED_FROM = 20_000
 
 Spans = tuple[pa.Array, np.ndarray, np.ndarray]
 
-_SAMPLED_TEXTS, _MAX_SAMPLED_BYTES = 1_000, 8 << 10
 _PASSAGES_PER_RUN = 100_000
 
 
@@ -48,7 +56,7 @@ class Matcher(Protocol):
 
 def repeated_spans(corpus: DataFrame, windows: Windows, matcher: Matcher, crowded_from: int) -> DataFrame:
     """``row_key`` and ``spans`` of the keyed texts that have repeats: intervals that cover exactly those windows."""
-    windows = windows.avoiding_common_grams(_sample(corpus))
+    windows = windows.avoiding_common_grams(sample_texts(corpus))
     regions = _candidate_regions(corpus, windows, crowded_from)
     (passages,) = regions.agg(F.sum("passages")).first()
     buckets = group_count(corpus.sparkSession, passages or 0, matcher.passages_per_bucket)
@@ -94,12 +102,6 @@ def cut_out(texts: list[bytes], row: np.ndarray, start: np.ndarray, stop: np.nda
     return kept
 
 
-def _sample(corpus: DataFrame) -> list[bytes]:
-    share = min(_SAMPLED_TEXTS / max(corpus.count(), 1), 1.0)
-    short = corpus.select("text").sample(share, seed=0).where(F.length("text") <= _MAX_SAMPLED_BYTES)
-    return short.orderBy(F.xxhash64("text")).limit(2 * _SAMPLED_TEXTS).toArrow()["text"].to_pylist()
-
-
 def _candidate_regions(corpus: DataFrame, windows: Windows, crowded_from: int) -> DataFrame:
     """Per row key, the ranges of windows whose anchor occurs again: ``shared`` and ``crowded``."""
 
