@@ -7,7 +7,7 @@ token's probability is the mean of its predictive probabilities under the last f
 
 The model holds every word pair of the training text and is never gathered in one place:
 
-- a *shard* holds the pairs that hash to it, so even the commonest word is spread over all shards;
+- a *shard* holds the pairs of some contexts, and a frequent context is spread over many shards;
 - a *registry* holds the totals of the words that hash to it, and knows which shards use each.
 
 In a sweep all shards reseat their dishes at once, given the totals of the sweep before (as in Newman et
@@ -18,6 +18,7 @@ as pages, after each block of documents has reduced its tokens to distinct pairs
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -31,18 +32,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlight.llm import pages
-from leadlight.llm.arrays import bounds_of, combine, groups, owners_of, ranges, run_bounds, sum_by
-from leadlight.llm.corpus import Columns, chunks, group_count, map_groups, map_partitions, store_step, texts, utf8
+from leadlight.llm.arrays import (
+    bounds_of,
+    combine,
+    groups,
+    number_distinct,
+    owners_of,
+    ranges,
+    run_bounds,
+    sort_order,
+    sum_by,
+)
+from leadlight.llm.corpus import (
+    Columns,
+    chunks,
+    group_count,
+    map_groups,
+    map_partitions,
+    sample_texts,
+    store_step,
+    texts,
+    utf8,
+)
 from leadlight.llm.seating import draw_tables
 from leadlight.llm.words import Words, hashes_of
 from leadlight.sources.scratch import discard
 
 _BLOCK_BYTES = 8 << 20
+_CONTEXT_SLOTS = 1 << 18
 # Logarithms are added as integers on these scales, so a document's sum does not depend on the order.
 _COUNT_SCALE, _SCORE_SCALE = 1 << 32, 1 << 24
 
 # What a page holds. Pages of a seating also carry the number of their sweep.
-_PAIRS, _DOCUMENTS, _DISHES, _WORDS, _DIRECTORY, _EXTRA_TABLES, _TABLES, _TOTALS, _SUMS = range(9)
+_PAIRS, _DOCUMENTS, _DISHES, _WORDS, _DIRECTORY, _READERS, _EXTRA_TABLES, _TABLES, _SEATING, _TOTALS, _SUMS = range(11)
 _MAIL = "to int, kind int, sender long, page binary, sweep int, census array<long>"
 
 
@@ -98,6 +120,26 @@ class _Census(NamedTuple):
         return weights, model.parent_strength + self.tables
 
 
+class _Sharding(NamedTuple):
+    """The number of shards, and over how many of them a context is spread, by a few bits of its hash."""
+
+    shards: int
+    spreads: np.ndarray
+
+    @classmethod
+    def balancing(cls, sample: list[bytes], shards: int) -> _Sharding:
+        """Give no context more than about an eighth of a shard. One that the sample lacks counts as seen 3 times."""
+        vocabulary, tokens, _ = _tokenize([*sample, b""])
+        seen = np.bincount(hashes_of(vocabulary).view(np.int64)[tokens] % _CONTEXT_SLOTS, minlength=_CONTEXT_SLOTS)
+        spreads = np.minimum(np.ceil(8 * shards * (seen + 3) / len(tokens)), shards)
+        return cls(shards, spreads.astype(np.min_scalar_type(shards)))
+
+    def shard_of(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The shard of each pair of hashes."""
+        part = combine(context, word) % self.spreads[context.view(np.int64) % _CONTEXT_SLOTS]
+        return ((context >> np.uint64(24)) + part) % np.uint64(self.shards)
+
+
 def score_documents(docs: DataFrame, training: Column, model: PitmanYor = PitmanYor()) -> DataFrame:
     """Learn from the rows where ``training`` is true, and score the whole text of every row.
 
@@ -106,16 +148,17 @@ def score_documents(docs: DataFrame, training: Column, model: PitmanYor = Pitman
     ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, ``base_score`` (the log10
     probability under add-one unigram counts), ``score`` (that under the model) and ``perplexity``. A null
     ``training`` holds a row out, and repeated rows count each time. Without training rows every token
-    is the unknown word, of probability 1. The same input and number of shards give the same scores.
+    is the unknown word, of probability 1. The same input in the same layout gives the same scores.
     """
     rows = texts(docs, F.coalesce(training, F.lit(False)).alias("training")).select("doc_id", "training", utf8())
     (size,) = rows.agg(F.sum(F.length("text") + 8)).first()
     shards = group_count(docs.sparkSession, size or 0, model.shard_bytes)
+    sharding = _Sharding.balancing(sample_texts(rows), shards)
 
     def deal(scoring: bool) -> DataFrame:
         # Sorted, so that a task that runs again forms the same blocks.
         ordered = rows.sortWithinPartitions("doc_id", "training", F.xxhash64("text"))
-        return map_partitions(ordered, lambda batches: _deal(batches, shards, scoring), _MAIL)
+        return map_partitions(ordered, lambda batches: _deal(batches, sharding, scoring), _MAIL)
 
     def deliver(handler: Callable[..., Iterable[_Letter]], mail: Sequence[DataFrame], *settings: object) -> DataFrame:
         inbox = functools.reduce(DataFrame.union, mail)
@@ -133,10 +176,12 @@ def score_documents(docs: DataFrame, training: Column, model: PitmanYor = Pitman
         state = store_step(deliver(_update_totals, [only(layout, _DIRECTORY), seated], model, censuses[-1], sweep))
         states.append(state)
         censuses.append(_census(state))
-    discard(layout, *states[: -model.samples])
+    discard(*states[: -model.samples])
 
     kept = dict(list(enumerate(censuses))[-model.samples :])
-    sums = deliver(_score_pairs, [deal(scoring=True), *states[-model.samples :]], model, kept, shards)
+    seatings = [only(state, _SEATING, _TABLES) for state in states[-model.samples :]]
+    published = deliver(_publish, [only(layout, _READERS), *seatings], list(kept))
+    sums = deliver(_score_pairs, [deal(scoring=True), published], model, kept, shards)
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
     scores = map_groups(sums, "to", shards, lambda _, letters: _add_up(letters), schema)
     tokens, words = censuses[0].tokens, censuses[0].words
@@ -173,58 +218,60 @@ def _census(state: DataFrame) -> _Census:
     return _Census(*[total or 0 for total in sums])
 
 
-def _deal(batches: Iterator[pa.RecordBatch], shards: int, scoring: bool) -> Iterator[Columns]:
+def _deal(batches: Iterator[pa.RecordBatch], sharding: _Sharding, scoring: bool) -> Iterator[Columns]:
     for number, chunk in enumerate(chunks(batches, _BLOCK_BYTES)):
-        yield _post(_deal_block(chunk, number << 32 | TaskContext.get().partitionId(), shards, scoring))
+        yield _post(_deal_block(chunk, number << 32 | TaskContext.get().partitionId(), sharding, scoring))
 
 
-def _deal_block(chunk: pa.RecordBatch, block: int, shards: int, scoring: bool) -> Iterator[_Letter]:
+def _deal_block(chunk: pa.RecordBatch, block: int, sharding: _Sharding, scoring: bool) -> Iterator[_Letter]:
     """Send each distinct pair of a block to its shard with its training count, and for scoring its documents."""
-    vocabulary, tokens, lengths = _tokenize(chunk["text"])
+    vocabulary, tokens, lengths = _tokenize(chunk["text"].to_pylist())
     training = chunk["training"].to_numpy(zero_copy_only=False)
     # The end token of one document is also the context in which the next begins.
-    pairs = np.roll(tokens, 1) << 32 | tokens
-    order = np.argsort(pairs)
+    pairs = np.roll(tokens, 1) * len(vocabulary) + tokens
+    order = sort_order(pairs)
     pairs, document = pairs[order], owners_of(lengths).astype(np.int32)[order]
     bounds = run_bounds(pairs)
-    context, word = np.divmod(pairs[bounds[:-1]], 1 << 32)
+    context, word = np.divmod(pairs[bounds[:-1]], len(vocabulary))
     uses, trained = np.diff(bounds), np.diff(bounds_of(training[document])[bounds])
 
     hashes = hashes_of(vocabulary)
-    shard_of = (combine(hashes[context], hashes[word]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    for shard, at in groups(shard_of):
-        used, local = np.unique(np.concatenate([context[at], word[at]]), return_inverse=True)
-        columns = [vocabulary.take(used), np.diff(local[: len(at)], prepend=0), local[len(at) :], trained[at]]
+    for shard, at in groups(sharding.shard_of(hashes[context], hashes[word])):
+        used = np.concatenate([context[at], word[at]])
+        first, local = number_distinct(used)
+        columns = [vocabulary.take(used[first]), np.diff(local[: len(at)], prepend=0), local[len(at) :], trained[at]]
         if scoring:
             columns += [uses[at], document[ranges(bounds[at], uses[at])]]
         yield _Letter(shard, _PAIRS, block, pages.pack(*columns))
     if scoring:
         ids, has_id = chunk["doc_id"].fill_null(0).to_numpy(), chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-        yield _Letter(block % shards, _DOCUMENTS, block, pages.pack(ids.view(np.uint64), has_id, training, lengths))
+        documents = pages.pack(ids.view(np.uint64), has_id, training, lengths)
+        yield _Letter(block % sharding.shards, _DOCUMENTS, block, documents)
 
 
-def _tokenize(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _tokenize(documents: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, the place of every token among them, and each text's length. The end is the empty word."""
-    words = Words([text.lower() for text in column.to_pylist()])
+    words = Words([text.lower() for text in documents])
     vocabulary, ids = words.encode()
     tokens = np.insert(ids, words.bounds[1:], len(vocabulary))
     vocabulary = pa.concat_arrays([vocabulary, pa.array([b""], vocabulary.type)])
     # Words in alphabetical order compress better.
     order = pc.sort_indices(vocabulary).to_numpy()
-    return vocabulary.take(order), np.argsort(order)[tokens], words.counts + 1
+    return vocabulary.take(order), sort_order(order)[tokens], words.counts + 1
 
 
 class _Shard:
     """The distinct pairs that a shard has received. Its words are numbered in the order of their hashes."""
 
     def __init__(self, received: Sequence[Sequence[pages.PageColumn]]):
-        encoded = pa.concat_arrays([page[0] for page in received]).dictionary_encode()
-        self.hashes, number = np.unique(hashes_of(encoded.dictionary), return_inverse=True)
-        numbers = np.split(number[encoded.indices.to_numpy()], np.cumsum([len(page[0]) for page in received]))
-        keys = [own[np.cumsum(page[1])] << 32 | own[page[2]] for own, page in zip(numbers, received)]
-        pairs, pair = np.unique(np.concatenate(keys), return_inverse=True)
-        self.context, self.word = np.divmod(pairs, 1 << 32)
-        self.count = sum_by(pair, np.concatenate([page[3] for page in received]), len(pairs))
+        hashes = [hashes_of(page[0]) for page in received]
+        first, number = number_distinct(np.concatenate(hashes))
+        self.hashes, size = np.concatenate(hashes)[first], len(first)
+        numbers = np.split(number, np.cumsum([len(own) for own in hashes]))
+        keys = [own[np.cumsum(page[1])] * size + own[page[2]] for own, page in zip(numbers, received)]
+        first, pair = number_distinct(np.concatenate(keys))
+        self.context, self.word = np.divmod(np.concatenate(keys)[first], size)
+        self.count = sum_by(pair, np.concatenate([page[3] for page in received]), len(first))
         self.pairs_by_page = np.split(pair, np.cumsum([len(own) for own in keys]))
         # Only a dish with several customers has a choice of seatings.
         self.repeated = np.flatnonzero(self.count > 1)
@@ -233,11 +280,15 @@ class _Shard:
 def _count_pairs(me: int, letters: pa.Table, registries: int) -> Iterator[_Letter]:
     """Keep a shard's repeated dishes, and report its words as if every dish had one table."""
     shard = _Shard(_open(letters, _PAIRS)[1])
-    dishes = [column[shard.repeated] for column in (shard.context, shard.word, shard.count)]
+    size, served, repeated = len(shard.hashes), shard.count > 0, shard.repeated
+    # Sweeps concern only the words of those dishes, which are numbered apart.
+    is_swept = np.zeros(size, bool)
+    is_swept[shard.context[repeated]] = is_swept[shard.word[repeated]] = True
+    number = np.cumsum(is_swept) - 1
+    dishes = number[shard.context[repeated]], number[shard.word[repeated]], shard.count[repeated]
     yield _Letter(me, _DISHES, me, pages.pack(*dishes))
-    size, served = len(shard.hashes), shard.count > 0
     totals = [(shard.word, shard.count), (shard.context, served), (shard.word, served)]
-    columns = [shard.hashes, *[sum_by(word, amount, size) for word, amount in totals]]
+    columns = [shard.hashes, is_swept, *[sum_by(word, amount, size) for word, amount in totals]]
     # Registries own ranges of hashes, so their answers, in order, follow the shard's own numbering.
     for registry, at in groups((shard.hashes >> np.uint64(32)) * np.uint64(registries) >> np.uint64(32)):
         yield _Letter(registry, _WORDS, me, pages.pack(*[column[at] for column in columns]))
@@ -248,10 +299,12 @@ def _register_words(me: int, letters: pa.Table) -> Iterator[_Letter]:
     yield from _forward(letters, _DISHES)
     shards, reports = _open(letters, _WORDS)
     if reports:
-        hashes, *amounts = pages.join_columns(reports)
-        words, word = np.unique(hashes, return_inverse=True)
-        count, own, serving = (sum_by(word, amount, len(words)) for amount in amounts)
-        routes = [np.array(shards), np.array([len(report[0]) for report in reports]), word]
+        hashes, is_swept, *amounts = pages.join_columns(reports)
+        first, word = number_distinct(hashes.view(np.uint64))
+        count, own, serving = (sum_by(word, amount, len(first)) for amount in amounts)
+        sizes, swept_sizes = np.array([(len(report[1]), report[1].sum()) for report in reports]).T
+        yield _Letter(me, _READERS, me, pages.pack(np.array(shards), sizes, word))
+        routes = np.array(shards), swept_sizes, word[is_swept == 1]
         yield _Letter(me, _DIRECTORY, me, pages.pack(count, own, serving, *routes))
         yield from _announce(me, _Totals(count, own, serving, np.minimum(count, 1)), *routes, sweep=0)
 
@@ -306,7 +359,17 @@ def _update_totals(me: int, letters: pa.Table, model: PitmanYor, census: _Census
         rate = discount * common.gamma(model.parent_strength / discount + census.parent_tables) / (census.words + 1)
         rng = np.random.default_rng([model.seed, sweep, me, _TOTALS])
         parent_tables = draw_tables(serving, np.full(len(count), rate), discount, rng)
-        yield from _announce(me, _Totals(count, own, serving, parent_tables), shards, sizes, word, sweep)
+        totals = _Totals(count, own, serving, parent_tables)
+        yield _Letter(me, _SEATING, me, pages.pack(*totals), sweep)
+        yield from _announce(me, totals, shards, sizes, word, sweep)
+
+
+def _publish(me: int, letters: pa.Table, sweeps: list[int]) -> Iterator[_Letter]:
+    """Send each shard the totals of all its words under the kept seatings."""
+    yield from _forward(letters, _TABLES)
+    for routes, sweep in itertools.product(_open(letters, _READERS)[1], sweeps):
+        (totals,) = _open(letters, _SEATING, sweep)[1]
+        yield from _announce(me, _Totals(*totals), *routes, sweep)
 
 
 def _score_pairs(

@@ -21,7 +21,7 @@ def draw_tables(customers: np.ndarray, rate: np.ndarray, discount: float, rng: n
     tables, rate = np.minimum(customers, 1), np.maximum(rate, np.finfo(float).tiny)
     log_stirling = log_stirling_numbers(_TABULATED_CUSTOMERS, discount)
     tabulated = np.flatnonzero((customers > 1) & (customers <= _TABULATED_CUSTOMERS))
-    for count, at in groups(customers[tabulated].astype(np.int16)):
+    for count, at in groups(customers[tabulated]):
         dishes = tabulated[at]
         log_weights = log_stirling[count, 1 : count + 1, None] + np.outer(np.arange(count), np.log(rate[dishes]))
         cumulative = np.cumsum(np.exp(log_weights - log_weights.max(axis=0)), axis=0)
