@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import re
 import string
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+SUPERSEDED = "_superseded"
+
 _BYTE_ORDER_MARK = "\ufeff"
 _MAX_HEADER_BYTES = 1 << 24
 
@@ -91,6 +94,16 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def make_room(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of that name in a folder, free to be written. What lay there is kept under ``_superseded``."""
+    path = child(folder, name)
+    if exists(spark, path):
+        file_system, shelf = locate(spark, child(folder, SUPERSEDED))
+        file_system.mkdirs(shelf)
+        rename(spark, path, child(folder, SUPERSEDED, f"{name}-{uuid.uuid4().hex}"))
+    return path
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The members of a folder, by name; none if there is no such folder."""
     file_system, location = locate(spark, folder)

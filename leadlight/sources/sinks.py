@@ -1,7 +1,7 @@
 """Publishing results under an output folder.
 
-Each result gets a sub-folder of its own, named by the job, and a rerun replaces just that. The
-output folder itself and anything else in it are left alone.
+Each result gets a sub-folder of its own, named by the job, and a rerun replaces just that. Nothing
+is deleted: the earlier result is kept under ``_superseded``, so a rerun that fails loses no data.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def write_csv(df: DataFrame, folder: str, name: str) -> str:
     Nulls become empty fields. The files of a sorted table are in order by their names.
     """
     path = _result_path(df.sparkSession, folder, f"{name}.csv")
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -43,7 +43,7 @@ def write_csvs(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
 def write_parquet(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``<folder>/<name>.parquet`` and return the written table."""
     path = _result_path(df.sparkSession, folder, f"{name}.parquet")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(files.literal_path(path))
 
 
@@ -62,4 +62,4 @@ def _result_path(spark: SparkSession, folder: str, name: str) -> str:
         members = files.list_folder(spark, path)
         if not files.is_folder(spark, path) or not all(m.name.startswith(_SPARK_FILE_PREFIXES) for m in members):
             raise FileExistsError(f"{path} is not an earlier result, so it will not be replaced")
-    return path
+    return files.make_room(spark, folder, name)

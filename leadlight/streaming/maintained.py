@@ -84,7 +84,8 @@ class MaintainedTable:
         latest = max(self._live_parts(math.inf), default=0)
         needed = self._needed_after(latest)
         folders = [entry for entry in files.list_folder(self.spark, self.path) if entry.name[:_ID_DIGITS].isdigit()]
-        return [entry.path for entry in folders if int(entry.name[:_ID_DIGITS]) < latest and entry.path not in needed]
+        old = [entry for entry in folders if int(entry.name[:_ID_DIGITS]) < latest and entry.path not in needed]
+        return [entry.path for entry in old + files.list_folder(self.spark, files.child(self.path, files.SUPERSEDED))]
 
     def _scan(self, *folders: str) -> DataFrame:
         if not folders:
@@ -93,9 +94,11 @@ class MaintainedTable:
         return self.spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> str:
-        folder = files.child(self.path, f"{batch_id:0{_ID_DIGITS}d}-{kind}")
-        if not files.exists(self.spark, folder):
-            self._made_here.add(folder)
+        name = f"{batch_id:0{_ID_DIGITS}d}-{kind}"
+        folder = files.child(self.path, name)
+        # Only this run's own attempt at a batch is written over. That of an earlier run is kept.
+        if folder not in self._made_here:
+            self._made_here.add(files.make_room(self.spark, self.path, name))
         rows = rows.select(*self.schema.names)
         if self.shard is None:
             rows.write.parquet(folder, "overwrite")

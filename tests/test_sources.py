@@ -121,6 +121,14 @@ def test_a_rerun_replaces_an_unfinished_result_and_nothing_else(spark, tmp_path)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_rerun_keeps_the_earlier_result(spark, tmp_path):
+    write_csv(spark.range(1), str(tmp_path), "result")
+    write_csv(spark.range(5, 6), str(tmp_path), "result")
+    (earlier,) = (tmp_path / "_superseded").iterdir()
+    assert read_csv_folder(earlier) == [{"id": "0"}]
+    assert read_csv_folder(tmp_path / "result.csv") == [{"id": "5"}]
+
+
 @pytest.mark.parametrize("precious", ["result.csv", "result.csv/thesis.txt"])
 def test_foreign_files_are_never_replaced(spark, tmp_path, precious):
     (tmp_path / precious).parent.mkdir(exist_ok=True)

@@ -189,3 +189,11 @@ def test_readers_skip_an_unfinished_batch_and_a_new_run_removes_nothing_old(spar
     assert restarted.read().collect() == [(2, 3)]
     assert len(list(Path(table.path).iterdir())) == 4
     assert [Path(folder).name[11:] for folder in restarted.superseded_folders()] == ["0-whole", "1-whole"]
+
+
+def test_a_batch_that_a_new_run_repeats_counts_once_and_its_first_attempt_is_kept(spark, table):
+    table.upsert(table_of(spark, [(1, 1)], table.schema), 0)
+    restarted = MaintainedTable(spark, table.path, table.schema, table.key)
+    restarted.upsert(table_of(spark, [(2, 2)], table.schema), 0)
+    assert restarted.read().collect() == [(2, 2)]
+    assert [pq.read_table(folder).to_pylist() for folder in restarted.superseded_folders()] == [[{"key": 1, "v": 1}]]
