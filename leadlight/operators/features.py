@@ -19,6 +19,7 @@ from leadlight.functions.numbers import band, floored_ratio, years_since
 from leadlight.operators.cleaning import drop_orphans, fill_missing, keep_first, tidy, union_all
 from leadlight.operators.encoding import label_encode, target_encode
 from leadlight.operators.joins import narrow
+from leadlight.session import together
 from leadlight.sources.literals import literal_table
 from leadlight.sources.schemas import ROW_NO
 from leadlight.sources.scratch import store
@@ -200,8 +201,12 @@ def with_state_adopt_rate(df: DataFrame, customers: DataFrame, labels: DataFrame
 
 def with_unheld_types_as_zero(df: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Count a type that nobody holds as 0 for every account holder, even one whose types are all unknown."""
+    return _with_zero_counts(df, _types_nobody_holds(products, customers))
+
+
+def _with_zero_counts(df: DataFrame, types: set[str]) -> DataFrame:
     zero = F.when(F.isnotnull("product_diversity"), F.lit(0).cast("long"))
-    return df.withColumns({f"cnt_{name}": zero for name in _types_nobody_holds(products, customers)})
+    return df.withColumns({f"cnt_{name}": zero for name in types})
 
 
 def customer_master(
@@ -219,10 +224,14 @@ def customer_master(
         marks = wanted.select(CUSTOMER).distinct().withColumn("wanted", F.lit(True))
         profiles = store(profiles.join(marks, CUSTOMER, "left"))
         chosen = profiles.where("wanted")
-    rated = target_encode(chosen, profiles.where(F.isnotnull(ADOPTED)), "state", ADOPTED, "state_adopt_rate")
-    own_rows = bank if wanted is None else bank.narrowed_to(wanted)
-    master = _with_accounts_and_activity(rated, own_rows, as_of, "state_adopt_rate")
-    return with_unheld_types_as_zero(master, bank.products, profiles)
+
+    def feature_rows() -> DataFrame:
+        rated = target_encode(chosen, profiles.where(F.isnotnull(ADOPTED)), "state", ADOPTED, "state_adopt_rate")
+        own_rows = bank if wanted is None else bank.narrowed_to(wanted)
+        return _with_accounts_and_activity(rated, own_rows, as_of, "state_adopt_rate")
+
+    master, unheld = together(labels.sparkSession, feature_rows, lambda: _types_nobody_holds(bank.products, profiles))
+    return _with_zero_counts(master, unheld)
 
 
 def with_channel(per_customer: DataFrame, digital: DataFrame, counters: Sequence[str] = ()) -> DataFrame:
