@@ -12,7 +12,7 @@ on those words of the toxic documents whose stems are rare in ordinary ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +22,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.llm.arrays import distinct_counts, groups, owners_of
+from leadlight.llm.arrays import distinct_counts, groups, number_distinct, owners_of
 from leadlight.llm.corpus import chunks, texts, utf8
-from leadlight.llm.words import LETTERS_AND_DIGITS, WordCache, Words, lower_case
+from leadlight.llm.words import LETTERS_AND_DIGITS, WordCache, Words, hashes_of, lower_case
 
 GAIN_THRESHOLDS = (1, 2, 3, 5)
 PASSAGE_WORDS = 200
@@ -40,6 +40,8 @@ _MIN_RATE_RATIO, _MIN_EVIDENCE = 8, 12
 # It must also occur in three toxic documents that better stems have not yet marked four times.
 _MIN_NEW_DOCUMENTS, _MARKS_PER_DOCUMENT = 3, 4
 _RIDGE, _NEWTON_STEPS = 0.2, 40
+# Text is split into words in chunks, since that takes many times its size in memory.
+_FITTING_CHUNK_BYTES, _SCORING_CHUNK_BYTES = 512 << 10, 4 << 20
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,7 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             gains = _gain_meter(self.toxic, self.ordinary)
             for batch in batches:
-                parts = chunks([pa.record_batch({"text": batch})], 4 << 20)
-                odds = [_features(part["text"].to_pylist(), gains) @ self.weights for part in parts]
-                yield pa.array(_sigmoid(np.concatenate([np.zeros(0), *odds])))
+                yield pa.array(_sigmoid(_features(batch, gains, _SCORING_CHUNK_BYTES) @ self.weights))
 
         return toxicity(F.coalesce(text, F.lit("")).cast("binary"))
 
@@ -93,7 +93,7 @@ def fit_toxicity(
         .toArrow()
     )
     (toxic_share,) = known.agg(F.avg("toxic")).first()
-    return _fit(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1, toxic_share or 0.0)
+    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, toxic_share or 0.0)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,32 +111,54 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.score(docs["text"]) < TOXIC_FROM)
 
 
-def _fit(examples: Sequence[bytes], is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
-    words = Words(lower_case(examples), LETTERS_AND_DIGITS)
-    vocabulary, ids = words.encode()
-    marked = _marked_words(vocabulary, ids, owners_of(words.counts), is_toxic)
+def _fit(examples: pa.Array, is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
+    toxic_text, ordinary_text = _training_texts(examples, is_toxic)
+    toxic, ordinary = _train(toxic_text, _TOXIC_DICTIONARY_BYTES), _train(ordinary_text, _ORDINARY_DICTIONARY_BYTES)
+    features = _features(examples, _gain_meter(toxic, ordinary), _FITTING_CHUNK_BYTES)
+    return ToxicityModel(toxic, ordinary, tuple(_calibrate(features, is_toxic, toxic_share).tolist()))
+
+
+def _words_by_chunk(documents: pa.Array, chunk_bytes: int) -> Iterator[Words]:
+    for chunk in chunks([pa.record_batch({"text": documents})], chunk_bytes):
+        yield Words(lower_case(chunk["text"].to_pylist()), LETTERS_AND_DIGITS)
+
+
+def _encode(examples: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words of all examples, and each example as the places of its words among them."""
+    vocabularies, documents = [pa.array([], pa.large_binary())], []
+    for words in _words_by_chunk(examples, _FITTING_CHUNK_BYTES):
+        vocabulary, ids = words.encode()
+        documents += np.split((ids + sum(map(len, vocabularies))).astype(np.int32), words.bounds[1:-1])
+        vocabularies.append(vocabulary)
+    spellings = pa.concat_arrays(vocabularies)
+    first, number = number_distinct(hashes_of(spellings))
+    return spellings.take(first), [number[ids].astype(np.int32) for ids in documents]
+
+
+def _training_texts(examples: pa.Array, is_toxic: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """The marked words of each toxic example, and the unmarked words of each ordinary one."""
+    vocabulary, documents = _encode(examples)
+    marked = _marked_words(vocabulary, documents, is_toxic)
     spellings = vocabulary.to_numpy(zero_copy_only=False)
     toxic_text, ordinary_text = [], []
-    for own, toxic in zip(np.split(ids, words.bounds[1:-1]), is_toxic):
+    for own, toxic in zip(documents, is_toxic):
         if toxic:
             toxic_text.append(b" %b " % b" \0 ".join(spellings[own[marked[own]]]))
         else:
             ordinary_text.append(b" %b " % b" ".join(spellings[own[~marked[own]]]))
-    toxic, ordinary = _train(toxic_text, _TOXIC_DICTIONARY_BYTES), _train(ordinary_text, _ORDINARY_DICTIONARY_BYTES)
-    features = _features(examples, _gain_meter(toxic, ordinary))
-    return ToxicityModel(toxic, ordinary, tuple(_calibrate(features, is_toxic, toxic_share).tolist()))
+    return toxic_text, ordinary_text
 
 
-def _marked_words(vocabulary: pa.Array, ids: np.ndarray, document: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+def _marked_words(vocabulary: pa.Array, documents: list[np.ndarray], is_toxic: np.ndarray) -> np.ndarray:
     """For each distinct word, whether it begins with a stem that sets toxic documents apart.
 
     Stems are taken in order of evidence, and only while they mark documents that lack marks. That
     keeps out the many harmless words of one toxic document that happens to have near copies.
     """
     marked = np.zeros(len(vocabulary), bool)
-    uses, _ = distinct_counts(document << 32 | ids)
-    document, ids = uses >> 32, uses & 0xFFFFFFFF
-    share = is_toxic[document].sum() / max(len(document), 1)
+    documents = [distinct_counts(ids)[0] for ids in documents]
+    sizes = np.array([len(ids) for ids in documents], np.int64)
+    share = sizes[is_toxic].sum() / max(sizes.sum(), 1)
     if share in (0, 1):
         return marked
 
@@ -144,8 +166,8 @@ def _marked_words(vocabulary: pa.Array, ids: np.ndarray, document: np.ndarray, i
     candidates = []
     for length in _STEM_BYTES:
         stem_of = pc.binary_slice(bounded, 0, length).dictionary_encode().indices.to_numpy()
-        uses, _ = distinct_counts(document << 32 | stem_of[ids])
-        user, stem = uses >> 32, uses & 0xFFFFFFFF
+        stems = [distinct_counts(stem_of[ids])[0] for ids in documents]
+        user, stem = owners_of(np.array([len(own) for own in stems])), np.concatenate(stems)
         total, toxic = np.bincount(stem), np.bincount(stem, is_toxic[user])
         sides = [(toxic, total * share), (total - toxic, total * (1 - share))]
         evidence = 2 * sum(seen * np.log(np.maximum(seen, 1) / expected) for seen, expected in sides)
@@ -189,17 +211,21 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _features(documents: Sequence[bytes], gains: WordCache) -> np.ndarray:
+def _features(documents: pa.Array, gains: WordCache, chunk_bytes: int) -> np.ndarray:
     """Per document: 1, its length, and for each threshold the most windows in one passage that reach it."""
-    words = Words(lower_case(documents), LETTERS_AND_DIGITS)
+    parts = [_chunk_features(words, gains) for words in _words_by_chunk(documents, chunk_bytes)]
+    return np.vstack([np.zeros((0, 2 + len(GAIN_THRESHOLDS))), *parts])
+
+
+def _chunk_features(words: Words, gains: WordCache) -> np.ndarray:
     vocabulary, ids = words.encode()
     gain = gains(vocabulary).to_numpy()[ids]
-    columns = [np.ones(len(documents)), np.log1p(words.counts)]
+    columns = [np.ones(len(words.counts)), np.log1p(words.counts)]
     for threshold in GAIN_THRESHOLDS:
         hits = np.flatnonzero(gain >= threshold)
         document = np.searchsorted(words.bounds, hits, side="right") - 1
         passage_stops = np.minimum(hits + PASSAGE_WORDS, words.bounds[document + 1])
-        densest = np.zeros(len(documents), np.int64)
+        densest = np.zeros_like(words.counts)
         np.maximum.at(densest, document, np.searchsorted(hits, passage_stops) - np.arange(len(hits)))
         columns.append(np.log1p(densest))
     return np.column_stack(columns)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from leadlight.llm import toxicity
 from leadlight.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import corpus, in_order, odd_rows, prose, rows_of, words
 from tests.support import table_of
@@ -51,3 +52,11 @@ def test_one_class_or_none_still_gives_scores(spark, labels, predicted):
     docs = corpus(spark, [(number, prose(30, number)) for number in (1, 2, 3)])
     scores = score_toxicity(docs, fit_toxicity(docs, labels_of(spark, labels)))
     assert rows_of(scores, "predicted") == [(predicted,)] * 3
+
+
+def test_the_model_does_not_depend_on_how_the_examples_are_chunked(spark, monkeypatch):
+    docs = corpus(spark, [(number, (insulting if number % 3 == 0 else prose)(80, number)) for number in range(90)])
+    labels = labels_of(spark, [(number, int(number % 3 == 0)) for number in range(90)])
+    at_once = fit_toxicity(docs, labels)
+    monkeypatch.setattr(toxicity, "_FITTING_CHUNK_BYTES", 2_000)
+    assert fit_toxicity(docs, labels) == at_once
