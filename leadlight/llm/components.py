@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.llm.corpus import store_step
+from leadlight.llm.corpus import join_shuffled, store_step
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,5 +33,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components. A node that has none stays as it is."""
     lookup = components.select(F.col("node").alias(column), F.col("component").alias("_component"))
-    renamed = df.join(lookup, column, "left").withColumn(column, F.coalesce("_component", column))
+    renamed = join_shuffled(df, lookup, column, "left").withColumn(column, F.coalesce("_component", column))
     return renamed.select(*df.columns)

@@ -93,12 +93,21 @@ def might_be_among(keys: DataFrame, name: str) -> Column:
     return F.bitwise_not(F.get(bitmap, word.cast("int"))).bitwiseAND(bits) == 0
 
 
+def join_shuffled(left: DataFrame, right: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """Join two tables that grow with the corpus, so that neither is gathered in one process.
+
+    Spark chooses what to broadcast by the size of its files. Near copies and their tokens compress
+    a hundredfold and more, so a table that looks small there may not fit in memory.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Join rows to an aggregate over the same integer key, so that Spark can still split a hot key.
 
     It does that only if both sides are shuffled for the join. The XOR hides the aggregate's partitioning.
     """
-    return rows.join(per_key.withColumn(key, F.col(key).bitwiseXOR(0)), key)
+    return join_shuffled(rows, per_key.withColumn(key, F.col(key).bitwiseXOR(0)), key)
 
 
 def free_name(df: DataFrame, name: str) -> str:

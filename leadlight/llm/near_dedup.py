@@ -29,6 +29,7 @@ from leadlight.llm.corpus import (
     Columns,
     free_name,
     join_aggregate,
+    join_shuffled,
     keyed_texts,
     lists,
     map_chunks,
@@ -74,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key = free_name(docs, "row_key")
     keepers = _classes(docs, similarity).where(F.col("row_key") == F.col("keeper"))
     keys = store_step(keepers.select(F.col("row_key").alias(key)).distinct())
-    return docs.withColumn(key, row_key(docs)).dropDuplicates([key]).join(keys, key, "semi").drop(key)
+    return join_shuffled(docs.withColumn(key, row_key(docs)).dropDuplicates([key]), keys, key, "semi").drop(key)
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -96,15 +97,15 @@ def _label_rows(corpus: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = store_step(distinct.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id()))
 
     members = _shared_buckets(nodes)
-    wanted = store_step(nodes.join(members, "node", "semi").select("row_key", "node"))
-    fetched = corpus.where(might_be_among(wanted, "row_key")).join(wanted, "row_key")
+    wanted = store_step(join_shuffled(nodes, members, "node", "semi").select("row_key", "node"))
+    fetched = join_shuffled(corpus.where(might_be_among(wanted, "row_key")), wanted, "row_key")
     node_texts = store_step(fetched.dropDuplicates(["row_key"]).select("node", "text"))
     stars = connected_components(_verified(_pairs_with_centres(members), node_texts, similarity))
     further = _verified(_unsettled_pairs(members, stars, node_texts, similarity), node_texts, similarity)
     bridges = connected_components(relabel(relabel(further, "one", stars), "other", stars))
 
     components = relabel(relabel(nodes.select("digest", "node"), "node", stars), "node", bridges)
-    return rows.join(components, "digest").select("row_key", "doc_id", "node")
+    return join_shuffled(rows, components, "digest").select("row_key", "doc_id", "node")
 
 
 def _sign(corpus: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,7 +135,7 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """Each member with the centre of its bucket: the text that meets most others over all its bands."""
     meetings = members.groupBy("node").agg(F.sum("bucket_size").alias("meetings"))
     central = F.max(F.struct("meetings", "node"))["node"]
-    centres = members.join(meetings, "node").groupBy("band").agg(central.alias("other"))
+    centres = join_shuffled(members, meetings, "node").groupBy("band").agg(central.alias("other"))
     pairs = join_aggregate(members, centres, "band").select(F.col("node").alias("one"), "other")
     return pairs.where(F.col("one") != F.col("other")).distinct()
 
@@ -145,7 +146,7 @@ def _unsettled_pairs(members: DataFrame, stars: DataFrame, node_texts: DataFrame
     crowds = relabel(crowds, "component", stars)
     mixed = crowds.groupBy("band").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
     unsettled = join_aggregate(crowds, mixed, "band").select("node", "component").distinct()
-    entries = _prefix_entries(node_texts.join(unsettled, "node"), similarity)
+    entries = _prefix_entries(join_shuffled(node_texts, unsettled, "node"), similarity)
 
     parts = entries.groupBy("token", "component").agg(F.count("*").alias("texts"), F.min("size").alias("smallest"))
     tokens = parts.groupBy("token").agg(
@@ -159,7 +160,7 @@ def _unsettled_pairs(members: DataFrame, stars: DataFrame, node_texts: DataFrame
     one, other = live.where(F.col("component") != F.col("largest_component")).alias("a"), live.alias("b")
     possible = F.expr("a.token = b.token AND a.component != b.component AND a.size <= b.reach AND b.size <= a.reach")
     ends = [F.least("a.node", "b.node").alias("one"), F.greatest("a.node", "b.node").alias("other")]
-    return one.join(other, possible).select(*ends).distinct()
+    return join_shuffled(one, other, possible).select(*ends).distinct()
 
 
 def _prefix_entries(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,7 +179,7 @@ def _prefix_entries(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     shared = uses.groupBy("token").count().where(F.col("count") > 1)
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "token")), asc=False)["token"]
     ordered = join_aggregate(uses, shared, "token").groupBy("node").agg(commonest_first.alias("shared"))
-    sized = ordered.join(bags.select("node", "component", F.size("tokens").alias("size")), "node")
+    sized = join_shuffled(ordered, bags.select("node", "component", F.size("tokens").alias("size")), "node")
     entries = sized.select("node", "component", "size", F.posexplode("shared").alias("commoner", "token"))
     overlap = F.col("commoner") + 1 + _ROUNDING
     reach = overlap * (1 + 1 / similarity.threshold) - F.col("size")
@@ -197,7 +198,7 @@ def _verified(pairs: DataFrame, node_texts: DataFrame, similarity: Similarity) -
         return {"one": similar["one"], "other": similar["other"]}
 
     ones, others = node_texts.toDF("one", "text"), node_texts.toDF("other", "other_text")
-    both = pairs.join(ones, "one").join(others, "other")
+    both = join_shuffled(join_shuffled(pairs, ones, "one"), others, "other")
     return store_step(map_chunks(both, verify, "one long, other long", _CHUNK_BYTES))
 
 

@@ -11,7 +11,7 @@ from leadlight.llm.darts import NO_DART, signatures
 from leadlight.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, in_order, odd_rows, prose, rows_of, words
-from tests.support import table_of
+from tests.support import recording_plans, table_of
 
 
 def sign(weights, size):
@@ -83,5 +83,15 @@ def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
     assert rows_of(kept, "doc_id", "text", "node") == in_order((*row, "node") for row in expected)
 
 
+def test_near_copies_are_never_broadcast_however_well_they_compress(spark):
+    text = prose(500, "original")
+    docs = corpus(spark, [(number, f"{text} edit{number}") for number in range(200)])
+    with recording_plans(spark) as nodes:
+        classes = rows_of(near_duplicate_classes(docs), "class_id", "class_size")
+    assert classes == [(0, 200)] * 200
+    assert any("Join" in node for node in nodes)
+    assert not [node for node in nodes if "Broadcast" in node]
+
+
 def test_an_empty_corpus_has_no_classes(spark):
     assert near_duplicate_classes(corpus(spark, [])).count() == 0
