@@ -1,19 +1,36 @@
-"""Random forests. Trees only compare values, so their features need no scaling."""
+"""Random forests. Trees only compare values, so their features need no scaling.
+
+MLlib grows the forests of up to ``MAX_MLLIB_ROWS`` training rows. It updates all trees row by row,
+which is slow once their levels are full, so larger sets go through ``histograms``. Both grow the same
+kind of forest from all rows and with the same settings, but each makes its own random draws.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlight.functions.draws import DEFAULT_SEED
+from leadlight.functions.draws import DEFAULT_SEED, Draws
 from leadlight.functions.numbers import clamp
+from leadlight.models.histograms import BinnedRows, Block, Ensemble
 from leadlight.models.training import VECTOR, require_rows, tree_input, with_vector
+from leadlight.sources.scratch import temporary_tables
 
+MAX_MLLIB_ROWS = 200_000
 _MEAN = "_mean"
+# Every shard sends a histogram per node, so the shards of deep trees are large.
+_MIN_SHARDS, _SHARD_ROWS = 4, 1_000_000
+# How often a bootstrap sample holds a row, by 16 random bits: the quantiles of a Poisson count with mean 1.
+_COPIES = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(count) for count in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
+).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -34,14 +51,17 @@ DEFAULT_FOREST = ForestSettings()
 class Forest:
     """A fitted forest. It predicts the mean of its trees, which lies within the training targets."""
 
-    fitted: RandomForestRegressionModel
+    fitted: RandomForestRegressionModel | Ensemble
     features: Sequence[str]
     lowest: float
     highest: float
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the trees' mean prediction; for a classifier, that is the probability of label 1."""
-        scored = self.fitted.transform(with_vector(df, self.features))
+        if isinstance(self.fitted, Ensemble):
+            scored = df.withColumn(_MEAN, self.fitted.mean(self.features))
+        else:
+            scored = self.fitted.transform(with_vector(df, self.features))
         return scored.withColumn(name, clamp(_MEAN, self.lowest, self.highest)).drop(VECTOR, _MEAN)
 
 
@@ -68,6 +88,9 @@ def _grow(
     train: DataFrame, key: str, features: Sequence[str], target: str, per_split: str, settings: ForestSettings
 ) -> Forest:
     rows, lowest, highest = train.agg(F.count("*"), F.min(target), F.max(target)).first()
+    if rows > MAX_MLLIB_ROWS:
+        fitted = _grow_from_histograms(train, key, features, target, per_split, settings, rows)
+        return Forest(fitted, features, float(lowest), float(highest))
     prepared = tree_input(train, key, features, target, require_rows(rows, target))
     fitted = RandomForestRegressor(
         featuresCol=VECTOR,
@@ -82,3 +105,29 @@ def _grow(
         seed=settings.seed,
     ).fit(prepared)
     return Forest(fitted, features, float(lowest), float(highest))
+
+
+def _grow_from_histograms(
+    train: DataFrame,
+    key: str,
+    features: Sequence[str],
+    target: str,
+    per_split: str,
+    settings: ForestSettings,
+    rows: int,
+) -> Ensemble:
+    shards = max(math.ceil(rows / _SHARD_ROWS), _MIN_SHARDS)
+    candidates = math.ceil(math.sqrt(len(features))) if per_split == "sqrt" else len(features)
+    lesson = partial(_bootstrap, settings.seed)
+    with temporary_tables(train.sparkSession):
+        binned = BinnedRows.of(train, Draws(key, settings.seed), features, target, rows, shards, settings.bins)
+        trees = binned.grow(lesson, settings.trees, settings.depth, settings.min_leaf_rows, candidates, settings.seed)
+    return Ensemble(binned.binning, trees)
+
+
+def _bootstrap(seed: int, tree: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's share of a tree's sample, which is the same in every pass and in a task that runs again."""
+    dice = np.random.default_rng([seed % 2**64, tree + 1, block.shard, block.number])
+    copies = _COPIES.take(dice.integers(len(_COPIES), size=block.bins.shape[1], dtype=np.uint16))
+    rows = np.flatnonzero(copies > 0)
+    return rows, copies.take(rows), block.target.take(rows)
