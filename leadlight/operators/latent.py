@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlight.functions.columns import constant
+from leadlight.functions.columns import constant, stack_rows
 from leadlight.functions.draws import DEFAULT_SEED, Draws
 from leadlight.functions.numbers import weighted_sum
 
@@ -50,6 +50,8 @@ def classification_table(
     names = sorted(feature_names(features), key=lambda _: geometry.random())
 
     noises = {f"z{index}": draws.about("noise", index).normal() for index in range(informative)}
+    # As plain columns, the noises would be moved into the loop below and drawn again for each feature.
+    drawn_once = stack_rows([noises])
     cluster = F.col("class") * CLUSTERS_PER_CLASS + draws.about("cluster").integer(0, CLUSTERS_PER_CLASS - 1)
     # A loop over the features. Spelt out, the product would be too much code for the JIT compiler.
     terms = " + ".join(f"weights[{index}] * {noise}" for index, noise in enumerate(noises, 1))
@@ -60,7 +62,7 @@ def classification_table(
     label = F.when(draws.about("label noise").chance(label_noise), redrawn).otherwise(F.col("class"))
     return (
         _row_ids(spark, rows)
-        .withColumns({"class": draws.about("class").index(weights), **noises})
+        .select(ROW_ID, draws.about("class").index(weights).alias("class"), drawn_once)
         .withColumn("shape", F.get(constant(shapes, "array<array<array<double>>>"), cluster.cast("int")))
         .withColumn("point", point)
         .withColumns(mixed)
