@@ -33,6 +33,7 @@ _BLOCK_SCHEMA = "shard long, number long, bins binary, target binary"
 _HISTOGRAM_SCHEMA = "tree long, first long, shard long, nodes long, cells binary"
 _SPLIT_SCHEMA = "tree long, first long, splits binary"
 _SPLIT = np.dtype([("helps", "?"), ("slot", "<i4"), ("cut", "<i4"), ("sides", "<c16", 2)])
+_CUT_BITS = 31
 _SAMPLED_ROWS = 10_000
 # A block's arrays fit in a processor's cache.
 _BLOCK_ROWS = 1 << 15
@@ -78,9 +79,14 @@ class Tree:
         if self.depth == 0:
             return np.zeros(len(rows), np.intp)
         starts = self.feature * bins.shape[1]
+        # Adding a bin above the cut carries into the left child's number, which makes it the right one's.
+        steps = (self.left << _CUT_BITS) + ((1 << _CUT_BITS) - 1 - self.cut)
         node = 1 + (bins[self.feature[0]].take(rows) > self.cut[0])
         for _ in range(1, self.depth):
-            node = self.left.take(node) + (bins.take(starts.take(node) + rows) > self.cut.take(node))
+            places, node = starts.take(node), steps.take(node)
+            places += rows
+            node += bins.take(places)
+            node >>= _CUT_BITS
         return node
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
@@ -193,10 +199,10 @@ class BinnedRows:
     def _best_splits(
         self, lesson: Lesson, growing: Mapping[int, tuple[Tree, np.ndarray]], per_split: int, min_leaf_rows: float
     ) -> Batches:
-        """One pass. The trees are divided into enough teams to bound a task's memory and keep the cores busy."""
+        """One pass. The trees are divided into enough teams to keep the cores busy."""
         cells = sum(candidates.size for _, candidates in growing.values()) * self.binning.size
         cores, members = self.table.sparkSession.sparkContext.defaultParallelism, list(growing.items())
-        teams = min(max(math.ceil(cells / _CELLS_PER_TASK), math.ceil(2 * cores / self.shards)), len(members))
+        teams = min(math.ceil(2 * cores / self.shards), len(members))
         kernels = [partial(_histograms, self.binning, lesson, dict(members[team::teams])) for team in range(teams)]
         histograms = union_all(self.table.mapInArrow(kernel, _HISTOGRAM_SCHEMA) for kernel in kernels)
         choose, order = partial(_choose, per_split, self.binning.size, min_leaf_rows), ["tree", "first", "shard"]
@@ -233,14 +239,17 @@ def _candidates(dice: np.random.Generator, features: int, per_split: int, nodes:
 def _histograms(
     binning: Binning, lesson: Lesson, team: Mapping[int, tuple[Tree, np.ndarray]], batches: Batches
 ) -> Batches:
-    """Each shard's histograms for the open nodes of some trees, in slices of neighbouring nodes."""
+    """Each shard's histograms for the open nodes of some trees, in slices of neighbouring nodes.
+
+    A task holds one shard and fills one tree's histograms at a time, so that these stay in the processor's cache.
+    """
     size = binning.size
-    for shard, blocks in itertools.groupby(binning.blocks(batches), attrgetter("shard")):
-        totals = {number: np.zeros((*candidates.shape, size), complex) for number, (_, candidates) in team.items()}
-        for block in blocks:
-            for number, (tree, candidates) in team.items():
-                _add_rows(totals[number], tree, candidates, block.bins, *lesson(number, block))
-        for number, cells in totals.items():
+    for shard, members in itertools.groupby(binning.blocks(batches), attrgetter("shard")):
+        blocks = list(members)
+        for number, (tree, candidates) in team.items():
+            cells = np.zeros((*candidates.shape, size), complex)
+            for block in blocks:
+                _add_rows(cells, tree, candidates, block.bins, *lesson(number, block))
             step = max(_CELLS_PER_SLICE // (len(cells) * size), 1)
             for first in range(0, cells.shape[1], step):
                 part = cells[:, first : first + step]

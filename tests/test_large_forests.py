@@ -1,10 +1,13 @@
 """Forests that are grown from histograms, as those of large training sets are."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from leadlight.functions.draws import Draws
+from leadlight.models import histograms
 from leadlight.models.forests import ForestSettings, fit_forest_classifier, fit_forest_regressor
 from leadlight.models.histograms import BinnedRows, Ensemble
 from leadlight.models.training import VECTOR, with_vector
@@ -62,3 +65,20 @@ def test_a_forest_of_rows_with_null_and_repeated_keys_does_not_depend_on_their_l
 def test_histograms_of_one_class_predict_that_class(spark, histograms_always, label):
     rows = grid_rows(spark, 100, label)
     assert set(guesses(fit_forest_classifier(rows, "id", FEATURES, "y", ForestSettings(trees=3)), rows)) == {label}
+
+
+def test_a_task_holds_the_histograms_of_one_tree_at_a_time():
+    features, size = 64, 256
+    binning = histograms.Binning([np.arange(size - 1.0)] * features)
+    block = histograms.Block(0, 0, np.zeros((features, 10), np.uint16), np.ones(10))
+    team = {number: (histograms.Tree(), np.arange(features)[:, None]) for number in range(50)}
+    parts = histograms._histograms(
+        binning, lambda _, rows: (np.arange(10), 1, rows.target), team, [histograms._block_batch(block)]
+    )
+    tracemalloc.start()
+    try:
+        assert [part["tree"][0].as_py() for part in parts] == list(team)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * features * size * np.dtype(complex).itemsize
