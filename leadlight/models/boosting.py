@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadlight.functions.draws import DEFAULT_SEED, Draws
 from leadlight.functions.numbers import sigmoid
 from leadlight.models.category_rates import CategoryRates
+from leadlight.models.residuals import fit_from_histograms
 from leadlight.models.training import VECTOR, count_classes, tree_input, with_vector
 from leadlight.operators.cleaning import fill_missing
 from leadlight.operators.ordering import with_random_position
@@ -20,6 +21,8 @@ from leadlight.sources.scratch import store
 
 # MLlib's trees add up to half the log-odds.
 LOG_ODDS_PER_MARGIN = 2.0
+# MLlib starts a pass sooner, while ``residuals`` does less per row. Both grow the same trees.
+MAX_MLLIB_ROWS = 1_000_000
 _MARGINS, _POSITION = "_margins", "_position"
 
 
@@ -93,7 +96,7 @@ def fit_boosted(
         rows = settings.max_training_rows
         shuffled = with_random_position(filled, Draws(key, settings.seed).about("training sample"), _POSITION)
         filled = store(shuffled.where(F.col(_POSITION) <= rows).drop(_POSITION))
-    fitted = GBTClassifier(
+    learner = GBTClassifier(
         featuresCol=VECTOR,
         labelCol=label,
         maxIter=settings.trees,
@@ -102,7 +105,12 @@ def fit_boosted(
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.bins,
         seed=settings.seed,
-    ).fit(tree_input(rates.encode_for_training(filled), key, [*numeric, *rates.names], label, rows))
+    )
+    encoded, inputs = rates.encode_for_training(filled), [*numeric, *rates.names]
+    if rows > MAX_MLLIB_ROWS:
+        fitted = fit_from_histograms(learner, encoded, key, inputs, rows)
+    else:
+        fitted = learner.fit(tree_input(encoded, key, inputs, label, rows))
     model = BoostedModel(_margins_only(fitted), numeric, rates)
     if validation is None or validation.isEmpty():
         return model

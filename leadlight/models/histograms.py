@@ -145,7 +145,7 @@ class Ensemble:
             bins = self.binning.encode(columns)
             return pa.array(sum(tree.predict(bins) for tree in self.trees) / len(self.trees))
 
-        return F.arrow_udf(average, "double")(*_as_doubles(features))
+        return F.arrow_udf(average, "double")(*as_doubles(features))
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,7 @@ class BinnedRows:
         cls, train: DataFrame, draws: Draws, features: Sequence[str], target: str, rows: int, shards: int, bins: int
     ) -> BinnedRows:
         """Bin and store all ``rows`` of a training set. ``draws`` is keyed by them; keys may repeat or be null."""
-        values = _as_doubles([*features, target])
+        values = as_doubles([*features, target])
         draw = draws.keyed_by(F.struct(as_column(draws.key), *values)).about("bins")
         drawn = train.select(draw.integer(0, shards - 1).alias("shard"), draw.uniform().alias("draw"), *values)
         wanted = max(_SAMPLED_ROWS, bins**2)
@@ -169,7 +169,7 @@ class BinnedRows:
         binning = Binning([_edges(column.to_numpy(), bins) for column in sample.columns[2:-1]])
 
         def pack(batches: Batches) -> Batches:
-            for number, block in enumerate(_even_slices(batches, _BLOCK_ROWS)):
+            for number, block in enumerate(even_slices(batches, _BLOCK_ROWS)):
                 shard, _, *inputs, targets = block.columns
                 if not all(np.isfinite(column.to_numpy()).all() for column in [*inputs, targets]):
                     raise ValueError(f"the rows that trees learn {target} from must hold finite numbers")
@@ -213,7 +213,7 @@ class BinnedRows:
         return gathered.mapInArrow(choose, _SPLIT_SCHEMA).toArrow().to_batches()
 
 
-def _as_doubles(names: Sequence[str]) -> list[Column]:
+def as_doubles(names: Sequence[str]) -> list[Column]:
     """The columns as doubles, named by their positions."""
     return [as_column(name).cast("double").alias(f"x{place}") for place, name in enumerate(names)]
 
@@ -288,18 +288,24 @@ def _choose(per_split: int, size: int, min_leaf_rows: float, batches: Batches) -
         cells = np.zeros((per_split, nodes, size), complex)
         for *_, packed in parts:
             cells += np.frombuffer(pa.decompress(packed, cells.nbytes, "zstd"), complex).reshape(cells.shape)
-        below = cells.transpose(1, 0, 2).cumsum(axis=2)
-        sides = np.stack([below, below[..., -1:] - below]).reshape(2, nodes, -1)
-        means = sides.imag / np.maximum(sides.real, 1)
-        gains = np.sqrt(sides.real.prod(axis=0)) * np.abs(means[0] - means[1])
-        gains[sides.real.min(axis=0) < min_leaf_rows] = 0
-        best, splits = gains.argmax(axis=1), np.empty(nodes, _SPLIT)
-        splits["helps"], splits["sides"] = gains.max(axis=1) > 0, sides[:, np.arange(nodes), best].T
-        splits["slot"], splits["cut"] = np.divmod(best, size)
-        yield _batch(tree=tree, first=first, splits=splits.tobytes())
-
-
-def _even_slices(batches: Batches, rows: int) -> Iterator[pa.Table]:
+        yield _batch(tree=tree, first=first, splits=best_splits(cells, min_leaf_rows).tobytes())
+
+
+def best_splits(cells: np.ndarray, min_leaf_rows: float) -> np.ndarray:
+    """Each node's best split, from cells that go by candidate feature, node and bin."""
+    _, nodes, size = cells.shape
+    below = cells.transpose(1, 0, 2).cumsum(axis=2)
+    sides = np.stack([below, below[..., -1:] - below]).reshape(2, nodes, -1)
+    means = sides.imag / np.maximum(sides.real, 1)
+    gains = np.sqrt(sides.real.prod(axis=0)) * np.abs(means[0] - means[1])
+    gains[sides.real.min(axis=0) < min_leaf_rows] = 0
+    best, splits = gains.argmax(axis=1), np.empty(nodes, _SPLIT)
+    splits["helps"], splits["sides"] = gains.max(axis=1) > 0, sides[:, np.arange(nodes), best].T
+    splits["slot"], splits["cut"] = np.divmod(best, size)
+    return splits
+
+
+def even_slices(batches: Batches, rows: int) -> Iterator[pa.Table]:
     """The same slices whatever the size of the batches; only the last is short."""
     waiting = []
     for batch in batches:
