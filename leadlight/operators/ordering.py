@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leadlight.functions.columns import ColumnOrName, as_column, constant
@@ -21,6 +21,8 @@ from leadlight.functions.draws import Draws
 from leadlight.session import shuffle_partitions
 from leadlight.sources.scratch import pin, store
 
+RANDOM_RANGE, DRAW = "_random_range", "_draw"
+_START, _TOTAL = "_random_range_start", "_random_range_total"
 _RANGE, _INDEX, _SOURCE, _EVERYTHING = "_range", "_index", "_source", "_everything"
 # monotonically_increasing_id() counts the rows of a task in its lowest 33 bits.
 _ROWS_PER_TASK = 1 << 33
@@ -47,20 +49,50 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str, *, in
 def with_random_position(df: DataFrame, draws: Draws, name: str, size: str | None = None) -> DataFrame:
     """Add each row's position in a random order, from 1, and if asked the number of all rows as ``size``.
 
-    Uniform draws fill ranges of fixed bounds evenly, so this needs no sample and stores nothing.
+    Uniform draws fill ranges of fixed bounds evenly, so this needs no sample and stores nothing. A table
+    that has been through ``with_random_range`` and ``with_range_start`` for these draws keeps its ranges.
     """
-    count = min(_RANDOM_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_RANDOM_RANGES)
-    drawn = df.withColumn("_draw", draws.uniform()).withColumn(_RANGE, F.floor(F.col("_draw") * count))
-    # One row per range. The limit drops nothing; it states the bound for the window and the broadcast.
-    sizes = drawn.groupBy(_RANGE).agg(F.count("*").alias("rows")).limit(count)
+    in_range = F.row_number().over(random_order(draws))
+    if _START in df.columns:
+        placed = df.withColumn(name, in_range)
+    else:
+        drawn = with_random_range(df, draws)
+        placed = with_range_start(drawn.withColumn(name, in_range), range_sizes(drawn))
+    figures = {name: F.col(name) + F.col(_START)} | ({size: F.col(_TOTAL)} if size else {})
+    return placed.withColumns(figures).drop(RANDOM_RANGE, DRAW, _START, _TOTAL)
+
+
+def with_random_range(df: DataFrame, draws: Draws) -> DataFrame:
+    """Add each row's uniform ``DRAW`` and the ``RANDOM_RANGE`` that it falls into."""
+    return df.withColumn(DRAW, draws.uniform()).withColumn(RANDOM_RANGE, F.floor(F.col(DRAW) * _random_ranges(df)))
+
+
+def random_order(draws: Draws, *ties: Column) -> WindowSpec:
+    """The rows of each random range in their order."""
+    return Window.partitionBy(RANDOM_RANGE).orderBy(DRAW, draws.key, *ties)
+
+
+def range_sizes(drawn: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """The number of ``rows`` in each random range, with every row counted ``weight`` times."""
+    # One row per range. The limit drops nothing; it states the bound for windows and broadcasts.
+    return drawn.groupBy(RANDOM_RANGE).agg(F.sum(F.lit(weight)).alias("rows")).limit(_random_ranges(drawn))
+
+
+def crowded_ranges(sizes: DataFrame, slack: int) -> DataFrame:
+    """The random ranges whose ``rows`` exceed twice their share by more than ``slack``. The limit drops nothing."""
+    count = _random_ranges(sizes)
+    shares = sizes.limit(count).withColumn("share", F.sum("rows").over(Window.partitionBy()) / count)
+    return shares.where(F.col("rows") > 2 * F.col("share") + slack).select(RANDOM_RANGE)
+
+
+def with_range_start(drawn: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add how many rows the random ranges before each row's own hold, and how many all of them do."""
     starts = sizes.select(
-        _RANGE,
-        (F.sum("rows").over(Window.orderBy(_RANGE)) - F.col("rows")).alias("_start"),
-        *([F.sum("rows").over(Window.partitionBy()).alias(size)] if size else []),
+        RANDOM_RANGE,
+        (F.sum("rows").over(Window.orderBy(RANDOM_RANGE)) - F.col("rows")).alias(_START),
+        F.sum("rows").over(Window.partitionBy()).alias(_TOTAL),
     )
-    numbered = drawn.withColumn(name, F.row_number().over(Window.partitionBy(_RANGE).orderBy("_draw", draws.key)))
-    placed = numbered.join(F.broadcast(starts), _RANGE, "left")
-    return placed.withColumn(name, F.col(name) + F.col("_start")).drop(_RANGE, "_draw", "_start")
+    return drawn.join(F.broadcast(starts), RANDOM_RANGE, "left")
 
 
 def running_totals(
@@ -142,6 +174,10 @@ def exact_percentile(df: DataFrame, value: ColumnOrName, percent: float) -> floa
     return float(Fraction(below) + (Fraction(above) - Fraction(below)) * Fraction(place % 1))
 
 
+def _random_ranges(df: DataFrame) -> int:
+    return min(_RANDOM_RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_RANDOM_RANGES)
+
+
 def _sorted_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """The table in sorted ranges, with each row's range and its index within that range.
 

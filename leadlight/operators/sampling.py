@@ -6,18 +6,29 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlight.functions.columns import as_column
+from leadlight.functions.columns import as_column, stack_rows
 from leadlight.functions.draws import DEFAULT_SEED, Draws
 from leadlight.functions.identities import bank_id
+from leadlight.operators.cleaning import select_existing
 from leadlight.operators.joins import join_lookup, max_summary_bytes
-from leadlight.operators.ordering import with_position, with_random_position
+from leadlight.operators.ordering import (
+    DRAW,
+    RANDOM_RANGE,
+    crowded_ranges,
+    random_order,
+    range_sizes,
+    with_position,
+    with_random_position,
+    with_random_range,
+    with_range_start,
+)
 from leadlight.session import shuffle_partitions
 
 ROW_KEY = "_row_key"
-_POSITION, _SIZE = "_position", "_size"
+_POSITION, _SIZE, _COPY = "_position", "_size", "_copy"
 _COPIES_PER_BLOCK = 10_000
 # What a broadcast row takes beside its text.
 _ROW_OVERHEAD_BYTES = 32
@@ -38,31 +49,22 @@ def exact_share(share: float) -> Fraction:
     return Fraction(str(share))
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
+def with_row_key(df: DataFrame, order: Draws | None = None) -> DataFrame:
     """Add ``ROW_KEY`` to a table that has no key, so that even identical rows get draws of their own.
 
-    The key hashes the row's content and its number among its copies. Copies are counted and then
-    made again, because a window would number them all in one task. A row with very many copies is
-    made again in blocks that are spread over the cluster.
+    The key hashes the row's content and its number among its copies. If the result goes straight to
+    ``shuffle_rows``, pass the same draws on ``ROW_KEY`` as ``order``. The keys stay the same, but the rows come
+    laid out in the ranges of that order, with helper columns that ``shuffle_rows`` drops, and do not move again.
     """
+    if order is not None:
+        return _keyed_in_ranges(df, order)
     columns = list(map(as_column, df.columns))
-    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    last = F.col("_copies") - 1
-    few = counted.where(last < _COPIES_PER_BLOCK).withColumn("_first", F.lit(0))
-    many = (
-        counted.where(last >= _COPIES_PER_BLOCK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
-        .repartition(shuffle_partitions(df.sparkSession), "_first", *columns)
-    )
-    block = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_BLOCK - 1), last))
-    # The hash skips nulls, so it is also told where they are.
-    key = F.xxhash64(*columns, *map(F.isnull, columns), "_copy")
-    return few.unionByName(many).withColumn("_copy", F.explode(block)).select(*columns, key.alias(ROW_KEY))
+    return _counted_copies(df).select(*columns, _row_key(columns, F.col(_COPY)).alias(ROW_KEY))
 
 
 def shuffle_rows(df: DataFrame, draws: Draws, position: str = "shuffle_position") -> DataFrame:
     """Put each row's place in a random order, from 1, before its columns."""
-    return with_random_position(df, draws, position).select(position, *map(as_column, df.columns))
+    return select_existing(with_random_position(df, draws, position), [position, *df.columns])
 
 
 def two_way_split(df: DataFrame, key: str, eval_share: float = 0.3, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -131,6 +133,73 @@ def sample_pools(df: DataFrame, pools: DataFrame, draws: Draws) -> DataFrame:
     return drawn.select(*df.columns, *pools.columns)
 
 
+def _row_key(columns: Sequence[Column], copy: Column) -> Column:
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns), copy.cast("long"))
+
+
+def _counted_copies(df: DataFrame) -> DataFrame:
+    """The rows with their number among their copies, from 0.
+
+    Copies are counted and then made again, because a window would number them all in one task. A row
+    with very many copies is made again in blocks that are spread over the cluster.
+    """
+    columns = list(map(as_column, df.columns))
+    counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    last = F.col("_copies") - 1
+    few = counted.where(last < _COPIES_PER_BLOCK).withColumn("_first", F.lit(0))
+    many = (
+        counted.where(last >= _COPIES_PER_BLOCK)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
+        .repartition(shuffle_partitions(df.sparkSession), "_first", *columns)
+    )
+    block = F.sequence("_first", F.least(F.col("_first") + (_COPIES_PER_BLOCK - 1), last))
+    return few.unionByName(many).select(*columns, F.explode(block).alias(_COPY))
+
+
+def _keyed_in_ranges(df: DataFrame, order: Draws) -> DataFrame:
+    """The keyed rows, partitioned and sorted by the random ranges of ``order``.
+
+    Every row is sent to the range that its first copy belongs in. Copies meet and are numbered there, and
+    only the later ones move on. A flood of copies shows as a crowded range, whose rows are counted instead.
+    """
+    columns = list(map(as_column, df.columns))
+    first_key, own_key = _row_key(columns, F.lit(0)), _row_key(columns, F.col(_COPY))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        # Keys and draws do not compress, so they are computed again after the shuffle.
+        ranged = with_random_range(rows, order.keyed_by(own_key)).select(*columns, _COPY, RANDOM_RANGE)
+        # A row that moves on is sorted in both its ranges. Twice the tasks make up for that, even if all do.
+        return ranged.repartition(2 * shuffle_partitions(df.sparkSession), RANDOM_RANGE)
+
+    as_first = with_random_range(_without_negative_zeros(df), order.keyed_by(first_key))
+    first_sizes = as_first.groupBy(RANDOM_RANGE).agg(F.count("*").alias("rows"))
+    crowded = F.broadcast(crowded_ranges(first_sizes, _COPIES_PER_BLOCK))
+    floods = _counted_copies(as_first.join(crowded, RANDOM_RANGE, "semi").select(*columns))
+    sent = dealt(as_first.join(crowded, RANDOM_RANGE, "anti").withColumn(_COPY, F.lit(0)))
+
+    among_copies = Window.partitionBy(first_key, RANDOM_RANGE, *columns).orderBy(RANDOM_RANGE)
+    numbered = sent.select(*columns, (F.row_number().over(among_copies) - 1).alias(_COPY))
+    moved = dealt(numbered.where(F.col(_COPY) > 0).unionByName(floods))
+
+    # Both sides are partitioned alike, so their union needs no shuffle.
+    keyed = sent.unionByName(moved).withColumn(ROW_KEY, own_key).withColumn(DRAW, order.uniform()).drop(_COPY)
+    # One of several equal rows stays as the first copy. The running count includes ties, so only one matches it.
+    in_order = random_order(order, *columns)
+    staying = keyed.withColumn("_stays", F.row_number().over(in_order) == F.count("*").over(in_order)).where("_stays")
+
+    # Correcting the first sizes by the moves spares reading and sorting all rows once more.
+    moves = moved.select(stack_rows([{ROW_KEY: first_key, "rows": -1}, {ROW_KEY: own_key, "rows": 1}]))
+    tally = first_sizes.unionByName(with_random_range(moves, order).select(*first_sizes.columns))
+    return with_range_start(staying.drop("_stays"), range_sizes(tally, F.col("rows")))
+
+
+def _without_negative_zeros(df: DataFrame) -> DataFrame:
+    """Turn -0.0 into 0.0, as grouping does, so that rows which count as copies are also alike."""
+    floats = {name: kind for name, kind in df.dtypes if kind in ("float", "double")}
+    return df.withColumns({name: as_column(name) + F.lit(0).cast(kind) for name, kind in floats.items()})
+
+
 def _share_of_size(share: Fraction) -> Column:
     """That share of all rows, rounded down, in exact arithmetic."""
     return F.expr(f"({_SIZE} * {share.numerator}BD) div {share.denominator}BD")

@@ -18,8 +18,9 @@ def shuffle_rows(
     spark: SparkSession, input_dir: str, table: str = "bank_products", seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """All rows of a table with their place in a random order. Copies of a row are placed independently."""
-    keyed = sampling.with_row_key(read_table(spark, input_dir, table))
-    return sampling.shuffle_rows(keyed, Draws(ROW_KEY, seed)).drop(ROW_KEY)
+    order = Draws(ROW_KEY, seed)
+    keyed = sampling.with_row_key(read_table(spark, input_dir, table), order)
+    return sampling.shuffle_rows(keyed, order).drop(ROW_KEY)
 
 
 def train_eval_split(

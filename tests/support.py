@@ -3,6 +3,7 @@
 import contextlib
 import csv
 import datetime as dt
+import itertools
 import math
 import threading
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import ArrayIndexOutOfBoundsException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from leadlight.sources.literals import literal_table
@@ -93,6 +95,18 @@ def recording_plans(spark):
         nodes += [graph.apply(index).desc() for index in range(graph.size())]
 
 
+def shuffle_size(df):
+    """The bytes that all shuffles write while a DataFrame is computed, to within a tenth."""
+    with watching_shuffles(df.sparkSession) as shuffles:
+        df.toArrow()
+    size = 0
+    for output in itertools.chain(*shuffles.values()):
+        with contextlib.suppress(ArrayIndexOutOfBoundsException):
+            for task in itertools.count():
+                size += output.getSizeForBlock(task)
+    return size
+
+
 def write_files(folder, contents):
     for name, text in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
