@@ -73,6 +73,24 @@ def join_summary(facts: DataFrame, summary: DataFrame, on: str | Sequence[str],
     return join_lookup(facts, summary, on, how)
 
 
+def combine_hot_keys(
+    facts: DataFrame, keys: list[str], counters: Sequence[str], sample: Callable[[float], DataFrame] | None = None
+) -> DataFrame:
+    """Shrink the hot keys ahead of a shuffle: their rows that differ only in ``counters`` become one row of sums.
+
+    All other rows stay as they are. Hot keys are found by a ``sample``, as in ``join_lookup``, so what follows
+    must give the same result whether rows were combined or not. If there are any, the table is stored first,
+    so that it is computed only once.
+    """
+    hottest = [] if _is_small(facts) else _hot_keys(facts.sparkSession, sample or facts.sample, keys)
+    if not hottest:
+        return facts
+
+    facts, is_hot = store(facts), F.expr(_digest(keys)).isin(hottest)
+    alike = facts.where(is_hot).groupBy(*map(quoted, facts.drop(*counters).columns))
+    return facts.where(~is_hot).unionByName(alike.agg(*[F.sum(quoted(name)).alias(name) for name in counters]))
+
+
 def max_summary_bytes(spark: SparkSession) -> int:
     """The size up to which a summary is broadcast."""
     return int(spark.conf.get(*MAX_SUMMARY_BYTES))

@@ -7,15 +7,15 @@ known to be readable, so a bad file yields error rows and can never fail the job
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadlight.functions.columns import constant
+from leadlight.functions.columns import constant, flag
 from leadlight.functions.text import null_if_missing, parse_number, split_csv_line, unquote
-from leadlight.operators.joins import join_lookup, join_summary
+from leadlight.operators.joins import combine_hot_keys, join_lookup, join_summary
 from leadlight.session import shuffle_partitions
 from leadlight.sources.scratch import store
 from leadlight.sources.sizes import use_idle_cores
@@ -212,20 +212,32 @@ def missing_ids(listing: DataFrame, paired: DataFrame, outcomes: DataFrame) -> D
     return candidates.join(covered, covered.columns, "anti").select(*SUBMISSION, "entity_id")
 
 
-def format_audit(listing: DataFrame, parsed: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """For each file with a complete header, the breaches of the format that validation lets pass."""
-    per_id = parsed.groupBy(*SUBMISSION, "entity_id").agg(
-        F.count("*").alias("lines"), F.count_if(~F.col("prediction").between(0, 1)).alias("out_of_range")
-    )
+def format_audit(
+    listing: DataFrame, parsed: DataFrame, outcomes: DataFrame, sample: Callable[[float], DataFrame] | None = None
+) -> DataFrame:
+    """For each file with a complete header, the breaches of the format that validation lets pass.
+
+    One shuffle and sort of the lines by id serves both to find a team's repeats and to join the outcomes.
+    ``sample`` gives a fraction of the parsed lines without parsing them all, for the search for hot ids.
+    """
+    key = ["entity_id", "task"]
+    out_of_range = flag(~F.col("prediction").between(0, 1))
+    lines = parsed.select("team", *key, F.lit(1).alias("lines"), out_of_range.alias("out_of_range"))
+    # A team's rows of one id share a rank, so this counts those that come before a row.
+    by_team = Window.partitionBy(*key).orderBy("team")
+    earlier = F.row_number().over(by_team) - F.rank().over(by_team)
     has_id = F.isnotnull("entity_id")
     counts = (
-        per_id.join(outcomes, ["entity_id", "task"], "left")
+        combine_hot_keys(lines, key, ["lines", "out_of_range"], sample)
+        .withColumn("earlier", earlier)
+        .join(outcomes, key, "left")
         .groupBy(*SUBMISSION)
         .agg(
             F.sum("lines").alias("line_count"),
             F.sum(F.when(~has_id, F.col("lines"))).alias("null_id_lines"),
-            F.count_if(has_id & F.isnull("label")).alias("extra_ids"),
-            F.count_if(has_id & (F.col("lines") > 1)).alias("repeated_ids"),
+            F.count_if(has_id & (F.col("earlier") == 0) & F.isnull("label")).alias("extra_ids"),
+            # A repeated id has either a second row, or a single one in which all its lines were combined.
+            F.count_if(has_id & ((F.col("earlier") == 1) | (F.col("lines") > 1))).alias("repeated_ids"),
             F.sum("out_of_range").alias("out_of_range"),
         )
     )

@@ -87,7 +87,11 @@ def submission_format_audit(spark: SparkSession, submissions_dir: str, outcomes_
     """Null, extra and repeated ids and probabilities outside 0 to 1, which validation lets pass."""
     uploads = read_uploads(spark, submissions_dir)
     outcomes = read_outcomes(spark, outcomes_dir or submissions_dir)
-    return submissions.format_audit(uploads.files, submissions.parse_lines(uploads), outcomes)
+
+    def sample(fraction: float) -> DataFrame:
+        return submissions.parse_lines(uploads._replace(lines=uploads.lines.sample(fraction)))
+
+    return submissions.format_audit(uploads.files, submissions.parse_lines(uploads), outcomes, sample)
 
 
 def align_predictions(

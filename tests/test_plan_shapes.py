@@ -5,7 +5,7 @@ import re
 import pytest
 
 from leadlight.plans import campaign, cleaning, evaluation, faults, features, generation, sampling, scoring
-from tests.support import recording_plans, run_all
+from tests.support import recording_plans, run_all, settings
 
 
 def nodes(plan):
@@ -62,6 +62,13 @@ def test_raw_rows_are_never_joined_before_they_are_combined(spark, tiny_dir, job
         assert "Join" not in aggregate.toString()
 
 
+def test_the_format_audit_shuffles_and_sorts_the_lines_once(spark, tiny_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = named(scoring.submission_format_audit(spark, tiny_dir), ("Exchange", "Sort"))
+    of_lines = [step.nodeName() for step in steps if {"team", "entity_id"} <= set(step.schema().fieldNames())]
+    assert of_lines == ["SortMergeJoin", "Sort", "Exchange"]
+
+
 def test_features_do_not_read_the_customers_personal_details(spark, tiny_dir):
     scans = named(features.customer_master(spark, tiny_dir), "Scan parquet")
     read = {name for scan in scans for name in scan.requiredSchema().fieldNames()}

@@ -134,3 +134,25 @@ def test_provisional_auc_is_close_to_the_exact_one(spark, small_dir):
     provisional = frame(scoring.approx_auc_roc(spark, small_dir)).set_index(["team", "task"]).approx_auc
     exact = {key: brute_force.auc_roc(rows.prediction, rows.label) for key, rows in files}
     assert provisional.to_dict() == pytest.approx(exact, abs=0.002)
+
+
+@pytest.mark.parametrize("hot_key_rows", ["1", "4", "100"])
+def test_the_format_audit_counts_alike_whichever_ids_are_hot(spark, tmp_path, large_data_plans, hot_key_rows):
+    # Made up for the test, with null, repeated and extra ids and unreadable values on purpose.
+    texts = {
+        "one": ["a,0.5", "a,1.5", "a,-1", "b,oops", "x,0.1", "x,", "y,0.2", ",2", "NA,0.3", ",", '"",0'],
+        "two": ["a,1", "A,0", "b,0.4", "b,0.4", "x,7"],
+        "idle": [],
+    }
+    paths = {team: f"{team}/fraud_detection.csv" for team in texts}
+    header, lines = "transaction_id,fraud_probability", [(paths[team], text) for team in texts for text in texts[team]]
+    known = [("a", "fraud_detection"), ("b", "fraud_detection"), ("y", "loan_default")]
+    folder = write_tables(
+        tmp_path,
+        submission_files=[{"file_path": path, "header_text": header} for path in paths.values()],
+        submission_lines=[{"line_no": n, "file_path": path, "line_text": text} for n, (path, text) in enumerate(lines)],
+        holdout_labels=[{"entity_id": entity, "task": task, "label": 1} for entity, task in known],
+    )
+    with settings(spark, {"spark.leadlight.join.hotKeyRows": hot_key_rows}):
+        audit = scoring.submission_format_audit(spark, folder).drop("task").collect()
+    assert sorted(audit) == [("idle", 0, 0, 0, 0, 0), ("one", 11, 4, 2, 2, 3), ("two", 5, 0, 2, 1, 1)]

@@ -72,6 +72,19 @@ def test_no_shuffle_overloads_one_task(spark, skewed_dir):
     assert [load for load in loads if max(load) > 0.25 * sum(load)] == []
 
 
+def test_a_hot_id_does_not_overload_one_task_of_the_format_audit(spark, skewed_dir):
+    # The listing is broadcast, which leaves the shuffles by id.
+    tuning = {
+        "spark.sql.shuffle.partitions": str(PARTITIONS),
+        "spark.leadlight.join.hotKeyRows": "300",
+        "spark.leadlight.join.maxSummaryBytes": str(1 << 20),
+    }
+    with settings(spark, LARGE_DATA_SETTINGS | tuning), watching_shuffles(spark) as shuffles:
+        assert scoring.submission_format_audit(spark, skewed_dir).toArrow().num_rows > 0
+    loads = [load for load in map(bytes_per_task, shuffles.values()) if sum(load) > 100_000]
+    assert loads and all(max(load) <= 0.25 * sum(load) for load in loads)
+
+
 def test_the_top_rows_of_a_group_cost_the_same_shuffle_however_large_it_is(spark):
     def shuffled_bytes(rows):
         table = spark.range(rows, numPartitions=24).selectExpr("id % 3 AS team", "xxhash64(id) AS score")
