Shuffle narrower rows in clean_customers

Symptom: clean_customers wrote and read 91 MB of shuffle for a table of 0.02 GB.
Evidence: Its one shuffle held 505,568 rows, each with a separate copy of row_no for all twelve columns and with both dates as text.
Fix: Rows cross the shuffle in their final form: typed, and picked by a row_number filter that Spark also applies before the shuffle, so a hot customer is still reduced there. Results and the state of streams are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 216 -> 200 s, shuffle 0.91 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 720 -> 536 s, shuffle 5.45 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 236 -> 220 s, shuffle 0.90 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlight.functions.columns import as_column, quoted
@@ -44,8 +44,8 @@ def tidy(df: DataFrame, categories: Mapping[str, Sequence[str]], dates: Sequence
 def keep_first(df: DataFrame, key: str | Sequence[str], order: str | None = None) -> DataFrame:
     """One whole row per key: the one that is lowest in ``order``, which must not repeat in a key.
 
-    Without ``order``, the row that sorts first by its values is kept. This is an aggregation, so a
-    much repeated key is reduced before the shuffle, and it also works on a stream.
+    Without ``order``, the row that sorts first by its values is kept. A key whose ``order`` is always null
+    gets a row of nulls. A much repeated key is reduced before the shuffle, and this also works on a stream.
     """
     keys = [key] if isinstance(key, str) else list(key)
     others = [name for name in df.columns if name not in keys]
@@ -53,7 +53,12 @@ def keep_first(df: DataFrame, key: str | Sequence[str], order: str | None = None
         return df.distinct()
     if order is None:
         return df.groupBy(keys).agg(F.min(F.struct(*map(as_column, others))).alias("_row")).select(*keys, "_row.*")
-    return df.groupBy(keys).agg(*[F.min_by(as_column(name), order).alias(name) for name in others])
+    if df.isStreaming:
+        return df.groupBy(keys).agg(*[F.min_by(as_column(name), order).alias(name) for name in others])
+    # Each min_by would shuffle its own copy of ``order``. Spark applies this filter before the shuffle as well.
+    place = F.row_number().over(Window.partitionBy(keys).orderBy(F.asc_nulls_last(order)))
+    first = df.withColumn("_place", place).where(F.col("_place") == 1)
+    return first.select(*keys, *[F.when(F.isnotnull(order), as_column(name)).alias(name) for name in others])
 
 
 def drop_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -72,7 +72,11 @@ class Bank(NamedTuple):
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """Each customer's earliest row, with a canonical state and typed dates."""
-    return tidy(keep_first(customers, CUSTOMER, ROW_NO), {"state": ()}, CUSTOMER_DATES)
+    if customers.isStreaming:
+        # The saved state of a stream holds the raw text, and its types must not change between runs.
+        return tidy(keep_first(customers, CUSTOMER, ROW_NO), {"state": ()}, CUSTOMER_DATES)
+    # A date takes less room in the shuffle than its text.
+    return keep_first(tidy(customers, {"state": ()}, CUSTOMER_DATES), CUSTOMER, ROW_NO)
 
 
 def clean_digital(digital: DataFrame) -> DataFrame:

@@ -99,6 +99,22 @@ def test_keep_first_without_an_order_keeps_one_whole_row(spark):
     assert cleaning.keep_first(table, "key").orderBy("key").collect() == [(None, None, None), ("k", 1, "z")]
 
 
+def test_keep_first_keeps_whole_rows_despite_null_keys_orders_and_values(spark, both_plans):
+    schema = "place long, key string, `a.note` string"
+    rows = [(2, "k", "fuller"), (1, "k", None), (None, "k", "unplaced"), (4, None, "late"), (3, None, "early")]
+    rows += [(None, "never placed", "lost"), (5, "K", "twice"), (5, "K", "twice"), (6, "", "")]
+    kept = cleaning.keep_first(table_of(spark, rows, schema), "key", "place")
+    assert kept.columns == ["key", "place", "a.note"]
+    assert kept.orderBy("key").collect() == [
+        (None, 3, "early"),
+        ("", 6, ""),
+        ("K", 5, "twice"),
+        ("k", 1, None),
+        ("never placed", None, None),
+    ]
+    assert cleaning.keep_first(table_of(spark, [], schema), "key", "place").isEmpty()
+
+
 def test_columns_can_be_selected_renamed_dropped_and_prefixed(spark):
     table = table_of(spark, [(1, 2, 3)], "`0` int, `a.b` int, target int")
     assert cleaning.select_existing(table, ["target", "absent", "a.b"]).columns == ["target", "a.b"]

@@ -62,6 +62,14 @@ def test_raw_rows_are_never_joined_before_they_are_combined(spark, tiny_dir, job
         assert "Join" not in aggregate.toString()
 
 
+def test_cleaning_customers_shuffles_only_each_tasks_first_rows_in_their_final_form(spark, tiny_dir):
+    cleaned = cleaning.clean_customers(spark, tiny_dir)
+    (shuffle,) = named(cleaned, "Exchange")
+    assert shuffle.child().nodeName() == "WindowGroupLimit"
+    shuffled = [(field.name(), field.dataType().simpleString()) for field in shuffle.schema().fields()]
+    assert sorted(shuffled) == sorted(cleaned.dtypes)
+
+
 def test_the_format_audit_shuffles_and_sorts_the_lines_once(spark, tiny_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = named(scoring.submission_format_audit(spark, tiny_dir), ("Exchange", "Sort"))
